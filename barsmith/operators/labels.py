@@ -26,9 +26,7 @@ def forward_log_return(df: DataFrame, keep: str | None = None) -> DataFrame:
 
     The return is null unless both closes are finite and positive. ``keep`` is an optional screening rule.
     """
-    series = Series.of(df, after=1)
-    if keep:
-        series = series.keep(keep)
+    series = Series.of(df, after=1, keep=keep)
     return series.with_columns(NEXT_ROW).result().selectExpr("*", f"{RAW_LABEL} AS raw_log_return")
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from barsmith.functions.numeric import double
 from barsmith.operators.series import Series
 from barsmith.schemas import BAR_KEY, SPLITS
-from barsmith.sources.scratch import materialize, settle
+from barsmith.sources.scratch import is_small, materialize, settle
 
 
 @dataclass(frozen=True)
@@ -62,6 +62,10 @@ class Offsets(NamedTuple):
     table: DataFrame
     total: int
 
+    def reaching_into(self, items: range) -> "Offsets":
+        """Only the tickers that have any of these items."""
+        return Offsets(self.table.where(f"_offset < {items.stop}L AND _offset + _items > {items.start}L"), self.total)
+
 
 def number_rows(df: DataFrame, order: Sequence[str], name: str = "row_idx", weight: str = "1L") -> DataFrame:
     """Number all rows from 0 in ``order``, which must be unique. Each row takes up ``weight`` numbers."""
@@ -72,8 +76,14 @@ def number_rows(df: DataFrame, order: Sequence[str], name: str = "row_idx", weig
 
 def series_offsets(sizes: DataFrame) -> Offsets:
     """Lay tickers end to end in code-point order. ``sizes`` has one row per ticker, with its ``_items``."""
-    table = settle(number_rows(settle(sizes.where("_items > 0")), ["ticker"], "_offset", weight="_items"))
-    return Offsets(table, table.selectExpr("coalesce(sum(_items), 0)").collect()[0][0])
+    sizes = settle(sizes.where("_items > 0"))
+    if not is_small(sizes):
+        table = materialize(number_rows(sizes, ["ticker"], "_offset", weight="_items"), "offsets")
+        return Offsets(table, sizes.selectExpr("coalesce(sum(_items), 0)").collect()[0][0])
+    # The size check bounds this table, so a single task can number it.
+    offset = "sum(_items) OVER (ORDER BY ticker ROWS UNBOUNDED PRECEDING) - _items AS _offset"
+    table = settle(sizes.coalesce(1).selectExpr("*", offset, "sum(_items) OVER () AS _total"))
+    return Offsets(table.drop("_total"), sum(row["_total"] for row in table.take(1)))
 
 
 def sort_series(df: DataFrame) -> DataFrame:
@@ -102,9 +112,8 @@ def take_split(df: DataFrame, split: str, shares: Shares = Shares()) -> tuple[Da
     """
     offsets = _row_offsets(df)
     wanted = shares.ranges(offsets.total)[split]
-    reaching = offsets.table.where(f"_offset < {wanted.stop}L AND _offset + _items > {wanted.start}L")
     rows = (
-        _numbered_by_series(df, reaching)
+        _numbered_by_series(df, offsets.reaching_into(wanted).table)
         .where(f"row_idx >= {wanted.start}L AND row_idx < {wanted.stop}L")
         .selectExpr("*", f"row_idx - {wanted.start}L AS position")
         .drop("row_idx", "series_idx")

@@ -40,7 +40,7 @@ def apply_per_series(
         return pa.RecordBatch.from_pandas(fn(piece.to_pandas(), earlier), arrow_schema, preserve_index=False)
 
     on_batches = Carry(lambda piece: carry.summarize(piece.to_pandas()), carry.combine, carry.columns)
-    return scan_series(Series.of(df).keep(long_enough(min_history)), step, schema, on_batches)
+    return scan_series(Series.of(df, keep=long_enough(min_history)), step, schema, on_batches)
 
 
 def _apply_to_whole_series(

@@ -1,33 +1,59 @@
-"""Exact quantiles of many columns without sorting them.
+"""Exact quantiles of many columns without sorting them, by radix selection.
 
-Spark's ``percentile`` gathers every distinct value of a column in one task. Here each pass builds a histogram
-instead, with partial aggregation, and keeps only the bucket that holds each wanted rank. The first histogram is
-logarithmic, so outliers do not matter. The next divides those buckets finely enough to tell any two FLOAT values
-apart, so FLOAT columns take two passes at any size, and DOUBLE columns at most four.
+Spark's ``percentile`` gathers every distinct value of a column in one task. Here a value is read as an unsigned
+integer that sorts as the value does. Each pass counts the values by their next few bits, and keeps only the prefix
+that holds each wanted rank. Tasks pre-aggregate their counts, and a histogram's size is fixed by the number of bits,
+so neither outliers nor repeated values matter. FLOAT columns take two passes at any size, wider types four.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
-from barsmith.functions.numeric import INFINITY, double, quote
+from barsmith.functions.numeric import double, quote
 
-_BUCKETS_PER_E_FOLD = 128
-_FINE_BUCKETS = 1 << 18
-# Above minus the logarithm of the smallest DOUBLE, so that the buckets of positive values are all positive.
-_LOG_OFFSET = 800
+_BUFFERED_VALUES = 1 << 23
 
 
-class _Span(NamedTuple):
-    """The values of a column from ``low`` to ``high``, and how many of its values are smaller."""
+class _Format(NamedTuple):
+    """A floating-point type, and how many of its bits each pass resolves."""
+
+    sql: str
+    floating: type
+    unsigned: type
+    digit_bits: tuple[int, ...]
+
+    @property
+    def bits(self) -> int:
+        return sum(self.digit_bits)
+
+    def keys(self, values: np.ndarray) -> np.ndarray:
+        """Unsigned integers in the order of the values."""
+        raw = values.view(self.unsigned)
+        return np.where(np.signbit(values), ~raw, raw | self.unsigned(1 << (self.bits - 1)))
+
+    def value(self, key: int) -> float:
+        """The value that has this key."""
+        sign = 1 << (self.bits - 1)
+        return float(self.unsigned(key ^ sign if key & sign else key ^ (2 * sign - 1)).view(self.floating))
+
+
+class _Scope(NamedTuple):
+    """The values of a column whose keys start with ``prefix``, and how many of its values are smaller."""
 
     column: int
-    low: float
-    high: float
-    below: int
+    prefix: int = 0
+    below: int = 0
+
+
+_SINGLE = _Format("float", np.float32, np.uint32, (15, 17))
+_DOUBLE = _Format("double", np.float64, np.uint64, (18, 16, 15, 15))
 
 
 def exact_quantiles(df: DataFrame, columns: Sequence[str], levels: Sequence[float]) -> dict[str, list[float]]:
@@ -35,75 +61,67 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], levels: Sequence[floa
 
     A column without a finite value is left out.
     """
-    counts, spans = _coarse_pass(df, columns, levels)
-    while open_spans := {target: span for target, span in spans.items() if span.low < span.high}:
-        spans |= _fine_pass(df, columns, open_spans)
+    form = _SINGLE if all(isinstance(df.schema[name].dataType, FloatType) for name in columns) else _DOUBLE
+    rows = df.selectExpr(f"{_array(f'{form.sql}({quote(name)})' for name in columns)} AS cells")
+    scopes = [_Scope(column) for column in range(len(columns))]
+    wanted = _array(f"{nearest}((total - 1) * {double(level)})" for level in levels for nearest in ("floor", "ceil"))
+    counts: dict[int, int] = {}
+    ranks_in: dict[_Scope, set[int]] = {}
+    for depth, bits in enumerate(form.digit_bits):
+        if not scopes:
+            break
+        ranks_in = {}
+        for hit in _locate(_count_digits(rows, form, depth, scopes), wanted):
+            column, prefix, below = scopes[hit.scope]
+            counts.setdefault(column, hit.total)
+            narrowed = _Scope(column, prefix << bits | hit.digit, below + hit.below)
+            ranks_in.setdefault(narrowed, set()).add(below + hit.rank)
+        scopes = sorted(ranks_in)
+        wanted = _array(_array(f"{rank - scope.below}L" for rank in ranks_in[scope]) for scope in scopes) + "[scope]"
+    values = {(scope.column, rank): form.value(scope.prefix) for scope, ranks in ranks_in.items() for rank in ranks}
 
     def interpolate(column: int, level: float) -> float:
         position = (counts[column] - 1) * level
-        lower, upper = (spans[column, rank].low for rank in _ranks_around(position))
+        lower, upper = values[column, math.floor(position)], values[column, math.ceil(position)]
         return lower + (upper - lower) * (position - math.floor(position))
 
     return {columns[column]: [interpolate(column, level) for level in levels] for column in sorted(counts)}
 
 
-def _coarse_pass(
-    df: DataFrame, columns: Sequence[str], levels: Sequence[float]
-) -> tuple[dict[int, int], dict[tuple[int, int], _Span]]:
-    """Each column's number of values, and the logarithmic bucket of every (column, rank) that is needed."""
-    values = ", ".join(f"double({quote(name)})" for name in columns)
-    bucket = f"if(value = 0, 0, int(signum(value) * (ln(abs(value)) + {_LOG_OFFSET}) * {_BUCKETS_PER_E_FOLD}))"
-    bucketed = (
-        df.selectExpr(f"posexplode(array({values})) AS (scope, value)")
-        .where(f"abs(value) < {INFINITY}")
-        .selectExpr("scope", "value", f"{bucket} AS bucket")
-    )
-    ranks = ", ".join(f"{nearest}((total - 1) * {double(level)})" for level in levels for nearest in ("floor", "ceil"))
-    found = _locate(bucketed, f"array({ranks})")
-    counts = {row.scope: row.total for row in found}
-    return counts, {(row.scope, row.rank): _Span(row.scope, row.low, row.high, row.below) for row in found}
-
-
-def _fine_pass(
-    df: DataFrame, columns: Sequence[str], spans: Mapping[tuple[int, int], _Span]
-) -> dict[tuple[int, int], _Span]:
-    """Narrow the span of each (column, rank) to one of many equally wide buckets."""
-    ranks_in: dict[_Span, list[int]] = {}
-    for (_, rank), span in spans.items():
-        ranks_in.setdefault(span, []).append(rank - span.below)
-    scopes = sorted(ranks_in)
-    read = sorted({span.column for span in scopes})
-    per_column = [[scope for scope, span in enumerate(scopes) if span.column == column] for column in read]
-
-    # The spans are looked up in constant arrays, which keeps the generated code small however many there are.
-    lows, highs = (_array(double(getattr(span, end)) for span in scopes) for end in ("low", "high"))
-    candidates = [
-        _array(str(own[min(slot, len(own) - 1)]) for own in per_column) + "[place]"
-        for slot in range(max(map(len, per_column)))
-    ]
-    cases = " ".join(f"WHEN value >= {lows}[{scope}] AND value <= {highs}[{scope}] THEN {scope}" for scope in candidates)
-    bucket = f"int((value - {lows}[scope]) / ({highs}[scope] - {lows}[scope]) * {_FINE_BUCKETS})"
-    bucketed = (
-        df.selectExpr(f"posexplode({_array(f'double({quote(columns[column])})' for column in read)}) AS (place, value)")
-        .selectExpr("value", f"CASE {cases} END AS scope")
-        .where("scope IS NOT NULL")
-        .selectExpr("scope", "value", f"{bucket} AS bucket")
-    )
-    narrowed = {}
-    for row in _locate(bucketed, _array(_array(f"{rank}L" for rank in ranks_in[span]) for span in scopes) + "[scope]"):
-        span = scopes[row.scope]
-        narrowed[span.column, span.below + row.rank] = _Span(span.column, row.low, row.high, span.below + row.below)
-    return narrowed
+def _count_digits(rows: DataFrame, form: _Format, depth: int, scopes: Sequence[_Scope]) -> DataFrame:
+    """Partial counts of each scope's values by the digit that follows its prefix."""
+    bits = form.digit_bits[depth]
+    shift = sum(form.digit_bits[depth + 1 :])
+
+    def tally(codes: list[np.ndarray]) -> pa.RecordBatch:
+        found, held = np.unique(np.concatenate(codes), return_counts=True)
+        return pa.record_batch({"scope": (found >> bits).astype(np.int32), "digit": found % (1 << bits), "held": held})
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes = []
+        for batch in batches:
+            cells = batch.column("cells").flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
+            leading = [form.keys(column[np.isfinite(column)]) >> shift for column in np.ascontiguousarray(cells.T)]
+            for number, (column, prefix, _) in enumerate(scopes):
+                inside = leading[column][leading[column] >> bits == prefix]
+                codes.append((inside & ((1 << bits) - 1)).astype(np.int64) | number << bits)
+            if sum(map(len, codes)) >= _BUFFERED_VALUES:
+                yield tally(codes)
+                codes = []
+        if codes:
+            yield tally(codes)
 
+    return rows.mapInArrow(count, "scope INT, digit BIGINT, held BIGINT")
 
-def _locate(bucketed: DataFrame, ranks: str) -> list[Row]:
-    """One row per scope and wanted rank, describing the bucket in which that rank falls."""
+
+def _locate(counts: DataFrame, ranks: str) -> list[Row]:
+    """One row per scope and wanted rank within it, with the digit at that rank and the values ``below`` the digit."""
     return (
-        bucketed.groupBy("scope", "bucket")
-        .agg(F.expr("count(*) AS held"), F.expr("min(value) AS low"), F.expr("max(value) AS high"))
+        counts.groupBy("scope", "digit")
+        .agg(F.expr("sum(held) AS held"))
         .selectExpr(
             "*",
-            "sum(held) OVER (PARTITION BY scope ORDER BY bucket) - held AS below",
+            "sum(held) OVER (PARTITION BY scope ORDER BY digit ROWS UNBOUNDED PRECEDING) - held AS below",
             "sum(held) OVER (PARTITION BY scope) AS total",
         )
         .selectExpr("*", f"explode({ranks}) AS rank")
@@ -112,9 +130,5 @@ def _locate(bucketed: DataFrame, ranks: str) -> list[Row]:
     )
 
 
-def _ranks_around(position: float) -> tuple[int, int]:
-    return math.floor(position), math.ceil(position)
-
-
-def _array(items) -> str:
+def _array(items: Iterator[str]) -> str:
     return f"array({', '.join(items)})"

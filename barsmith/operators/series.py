@@ -28,9 +28,11 @@ SEGMENT = "_segment"
 # False for the copy of a row that a neighbouring segment only looks at.
 OWN = "_own"
 
-# Bounds the number of cuts, and with it every per-segment table, whatever the size of the data.
+# Bounds the number of cuts and of cut series, and so the tables of them that are broadcast, at any size of data.
 MAX_CUTS = 32_768
 _SEGMENTS_PER_TASK = 4
+# A series is cut once it is this many segments long.
+_WORTH_CUTTING = 1.5
 _MIN_PROBES_PER_SEGMENT = 256
 # Probes per segment for each row of overlap; the copied rows are then about an eighth of a segment.
 _PROBES_PER_OVERLAP_ROW = 8
@@ -43,7 +45,7 @@ _MERGE = {"sum": "coalesce({0} + {1}, {0}, {1})", "max": "greatest({0}, {1})"}
 class Series:
     """A table of many series, laid out in segments. Start with ``Series.of`` and end with ``result``."""
 
-    source: DataFrame
+    source_columns: tuple[str, ...]
     key: str
     order: tuple[str, ...]
     cuts: DataFrame | None
@@ -51,21 +53,32 @@ class Series:
 
     @classmethod
     def of(
-        cls, df: DataFrame, *, before: int = 0, after: int = 0, key: str = "ticker", order: Sequence[str] = ("date",)
+        cls,
+        df: DataFrame,
+        *,
+        before: int = 0,
+        after: int = 0,
+        keep: str | None = None,
+        key: str = "ticker",
+        order: Sequence[str] = ("date",),
     ) -> "Series":
         """Lay out ``df`` for frames that reach up to ``before`` rows back and ``after`` rows ahead.
 
-        This reads the key and order columns at once, so ``df`` should be cheap to scan. Neither may hold nulls.
+        ``keep`` is an aggregate over a series' rows; only the series for which it is true are kept. Series are
+        counted and screened at once, so ``df`` should be cheap to scan. The key and order may not hold nulls.
         """
-        order = tuple(order)
-        total, longest = df.groupBy(key).count().selectExpr("sum(count)", "max(count)").collect()[0]
         spark = df.sparkSession
-        segments = min(_SEGMENTS_PER_TASK * task_count(spark), MAX_CUTS)
-        size = max(setting(spark, MIN_SEGMENT_ROWS), math.ceil((total or 0) / segments), before + after + 1)
-        if (longest or 0) < 1.5 * size:
-            return cls(df, key, order, None, df.selectExpr("*", f"0 AS {SEGMENT}", f"true AS {OWN}"))
-        cuts = _plan_cuts(df, key, order, size, before, after)
-        return cls(df, key, order, cuts, _assign_segments(df, key, order, cuts, before, after))
+        size = max(setting(spark, MIN_SEGMENT_ROWS), before + after + 1)
+        profile = df.groupBy(key).agg(F.expr("count(*) AS _rows"), F.expr(f"({keep or 'true'}) IS TRUE AS _kept"))
+        notable = settle(profile.where(f"NOT _kept OR _rows >= {_WORTH_CUTTING * size}"))
+        cuts = None
+        if notable.where("_kept").take(1):
+            size = max(size, math.ceil(df.count() / min(_SEGMENTS_PER_TASK * task_count(spark), MAX_CUTS)))
+            long = notable.where(f"_kept AND _rows >= {_WORTH_CUTTING * size}").select(key)
+            if long.take(1):
+                cuts = _plan_cuts(df.join(F.broadcast(long), key, "left_semi"), key, order, size, before, after)
+        series = cls(tuple(df.columns), key, tuple(order), cuts, _assign_segments(df, key, order, cuts, before, after))
+        return series.join(notable.where("NOT _kept").select(key), "left_anti") if keep else series
 
     @property
     def is_cut(self) -> bool:
@@ -76,7 +89,7 @@ class Series:
     def columns(self) -> list[str]:
         """The source's columns, followed by the added ones."""
         present = [name for name in self.rows.columns if name not in (SEGMENT, OWN)]
-        return list(dict.fromkeys([*(name for name in self.source.columns if name in present), *present]))
+        return list(dict.fromkeys([*(name for name in self.source_columns if name in present), *present]))
 
     @property
     def groups(self) -> tuple[str, ...]:
@@ -88,8 +101,10 @@ class Series:
         if not columns:
             return self
         window = f"PARTITION BY {_listed(self.groups)} ORDER BY {_listed(self.order)}"
-        expressions = {name: F.expr(sql.replace(SERIES, window)) for name, sql in columns.items()}
-        return replace(self, rows=self.rows.withColumns(expressions))
+        replaced = [name for name in self.rows.columns if name in columns]
+        kept = f"* EXCEPT ({_listed(replaced)})" if replaced else "*"
+        added = (f"{sql.replace(SERIES, window)} AS {quote(name)}" for name, sql in columns.items())
+        return replace(self, rows=self.rows.selectExpr(kept, *added))
 
     def drop(self, *columns: str) -> "Series":
         """Remove columns that are no longer needed."""
@@ -126,10 +141,6 @@ class Series:
             return replace(self, rows=self.rows.join(F.broadcast(per_series), self.key, how))
         return self._join_by_segment(per_series, how)
 
-    def keep(self, rule: str) -> "Series":
-        """Keep the series for which ``rule``, an aggregate over their source rows, is true."""
-        return self.join(_failing(self.source, rule, self.key), "left_anti")
-
     def result(self) -> DataFrame:
         """Every row once, as an ordinary table."""
         return self.rows.where(OWN).selectExpr(*map(quote, self.columns))
@@ -159,11 +170,8 @@ def join_per_series(
 
 def keep_series(df: DataFrame, rule: str, key: str = "ticker") -> DataFrame:
     """Keep the series for which ``rule``, an aggregate over their rows, is true."""
-    return join_per_series(df, _failing(df, rule, key), "left_anti", key)
-
-
-def _failing(df: DataFrame, rule: str, key: str) -> DataFrame:
-    return df.groupBy(key).agg(F.expr(f"({rule}) AS _passed")).where("_passed IS NOT TRUE").select(key)
+    failing = df.groupBy(key).agg(F.expr(f"({rule}) AS _kept")).where("_kept IS NOT TRUE").select(key)
+    return join_per_series(df, failing, "left_anti", key)
 
 
 def _listed(columns: Sequence[str]) -> str:
@@ -202,10 +210,12 @@ def _plan_cuts(df: DataFrame, key: str, order: Sequence[str], size: int, before:
 
 
 def _assign_segments(
-    df: DataFrame, key: str, order: Sequence[str], cuts: DataFrame, before: int, after: int
+    df: DataFrame, key: str, order: Sequence[str], cuts: DataFrame | None, before: int, after: int
 ) -> DataFrame:
     """Give every row its segment, by binary search among its series' cuts, and copy the rows that overlap."""
-    most_cuts = cuts.selectExpr("max(size(_starts))").collect()[0][0] or 0
+    if cuts is None:
+        return df.selectExpr("*", f"0 AS {SEGMENT}", f"true AS {OWN}")
+    most_cuts = max((count for (count,) in cuts.selectExpr("size(_starts)").collect()), default=0)
     rows = df.join(F.broadcast(cuts), key, "left").selectExpr("*", f"{_place(order)} AS _place", "0 AS _passed")
     for bit in reversed(range(most_cuts.bit_length())):
         further = f"_passed + {1 << bit}"

@@ -35,7 +35,7 @@ def labeled_windows(
 ) -> DataFrame:
     """Windows of unscaled bars with their label ``y``, for the tickers that are long enough and free of faults."""
     usable = f"{long_enough(min_rows)} AND {always_finite(columns)} AND {always_priced()}"
-    series = Series.of(bars, before=lookback, after=1).keep(usable).with_columns(NEXT_ROW)
+    series = Series.of(bars, before=lookback, after=1, keep=usable).with_columns(NEXT_ROW)
     return drop_unlabeled_tail(_full_windows(series, columns, lookback, gap=1)).selectExpr(
         "ticker", "date", "window_start", "window_end", "x", f"float({clipped_label()}) AS y"
     )

@@ -15,7 +15,7 @@ from barsmith.operators.series import join_per_series
 from barsmith.schemas import BAR_COLUMNS, BAR_KEY, MEASURES
 from barsmith.sources import files
 from barsmith.sources.csv_tree import list_csv_tree, read_hidden_files, scan_csv_tree
-from barsmith.sources.scratch import materialize, settle
+from barsmith.sources.scratch import broadcast_if_small, materialize, settle
 from barsmith.sources.tables import write_stage
 
 log = logging.getLogger(__name__)
@@ -40,11 +40,7 @@ class ParsedFiles:
     """A set of files parsed once: a summary of each, and the complete lines of the valid ones."""
 
     def __init__(self, contents: DataFrame, rules: IngestRules = IngestRules()) -> None:
-        inspected = csv_files.inspect_files(contents, rules.exchanges)
-        if rules.detect_dates:
-            detected = csv_files.detect_date_formats(inspected, rules.date_formats)
-            inspected = inspected.join(detected.select("path", "date_format"), "path", "left")
-        lines = csv_files.typed_lines(inspected, rules.date_formats).where(f"line IS NULL OR {csv_files.IS_COMPLETE}")
+        lines = _typed_lines(contents, rules).where(f"line IS NULL OR {csv_files.IS_COMPLETE}")
         self._columns = list(BAR_COLUMNS)
         if rules.keep_extras:
             lines = csv_files.with_extra_cells(lines)
@@ -114,8 +110,7 @@ def store_bars(spark: SparkSession, root: str, output: str, rules: IngestRules =
 
 def quarantine_lines(contents: DataFrame, output: str, rules: IngestRules = IngestRules()) -> DataFrame:
     """Overwrite the table at ``output`` with the lines of valid files that loading drops, and return it."""
-    lines = csv_files.typed_lines(csv_files.inspect_files(contents, rules.exchanges), rules.date_formats)
-    return write_stage(csv_files.rejected_lines(lines), output)
+    return write_stage(csv_files.rejected_lines(_typed_lines(contents, rules)), output)
 
 
 def read_csv_tree(spark: SparkSession, root: str, exchanges: Sequence[str] = csv_files.EXCHANGES) -> DataFrame:
@@ -139,3 +134,11 @@ def log_unreadable(summaries: DataFrame) -> None:
         log.warning("skipping %s: %s", path, problem)
     if len(invalid) > _LOGGED_FILES:
         log.warning("more files were skipped; see the stored file status")
+
+
+def _typed_lines(contents: DataFrame, rules: IngestRules) -> DataFrame:
+    inspected = csv_files.inspect_files(contents, rules.exchanges)
+    if rules.detect_dates:
+        detected = csv_files.detect_date_formats(inspected, rules.date_formats).select("path", "date_format")
+        inspected = inspected.join(broadcast_if_small(detected), "path", "left")
+    return csv_files.typed_lines(inspected, rules.date_formats)

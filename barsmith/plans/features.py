@@ -20,6 +20,7 @@ from barsmith.operators.indicators import Indicator, add_indicators, output_colu
 from barsmith.operators.quality import rows_per_series
 from barsmith.operators.screening import keep_long_series
 from barsmith.schemas import BAR_KEY, BARS, MEASURES
+from barsmith.settings import NARROW_ROWS, preferring
 from barsmith.sources.scratch import materialize
 from barsmith.sources.tables import read_stage, write_stage
 
@@ -73,7 +74,8 @@ class FeatureStage:
         # Otherwise the rule on the rows that are left implies this one, and its pass over the data can be saved.
         if rules.min_history > rules.min_rows:
             recent = keep_long_series(recent, rules.min_history)
-        self._valid = materialize(add_indicators(recent, *rules.indicators, complete_only=True), "features")
+        with preferring(bars.sparkSession, NARROW_ROWS):
+            self._valid = materialize(add_indicators(recent, *rules.indicators, complete_only=True), "features")
         self.rows = keep_long_series(self._valid, rules.min_rows)
 
     def report(self) -> DataFrame:

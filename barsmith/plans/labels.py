@@ -3,12 +3,14 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barsmith.functions.numeric import above_zero, finite, quote
 from barsmith.operators.cleaning import MIN_DATE, coerce_dates, filter_min_date, require_columns, union_sources
 from barsmith.operators.labels import LABEL_BOUND, label_bars, label_stats
 from barsmith.operators.quality import check_invariants, rows_per_series
 from barsmith.operators.screening import first_failure, labels_finite, long_enough, never_nonpositive
+from barsmith.operators.series import join_per_series
 from barsmith.schemas import BAR_KEY, LABEL
 from barsmith.sources.tables import read_stage, write_stage
 
@@ -31,6 +33,11 @@ class LabelRules:
             "short_after": long_enough(max(self.min_rows, 1) + 1),
         }
 
+    @property
+    def keep(self) -> str:
+        """The rule that a ticker passes every screen."""
+        return " AND ".join(self.screens.values())
+
 
 class LabelStage:
     """The labeled table of ``features``. All screening is decided by one aggregate, before the only shuffle."""
@@ -39,7 +46,7 @@ class LabelStage:
         self._rules = rules
         self._features = coerce_dates(require_columns(features, [*BAR_KEY, "close"]))
         self._recent = filter_min_date(self._features, rules.min_date)
-        labeled = label_bars(self._recent, rules.bound, keep=" AND ".join(rules.screens.values()))
+        labeled = label_bars(self._recent, rules.bound, keep=rules.keep)
         self.rows = labeled.selectExpr(*map(quote, dict.fromkeys([*features.columns, LABEL])))
 
     def validate(self) -> None:
@@ -73,6 +80,13 @@ def build_labels(features: DataFrame, rules: LabelRules = LabelRules()) -> DataF
     return LabelStage(features, rules).rows
 
 
+def rows_with_a_label(features: DataFrame, rules: LabelRules = LabelRules()) -> DataFrame:
+    """The labeled table without its label, which takes no shuffle. That is enough for fitting a scaler."""
+    recent = filter_min_date(coerce_dates(features), rules.min_date)
+    ends = recent.groupBy("ticker").agg(F.expr(f"if({rules.keep}, max(date), NULL) AS _end"))
+    return join_per_series(recent, ends).where("date < _end").drop("_end")
+
+
 def store_labels(spark: SparkSession, features: str, output: str, rules: LabelRules = LabelRules()) -> LabelStage:
     """Read the table at ``features`` and overwrite the labeled table at ``output``, unless it fails validation."""
     stage = LabelStage(read_stage(spark, features), rules)

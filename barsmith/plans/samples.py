@@ -61,8 +61,12 @@ class SampleStage:
     @cached_property
     def rows(self) -> DataFrame:
         """The samples."""
-        rules = self._rules
-        return cut_samples(self._scaled, self.features, self.offsets, rules.lookback, rules.gap, rules.shares)
+        return self._cut(self.offsets)
+
+    def held_out_rows(self) -> DataFrame:
+        """Only the 'val' and 'test' samples. Tickers that lie wholly in 'train' are not even shuffled."""
+        first = self._rules.shares.ranges(self.offsets.total)["val"].start
+        return self._cut(self.offsets.reaching_into(range(first, self.offsets.total))).where("split != 'train'")
 
     def validate(self) -> None:
         """Fail unless every x and y is finite. Each row is checked once, not in every window that it is part of."""
@@ -88,6 +92,10 @@ class SampleStage:
             *(f"{len(rows)}L AS {split}_samples" for split, rows in sizes.items()),
         )
 
+    def _cut(self, offsets: Offsets) -> DataFrame:
+        rules = self._rules
+        return cut_samples(self._scaled, self.features, offsets, rules.lookback, rules.gap, rules.shares)
+
 
 def build_samples(labeled: DataFrame, rules: SampleRules = SampleRules()) -> DataFrame:
     """The samples of ``labeled``."""

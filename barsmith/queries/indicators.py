@@ -99,7 +99,7 @@ def trend_risk_and_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20-bar average, the 20-bar volatility and the clipped next return of every sound series, on one shuffle."""
     wanted = indicators.sma(20), indicators.volatility(20)
     bars = filter_min_date(load_table(spark, data_dir, "bars"))
-    series = Series.of(bars, before=history_of(wanted), after=1).keep(f"{long_enough(60)} AND {always_priced()}")
+    series = Series.of(bars, before=history_of(wanted), after=1, keep=f"{long_enough(60)} AND {always_priced()}")
     rows = drop_unlabeled_tail(with_indicators(series.with_columns(NEXT_ROW), wanted))
     return rows.selectExpr(*BAR_KEY, *output_columns(wanted), f"float({clipped_label()}) AS {LABEL}")
 

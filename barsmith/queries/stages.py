@@ -6,7 +6,7 @@ from barsmith.operators import quality, scaling
 from barsmith.operators.cleaning import feature_columns, union_sources
 from barsmith.plans import prepare
 from barsmith.plans.features import FeatureStage, store_features
-from barsmith.plans.labels import LabelStage, store_labels
+from barsmith.plans.labels import LabelStage, rows_with_a_label, store_labels
 from barsmith.plans.samples import SampleStage, store_samples
 from barsmith.queries.ingest import unpacked_tree
 from barsmith.schemas import SPLITS
@@ -26,6 +26,11 @@ def labeled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return LabelStage(feature_rows(spark, data_dir)).rows
 
 
+def sample_stage(spark: SparkSession, data_dir: str) -> SampleStage:
+    """The sample stage of the folder's bars, with nothing stored yet."""
+    return SampleStage(materialize(labeled_rows(spark, data_dir), "labeled"))
+
+
 def stored_samples(spark: SparkSession, data_dir: str) -> str:
     """Store the sample set of the folder's bars in scratch space, and return its folder."""
     labeled, samples = scratch_folder(spark, "labeled"), scratch_folder(spark, "samples")
@@ -63,13 +68,13 @@ def label_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def robust_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact quartiles of each feature over the labeled table."""
-    labeled = materialize(labeled_rows(spark, data_dir), "labeled")
+    labeled = rows_with_a_label(feature_rows(spark, data_dir))
     return scaling.robust_stats(labeled, feature_columns(labeled))
 
 
 def approx_robust_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-pass estimates of each feature's quartiles over the labeled table."""
-    labeled = labeled_rows(spark, data_dir)
+    labeled = rows_with_a_label(feature_rows(spark, data_dir))
     return scaling.approx_robust_stats(labeled, feature_columns(labeled))
 
 
@@ -80,7 +85,7 @@ def build_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows and tickers that reach the sample set, and the size of each split."""
-    return SampleStage(materialize(labeled_rows(spark, data_dir), "labeled")).report()
+    return sample_stage(spark, data_dir).report()
 
 
 def split_readback(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,8 @@
 """Tuning settings, read from the Spark session. None of them changes a result."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 # Series are never cut into segments smaller than this: below it, cutting costs more than it saves.
@@ -7,6 +10,9 @@ MIN_SEGMENT_ROWS = "spark.barsmith.minSegmentRows"
 # The largest per-series table that is broadcast. A larger one is joined by a shuffle.
 BROADCAST_ROWS = "spark.barsmith.broadcastRows"
 
+# For rows of a few numbers the row limit bounds an Arrow batch already, and weighing it after every row is costly.
+NARROW_ROWS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1)}
+
 _DEFAULTS = {MIN_SEGMENT_ROWS: 50_000, BROADCAST_ROWS: 200_000}
 
 
@@ -18,3 +24,16 @@ def setting(spark: SparkSession, name: str) -> int:
 def task_count(spark: SparkSession) -> int:
     """How many tasks a shuffle should be spread over to keep the cluster busy."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
+@contextmanager
+def preferring(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
+    """Apply Spark options to the actions within a block, except those that the session has set itself."""
+    unset = [name for name in options if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, options[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

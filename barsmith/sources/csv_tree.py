@@ -12,7 +12,6 @@ import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 
-from barsmith.functions.text import text
 from barsmith.settings import task_count
 from barsmith.sources import files
 from barsmith.sources.tables import local_table
@@ -20,8 +19,8 @@ from barsmith.sources.tables import local_table
 _FILES = "path STRING, content STRING"
 _BINARY_FILES = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 _READ_OPTIONS = {"pathGlobFilter": "*.csv", "recursiveFileLookup": "true", "ignoreCorruptFiles": "true"}
-# Spark takes these names for metadata and passes over them, although ".DJI" is a real symbol.
-_HIDDEN_PREFIXES = ("_", ".")
+# Spark takes a leading dot or underscore for metadata, and Hadoop cannot open a name with a colon. Symbols have both.
+_HAS_HIDDEN_NAME = "substring_index(path, '/', -1) RLIKE '^[._]|:'"
 _LISTING_BATCH = 1000
 
 
@@ -83,8 +82,7 @@ def read_hidden_files(listing: DataFrame, root: str) -> DataFrame:
                 content = None
             yield pa.record_batch({"path": [path], "content": pa.array([content], pa.string())})
 
-    hidden = " OR ".join(f"startswith(substring_index(path, '/', -1), {text(prefix)})" for prefix in _HIDDEN_PREFIXES)
-    return listing.where(hidden).select("path").mapInArrow(read, _FILES)
+    return listing.where(_HAS_HIDDEN_NAME).select("path").mapInArrow(read, _FILES)
 
 
 def write_file_tree(archive: DataFrame, root: str) -> str:
@@ -120,7 +118,7 @@ def _folders_glob(root: str, exchanges: Sequence[str]) -> str:
 def _relative(scanned: DataFrame, root: str) -> DataFrame:
     return scanned.selectExpr(
         f"substr(path, {len(root.rstrip('/')) + 2}) AS path", "try_validate_utf8(string(content)) AS content"
-    )
+    ).where(f"NOT {_HAS_HIDDEN_NAME}")
 
 
 def _open_filesystem(uri: str) -> tuple[arrow_fs.FileSystem, str]:

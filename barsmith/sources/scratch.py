@@ -35,9 +35,9 @@ def settle(df: DataFrame) -> DataFrame:
     return df.sparkSession.createDataFrame(head, df.schema)
 
 
-def is_small(settled: DataFrame) -> bool:
-    """Whether a settled table passed the size check, and so may be broadcast."""
-    return settled.isLocal()
+def is_small(df: DataFrame) -> bool:
+    """Whether a table is a local one, or a selection from one. A settled table is if it passed the size check."""
+    return df._jdf.queryExecution().optimizedPlan().nodeName() == "LocalRelation"
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:

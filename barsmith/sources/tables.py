@@ -1,6 +1,6 @@
 """Parquet tables: the input tables of a data folder and the table that each stage stores."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -27,16 +27,20 @@ def read_stage(spark: SparkSession, path: str, schema: StructType | str | None =
     return reader.parquet(path)
 
 
-def write_stage(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_stage(
+    df: DataFrame, path: str, partition_by: Sequence[str] = (), options: Mapping[str, str] | None = None
+) -> DataFrame:
     """Overwrite a table as Snappy Parquet and return the stored rows.
 
-    Only text columns are dictionary-encoded. Measures seldom repeat, and trying costs a third of the write time.
+    Unless ``options`` say otherwise, only text columns are dictionary-encoded. Measures seldom repeat, and trying
+    costs a third of the write time.
     """
-    options = {"compression": "snappy", "partitionOverwriteMode": "static", "parquet.enable.dictionary": "false"}
+    defaults = {"compression": "snappy", "partitionOverwriteMode": "static", "parquet.enable.dictionary": "false"}
     for field in df.schema:
         if isinstance(field.dataType, StringType):
-            options[f"parquet.enable.dictionary#{field.name}"] = "true"
-    df.write.options(**options).parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
+            defaults[f"parquet.enable.dictionary#{field.name}"] = "true"
+    writer = df.write.options(**defaults | dict(options or {}))
+    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
     return read_stage(df.sparkSession, path, df.schema)
 
 

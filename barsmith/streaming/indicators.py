@@ -88,7 +88,7 @@ class RollingSnapshot(StreamJob):
     def _updated(self, batch: DataFrame) -> DataFrame:
         touched = self._snapshot.read().join(batch.select("ticker").distinct(), "ticker", "left_semi")
         versions = batch.unionByName(touched.selectExpr("ticker", "inline(recent)"))
-        recent = settle(latest_rows(dedup_keep_last(versions, BAR_KEY, ["feed_id"]), self._KEPT_BARS))
+        recent = materialize(latest_rows(dedup_keep_last(versions, BAR_KEY, ["feed_id"]), self._KEPT_BARS), "recent")
         shown = ", ".join(["date", "close", *output_columns(SNAPSHOT_INDICATORS)])
         return (
             add_indicators(recent, *SNAPSHOT_INDICATORS)

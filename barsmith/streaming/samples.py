@@ -10,7 +10,7 @@ from barsmith.operators.labels import clip_label, drop_unlabeled_tail, forward_l
 from barsmith.operators.series import join_per_series
 from barsmith.operators.windows import LOOKBACK, lookback_windows
 from barsmith.schemas import BAR_KEY, LABEL, MEASURES
-from barsmith.sources.scratch import materialize, settle
+from barsmith.sources.scratch import materialize
 from barsmith.streaming.job import StreamJob, commit_once
 
 _KEY = "ticker STRING, date TIMESTAMP_NTZ"
@@ -71,7 +71,7 @@ class LiveWindows(StreamJob):
     def process(self, batch: DataFrame, tag: str) -> None:
         if self._state.last_tag == tag:
             return
-        state = settle(self._state.read().join(batch.select("ticker").distinct(), "ticker", "left_semi"))
+        state = self._state.read().join(batch.select("ticker").distinct(), "ticker", "left_semi")
         accepted = advancing_bars(batch, state.groupBy("ticker").agg(F.expr("max(date) AS last_date")))
         bars = materialize(union_sources(accepted, state), "accepted")
         windows = lookback_windows(bars, MEASURES, self._lookback).where("feed_id IS NOT NULL")
