@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.functions.numeric import double
+from barsmith.functions.numeric import double, quote
 from barsmith.operators.series import Series
 from barsmith.schemas import BAR_KEY, SPLITS
 from barsmith.sources.scratch import is_small, materialize, settle
@@ -69,7 +69,8 @@ class Offsets(NamedTuple):
 
 def number_rows(df: DataFrame, order: Sequence[str], name: str = "row_idx", weight: str = "1L") -> DataFrame:
     """Number all rows from 0 in ``order``, which must be unique. Each row takes up ``weight`` numbers."""
-    whole = Series.of(df.selectExpr("*", "0 AS _whole"), key="_whole", order=order)
+    # The table is one series, whose key is always 0. Catalyst would fold a literal, and lose the equi-joins on it.
+    whole = Series.of(df.selectExpr("*", f"hash({quote(order[0])}) & 0 AS _whole"), key="_whole", order=order)
     numbered = whole.with_running("sum", {name: weight}).with_columns({name: f"{name} - {weight}"})
     return numbered.result().drop("_whole")
 

@@ -1,9 +1,11 @@
 """The commands, run one after another as a user would."""
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from barsmith.cli import main
+from barsmith.functions.tensors import as_windows
 from barsmith.sources.tables import table_path
 from barsmith.streaming.monitoring import ValidationMetrics
 from tests.made_up_data import csv_text, write_tree
@@ -26,10 +28,11 @@ def test_from_files_to_forecasts(tmp_path, capsys):
     for command in commands:
         assert main([f"{tmp_path}{word}" if word.startswith("/") else word for word in command.split()]) == 0
     assert "files_scanned" in capsys.readouterr().out
-    scores = pq.read_table(tmp_path / "scores").to_pandas()
-    assert len(scores) == 13
-    # The made-up prices repeat every eleven days, so a window gives its label away.
-    assert scores["y_hat"].corr(scores["y"]) > 0.9
+    scores = pq.read_table(tmp_path / "scores").sort_by("sample_idx")
+    held_out = pq.read_table(tmp_path / "samples" / "windows").sort_by("sample_idx")[-13:]
+    cells = as_windows(held_out["x"].combine_chunks()).reshape(13, 4 * 30)
+    intercept, *weights = pq.read_table(tmp_path / "ridge").sort_by("place")["weight"].to_pylist()
+    np.testing.assert_allclose(scores["y_hat"], intercept + cells @ weights, rtol=1e-6)
     assert sorted(pq.read_table(tmp_path / "forecasts")["ticker"].to_pylist()) == ["A", "B"]
 
 
