@@ -27,10 +27,9 @@ from barsmith.plans.training import NetworkOptions, TrainingOptions
 from barsmith.schemas import BAR_FEED, PREDICTIONS, SPLITS
 from barsmith.session import build_session
 from barsmith.sources.samples import read_feature_names, read_samples, read_scaler, window_shape
-from barsmith.sources.tables import read_stage, write_stage
+from barsmith.sources.tables import read_stage, stream_table, write_stage
 from barsmith.streaming.bars import IngestFiles, UpsertBars
 from barsmith.streaming.indicators import RollingSnapshot, RunningIndicators
-from barsmith.streaming.job import stream_table
 from barsmith.streaming.monitoring import FeedQuality, ValidationMetrics
 from barsmith.streaming.samples import LiveLabels, LiveWindows
 

@@ -54,9 +54,14 @@ def field_value(field: str) -> str:
     )
 
 
-def separators_only(content: str) -> str:
-    """A file's text reduced to its line ends, its separating commas and any quote that its line leaves open."""
-    return rf"""regexp_replace({content}, r'"[^"\n]*+"|[^,"\n]++', '')"""
+def without_quoted(content: str) -> str:
+    """A file's text without its quoted stretches. A quote that its line leaves open stays."""
+    return rf"""if(contains({content}, '"'), regexp_replace({content}, r'"[^"\n]*+"', ''), {content})"""
+
+
+def has_bad_line(unquoted: str, width: str) -> str:
+    """True if a text ``without_quoted`` has an open quote, or a line of more than ``width`` fields."""
+    return rf"""(contains({unquoted}, '"') OR {unquoted} RLIKE r'(?dm)^(?:[^,\n]*+,){{' || {width} || '}}+')"""
 
 
 def parse_number(value: str) -> str:

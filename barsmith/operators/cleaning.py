@@ -95,11 +95,8 @@ def float_columns(df: DataFrame) -> list[str]:
 
 def feature_columns(df: DataFrame, target: str = LABEL) -> list[str]:
     """The numeric columns other than the target, in table order. A stored pandas index is no feature."""
-    return [
-        field.name
-        for field in df.schema
-        if isinstance(field.dataType, NumericType) and field.name != target and not field.name.startswith("__index_level_")
-    ]
+    numeric = [field.name for field in df.schema if isinstance(field.dataType, NumericType)]
+    return [name for name in numeric if name != target and not name.startswith("__index_level_")]
 
 
 def select_features(df: DataFrame, target: str = LABEL) -> DataFrame:

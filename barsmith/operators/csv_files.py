@@ -15,14 +15,15 @@ from barsmith.functions.numeric import quote
 from barsmith.functions.text import (
     ISO_FORMATS,
     field_value,
+    has_bad_line,
     is_blank,
     names_where,
     parse_date,
     parse_number,
-    separators_only,
     split_fields,
     text,
     text_array,
+    without_quoted,
 )
 from barsmith.schemas import MEASURES
 from barsmith.settings import task_count
@@ -57,22 +58,22 @@ def inspect_files(files: DataFrame, exchanges: Sequence[str] = EXCHANGES) -> Dat
     'missing_column' and 'repeated_column'.
     """
     df = path_identity(files, exchanges)
-    df = _computed_once(df, {"_text": r"coalesce(if(startswith(content, '﻿'), substr(content, 2), content), '')"})
+    df = _computed_once(df, {"_text": r"coalesce(if(startswith(content, '\ufeff'), substr(content, 2), content), '')"})
     df = _computed_once(df.drop("content"), {"_first_line": r"regexp_extract(_text, r'\S[^\n]*+', 0)"})
     names = f"transform({split_fields('_first_line')}, name -> lower({field_value('name')}))"
     df = _computed_once(
-        df, {"header": f"if(_first_line = '', {text_array([])}, {names})", "_shape": separators_only("_text")}
+        df, {"header": f"if(_first_line = '', {text_array([])}, {names})", "_bare": without_quoted("_text")}
     )
     required = text_array(REQUIRED_COLUMNS)
     in_use = f"filter(header, name -> array_contains({required}, name) OR name = adj_source)"
     problem = f"""CASE
         WHEN size(header) = 0 THEN 'empty'
-        WHEN contains(_shape, '"') OR contains(_shape, repeat(',', size(header))) THEN 'bad_line'
+        WHEN {has_bad_line("_bare", "size(header)")} THEN 'bad_line'
         WHEN size(array_except({required}, header)) > 0 THEN 'missing_column'
         WHEN size({in_use}) > size(array_distinct({in_use}))
             OR (adj_source != 'adj_close' AND array_contains(header, 'adj_close')) THEN 'repeated_column'
     END"""
-    return _computed_once(resolve_adj_close(df), {"problem": problem}).drop("_first_line", "_shape")
+    return _computed_once(resolve_adj_close(df), {"problem": problem}).drop("_first_line", "_bare")
 
 
 def resolve_adj_close(files: DataFrame, names: Sequence[str] = ADJ_CLOSE_NAMES) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.functions.numeric import double, quote
+from barsmith.functions.text import text
 from barsmith.operators.series import Series
 from barsmith.schemas import BAR_KEY, SPLITS
 from barsmith.sources.scratch import is_small, materialize, settle
@@ -62,9 +63,10 @@ class Offsets(NamedTuple):
     table: DataFrame
     total: int
 
-    def reaching_into(self, items: range) -> "Offsets":
-        """Only the tickers that have any of these items."""
-        return Offsets(self.table.where(f"_offset < {items.stop}L AND _offset + _items > {items.start}L"), self.total)
+    def reaching_into(self, *ranges: range) -> "Offsets":
+        """Only the tickers that have an item in any of the ranges."""
+        overlaps = (f"_offset < {items.stop}L AND _offset + _items > {items.start}L" for items in ranges)
+        return Offsets(self.table.where(" OR ".join(overlaps)), self.total)
 
 
 def number_rows(df: DataFrame, order: Sequence[str], name: str = "row_idx", weight: str = "1L") -> DataFrame:
@@ -106,22 +108,6 @@ def assign_splits(df: DataFrame, shares: Shares = Shares(), order: Sequence[str]
     return numbered.selectExpr("*", f"{shares.split_of('row_idx', total)} AS split")
 
 
-def take_split(df: DataFrame, split: str, shares: Shares = Shares()) -> tuple[DataFrame, int]:
-    """The rows of one split in ticker and date order, with their ``position`` in it, and how many there are.
-
-    Only the tickers that reach into the split are shuffled.
-    """
-    offsets = _row_offsets(df)
-    wanted = shares.ranges(offsets.total)[split]
-    rows = (
-        _numbered_by_series(df, offsets.reaching_into(wanted).table)
-        .where(f"row_idx >= {wanted.start}L AND row_idx < {wanted.stop}L")
-        .selectExpr("*", f"row_idx - {wanted.start}L AS position")
-        .drop("row_idx", "series_idx")
-    )
-    return rows, len(wanted)
-
-
 def assign_batches(
     df: DataFrame,
     split: str,
@@ -137,10 +123,10 @@ def assign_batches(
     """
     if size < 1:
         raise ValueError(f"a batch needs at least one row, not {size}")
-    rows, total = take_split(df, split, shares)
-    if seed is not None:
-        drawn = rows.drop("position").selectExpr("*", f"xxhash64({seed}L, ticker, date) AS _draw")
-        rows = number_rows(materialize(drawn, "shuffle"), ["_draw", *BAR_KEY], "position").drop("_draw")
+    offsets = _row_offsets(df)
+    wanted = shares.ranges(offsets.total)[split]
+    rows = _in_order(df, offsets, wanted) if seed is None or not wanted else _shuffled(df, offsets, wanted, seed)
+    total = len(wanted)
     in_full_batch = f"position < {total - total % size}L"
     return rows.selectExpr(
         "*",
@@ -168,6 +154,33 @@ def _row_offsets(df: DataFrame) -> Offsets:
     return series_offsets(df.groupBy("ticker").agg(F.expr("count(*) AS _items")))
 
 
+def _in_order(df: DataFrame, offsets: Offsets, wanted: range) -> DataFrame:
+    """The wanted rows with their ``position`` among them. Only the tickers that hold any are shuffled."""
+    return (
+        _numbered_by_series(df, offsets.reaching_into(wanted).table)
+        .where(f"row_idx >= {wanted.start}L AND row_idx < {wanted.stop}L")
+        .selectExpr("*", f"row_idx - {wanted.start}L AS position")
+        .drop("row_idx", "series_idx")
+    )
+
+
+def _shuffled(df: DataFrame, offsets: Offsets, wanted: range, seed: int) -> DataFrame:
+    """The wanted rows with their ``position`` in a random order.
+
+    They are picked by the keys of the first and the last of them, so only those two rows' tickers get numbered.
+    """
+    ends = _numbered_by_series(df.select(*BAR_KEY), offsets.reaching_into(wanted[:1], wanted[-1:]).table)
+    ends = ends.where(f"row_idx IN ({wanted[0]}L, {wanted[-1]}L)").selectExpr("row_idx", "ticker", "string(date)")
+    date_type = df.schema["date"].dataType.simpleString()
+    keys = {
+        index: f"struct({text(ticker)} AS ticker, CAST({text(date)} AS {date_type}) AS date)"
+        for index, ticker, date in ends.collect()
+    }
+    rows = df.where(f"struct(ticker, date) BETWEEN {keys[wanted[0]]} AND {keys[wanted[-1]]}")
+    drawn = rows.selectExpr("*", f"xxhash64({seed}L, ticker, date) AS _draw")
+    return number_rows(drawn, ["_draw", *BAR_KEY], "position").drop("_draw")
+
+
 def _numbered_by_series(df: DataFrame, offsets: DataFrame) -> DataFrame:
     placed = Series.of(df).join(offsets).with_position("series_idx")
     return placed.with_columns({"row_idx": "_offset + series_idx"}).drop("_items", "_offset").result()

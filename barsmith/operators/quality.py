@@ -69,7 +69,8 @@ def preview_series(df: DataFrame, n: int = 20) -> DataFrame:
 def profile_table(df: DataFrame, preview: int = 20) -> DataFrame:
     """One row with a table's size, date range, columns with missing values, first tickers and series lengths."""
     flags = {name: f"_missing_{index}" for index, name in enumerate(df.columns)}
-    per_ticker = rows_per_series(df, also=[f"bool_or({is_missing(df, name)}) AS {flag}" for name, flag in flags.items()])
+    any_missing = [f"bool_or({is_missing(df, name)}) AS {flag}" for name, flag in flags.items()]
+    per_ticker = rows_per_series(df, also=any_missing)
     first_tickers = preview_series(df, preview).selectExpr("sort_array(collect_list(ticker))")
     missing_columns = names_where({name: f"bool_or({flag})" for name, flag in flags.items()})
     return per_ticker.selectExpr(*_EXTENT, *_LENGTHS, f"{missing_columns} AS missing_columns").select(

@@ -6,8 +6,10 @@ fitted on any subset of rows, stored, and applied later.
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from barsmith.functions.numeric import INFINITY, double, quote
 from barsmith.functions.text import text
@@ -54,3 +56,13 @@ def robust_scale(df: DataFrame, stats: DataFrame, columns: Sequence[str] | None
         for row in stats.select("feature", "median", "iqr").collect()
     }
     return df.withColumns({name: F.expr(f"float({scaled.get(name, 'NULL')})") for name in columns or scaled})
+
+
+def may_overflow(df: DataFrame, stats: DataFrame) -> list[str]:
+    """The features in which a finite value can scale to infinity. A FLOAT that scaling only shrinks cannot."""
+    largest = float(np.finfo(np.float32).max)
+    return [
+        row.feature
+        for row in stats.select("feature", "median", "iqr").collect()
+        if not isinstance(df.schema[row.feature].dataType, FloatType) or largest + abs(row.median) > largest * row.iqr
+    ]

@@ -63,6 +63,14 @@ def scan_series(
     return _in_order(series, series.rows).mapInArrow(scan, schema)
 
 
+def split_runs(batch: pa.RecordBatch, columns: Sequence[str]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    """Split a batch wherever one of the columns changes, and give each run of rows with its values."""
+    codes = [batch.column(name).dictionary_encode(null_encoding="encode").indices.to_numpy() for name in columns]
+    changes = np.flatnonzero(np.diff(codes).any(axis=0)) + 1
+    for start, stop in zip([0, *changes], [*changes, batch.num_rows]):
+        yield tuple(batch.column(name)[start].as_py() for name in columns), batch.slice(start, stop - start)
+
+
 def _in_order(series: Series, rows: DataFrame) -> DataFrame:
     """Each segment's own rows together and sorted. Spark skips the shuffle and sort if windows did them already."""
     together = rows.where(OWN).drop(OWN).repartition(*series.groups)
@@ -70,13 +78,8 @@ def _in_order(series: Series, rows: DataFrame) -> DataFrame:
 
 
 def _pieces(batch: pa.RecordBatch, key: str) -> Iterator[tuple[Segment, pa.RecordBatch]]:
-    """Split a sorted batch where the series or the segment changes."""
-    keys, segments = batch.column(key), batch.column(SEGMENT).to_numpy()
-    codes = keys.dictionary_encode(null_encoding="encode").indices.to_numpy()
-    changes = np.flatnonzero((np.diff(codes) != 0) | (np.diff(segments) != 0)) + 1
-    rows = batch.drop_columns(SEGMENT)
-    for start, stop in zip([0, *changes], [*changes, batch.num_rows]):
-        yield (keys[start].as_py(), int(segments[start])), rows.slice(start, stop - start)
+    for segment, run in split_runs(batch, [key, SEGMENT]):
+        yield segment, run.drop_columns(SEGMENT)
 
 
 def _segment_starts(series: Series, carry: Carry) -> dict[Segment, Any]:

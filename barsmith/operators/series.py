@@ -204,7 +204,9 @@ def _plan_cuts(df: DataFrame, key: str, order: Sequence[str], size: int, before:
         .where(f"_probe > 0 AND _probe % {stride} = 0 AND _enough_left")
         .groupBy(key)
         .agg(F.expr("sort_array(collect_list(struct(_place, _lead_in, _lead_out))) AS _cuts"))
-        .selectExpr(quote(key), "_cuts._place AS _starts", "_cuts._lead_in AS _lead_ins", "_cuts._lead_out AS _lead_outs")
+        .selectExpr(
+            quote(key), "_cuts._place AS _starts", "_cuts._lead_in AS _lead_ins", "_cuts._lead_out AS _lead_outs"
+        )
     )
     return settle(cuts)
 
@@ -222,10 +224,9 @@ def _assign_segments(
         rows = rows.withColumn("_passed", F.expr(f"if(get(_starts, {further} - 1) <= _place, {further}, _passed)"))
     columns = list(map(quote, df.columns))
     home = "if(_starts IS NULL, 0, _passed + 1)"
-    if not before and not after:
-        return rows.selectExpr(*columns, f"{home} AS {SEGMENT}", f"true AS {OWN}")
     backward = "if(_place <= get(_lead_outs, _passed - 1), 1, 0)" if after else "0"
     forward = "if(_place >= get(_lead_ins, _passed), 1, 0)" if before else "0"
+    # The generator also keeps filters on the segment from being pushed into the search, which triples at each step.
     return (
         rows.selectExpr(*columns, f"{home} AS _home", f"{backward} AS _backward", f"{forward} AS _forward")
         .selectExpr(*columns, "_home", f"explode(sequence(_home - _backward, _home + _forward)) AS {SEGMENT}")

@@ -70,7 +70,11 @@ def stage_attrition(bars: DataFrame, rules: PreparationRules = PreparationRules(
     labeled = materialize(build_labels(features, rules.labeled), "labeled")
     samples = SampleStage(labeled, rules.samples).offsets.table.selectExpr("ticker", "_items AS samples")
     tables = {"bar_rows": bars, "feature_rows": features, "labeled_rows": labeled}
-    lost_at = "CASE WHEN feature_rows = 0 THEN 'features' WHEN labeled_rows = 0 THEN 'labels' WHEN samples = 0 THEN 'samples' END"
+    lost_at = """CASE
+        WHEN feature_rows = 0 THEN 'features'
+        WHEN labeled_rows = 0 THEN 'labels'
+        WHEN samples = 0 THEN 'samples'
+    END"""
     return (
         union_sources(*(table.selectExpr("ticker", f"1L AS {name}") for name, table in tables.items()), samples)
         .groupBy("ticker")

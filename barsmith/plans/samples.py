@@ -17,7 +17,7 @@ from barsmith.operators.cleaning import (
 )
 from barsmith.operators.ordering import Offsets, Shares, assign_splits
 from barsmith.operators.quality import check_invariants, rows_per_series
-from barsmith.operators.scaling import robust_scale, robust_stats
+from barsmith.operators.scaling import may_overflow, robust_scale, robust_stats
 from barsmith.operators.screening import always_finite, drop_non_finite_series, first_failure, long_enough
 from barsmith.operators.series import join_per_series, keep_series
 from barsmith.operators.windows import LOOKBACK, cut_samples, sample_offsets
@@ -52,11 +52,12 @@ class SampleStage:
         usable = keep_series(self._labeled, " AND ".join(self._screens.values()))
         self.scaler = robust_stats(usable, self.features)
         self._scaled = robust_scale(usable, self.scaler, self.features)
+        self._stays_finite = always_finite(may_overflow(usable, self.scaler))
 
     @cached_property
     def offsets(self) -> Offsets:
         """The tickers that give samples, and how many."""
-        return sample_offsets(self._scaled, self._rules.lookback, self._rules.gap, keep=always_finite(self.features))
+        return sample_offsets(self._scaled, self._rules.lookback, self._rules.gap, keep=self._stays_finite)
 
     @cached_property
     def rows(self) -> DataFrame:
@@ -71,13 +72,13 @@ class SampleStage:
     def validate(self) -> None:
         """Fail unless every x and y is finite. Each row is checked once, not in every window that it is part of."""
         rows = join_per_series(self._scaled, self.offsets.table, "left_semi")
-        rules = {"finite_x": all_finite(self.features), "finite_y": finite(f"float({LABEL})"), "dated": "date IS NOT NULL"}
-        check_invariants(rows, rules, require_rows=False)
+        rules = {"finite_x": all_finite(self.features), "finite_y": finite(f"float({LABEL})")}
+        check_invariants(rows, rules | {"dated": "date IS NOT NULL"}, require_rows=False)
 
     def report(self) -> DataFrame:
         """The rows and tickers that reach the samples, and the size of each split. No window is built for it."""
         before = rows_per_series(self._labeled, also=[f"{first_failure(self._screens)} AS verdict"])
-        after = rows_per_series(self._scaled, also=[f"{always_finite(self.features)} AS finite"])
+        after = rows_per_series(self._scaled, also=[f"{self._stays_finite} AS finite"])
         sizes = self._rules.shares.ranges(self.offsets.total)
         return union_sources(before, after.selectExpr("bar_rows AS scaled_rows", "finite")).selectExpr(
             "coalesce(sum(bar_rows), 0) AS initial_rows",
@@ -113,7 +114,9 @@ def store_samples(spark: SparkSession, labeled: str, output: str, rules: SampleR
 def scale_measures(bars: DataFrame) -> DataFrame:
     """Bars with robustly scaled measures, without the tickers that hold a value that is not finite, before or after."""
     usable = drop_non_finite_series(bars.select(*BAR_KEY, *MEASURES), MEASURES)
-    return drop_non_finite_series(robust_scale(usable, robust_stats(usable, MEASURES), MEASURES), MEASURES)
+    scaler = robust_stats(usable, MEASURES)
+    scaled, at_risk = robust_scale(usable, scaler, MEASURES), may_overflow(usable, scaler)
+    return drop_non_finite_series(scaled, at_risk) if at_risk else scaled
 
 
 def scale_by_training_rows(bars: DataFrame, scaler_path: str, shares: Shares = Shares()) -> DataFrame:

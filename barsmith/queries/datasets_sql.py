@@ -15,7 +15,8 @@ def all_finite(columns: Sequence[str] = MEASURES) -> str:
 
 def split_of(index: str, total: str) -> str:
     """The split of the row numbered ``index`` out of ``total``."""
-    return f"CASE WHEN {index} < {total} * 8 // 10 THEN 'train' WHEN {index} < {total} * 9 // 10 THEN 'val' ELSE 'test' END"
+    return f"""CASE WHEN {index} < {total} * 8 // 10 THEN 'train'
+                    WHEN {index} < {total} * 9 // 10 THEN 'val' ELSE 'test' END"""
 
 
 def scaler(rows: str, columns: Sequence[str]) -> str:

@@ -29,9 +29,8 @@ def with_next_bar(bars: str) -> str:
 
 
 def _numbered(bars: str) -> str:
-    usable = ", ".join(
-        f"CASE WHEN isfinite({name}) THEN {name}::DOUBLE END AS {name[0]}" for name in ("high", "low", "close", "volume")
-    )
+    inputs = ("high", "low", "close", "volume")
+    usable = ", ".join(f"CASE WHEN isfinite({name}) THEN {name}::DOUBLE END AS {name[0]}" for name in inputs)
     return f"SELECT ticker, date, row_number() OVER (PARTITION BY ticker ORDER BY date) AS n, {usable} FROM {bars}"
 
 

@@ -32,7 +32,8 @@ def _date(pattern: str) -> str:
 
 def _number(name: str) -> str:
     pattern = r"(?i)[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|inf|infinity)"
-    return f"CASE WHEN regexp_full_match({_cell(name)}, '{pattern}') THEN TRY_CAST({_cell(name)} AS DOUBLE) END AS {name}"
+    cell = _cell(name)
+    return f"CASE WHEN regexp_full_match({cell}, '{pattern}') THEN TRY_CAST({cell} AS DOUBLE) END AS {name}"
 
 
 # A value beyond the range of FLOAT becomes infinite.

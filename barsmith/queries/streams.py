@@ -5,10 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from barsmith.queries.ingest import unpacked_tree
 from barsmith.schemas import TABLES
 from barsmith.sources.scratch import scratch_folder
-from barsmith.sources.tables import load_table, table_path
+from barsmith.sources.tables import load_table, stream_table, table_path
 from barsmith.streaming.bars import IngestFiles, UpsertBars
 from barsmith.streaming.indicators import RollingSnapshot, RunningIndicators
-from barsmith.streaming.job import stream_table
 from barsmith.streaming.monitoring import FeedQuality, ValidationMetrics
 from barsmith.streaming.samples import LiveLabels, LiveWindows
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barsmith.settings import task_count
 from barsmith.sources import files
-from barsmith.sources.tables import local_table
+from barsmith.sources.tables import file_stream, local_table
 
 _FILES = "path STRING, content STRING"
 _BINARY_FILES = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
@@ -42,9 +42,7 @@ def stream_csv_tree(
 ) -> DataFrame:
     """``scan_csv_tree`` as a stream of the files that land. Exchange folders may appear later."""
     root = files.qualified(spark, root)
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILES).options(**_READ_OPTIONS)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream(spark, files_per_batch).format("binaryFile").schema(_BINARY_FILES).options(**_READ_OPTIONS)
     return _relative(reader.load(_folders_glob(root, exchanges)), root)
 
 
@@ -65,7 +63,8 @@ def list_csv_tree(spark: SparkSession, root: str, exchanges: Sequence[str]) -> D
             ]
             yield from pa.Table.from_pylist(found).to_batches(_LISTING_BATCH)
 
-    return spark.range(len(exchanges), numPartitions=len(exchanges)).mapInArrow(list_folders, "path STRING, size BIGINT")
+    folders = spark.range(len(exchanges), numPartitions=len(exchanges))
+    return folders.mapInArrow(list_folders, "path STRING, size BIGINT")
 
 
 def read_hidden_files(listing: DataFrame, root: str) -> DataFrame:
@@ -107,7 +106,7 @@ def write_file_tree(archive: DataFrame, root: str) -> str:
 
     inside = archive.where(r"NOT path RLIKE r'(\A|/)\.{0,2}(/|\z)'").select("path", "content")
     written = inside.repartition(task_count(spark), "path").mapInArrow(write, "files BIGINT")
-    written.write.format("noop").mode("overwrite").save()
+    written.write.format("noop").mode("append").save()
     return root
 
 

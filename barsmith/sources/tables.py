@@ -5,6 +5,7 @@ from collections.abc import Iterable, Mapping, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructType
 
 from barsmith.schemas import TABLES
@@ -27,6 +28,19 @@ def read_stage(spark: SparkSession, path: str, schema: StructType | str | None =
     return reader.parquet(path)
 
 
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader of landing files, oldest first, that also takes a file which lands with an old modification time."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
+def stream_table(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+    """A Parquet folder, or a single file, as a stream with a declared schema."""
+    # The file source takes a plain path for a folder; a pattern that matches only this path may also name a file.
+    parent, _, name = files.escape_glob(files.qualified(spark, path)).rpartition("/")
+    return file_stream(spark, files_per_batch).schema(schema).parquet(f"{parent}/{{{name}}}")
+
+
 def write_stage(
     df: DataFrame, path: str, partition_by: Sequence[str] = (), options: Mapping[str, str] | None = None
 ) -> DataFrame:

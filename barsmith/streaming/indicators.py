@@ -1,5 +1,7 @@
 """Keep indicators current from a live feed, without going back to the stored history for each batch."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -101,5 +103,5 @@ class RollingSnapshot(StreamJob):
         )
 
 
-def _fields(names, kind: str) -> str:
+def _fields(names: Sequence[str], kind: str) -> str:
     return ", ".join(f"{name} {kind}" for name in names)

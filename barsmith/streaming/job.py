@@ -1,4 +1,4 @@
-"""What the streaming jobs share: a file source with a declared schema, and exactly-once commits.
+"""What the streaming jobs share: their folder, their triggers and exactly-once commits.
 
 Spark replays the batch that was in flight at a stop. Every commit is tagged with its batch's number, so a table
 that already took the batch is left alone, and one that did not gets the same rows as it would have before.
@@ -14,16 +14,6 @@ from barsmith.sources import files
 from barsmith.sources.keyed_table import KeyedTable
 
 
-def stream_table(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
-    """A Parquet folder, or a single file, as a stream. Files are taken oldest first."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # The file source takes a plain path for a folder; a pattern that matches only this path may also name a file.
-    parent, _, name = files.escape_glob(files.qualified(spark, path)).rpartition("/")
-    return reader.parquet(f"{parent}/{{{name}}}")
-
-
 class StreamJob(ABC):
     """A job that keeps its result, its state and Spark's checkpoint together in one folder."""
 

@@ -1,6 +1,7 @@
 """Running totals over a stream. Spark's own state store holds them, and the rows that change are merged to a table.
 
-Each batch brings whole totals, not increments, so merging a replayed batch again changes nothing.
+Each batch brings whole totals, not increments, so merging a replayed batch again changes nothing. It holds a row
+for each day or epoch that it touched, which is few enough for one file.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,7 +59,7 @@ class FeedQuality(StreamJob):
         return self._days.read()
 
     def process(self, batch: DataFrame, tag: str) -> None:
-        self._days.merge(batch, tag=tag)
+        self._days.merge(batch.repartition(1), tag=tag)
 
 
 class ValidationMetrics(StreamJob):
@@ -78,4 +79,4 @@ class ValidationMetrics(StreamJob):
         return self._metrics.read()
 
     def process(self, batch: DataFrame, tag: str) -> None:
-        self._metrics.merge(batch, tag=tag)
+        self._metrics.merge(batch.repartition(1), tag=tag)

@@ -59,7 +59,8 @@ class LiveWindows(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, lookback: int = LOOKBACK) -> None:
         super().__init__(spark, folder)
         self._lookback = lookback
-        self._windows = self.table("windows", f"{_KEY}, feed_id BIGINT, window_start TIMESTAMP_NTZ, x ARRAY<ARRAY<FLOAT>>")
+        schema = f"{_KEY}, feed_id BIGINT, window_start TIMESTAMP_NTZ, x ARRAY<ARRAY<FLOAT>>"
+        self._windows = self.table("windows", schema)
         self._state = self.table("state", ", ".join([_KEY, *(f"{name} FLOAT" for name in MEASURES)]), ["ticker"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:

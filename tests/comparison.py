@@ -29,7 +29,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     actual, expected = (table.toArrow() if isinstance(table, DataFrame) else table for table in (actual, expected))
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows
-    exact = [field.name for field in actual.schema if not pa.types.is_floating(field.type) and not pa.types.is_nested(field.type)]
+    exact = [f.name for f in actual.schema if not pa.types.is_floating(f.type) and not pa.types.is_nested(f.type)]
     if exact:
         actual, expected = (table.sort_by([(name, "ascending") for name in exact]) for table in (actual, expected))
     for name in actual.column_names:

@@ -71,7 +71,7 @@ def series(ticker, length, start=START, step=DAY, price=50.0, faults=None) -> li
 def csv_text(length, header=HEADER, start=START, date_format="%Y-%m-%d", price=10, extra="", newline="\n") -> str:
     """A file of ``length`` lines whose cells follow its header, whatever that holds."""
     offsets = {"open": 0.1, "high": 0.5, "low": -0.5, "close": 0.0, "volume": 1000.0}
-    names = [name.strip(' "﻿').lower() for name in header.split(",")]
+    names = [name.strip(' "\ufeff').lower() for name in header.split(",")]
     lines = [header]
     for index in range(length):
         close = price + (index * 7 % 11) / 10
@@ -98,7 +98,7 @@ def odd_bars() -> list[dict]:
     parts = [
         series("BUSY", 2600, step=timedelta(seconds=1.5), faults={0: {"date": datetime(1970, 1, 1)}}),
         *(series(f"LEN{length}", length) for length in (1, 2, 59, 60, 148, 149, 169, 170)),
-        *(series(name, 175) for name in ("busy", "É ^+", "O'Q\\", "", "￮", "\U0001d518")),
+        *(series(name, 175) for name in ("busy", "É ^+", "O'Q\\", "", "\uffee", "\U0001d518")),
         series("OLD", 230, start=datetime(1989, 11, 20)),
         series("ANCIENT", 70, start=datetime(1985, 1, 1)),
         series("MOVED", 180, faults={index: {"exchange": "sp500"} for index in range(90)}),
@@ -128,9 +128,10 @@ def odd_feed(bars: list[dict]) -> list[dict]:
     """Messages in ``feed_id`` order, followed by redeliveries."""
     rng = np.random.default_rng(1)
     later = datetime(2025, 3, 1)
+    daily = ("LEN1", "LEN2", "LEN148", "ZERO", "NANLAST", "é ^+", "NEW")
     fresh = [
         *series("BUSY", 400, later, timedelta(seconds=0.25)),
-        *(row for name in ("LEN1", "LEN2", "LEN148", "ZERO", "NANLAST", "é ^+", "NEW") for row in series(name, 70, later)),
+        *(row for name in daily for row in series(name, 70, later)),
         *series("BRIEF", 3, later),
     ]
     messages = sorted(fresh, key=lambda row: row["date"])
@@ -145,11 +146,12 @@ def odd_feed(bars: list[dict]) -> list[dict]:
     messages.insert(100, stored["LEN170", START + 20 * DAY] | {"close": INF})
     messages.insert(500, stored["MOVED", START + 60 * DAY] | {"close": 48.0})
     messages.insert(700, stored["OLD", datetime(1990, 2, 1)])
-    sent = [row | {"feed_id": 10 * number, "received_at": later + number * DAY / 20} for number, row in enumerate(messages)]
+    sent = [row | {"feed_id": 10 * n, "received_at": later + n * DAY / 20} for n, row in enumerate(messages)]
     return sent + [sent[index] for index in rng.choice(len(sent), 40)]
 
 
 def odd_files() -> dict[str, str | None]:
+    # Deliberately corrupted lines, made up for the tests.
     odd_lines = [
         "",
         "  \t",
@@ -170,16 +172,17 @@ def odd_files() -> dict[str, str | None]:
         ",,,,,,",
     ]
     note = '"said ""hold"", then — 休場"'
+    notes = csv_text(100, f"{HEADER},Note,,Ticker,note,a.b c", extra=note)
     return {
         "nyse/csv/PLAIN.csv": csv_text(200),
         "nyse/csv/LONG.csv": csv_text(2500, start=datetime(2010, 1, 1)),
         "nyse/csv/MESSY.csv": "\n \n" + csv_text(120) + "\n".join(odd_lines),
-        "nasdaq/csv/brk.b.csv": csv_text(100, '﻿Volume," CLOSE ",low,High , Open,Date', newline="\r\n"),
+        "nasdaq/csv/brk.b.csv": csv_text(100, '\ufeffVolume," CLOSE ",low,High , Open,Date', newline="\r\n"),
         "nasdaq/csv/a ^+b%20[1].csv": csv_text(101, "date,open,high,low,close,volume,adjusted close,adj close"),
         "nasdaq/csv/.IDX.csv": csv_text(102),
         "nasdaq/csv/_X.csv": csv_text(3),
         "nasdaq/csv/EX:Y.csv": csv_text(103),
-        "sp500/csv/NOTES.csv": csv_text(100, f"{HEADER},Note,,Ticker,note,a.b c", extra=note) + "2024-12-01,1,1,1,1,1,1",
+        "sp500/csv/NOTES.csv": notes + "2024-12-01,1,1,1,1,1,1",
         "sp500/csv/BLANKS.csv": csv_text(100, f"{HEADER},Unused", extra=" "),
         "sp500/csv/SHORT.csv": csv_text(99),
         "sp500/csv/TWICE.csv": csv_text(99) + "2024-01-01,5,5,5,5,5,5\n",
@@ -189,7 +192,7 @@ def odd_files() -> dict[str, str | None]:
         "nyse/csv/rival.csv": csv_text(130, price=30),
         "sp500/csv/RIVAL.csv": "",
         "forbes2000/csv/NULL.csv": None,
-        "forbes2000/csv/SPACE.csv": "﻿ \r\n\n",
+        "forbes2000/csv/SPACE.csv": "\ufeff \r\n\n",
         "forbes2000/csv/HEADER.csv": HEADER,
         "forbes2000/csv/PAGE.csv": "<html>\n<p>Not found</p>\n</html>\n",
         "forbes2000/csv/SEMI.csv": csv_text(120).replace(",", ";"),

@@ -39,10 +39,12 @@ def computed(spark, rows, *wanted) -> pd.DataFrame:
 
 
 def test_a_series_worked_out_by_hand(spark):
-    values = [{"close": c, "high": c + 1, "low": c - 1, "volume": 100 * n} for n, c in enumerate([10, 11, 11, 9, 12], 1)]
+    closes = [10, 11, 11, 9, 12]
+    values = [{"close": c, "high": c + 1, "low": c - 1, "volume": 100 * n} for n, c in enumerate(closes, 1)]
     bars = spark.createDataFrame(as_table("bars", series("A", 5, faults=dict(enumerate(values)))))
     windowed = (indicators.sma, indicators.ema, indicators.rsi, indicators.stochastic, indicators.roc, indicators.atr)
-    wanted = [*(make(3) for make in (*windowed, indicators.bollinger, indicators.mfi)), indicators.obv(), indicators.vpt()]
+    wanted = [make(3) for make in (*windowed, indicators.bollinger, indicators.mfi)]
+    wanted += [indicators.obv(), indicators.vpt()]
     result = clip_label(forward_log_return(add_indicators(bars, *wanted))).orderBy("date").toArrow().to_pandas()
     for name, expected in BY_HAND.items():
         np.testing.assert_allclose(result[name], expected, rtol=1e-6, atol=1e-6, err_msg=name)

@@ -27,7 +27,8 @@ SMALL_WINDOWS = SampleRules(lookback=3, min_rows=5, shares=Shares(0.5, 0.25))
 
 def labeled_table(spark, path: Path, date_column="Date", label=0.01) -> str:
     rows = [(ticker, START + n * DAY, n, -2.0 * n, label * n) for ticker in "BA" for n in range(9)]
-    write_stage(local_table(spark, rows, f"ticker STRING, {date_column} TIMESTAMP_NTZ, b INT, a DOUBLE, {LABEL} DOUBLE"), str(path))
+    schema = f"ticker STRING, {date_column} TIMESTAMP_NTZ, b INT, a DOUBLE, {LABEL} DOUBLE"
+    write_stage(local_table(spark, rows, schema), str(path))
     return str(path)
 
 
@@ -56,7 +57,8 @@ def test_extra_columns_are_null_for_the_files_that_lack_them(spark, tmp_path):
     contents = {"nyse/csv/A.csv": csv_text(2, f"{HEADER},Split Ratio", extra="2:1"), "nyse/csv/B.csv": csv_text(2)}
     rules = IngestRules(min_rows=2, keep_extras=True)
     stored = store_bars(spark, write_tree(tmp_path / "tree", contents), str(tmp_path / "bars"), rules).rows
-    assert sorted((row.ticker, row["split ratio"]) for row in stored.collect()) == [("A", "2:1")] * 2 + [("B", None)] * 2
+    cells = sorted((row.ticker, row["split ratio"]) for row in stored.collect())
+    assert cells == [("A", "2:1")] * 2 + [("B", None)] * 2
 
 
 def test_detection_loads_day_first_and_month_first_files(spark, odd_dir):
@@ -78,7 +80,8 @@ def test_samples_hold_whole_windows_of_the_tables_own_features(spark, tmp_path):
     store_samples(spark, labeled_table(spark, tmp_path / "labeled"), folder, SMALL_WINDOWS)
     samples = unpack_samples(read_samples(spark, folder)).orderBy("sample_idx").collect()
     assert read_feature_names(spark, folder) == ["b", "a"]
-    assert [(row.ticker, row.split) for row in samples] == [("A", "train")] * 6 + [("B", "val")] * 3 + [("B", "test")] * 3
+    assert [row.ticker for row in samples] == ["A"] * 6 + ["B"] * 6
+    assert [row.split for row in samples] == ["train"] * 6 + ["val"] * 3 + ["test"] * 3
     for row in samples:
         n = (row.date - START).days
         np.testing.assert_allclose(row.x, [[(step - 4) / 4, (4 - step) / 4] for step in range(n - 3, n)])
@@ -131,8 +134,9 @@ def test_a_restart_keeps_finished_stages_and_redoes_the_rest(spark, tmp_path, mo
 
 
 def test_refreshing_twice_equals_a_full_rebuild(spark, data_dir, tmp_path):
+    feed, history = load_table(spark, data_dir, "bar_feed"), load_table(spark, data_dir, "bars")
     for _ in range(2):
-        tables = refresh_store(spark, str(tmp_path), load_table(spark, data_dir, "bar_feed"), load_table(spark, data_dir, "bars"))
+        tables = refresh_store(spark, str(tmp_path), feed, history)
     bars, features, labels = (table.read() for table in tables)
     assert_same_rows(bars, run_sql(updates_sql.UPSERTED_BARS, data_dir).drop_columns("outcome"))
     assert_same_rows(features, run_sql(updates_sql.REFRESHED_FEATURES, data_dir))

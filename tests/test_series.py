@@ -23,7 +23,8 @@ def bars(spark):
 
 def test_a_series_with_a_third_of_all_rows_is_spread_out_by_default(spark):
     rows = spark.range(1_500_000).selectExpr(
-        "if(id < 500000, 'BUSY', string(id DIV 500)) AS ticker", "CAST(timestamp_micros(id * id) AS TIMESTAMP_NTZ) AS date"
+        "if(id < 500000, 'BUSY', string(id DIV 500)) AS ticker",
+        "CAST(timestamp_micros(id * id) AS TIMESTAMP_NTZ) AS date",
     )
     groups = Series.of(rows, before=49).rows.groupBy("ticker", SEGMENT).count()
     largest, total = groups.selectExpr("max(count)", "sum(count)").first()
@@ -31,6 +32,18 @@ def test_a_series_with_a_third_of_all_rows_is_spread_out_by_default(spark):
     assert total < 1_500_000 * 1.06
 
 
+@pytest.mark.usefixtures("short_segments")
+def test_thousands_of_cuts_keep_the_plan_small(spark):
+    rows = spark.range(200_000).selectExpr("'BUSY' || id DIV 1000000 AS ticker", "id AS date")
+    spark.conf.set("spark.sql.shuffle.partitions", "5000")
+    try:
+        laid_out = Series.of(rows)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert laid_out.rows.selectExpr(f"max({SEGMENT})").first()[0] == 10_000
+    assert laid_out.with_position("place").result().where("place != date").isEmpty()
+
+
 def test_short_series_stay_whole(bars):
     assert not Series.of(bars, before=49).is_cut
 

@@ -3,8 +3,6 @@
 from datetime import datetime
 from pathlib import Path
 
-import pytest
-
 from barsmith.operators.metrics import epoch_metrics
 from barsmith.sources import files
 from barsmith.sources.keyed_table import KeyedTable

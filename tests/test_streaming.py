@@ -12,10 +12,9 @@ from pyspark.errors import StreamingQueryException
 from barsmith.queries import ingest_sql, metrics_sql, streams_sql
 from barsmith.schemas import TABLES
 from barsmith.sources.keyed_table import KeyedTable
-from barsmith.sources.tables import load_table
+from barsmith.sources.tables import load_table, stream_table
 from barsmith.streaming.bars import IngestFiles, UpsertBars
 from barsmith.streaming.indicators import RollingSnapshot, RunningIndicators
-from barsmith.streaming.job import stream_table
 from barsmith.streaming.monitoring import FeedQuality, ValidationMetrics
 from barsmith.streaming.samples import LiveLabels, LiveWindows
 from tests.comparison import assert_same_rows, run_sql
@@ -98,6 +97,7 @@ def test_a_better_file_that_lands_late_replaces_its_ticker(spark, odd_dir, tmp_p
     write_tree(root, {path: text for path, text in contents.items() if path not in late})
     assert run()[1].where("ticker = 'RIVAL'").count() == 130
     write_tree(root, late)
+    os.utime(root / "nyse/csv/RIVAL.csv", (1e9, 1e9))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made up"):
         crash_after_next_commit(patch)
         run()
