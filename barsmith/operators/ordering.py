@@ -13,8 +13,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.functions.numeric import double, quote
+from barsmith.functions.numeric import quote
 from barsmith.functions.text import text
+from barsmith.operators.quantiles import SKETCH_SIZE, approx_quantiles
 from barsmith.operators.series import Series
 from barsmith.schemas import BAR_KEY, SPLITS
 from barsmith.sources.scratch import is_small, materialize, settle
@@ -135,18 +136,20 @@ def assign_batches(
     )
 
 
-def approx_split_dates(df: DataFrame, shares: Shares = Shares(), rank_error: float = 0.0001) -> DataFrame:
-    """Two cut dates that split the rows in time without dividing a date, and the exact size of each part."""
-    levels = ", ".join(map(double, shares.levels))
-    ends = settle(df.selectExpr(f"approx_percentile(date, array({levels}), {int(1 / rank_error)}) AS ends"))
-    counts = df.select("date", ends.scalar().alias("ends")).selectExpr(
+def approx_split_dates(df: DataFrame, shares: Shares = Shares(), sketch_size: int = SKETCH_SIZE) -> DataFrame:
+    """Two estimated cut dates that split the rows in time without dividing a date, and each part's exact size."""
+    origin = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+    times = df.selectExpr(f"timestampdiff(MICROSECOND, {origin}, date) AS micros")
+    estimate = approx_quantiles(times, ["micros"], shares.levels, sketch_size).first()
+    cuts = estimate.quantiles if estimate else ["NULL", "NULL"]
+    train_end, val_end = (f"timestampadd(MICROSECOND, {micros}, {origin})" for micros in cuts)
+    return df.selectExpr(
         "count(*) AS total_rows",
-        "count_if(date <= ends[0]) AS train_rows",
-        "count_if(date > ends[0] AND date <= ends[1]) AS val_rows",
-        "count_if(date > ends[1]) AS test_rows",
-    )
-    return counts.withColumn("ends", ends.scalar()).selectExpr(
-        "total_rows", "ends[0] AS train_end", "ends[1] AS val_end", "train_rows", "val_rows", "test_rows"
+        f"{train_end} AS train_end",
+        f"{val_end} AS val_end",
+        f"count_if(date <= {train_end}) AS train_rows",
+        f"count_if(date > {train_end} AND date <= {val_end}) AS val_rows",
+        f"count_if(date > {val_end}) AS test_rows",
     )
 
 

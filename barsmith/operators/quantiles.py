@@ -1,24 +1,30 @@
-"""Exact quantiles of many columns without sorting them, by radix selection.
+"""Quantiles of many columns without sorting them: estimated in one pass, or exact in a few.
 
-Spark's ``percentile`` gathers every distinct value of a column in one task. Here a value is read as an unsigned
-integer that sorts as the value does. Each pass counts the values by their next few bits, and keeps only the prefix
-that holds each wanted rank. Tasks pre-aggregate their counts, and a histogram's size is fixed by the number of bits,
-so neither outliers nor repeated values matter. FLOAT columns take two passes at any size, wider types four.
+Spark's ``percentile`` gathers every distinct value of a column in one task. The exact quantiles here come from radix
+selection instead. A value is read as an unsigned integer that sorts as the value does. Each pass counts the values
+by their next few bits, and keeps only the prefix that holds each wanted rank. Tasks pre-aggregate their counts, and
+a histogram's size is fixed by the number of bits, so neither outliers nor repeated values matter. FLOAT columns take
+two passes at any size, wider types four.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import FloatType
+from pyspark.sql.types import FloatType, LongType
 
-from barsmith.functions.numeric import double, quote
+from barsmith.functions.numeric import INFINITY, double, quote
+from barsmith.functions.text import text
 
 _BUFFERED_VALUES = 1 << 23
+# With sketches of this size, a rank is off by under 0.04% of all values with 99% confidence, and 0.1% all but never.
+SKETCH_SIZE = 8192
+# Sketches are merged in this many groups first, so that no task has to take one from every other.
+_MERGE_GROUPS = 512
 
 
 class _Format(NamedTuple):
@@ -56,6 +62,34 @@ _SINGLE = _Format("float", np.float32, np.uint32, (15, 17))
 _DOUBLE = _Format("double", np.float64, np.uint64, (18, 16, 15, 15))
 
 
+def approx_quantiles(
+    df: DataFrame, columns: Sequence[str], levels: Sequence[float], sketch_size: int = SKETCH_SIZE
+) -> DataFrame:
+    """Each column's ``name``, ``value_count`` and estimated ``quantiles`` among its finite values.
+
+    The estimates come from KLL sketches (Karnin, Lang and Liberty, 2016). They are values that occur in the column,
+    and may differ a little from run to run. A column without a finite value is left out.
+    """
+    types = {df.schema[name].dataType for name in columns}
+    kind = "float" if types == {FloatType()} else "bigint" if types == {LongType()} else "double"
+    partial, estimates = [], []
+    for index, name in enumerate(columns):
+        value = f"if(abs({quote(name)}) < {INFINITY}, {kind}({quote(name)}), NULL)"
+        partial.append(f"count({value}) AS count_{index}")
+        partial.append(f"kll_sketch_agg_{kind}({value}, {sketch_size}) AS sketch_{index}")
+        merged = f"kll_merge_agg_{kind}(sketch_{index}, {sketch_size}) AS sketch"
+        estimates.append(f"struct({text(name)} AS name, sum(count_{index}) AS value_count, {merged})")
+    quantiles = f"kll_sketch_get_quantile_{kind}(sketch, {_array(map(double, levels))}) AS quantiles"
+    return (
+        df.groupBy(F.expr(f"spark_partition_id() % {_MERGE_GROUPS}"))
+        .agg(*map(F.expr, partial))
+        .selectExpr(f"{_array(estimates)} AS estimates")
+        .selectExpr("inline(estimates)")
+        .where("value_count > 0")
+        .selectExpr("name", "value_count", quantiles)
+    )
+
+
 def exact_quantiles(df: DataFrame, columns: Sequence[str], levels: Sequence[float]) -> dict[str, list[float]]:
     """Each column's quantiles, interpolated linearly at position ``(n - 1) * level`` among its finite values.
 
@@ -130,5 +164,5 @@ def _locate(counts: DataFrame, ranks: str) -> list[Row]:
     )
 
 
-def _array(items: Iterator[str]) -> str:
+def _array(items: Iterable[str]) -> str:
     return f"array({', '.join(items)})"

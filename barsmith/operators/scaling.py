@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType
 
-from barsmith.functions.numeric import INFINITY, double, quote
-from barsmith.functions.text import text
-from barsmith.operators.quantiles import exact_quantiles
+from barsmith.functions.numeric import double, quote
+from barsmith.operators.quantiles import SKETCH_SIZE, approx_quantiles, exact_quantiles
 from barsmith.sources.tables import local_table
 
 # Stands in for an interquartile range of exactly 0.
@@ -29,19 +28,12 @@ def robust_stats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return local_table(df.sparkSession, rows, SCALER)
 
 
-def approx_robust_stats(df: DataFrame, columns: Sequence[str], rank_error: float = 0.0005) -> DataFrame:
-    """``robust_stats`` in a single pass, with each quartile's rank off by at most ``rank_error`` of all values."""
-    levels = f"array({', '.join(map(double, QUARTILES))})"
-    sketches = []
-    for name in columns:
-        value = f"if(abs({quote(name)}) < {INFINITY}, double({quote(name)}), NULL)"
-        estimate = f"approx_percentile({value}, {levels}, {int(1 / rank_error)})"
-        sketches.append(f"struct({text(name)} AS feature, count({value}) AS value_count, {estimate} AS quartiles)")
+def approx_robust_stats(df: DataFrame, columns: Sequence[str], sketch_size: int = SKETCH_SIZE) -> DataFrame:
+    """Estimates of ``robust_stats`` from a single pass, with each column's ``value_count``."""
+    quartiles = (f"double(quantiles[{index}]) AS {name}" for index, name in enumerate(("q25", "median", "q75")))
     return (
-        df.selectExpr(f"array({', '.join(sketches)}) AS features")
-        .selectExpr("inline(features)")
-        .where("value_count > 0")
-        .selectExpr("feature", "value_count", "quartiles[0] AS q25", "quartiles[1] AS median", "quartiles[2] AS q75")
+        approx_quantiles(df, columns, QUARTILES, sketch_size)
+        .selectExpr("name AS feature", "value_count", *quartiles)
         .selectExpr("*", f"if(q75 = q25, {double(MIN_IQR)}, q75 - q25) AS iqr")
     )
 

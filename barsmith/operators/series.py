@@ -29,7 +29,7 @@ SEGMENT = "_segment"
 OWN = "_own"
 
 # Bounds the number of cuts and of cut series, and so the tables of them that are broadcast, at any size of data.
-MAX_CUTS = 32_768
+MAX_CUTS = 131_072
 _SEGMENTS_PER_TASK = 4
 # A series is cut once it is this many segments long.
 _WORTH_CUTTING = 1.5
@@ -187,7 +187,8 @@ def _plan_cuts(df: DataFrame, key: str, order: Sequence[str], size: int, before:
     """For each long series, where its later segments start and how far their neighbours must overlap them.
 
     A thin random probe of the rows is put in order, and every ``stride``-th probe starts a segment. The probes are
-    real rows, so reaching back ``before`` probes is sure to cover ``before`` rows.
+    real rows, so reaching back ``before`` probes is sure to cover ``before`` rows. There are a few hundred of them
+    for each cut, so ``MAX_CUTS`` also bounds what one task has to sort here.
     """
     stride = min(size, max(_MIN_PROBES_PER_SEGMENT, _PROBES_PER_OVERLAP_ROW * (before + after)))
     window = f"PARTITION BY {quote(key)} ORDER BY _place"

@@ -12,7 +12,7 @@ from barsmith.operators import csv_files
 from barsmith.operators.cleaning import dedup_keep_last, downcast_floats, union_sources
 from barsmith.operators.quality import rows_per_series
 from barsmith.operators.series import join_per_series
-from barsmith.schemas import BAR_COLUMNS, BAR_KEY, MEASURES
+from barsmith.schemas import BAR_COLUMNS, MEASURES
 from barsmith.sources import files
 from barsmith.sources.csv_tree import list_csv_tree, read_hidden_files, scan_csv_tree
 from barsmith.sources.scratch import broadcast_if_small, materialize, settle
@@ -53,7 +53,7 @@ class ParsedFiles:
         """The bars of the files that ``status`` marks as kept. Where a file repeats a date, its last line wins."""
         kept = status.where("status = 'kept'").select("path")
         lines = join_per_series(self._lines.where("date IS NOT NULL"), kept, "left_semi", "path", ["line_no"])
-        return dedup_keep_last(lines, BAR_KEY, ["line_no"]).select(*self._columns)
+        return dedup_keep_last(lines, ["path", "date"], ["line_no"]).select(*self._columns)
 
 
 class BarsStage:

@@ -20,7 +20,7 @@ from barsmith.plans.labels import LabelRules, build_labels, store_labels
 from barsmith.plans.samples import SampleRules, SampleStage, store_samples
 from barsmith.sources import files
 from barsmith.sources.samples import windows_path
-from barsmith.sources.scratch import materialize
+from barsmith.sources.scratch import materialize, scratch_scope
 from barsmith.sources.tables import is_complete
 
 log = logging.getLogger(__name__)
@@ -55,7 +55,8 @@ def prepare_samples(
             log.info("%s: finished earlier", name)
         else:
             _write_receipt(spark, receipt_path, {})
-            report = job(spark, source, target, getattr(rules, name)).report().collect()[0].asDict()
+            with scratch_scope(spark):
+                report = job(spark, source, target, getattr(rules, name)).report().collect()[0].asDict()
             _write_receipt(spark, receipt_path, {"id": uuid.uuid4().hex, "made_from": made_from, "report": report})
             receipt = _read_receipt(spark, receipt_path)
         log.info("%s: %s", name, receipt["report"])

@@ -68,15 +68,6 @@ def publish_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         raise FileExistsError(f"cannot publish {path}: is another job writing to the same folder?")
 
 
-def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Make a new, uniquely named folder that is removed when the Spark application ends."""
-    folder = join(parent, f"{prefix}-{uuid.uuid4().hex}")
-    filesystem, location = _locate(spark, folder)
-    filesystem.mkdirs(location)
-    filesystem.deleteOnExit(location)
-    return folder
-
-
 class OwnedPaths:
     """The paths that one writer made in this run. They are the only ones that it can remove."""
 
@@ -90,13 +81,28 @@ class OwnedPaths:
             self._paths.add(path)
         return path
 
+    def temporary_folder(self, parent: str, prefix: str) -> str:
+        """Make and claim a new, uniquely named folder. It is removed at the latest when the application ends."""
+        folder = join(parent, f"{prefix}-{uuid.uuid4().hex}")
+        filesystem, location = _locate(self._spark, folder)
+        filesystem.mkdirs(location)
+        filesystem.deleteOnExit(location)
+        self._paths.add(folder)
+        return folder
+
     def release(self, path: str) -> None:
         """Remove a claimed path, and leave any other alone."""
         if path in self._paths:
             filesystem, location = _locate(self._spark, path)
             filesystem.delete(location, True)
+            filesystem.cancelDeleteOnExit(location)
             self._paths.remove(path)
 
+    def release_all(self) -> None:
+        """Remove every claimed path."""
+        for path in list(self._paths):
+            self.release(path)
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))

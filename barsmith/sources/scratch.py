@@ -1,18 +1,36 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they survive lost executors."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.settings import BROADCAST_ROWS, setting
-from barsmith.sources import files
+from barsmith.sources.files import OwnedPaths
 from barsmith.sources.tables import write_stage
 
+_scope: ContextVar[OwnedPaths | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession, name: str) -> str:
-    """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    return files.temporary_folder(spark, _shared_folder(spark), f"barsmith-{name}")
+    """A new folder under ``spark.checkpoint.dir``. It lasts as long as the ``scratch_scope``, or the application."""
+    owner = _scope.get() or OwnedPaths(spark)
+    return owner.temporary_folder(_shared_folder(spark), f"barsmith-{name}")
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that a block makes when it ends. Its DataFrames must not be used afterwards."""
+    owner = OwnedPaths(spark)
+    outer = _scope.set(owner)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        owner.release_all()
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:

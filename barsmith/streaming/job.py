@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from barsmith.sources import files
 from barsmith.sources.keyed_table import KeyedTable
+from barsmith.sources.scratch import scratch_scope
 
 
 class StreamJob(ABC):
@@ -41,7 +42,7 @@ class StreamJob(ABC):
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", files.join(self.folder, "checkpoint"))
-            .foreachBatch(lambda batch, number: self.process(batch, f"batch{number}"))
+            .foreachBatch(self._take)
             .trigger(**trigger)
             .start()
         )
@@ -55,6 +56,10 @@ class StreamJob(ABC):
         """One of the job's stored tables."""
         return KeyedTable(self.spark, files.join(self.folder, name), schema, keys, whole_series)
 
+    def _take(self, batch: DataFrame, number: int) -> None:
+        with scratch_scope(self.spark):
+            self.process(batch, f"batch{number}")
+
 
 def commit_once(table: KeyedTable, tag: str, rows: Callable[[], DataFrame]) -> None:
     """Merge ``rows()`` into the table, unless it has taken the batch with this tag already."""

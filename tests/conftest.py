@@ -16,6 +16,7 @@ def spark():
     options = {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving shows up any place where the session's time zone leaks into a result.
@@ -40,9 +41,15 @@ def odd_dir(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_set(spark, data_dir):
-    """The folder of the stored samples of ``data_dir``."""
-    return stored_samples(spark, data_dir)
+def trending_dir(tmp_path_factory):
+    """A data folder of made-up bars with trends to learn, faulty series and saved networks."""
+    return made_up_data.write_tables(tmp_path_factory.mktemp("trending"), made_up_data.trending_tables())
+
+
+@pytest.fixture(scope="session")
+def sample_set(spark, trending_dir):
+    """The folder of the stored samples of ``trending_dir``."""
+    return stored_samples(spark, trending_dir)
 
 
 @pytest.fixture

@@ -23,6 +23,8 @@ _TIME, _TEXT, _LONG, _INT, _FLOAT, _DOUBLE = (
     pa.float64(),
 )
 _KEY = {"ticker": _TEXT, "date": _TIME}
+_VECTOR = pa.list_(_FLOAT)
+_LAYER = pa.struct({"w_ih": pa.list_(_VECTOR), "w_hh": pa.list_(_VECTOR), "b_ih": _VECTOR, "b_hh": _VECTOR})
 SCHEMAS = {
     "bars": {"date": _TIME, **dict.fromkeys(MEASURES, _FLOAT), "ticker": _TEXT, "exchange": _TEXT},
     "bar_feed": {"feed_id": _LONG, "received_at": _TIME, **_KEY, "exchange": _TEXT, **dict.fromkeys(MEASURES, _DOUBLE)},
@@ -31,6 +33,8 @@ SCHEMAS = {
     | {"y": _FLOAT, "y_hat": _FLOAT},
     "forecasts": {"forecast_id": _LONG, "run_id": _LONG, "issued_at": _TIME, **_KEY, "y_hat": _FLOAT},
     "training_runs": {"run_id": _LONG, "hidden_dim": _INT, "num_layers": _INT, "dropout": _DOUBLE, "lr": _DOUBLE},
+    "model_checkpoints": {"checkpoint_id": _LONG, "input_dim": _INT, "hidden_dim": _INT, "layers": pa.list_(_LAYER)}
+    | {"fc_weight": _VECTOR, "fc_bias": _FLOAT},
 }
 
 
@@ -54,10 +58,13 @@ def write_tree(root: Path, contents: dict[str, str | bytes]) -> str:
     return str(root)
 
 
-def series(ticker, length, start=START, step=DAY, price=50.0, faults=None) -> list[dict]:
-    """A random walk of sound bars. ``faults`` maps a bar's index to the values that replace its own."""
+def series(ticker, length, start=START, step=DAY, price=50.0, trend=0.0, faults=None) -> list[dict]:
+    """A random walk of sound bars, with a slowly turning drift of size ``trend``.
+
+    ``faults`` maps a bar's index to the values that replace its own.
+    """
     rng = np.random.default_rng([length, *ticker.encode()])
-    closes = price * np.exp(np.cumsum(rng.normal(0, 0.02, length)))
+    closes = price * np.exp(np.cumsum(rng.normal(0, 0.02, length) + trend * np.sin(np.arange(length) / 9)))
     rows = []
     for index, close in enumerate(closes.round(2).tolist()):
         reach = close * rng.uniform(0.001, 0.03, 2)
@@ -93,6 +100,29 @@ def odd_tables() -> dict[str, list[dict]]:
     }
 
 
+def trending_tables() -> dict[str, list[dict]]:
+    """Series that a model can learn from, among the faulty ones, and three networks of random weights."""
+    learnable = [row for letter in "AHPTVXZ" for row in series(f"{letter}TREND", 900, trend=0.008)]
+    faulty = [row for row in odd_bars() if row["ticker"] not in ("BUSY", "HUGEDEAR")]
+    networks = [network(7, hidden_dim=5, layers=3), network(3, 4, 1, scale=3.0), network(5, 2, 2)]
+    return {"bars": learnable + faulty, "model_checkpoints": networks}
+
+
+def network(checkpoint_id: int, hidden_dim: int, layers: int, scale: float = 0.5) -> dict:
+    rng = np.random.default_rng(checkpoint_id)
+
+    def weights(*shape):
+        return rng.normal(0, scale, shape).tolist()
+
+    gates = 4 * hidden_dim
+    stack = [
+        {"w_ih": weights(gates, n), "w_hh": weights(gates, hidden_dim), "b_ih": weights(gates), "b_hh": weights(gates)}
+        for n in [30] + [hidden_dim] * (layers - 1)
+    ]
+    sizes = {"checkpoint_id": checkpoint_id, "input_dim": 30, "hidden_dim": hidden_dim}
+    return sizes | {"layers": stack, "fc_weight": weights(hidden_dim), "fc_bias": weights()}
+
+
 def odd_bars() -> list[dict]:
     flat = dict.fromkeys(MEASURES[:5], 7.3) | {"volume": 300.0}
     parts = [

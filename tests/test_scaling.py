@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from barsmith.operators.quantiles import exact_quantiles
+from barsmith.operators.quantiles import approx_quantiles, exact_quantiles
 from barsmith.operators.scaling import robust_scale, robust_stats
 from barsmith.plans.samples import scale_by_training_rows
 from barsmith.queries import stages, stages_sql
@@ -34,6 +34,14 @@ def test_quantiles_are_exact_whatever_the_distribution(spark, dtype):
         np.testing.assert_allclose(quantiles, np.quantile(finite, LEVELS), rtol=1e-12, atol=0, err_msg=name)
 
 
+def test_sketches_of_many_tasks_stay_within_their_rank_error(spark):
+    size = 2_000_000
+    ranks = spark.range(size, numPartitions=16).selectExpr("id", "double('NaN') AS nothing")
+    (estimate,) = approx_quantiles(ranks, ranks.columns, LEVELS).collect()
+    assert (estimate.name, estimate.value_count) == ("id", size)
+    np.testing.assert_allclose(np.array(estimate.quantiles) / size, LEVELS, atol=0.001)
+
+
 def test_quartiles_are_interpolated_and_a_constant_scales_to_zero(spark):
     table = local_table(spark, [(1, 5.0), (2, 5.0), (4, 5.0), (8, 5.0), (None, 5.0)], "rising INT, constant FLOAT")
     stats = robust_stats(table, table.columns)
@@ -51,9 +59,9 @@ def test_held_out_rows_do_not_leak_into_the_stored_scaler(spark, tmp_path):
     assert_same_rows(reapplied.select("date", "close"), results[1].select("date", "close"))
 
 
-def test_estimated_quartiles_stay_within_their_rank_error(spark, data_dir):
-    labeled = run_sql(stages_sql.LABELED, data_dir)
-    estimates = stages.approx_robust_stats(spark, data_dir).collect()
+def test_estimated_quartiles_stay_within_their_rank_error(spark, odd_dir):
+    labeled = run_sql(stages_sql.LABELED, odd_dir)
+    estimates = stages.approx_robust_stats(spark, odd_dir).collect()
     assert len(estimates) == 30
     for row in estimates:
         ranked, n = np.sort(labeled[row.feature].to_numpy()), labeled.num_rows

@@ -7,7 +7,7 @@ from barsmith.operators.metrics import epoch_metrics
 from barsmith.sources import files
 from barsmith.sources.keyed_table import KeyedTable
 from barsmith.sources.metrics_log import log_metrics, read_metrics_log
-from barsmith.sources.scratch import scratch_folder
+from barsmith.sources.scratch import scratch_folder, scratch_scope
 from barsmith.sources.tables import load_table, local_table, read_stage
 from tests.comparison import assert_same_rows
 
@@ -72,8 +72,11 @@ def test_logging_an_epoch_again_adds_no_row(spark, odd_dir, tmp_path):
     assert headers == {"epoch,train_loss,val_mae,val_dir_acc"}
 
 
-def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
+def test_scratch_space_lies_in_the_shared_folder_and_ends_with_its_scope(spark):
     folder = scratch_folder(spark, "test")
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert folder.startswith(shared) and files.exists(spark, folder)
-    assert folder != scratch_folder(spark, "test")
+    with scratch_scope(spark):
+        scoped = scratch_folder(spark, "test")
+        assert files.exists(spark, scoped)
+    assert files.exists(spark, folder) and not files.exists(spark, scoped)
