@@ -155,7 +155,9 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     if args.interval:
         job.start(source, args.interval).awaitTermination()
     else:
-        job.catch_up(source)
+        result = job.catch_up(source)
+        if args.export:
+            write_stage(result, args.export)
 
 
 def _history(spark: SparkSession, args: Namespace) -> DataFrame | None:
@@ -245,7 +247,9 @@ def _update_commands(command: Callable[..., ArgumentParser]) -> None:
     stream.add_argument("job", choices=["files", *_STREAMS_WITH_HISTORY, *_STREAMS])
     stream.add_argument("source")
     stream.add_argument("output")
-    stream.add_argument("--interval", help="keep running, with a batch this often, such as '1 minute'")
+    ending = stream.add_mutually_exclusive_group()
+    ending.add_argument("--interval", help="keep running, with a batch this often, such as '1 minute'")
+    ending.add_argument("--export", help="plain Parquet table to copy the result to, once the job has caught up")
     stream.add_argument("--files-per-batch", type=int, help="most files to take at once")
     for sub in (refresh, stream):
         sub.add_argument("--history", help="bars table to start from on the first run")

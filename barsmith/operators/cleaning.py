@@ -32,10 +32,7 @@ def require_columns(df: DataFrame, required: Sequence[str]) -> DataFrame:
 
 def resolve_date_column(df: DataFrame) -> DataFrame:
     """Call the time column ``date``. It is ``Date`` if there is one, else ``date``; fail if there is neither."""
-    if "Date" not in df.columns:
-        return require_columns(df, ["date"])
-    renamed = {"Date": "date", "date": "_shadowed_date"}
-    return df.toDF(*(renamed.get(name, name) for name in df.columns)).drop("_shadowed_date")
+    return require_columns(df.withColumnRenamed("Date", "date") if "Date" in df.columns else df, ["date"])
 
 
 def coerce_dates(df: DataFrame, formats: Sequence[str] = ISO_FORMATS) -> DataFrame:

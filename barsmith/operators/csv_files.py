@@ -76,6 +76,11 @@ def inspect_files(files: DataFrame, exchanges: Sequence[str] = EXCHANGES) -> Dat
     return _computed_once(resolve_adj_close(df), {"problem": problem}).drop("_first_line", "_bare")
 
 
+def skip_bad_files(inspected: DataFrame) -> DataFrame:
+    """Only the valid files. One bad line makes a whole file invalid."""
+    return inspected.where("problem IS NULL")
+
+
 def resolve_adj_close(files: DataFrame, names: Sequence[str] = ADJ_CLOSE_NAMES) -> DataFrame:
     """Add ``adj_source``, the header name that supplies the adjusted close. It holds for a whole file."""
     cases = " ".join(f"WHEN array_contains(header, {text(name)}) THEN {text(name)}" for name in names)
@@ -128,7 +133,7 @@ def typed_lines(inspected: DataFrame, date_formats: Sequence[str] = ISO_FORMATS)
 
 def typed_rows(files: DataFrame, date_formats: Sequence[str] = ISO_FORMATS) -> DataFrame:
     """Every data line of every valid file as a typed row, complete or not."""
-    lines = typed_lines(inspect_files(files), date_formats).where("line IS NOT NULL")
+    lines = typed_lines(skip_bad_files(inspect_files(files)), date_formats).where("line IS NOT NULL")
     return lines.select("path", "line_no", "ticker", "exchange", *VALUES)
 
 
@@ -189,7 +194,7 @@ def first_valid_source(summaries: DataFrame, exchanges: Sequence[str] = EXCHANGE
 
 def detect_date_formats(inspected: DataFrame, formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
     """For each valid file, the format that most of its dates fit, the earlier on a tie, and those dates' range."""
-    cells = _computed_once(data_lines(inspected.where("problem IS NULL")), {"_date": _cell("date")})
+    cells = _computed_once(data_lines(skip_bad_files(inspected)), {"_date": _cell("date")})
     readings = {f"_as_{index}": parse_date("_date", [pattern]) for index, pattern in enumerate(formats)}
     candidates = ", ".join(
         f"struct(count({name}) AS parsed_lines, {-index} AS preference, {text(pattern)} AS date_format, "

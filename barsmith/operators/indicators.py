@@ -66,15 +66,16 @@ def ema(n: int) -> Indicator:
 
 def macd(fast: int = 12, slow: int = 26, signal: int = 9) -> Indicator:
     """``macd``: the fast minus the slow average. ``macd_signal``: its own average, started at its first value."""
-    first = max(fast, slow)
+    if fast >= slow:
+        raise ValueError(f"the fast span must be shorter than the slow one, not {fast} and {slow}")
     share = 2 / (signal + 1)
-    weight = f"CASE WHEN _bar > {first} THEN {double(share)} WHEN _bar = {first} THEN 1 ELSE 0 END"
+    weight = f"CASE WHEN _bar > {slow} THEN {double(share)} WHEN _bar = {slow} THEN 1 ELSE 0 END"
     smoothed = RunningSum("0", 1 - share, {f"_above_ema_{slow}": weight, f"_above_ema_{fast}": f"-({weight})"})
     return Indicator(
-        first + signal - 1,
+        slow + signal - 1,
         {
-            "macd": _from_bar(first, f"_above_ema_{slow} - _above_ema_{fast}"),
-            "macd_signal": _from_bar(first + signal - 1, "_macd_signal"),
+            "macd": _from_bar(slow, f"_above_ema_{slow} - _above_ema_{fast}"),
+            "macd_signal": _from_bar(slow + signal - 1, "_macd_signal"),
         },
         sums=_above_ema(fast) | _above_ema(slow) | {"_macd_signal": smoothed},
     )

@@ -12,7 +12,7 @@ from barsmith.queries.ingest import unpacked_tree
 from barsmith.schemas import SPLITS
 from barsmith.sources import files
 from barsmith.sources.samples import describe_samples, read_samples, window_edges
-from barsmith.sources.scratch import materialize, scratch_folder
+from barsmith.sources.scratch import materialize, scratch_folder, scratch_scope
 from barsmith.sources.tables import load_table, read_stage, table_path, write_stage
 
 
@@ -33,9 +33,11 @@ def sample_stage(spark: SparkSession, data_dir: str) -> SampleStage:
 
 def stored_samples(spark: SparkSession, data_dir: str) -> str:
     """Store the sample set of the folder's bars in scratch space, and return its folder."""
-    labeled, samples = scratch_folder(spark, "labeled"), scratch_folder(spark, "samples")
-    write_stage(labeled_rows(spark, data_dir), labeled)
-    store_samples(spark, labeled, samples)
+    samples = scratch_folder(spark, "samples")
+    with scratch_scope(spark):
+        labeled = scratch_folder(spark, "labeled")
+        write_stage(labeled_rows(spark, data_dir), labeled)
+        store_samples(spark, labeled, samples)
     return samples
 
 
@@ -108,5 +110,6 @@ def stage_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stored_features(spark: SparkSession, data_dir: str) -> str:
     output = scratch_folder(spark, "features")
-    store_features(spark, table_path(data_dir, "bars"), output)
+    with scratch_scope(spark):
+        store_features(spark, table_path(data_dir, "bars"), output)
     return output

@@ -1,7 +1,6 @@
 """Running totals over a stream. Spark's own state store holds them, and the rows that change are merged to a table.
 
-Each batch brings whole totals, not increments, so merging a replayed batch again changes nothing. It holds a row
-for each day or epoch that it touched, which is few enough for one file.
+Each batch brings whole totals, not increments, so merging a replayed batch again changes nothing.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +12,9 @@ from barsmith.operators.metrics import EPOCH, validation_metrics
 from barsmith.schemas import BAR_COLUMNS, MEASURES
 from barsmith.streaming.job import StreamJob
 
+# Keys cannot be null. No upper-cased ticker can equal this lower-case stand-in.
+_NO_TICKER = "'none'"
+
 
 class FeedQuality(StreamJob):
     """Keeps one row per arrival day with the feed's volume, coverage and faults. Redeliveries do not count.
@@ -28,38 +30,34 @@ class FeedQuality(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, late_after_hours: int = 24) -> None:
         super().__init__(spark, folder)
         self._late_after_hours = late_after_hours
-        counts = ", ".join(f"{name} BIGINT" for name in ("messages", "tickers", *self._FAULTS))
-        self._days = self.table("days", f"day DATE, {counts}", ["day"])
+        faults = ", ".join(f"{name} BIGINT" for name in self._FAULTS)
+        # A stream cannot count distinct values, so it keeps totals per day and ticker, and those are rolled up.
+        self._tickers = self.table("tickers", f"day DATE, symbol STRING, messages BIGINT, {faults}", ["day", "symbol"])
+        self._days = self.table("days", f"day DATE, messages BIGINT, tickers BIGINT, {faults}", ["day"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         flagged = stream.selectExpr(
-            "date(received_at) AS day",
             "feed_id",
-            "upper(ticker) AS ticker",
+            "date(received_at) AS day",
+            f"coalesce(upper(ticker), {_NO_TICKER}) AS symbol",
             f"{' OR '.join(is_missing(stream, name) for name in BAR_COLUMNS)} AS incomplete",
             f"{' OR '.join(f'abs({name}) = {INFINITY}' for name in MEASURES)} AS infinite",
             "close <= 0 AS nonpositive_close",
             f"NOT {on_or_after(MIN_DATE)} AS before_1990",
             f"received_at - INTERVAL {self._late_after_hours} HOURS > date AS late",
         )
-        # Streams have no distinct count. Each message is seen once as itself and once as its ticker, and a single
-        # deduplication then leaves one row per message and one per day and ticker.
-        sightings = flagged.selectExpr("*", "stack(2, feed_id, NULL, NULL, ticker) AS (message, symbol)")
-        return (
-            sightings.dropDuplicates(["day", "message", "symbol"])
-            .groupBy("day")
-            .agg(
-                F.expr("count(message) AS messages"),
-                F.expr("count(symbol) AS tickers"),
-                *(F.expr(f"count_if(message IS NOT NULL AND {name}) AS {name}") for name in self._FAULTS),
-            )
-        )
+        counts = ["count(*) AS messages", *(f"count_if({name}) AS {name}" for name in self._FAULTS)]
+        return flagged.dropDuplicates(["feed_id"]).groupBy("day", "symbol").agg(*map(F.expr, counts))
 
     def result(self) -> DataFrame:
         return self._days.read()
 
     def process(self, batch: DataFrame, tag: str) -> None:
-        self._days.merge(batch.repartition(1), tag=tag)
+        changed = self._tickers.merge(batch, tag=tag)
+        touched = self._tickers.read().join(changed.select("day").distinct(), "day", "left_semi")
+        totals = [f"sum({name}) AS {name}" for name in ("messages", *self._FAULTS)]
+        days = touched.groupBy("day").agg(F.expr(f"count_if(symbol != {_NO_TICKER}) AS tickers"), *map(F.expr, totals))
+        self._days.merge(days, tag=tag)
 
 
 class ValidationMetrics(StreamJob):

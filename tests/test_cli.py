@@ -6,8 +6,9 @@ import pytest
 
 from barsmith.cli import main
 from barsmith.functions.tensors import as_windows
+from barsmith.queries.metrics_sql import VALIDATION_METRICS
 from barsmith.sources.tables import table_path
-from barsmith.streaming.monitoring import ValidationMetrics
+from tests.comparison import assert_same_rows, run_sql
 from tests.made_up_data import csv_text, write_tree
 
 
@@ -37,8 +38,9 @@ def test_from_files_to_forecasts(tmp_path, capsys):
 
 
 def test_a_stream_catches_up_and_stops(spark, data_dir, tmp_path):
-    assert main(["stream", "validation", table_path(data_dir, "predictions"), str(tmp_path)]) == 0
-    assert not ValidationMetrics(spark, str(tmp_path)).result().isEmpty()
+    folder, export = str(tmp_path / "job"), str(tmp_path / "export")
+    assert main(["stream", "validation", table_path(data_dir, "predictions"), folder, "--export", export]) == 0
+    assert_same_rows(spark.read.parquet(export), run_sql(VALIDATION_METRICS, data_dir))
 
 
 @pytest.mark.usefixtures("spark")
