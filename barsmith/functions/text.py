@@ -19,8 +19,8 @@ _WHITE_SPACE = r"' \t\r\n\u000B\u000C'"
 
 
 def text(value: str) -> str:
-    """A STRING literal."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A STRING literal. Dollar signs are escaped too, since Spark substitutes ``${...}`` even inside quotes."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
 
 
 def text_array(values: Iterable[str]) -> str:

@@ -11,7 +11,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.functions.numeric import quote
 from barsmith.functions.text import (
     ISO_FORMATS,
     field_value,
@@ -161,8 +160,8 @@ def spread_extras(bars: DataFrame, max_columns: int = 1000) -> DataFrame:
     found = bars.selectExpr("explode(map_keys(extras)) AS name").distinct().limit(max_columns + 1).collect()
     if len(found) > max_columns:
         return bars
-    cells = [f"extras[{text(name)}] AS {quote(name)}" for name in sorted(row.name for row in found)]
-    return bars.selectExpr(*bars.drop("extras").columns, *cells)
+    cells = [F.col("extras")[name].alias(name) for name in sorted(row.name for row in found)]
+    return bars.select(*bars.drop("extras").columns, *cells)
 
 
 def file_summaries(lines: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from fractions import Fraction
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -84,10 +85,11 @@ def series_offsets(sizes: DataFrame) -> Offsets:
     if not is_small(sizes):
         table = materialize(number_rows(sizes, ["ticker"], "_offset", weight="_items"), "offsets")
         return Offsets(table, sizes.selectExpr("coalesce(sum(_items), 0)").collect()[0][0])
-    # The size check bounds this table, so a single task can number it.
-    offset = "sum(_items) OVER (ORDER BY ticker ROWS UNBOUNDED PRECEDING) - _items AS _offset"
-    table = settle(sizes.coalesce(1).selectExpr("*", offset, "sum(_items) OVER () AS _total"))
-    return Offsets(table.drop("_total"), sum(row["_total"] for row in table.take(1)))
+    # A table that passed the size check is about to be broadcast, and is quicker to number in place.
+    ordered = sizes.toArrow().sort_by("ticker")
+    items = ordered["_items"].to_numpy()
+    table = ordered.append_column("_offset", pa.array(items.cumsum() - items))
+    return Offsets(sizes.sparkSession.createDataFrame(table), int(items.sum()))
 
 
 def sort_series(df: DataFrame) -> DataFrame:

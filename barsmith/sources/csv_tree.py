@@ -29,12 +29,12 @@ def scan_csv_tree(spark: SparkSession, root: str, exchanges: Sequence[str]) -> D
 
     That source passes over empty files, hidden names and files that fail to open; ``list_csv_tree`` has those.
     """
-    present = [name for name in exchanges if files.exists(spark, files.join(root, name, "csv"))]
+    root = files.qualified(spark, root)
+    folders = (files.join(root, name, "csv") for name in exchanges)
+    present = [files.escape_glob(folder) for folder in folders if files.exists(spark, folder)]
     if not present:
         return local_table(spark, [], _FILES)
-    root = files.qualified(spark, root)
-    scanned = spark.read.format("binaryFile").options(**_READ_OPTIONS).load(_folders_glob(root, present))
-    return _relative(scanned, root)
+    return _relative(spark.read.format("binaryFile").options(**_READ_OPTIONS).load(present), root)
 
 
 def stream_csv_tree(
@@ -43,7 +43,8 @@ def stream_csv_tree(
     """``scan_csv_tree`` as a stream of the files that land. Exchange folders may appear later."""
     root = files.qualified(spark, root)
     reader = file_stream(spark, files_per_batch).format("binaryFile").schema(_BINARY_FILES).options(**_READ_OPTIONS)
-    return _relative(reader.load(_folders_glob(root, exchanges)), root)
+    any_exchange = "{" + ",".join(map(files.escape_glob, exchanges)) + "}"
+    return _relative(reader.load(files.join(files.escape_glob(root), any_exchange, "csv")), root)
 
 
 def list_csv_tree(spark: SparkSession, root: str, exchanges: Sequence[str]) -> DataFrame:
@@ -110,10 +111,6 @@ def write_file_tree(archive: DataFrame, root: str) -> str:
     return root
 
 
-def _folders_glob(root: str, exchanges: Sequence[str]) -> str:
-    return files.join(files.escape_glob(root), "{" + ",".join(map(files.escape_glob, exchanges)) + "}", "csv")
-
-
 def _relative(scanned: DataFrame, root: str) -> DataFrame:
     return scanned.selectExpr(
         f"substr(path, {len(root.rstrip('/')) + 2}) AS path", "try_validate_utf8(string(content)) AS content"
