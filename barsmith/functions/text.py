@@ -61,7 +61,7 @@ def without_quoted(content: str) -> str:
 
 def has_bad_line(unquoted: str, width: str) -> str:
     """True if a text ``without_quoted`` has an open quote, or a line of more than ``width`` fields."""
-    return rf"""(contains({unquoted}, '"') OR {unquoted} RLIKE r'(?dm)^(?:[^,\n]*+,){{' || {width} || '}}+')"""
+    return rf"""(contains({unquoted}, '"') OR ('\n' || {unquoted}) RLIKE r'\n(?:[^,\n]*+,){{' || {width} || '}}+')"""
 
 
 def parse_number(value: str) -> str:

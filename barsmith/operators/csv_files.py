@@ -96,10 +96,8 @@ def data_lines(inspected: DataFrame) -> DataFrame:
         f"int(array_position(header, {'adj_source' if name == 'adj_close' else text(name)})) - 1 AS _{name}_at"
         for name in VALUES
     ]
-    split = _computed_once(
-        inspected,
-        {"_lines": r"if(problem IS NULL, split(_text, r'\r?\n'), array(''))", "_header_no": header_no},
-    )
+    all_lines = r"if(problem IS NULL, split(replace(_text, '\r\n', '\n'), '\n'), array(''))"
+    split = _computed_once(inspected, {"_lines": all_lines, "_header_no": header_no})
     chunks = (
         split.drop("_text")
         .selectExpr("*", *places, f"explode(sequence(0, size(_lines) - 1, {_CHUNK_LINES})) AS _skipped")

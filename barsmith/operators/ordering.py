@@ -14,7 +14,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.functions.numeric import quote
 from barsmith.functions.text import text
 from barsmith.operators.quantiles import SKETCH_SIZE, approx_quantiles
 from barsmith.operators.series import Series
@@ -71,12 +70,15 @@ class Offsets(NamedTuple):
         return Offsets(self.table.where(" OR ".join(overlaps)), self.total)
 
 
-def number_rows(df: DataFrame, order: Sequence[str], name: str = "row_idx", weight: str = "1L") -> DataFrame:
-    """Number all rows from 0 in ``order``, which must be unique. Each row takes up ``weight`` numbers."""
-    # The table is one series, whose key is always 0. Catalyst would fold a literal, and lose the equi-joins on it.
-    whole = Series.of(df.selectExpr("*", f"hash({quote(order[0])}) & 0 AS _whole"), key="_whole", order=order)
-    numbered = whole.with_running("sum", {name: weight}).with_columns({name: f"{name} - {weight}"})
-    return numbered.result().drop("_whole")
+def number_rows(
+    df: DataFrame, order: Sequence[str], name: str = "row_idx", weight: str = "1L", total: int | None = None
+) -> DataFrame:
+    """Number all rows from 0 in ``order``, which must be unique. Each row takes up ``weight`` numbers.
+
+    Passing the ``total`` number of rows saves counting them.
+    """
+    series = Series.single(df, order, df.count() if total is None else total)
+    return series.with_running("sum", {name: weight}).with_columns({name: f"{name} - {weight}"}).result()
 
 
 def series_offsets(sizes: DataFrame) -> Offsets:
@@ -107,7 +109,8 @@ def assign_splits(df: DataFrame, shares: Shares = Shares(), order: Sequence[str]
         offsets = _row_offsets(df)
         numbered, total = _numbered_by_series(df, offsets.table), offsets.total
     else:
-        numbered, total = number_rows(df, order), df.count()
+        total = df.count()
+        numbered = number_rows(df, order, total=total)
     return numbered.selectExpr("*", f"{shares.split_of('row_idx', total)} AS split")
 
 
@@ -183,7 +186,7 @@ def _shuffled(df: DataFrame, offsets: Offsets, wanted: range, seed: int) -> Data
     }
     rows = df.where(f"struct(ticker, date) BETWEEN {keys[wanted[0]]} AND {keys[wanted[-1]]}")
     drawn = rows.selectExpr("*", f"xxhash64({seed}L, ticker, date) AS _draw")
-    return number_rows(drawn, ["_draw", *BAR_KEY], "position").drop("_draw")
+    return number_rows(drawn, ["_draw", *BAR_KEY], "position", total=len(wanted)).drop("_draw")
 
 
 def _numbered_by_series(df: DataFrame, offsets: DataFrame) -> DataFrame:

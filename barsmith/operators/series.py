@@ -15,7 +15,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.functions.frames import SERIES, running
@@ -27,6 +27,7 @@ from barsmith.sources.scratch import broadcast_if_small, is_small, settle
 SEGMENT = "_segment"
 # False for the copy of a row that a neighbouring segment only looks at.
 OWN = "_own"
+_SINGLE_KEY = "_single"
 
 # Bounds the number of cuts and of cut series, and so the tables of them that are broadcast, at any size of data.
 MAX_CUTS = 131_072
@@ -67,19 +68,28 @@ class Series:
         ``keep`` is an aggregate over a series' rows; only the series for which it is true are kept. Series are
         counted and screened at once, so ``df`` should be cheap to scan. The key and order may not hold nulls.
         """
-        spark = df.sparkSession
-        size = max(setting(spark, MIN_SEGMENT_ROWS), before + after + 1)
+        size = _segment_rows(df.sparkSession, 0, before + after)
         profile = df.groupBy(key).agg(F.expr("count(*) AS _rows"), F.expr(f"({keep or 'true'}) IS TRUE AS _kept"))
         notable = settle(profile.where(f"NOT _kept OR _rows >= {_WORTH_CUTTING * size}"))
         cuts = None
         if notable.where("_kept").take(1):
-            size = max(size, math.ceil(df.count() / min(_SEGMENTS_PER_TASK * task_count(spark), MAX_CUTS)))
+            size = _segment_rows(df.sparkSession, df.count(), before + after)
             long = notable.where(f"_kept AND _rows >= {_WORTH_CUTTING * size}").select(key)
             if long.take(1):
                 cuts = _plan_cuts(df.join(F.broadcast(long), key, "left_semi"), key, order, size, before, after)
         series = cls(tuple(df.columns), key, tuple(order), cuts, _assign_segments(df, key, order, cuts, before, after))
         return series.join(notable.where("NOT _kept").select(key), "left_anti") if keep else series
 
+    @classmethod
+    def single(cls, df: DataFrame, order: Sequence[str], total: int) -> "Series":
+        """Lay out all ``total`` rows of a table as one series."""
+        # The key is always 0. Catalyst would fold a literal, and so lose the equi-joins on it.
+        keyed = df.selectExpr("*", f"hash({quote(order[0])}) & 0 AS {_SINGLE_KEY}")
+        size = _segment_rows(df.sparkSession, total, 0)
+        cuts = _plan_cuts(keyed, _SINGLE_KEY, order, size, 0, 0) if total >= _WORTH_CUTTING * size else None
+        rows = _assign_segments(keyed, _SINGLE_KEY, order, cuts, 0, 0)
+        return cls(tuple(df.columns), _SINGLE_KEY, tuple(order), cuts, rows)
+
     @property
     def is_cut(self) -> bool:
         """Whether any series has more than one segment."""
@@ -88,7 +98,7 @@ class Series:
     @property
     def columns(self) -> list[str]:
         """The source's columns, followed by the added ones."""
-        present = [name for name in self.rows.columns if name not in (SEGMENT, OWN)]
+        present = [name for name in self.rows.columns if name not in (SEGMENT, OWN, _SINGLE_KEY)]
         return list(dict.fromkeys([*(name for name in self.source_columns if name in present), *present]))
 
     @property
@@ -183,6 +193,12 @@ def _place(order: Sequence[str]) -> str:
     return quote(order[0]) if len(order) == 1 else f"struct({_listed(order)})"
 
 
+def _segment_rows(spark: SparkSession, total: int, overlap: int) -> int:
+    """The size of a segment in a table of ``total`` rows: a fraction of one task's share, and more than the overlap."""
+    segments = min(_SEGMENTS_PER_TASK * task_count(spark), MAX_CUTS)
+    return max(math.ceil(total / segments), setting(spark, MIN_SEGMENT_ROWS), overlap + 1)
+
+
 def _plan_cuts(df: DataFrame, key: str, order: Sequence[str], size: int, before: int, after: int) -> DataFrame:
     """For each long series, where its later segments start and how far their neighbours must overlap them.
 

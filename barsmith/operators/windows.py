@@ -5,7 +5,7 @@ Windows multiply the data by their length, so they are cut last, after the only
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.functions.frames import lag, rolling
@@ -21,13 +21,16 @@ from barsmith.schemas import LABEL, MEASURES
 LOOKBACK = 30
 
 
-def lookback_windows(df: DataFrame, columns: Sequence[str], lookback: int = LOOKBACK, gap: int = 1) -> DataFrame:
+def lookback_windows(
+    df: DataFrame, columns: Sequence[str], lookback: int = LOOKBACK, gap: int = 1, packed: bool = False
+) -> DataFrame:
     """The rows that have a full window, with ``x``, ``window_start`` and ``window_end`` added.
 
     ``x`` holds the columns of ``lookback`` rows, oldest first, the newest of which lies ``gap`` rows back. By
-    default a row is not part of its own window; ``gap=0`` includes it.
+    default a row is not part of its own window; ``gap=0`` includes it. Steps are arrays, or ``packed`` for storing.
     """
-    return _full_windows(Series.of(df, before=_reach(lookback, gap)), columns, lookback, gap)
+    steps = df.withColumn("_step", _packed_step(columns) if packed else F.expr(_step(columns)))
+    return _full_windows(Series.of(steps, before=_reach(lookback, gap)), lookback, gap)
 
 
 def labeled_windows(
@@ -35,8 +38,8 @@ def labeled_windows(
 ) -> DataFrame:
     """Windows of unscaled bars with their label ``y``, for the tickers that are long enough and free of faults."""
     usable = f"{long_enough(min_rows)} AND {always_finite(columns)} AND {always_priced()}"
-    series = Series.of(bars, before=lookback, after=1, keep=usable).with_columns(NEXT_ROW)
-    return drop_unlabeled_tail(_full_windows(series, columns, lookback, gap=1)).selectExpr(
+    series = Series.of(bars, before=lookback, after=1, keep=usable).with_columns({"_step": _step(columns), **NEXT_ROW})
+    return drop_unlabeled_tail(_full_windows(series, lookback, gap=1)).selectExpr(
         "ticker", "date", "window_start", "window_end", "x", f"float({clipped_label()}) AS y"
     )
 
@@ -56,8 +59,7 @@ def cut_samples(
 ) -> DataFrame:
     """Numbered and split samples of labeled rows: ``x``, a window of packed steps, and the label ``y``."""
     reach = _reach(lookback, gap)
-    step = pack_step(F.expr(f"array({', '.join(f'float({quote(name)})' for name in features)})"))
-    packed = rows.select("ticker", "date", F.expr(f"float({LABEL}) AS y"), step.alias("_step"))
+    packed = rows.select("ticker", "date", F.expr(f"float({LABEL}) AS y"), _packed_step(features).alias("_step"))
     return (
         Series.of(packed, before=reach)
         .join(offsets.table)
@@ -128,16 +130,19 @@ def _step(columns: Sequence[str]) -> str:
     return f"array({', '.join(map(quote, columns))})"
 
 
+def _packed_step(columns: Sequence[str]) -> Column:
+    return pack_step(F.expr(f"CAST({_step(columns)} AS ARRAY<FLOAT>)"))
+
+
 def _offsets(rows: DataFrame, rows_without_sample: int, keep: str) -> Offsets:
     items = f"if({keep}, count(*) - {rows_without_sample}, 0) AS _items"
     return series_offsets(rows.groupBy("ticker").agg(F.expr(items)))
 
 
-def _full_windows(series: Series, columns: Sequence[str], lookback: int, gap: int) -> DataFrame:
+def _full_windows(series: Series, lookback: int, gap: int) -> DataFrame:
     window = {
         "window_start": lag("date", _reach(lookback, gap)),
         "window_end": lag("date", gap),
         "x": rolling("collect_list", "_step", lookback, gap),
     }
-    windowed = series.with_columns({"_step": _step(columns)}).with_columns(window).drop("_step")
-    return windowed.result().where("window_start IS NOT NULL")
+    return series.with_columns(window).drop("_step").result().where("window_start IS NOT NULL")

@@ -12,6 +12,7 @@ from barsmith.operators.cleaning import (
     coerce_dates,
     coerce_numeric,
     downcast_floats,
+    feature_columns,
     filter_min_date,
     on_or_after,
     require_columns,
@@ -19,7 +20,7 @@ from barsmith.operators.cleaning import (
 from barsmith.operators.indicators import Indicator, add_indicators, output_columns
 from barsmith.operators.quality import rows_per_series
 from barsmith.operators.screening import keep_long_series
-from barsmith.schemas import BAR_KEY, BARS, MEASURES
+from barsmith.schemas import BAR_COLUMNS, BAR_KEY, BARS, MEASURES
 from barsmith.settings import NARROW_ROWS, preferring
 from barsmith.sources.scratch import materialize
 from barsmith.sources.tables import read_stage, write_stage
@@ -64,12 +65,14 @@ class FeatureStage:
     """The feature table of ``bars``.
 
     Rows in which any column is null, NaN or infinite are dropped, which removes each series' warm-up. Indicators
-    are not recomputed afterwards.
+    are not recomputed afterwards. Extra columns that are not numeric are left out first, so that notes which only
+    one file has do not cost every other ticker its rows.
     """
 
     def __init__(self, bars: DataFrame, rules: FeatureRules = FeatureRules()) -> None:
         self._rules = rules
-        self._bars = coerce_dates(require_columns(bars, [*BAR_KEY, *MEASURES]))
+        unused = set(bars.columns) - {*BAR_COLUMNS, *feature_columns(bars)}
+        self._bars = coerce_dates(require_columns(bars, [*BAR_KEY, *MEASURES]).drop(*unused))
         recent = downcast_floats(coerce_numeric(filter_min_date(self._bars, rules.min_date)), MEASURES)
         # Otherwise the rule on the rows that are left implies this one, and its pass over the data can be saved.
         if rules.min_history > rules.min_rows:

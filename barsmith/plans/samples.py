@@ -4,9 +4,8 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from barsmith.functions.numeric import all_finite, finite, float_or_null
+from barsmith.functions.numeric import all_finite, finite
 from barsmith.operators.cleaning import (
     coerce_dates,
     feature_columns,
@@ -15,16 +14,15 @@ from barsmith.operators.cleaning import (
     select_features,
     union_sources,
 )
-from barsmith.operators.ordering import Offsets, Shares, assign_splits
+from barsmith.operators.ordering import Offsets, Shares
 from barsmith.operators.quality import check_invariants, rows_per_series
 from barsmith.operators.scaling import may_overflow, robust_scale, robust_stats
-from barsmith.operators.screening import always_finite, drop_non_finite_series, first_failure, long_enough
+from barsmith.operators.screening import always_finite, first_failure, long_enough
 from barsmith.operators.series import join_per_series, keep_series
 from barsmith.operators.windows import LOOKBACK, cut_samples, sample_offsets
-from barsmith.schemas import BAR_KEY, LABEL, MEASURES
+from barsmith.schemas import LABEL
 from barsmith.sources.samples import write_samples
-from barsmith.sources.scratch import materialize
-from barsmith.sources.tables import read_stage, write_stage
+from barsmith.sources.tables import read_stage
 
 
 @dataclass(frozen=True)
@@ -109,25 +107,3 @@ def store_samples(spark: SparkSession, labeled: str, output: str, rules: SampleR
     stage.validate()
     write_samples(stage.rows, stage.scaler, stage.features, output)
     return stage
-
-
-def scale_measures(bars: DataFrame) -> DataFrame:
-    """Bars with robustly scaled measures, without the tickers that hold a value that is not finite, before or after."""
-    usable = drop_non_finite_series(bars.select(*BAR_KEY, *MEASURES), MEASURES)
-    scaler = robust_stats(usable, MEASURES)
-    scaled, at_risk = robust_scale(usable, scaler, MEASURES), may_overflow(usable, scaler)
-    return drop_non_finite_series(scaled, at_risk) if at_risk else scaled
-
-
-def scale_by_training_rows(bars: DataFrame, scaler_path: str, shares: Shares = Shares()) -> DataFrame:
-    """Bars split in time and scaled by their training rows alone, so that nothing leaks from the other splits.
-
-    The scaler is stored at ``scaler_path``. A scaled value that is not finite becomes null.
-    """
-    usable = drop_non_finite_series(bars.select(*BAR_KEY, *MEASURES), MEASURES)
-    numbered = assign_splits(usable, shares, order=("date", "ticker"))
-    rows = materialize(numbered.select(*BAR_KEY, "split", *MEASURES), "splits")
-    scaler = robust_stats(rows.where("split = 'train'"), MEASURES)
-    write_stage(scaler.coalesce(1), scaler_path)
-    scaled = robust_scale(rows, scaler, MEASURES)
-    return scaled.withColumns({name: F.expr(float_or_null(name)) for name in MEASURES})

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barsmith.operators import ordering
 from barsmith.operators.windows import labeled_windows
-from barsmith.plans.samples import scale_by_training_rows, scale_measures
+from barsmith.plans.scaling import scale_by_training_rows, scale_measures
 from barsmith.schemas import BAR_KEY
 from barsmith.sources.scratch import scratch_folder
 from barsmith.sources.tables import load_table

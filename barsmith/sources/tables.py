@@ -1,6 +1,6 @@
 """Parquet tables: the input tables of a data folder and the table that each stage stores."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -41,19 +41,9 @@ def stream_table(spark: SparkSession, path: str, schema: str, files_per_batch: i
     return file_stream(spark, files_per_batch).schema(schema).parquet(f"{parent}/{{{name}}}")
 
 
-def write_stage(
-    df: DataFrame, path: str, partition_by: Sequence[str] = (), options: Mapping[str, str] | None = None
-) -> DataFrame:
-    """Overwrite a table as Snappy Parquet and return the stored rows.
-
-    Unless ``options`` say otherwise, only text columns are dictionary-encoded. Measures seldom repeat, and trying
-    costs a third of the write time.
-    """
-    defaults = {"compression": "snappy", "partitionOverwriteMode": "static", "parquet.enable.dictionary": "false"}
-    for field in df.schema:
-        if isinstance(field.dataType, StringType):
-            defaults[f"parquet.enable.dictionary#{field.name}"] = "true"
-    writer = df.write.options(**defaults | dict(options or {}))
+def write_stage(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Overwrite a table as Snappy Parquet and return the stored rows."""
+    writer = df.write.options(compression="snappy", partitionOverwriteMode="static", **_encodings(df.schema))
     writer.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
     return read_stage(df.sparkSession, path, df.schema)
 
@@ -68,3 +58,17 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def _encodings(schema: StructType) -> dict[str, str]:
+    """Use dictionaries only where values repeat. Trying them on measures costs a third of the write time."""
+    options = {"parquet.enable.dictionary": "false"}
+    for field in schema:
+        if isinstance(field.dataType, StringType):
+            options[f"parquet.enable.dictionary#{field.name}"] = "true"
+        elif field.dataType.simpleString() == "array<binary>":
+            # A packed step is part of many windows. A dictionary that can hold a row group stores it only once.
+            options[f"parquet.enable.dictionary#{field.name}.list.element"] = "true"
+            options[f"parquet.column.statistics.enabled#{field.name}.list.element"] = "false"
+            options["parquet.dictionary.page.size"] = str(32 << 20)
+    return options

@@ -46,16 +46,8 @@ class IngestFiles(StreamJob):
         self._bars.merge(parsed.bars(self._status(arrived.unionByName(rivals))), tag=tag)
         self._record(arrived, tag)
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
-        self.start(stream).awaitTermination()
-        self.sweep()
-        return self.result()
-
-    def sweep(self) -> None:
-        """Account for the files that Spark's file source passes over: hidden names, empty and unreadable files.
-
-        Call it only while the stream is stopped and has caught up.
-        """
+    def caught_up(self) -> None:
+        """Account for the files that Spark's file source passes over: hidden names, empty and unreadable files."""
         listing = list_csv_tree(self.spark, self._root, self._rules.exchanges)
         missed = settle(listing.join(self._files.read(), "path", "left_anti"))
         if missed.isEmpty():

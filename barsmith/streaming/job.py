@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from barsmith.settings import preferring, task_count
 from barsmith.sources import files
 from barsmith.sources.keyed_table import KeyedTable
 from barsmith.sources.scratch import scratch_scope
@@ -49,9 +50,16 @@ class StreamJob(ABC):
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Take everything that has arrived since the last run, and return the result."""
-        self.start(stream).awaitTermination()
+        # Spark looks up the files of a large backlog in one task each, unless it is told otherwise.
+        lookups = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_count(self.spark))}
+        with preferring(self.spark, lookups):
+            self.start(stream).awaitTermination()
+        self.caught_up()
         return self.result()
 
+    def caught_up(self) -> None:
+        """Work that the job can do only while its stream is stopped."""
+
     def table(self, name: str, schema: str, keys: Sequence[str] = (), whole_series: bool = False) -> KeyedTable:
         """One of the job's stored tables."""
         return KeyedTable(self.spark, files.join(self.folder, name), schema, keys, whole_series)

@@ -10,6 +10,7 @@ from barsmith.operators.labels import clip_label, drop_unlabeled_tail, forward_l
 from barsmith.operators.series import join_per_series
 from barsmith.operators.windows import LOOKBACK, lookback_windows
 from barsmith.schemas import BAR_KEY, LABEL, MEASURES
+from barsmith.sources.samples import unpack_samples
 from barsmith.sources.scratch import materialize
 from barsmith.streaming.job import StreamJob, commit_once
 
@@ -59,7 +60,7 @@ class LiveWindows(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, lookback: int = LOOKBACK) -> None:
         super().__init__(spark, folder)
         self._lookback = lookback
-        schema = f"{_KEY}, feed_id BIGINT, window_start TIMESTAMP_NTZ, x ARRAY<ARRAY<FLOAT>>"
+        schema = f"{_KEY}, feed_id BIGINT, window_start TIMESTAMP_NTZ, x ARRAY<BINARY>"
         self._windows = self.table("windows", schema)
         self._state = self.table("state", ", ".join([_KEY, *(f"{name} FLOAT" for name in MEASURES)]), ["ticker"])
 
@@ -67,6 +68,10 @@ class LiveWindows(StreamJob):
         return filter_min_date(clean_feed(stream)).where(all_finite(MEASURES)).select(*BAR_KEY, "feed_id", *MEASURES)
 
     def result(self) -> DataFrame:
+        return unpack_samples(self.packed_windows())
+
+    def packed_windows(self) -> DataFrame:
+        """The result with its steps packed as they are stored, which is the quickest form to score."""
         return self._windows.read()
 
     def process(self, batch: DataFrame, tag: str) -> None:
@@ -75,6 +80,6 @@ class LiveWindows(StreamJob):
         state = self._state.read().join(batch.select("ticker").distinct(), "ticker", "left_semi")
         accepted = advancing_bars(batch, state.groupBy("ticker").agg(F.expr("max(date) AS last_date")))
         bars = materialize(union_sources(accepted, state), "accepted")
-        windows = lookback_windows(bars, MEASURES, self._lookback).where("feed_id IS NOT NULL")
+        windows = lookback_windows(bars, MEASURES, self._lookback, packed=True).where("feed_id IS NOT NULL")
         commit_once(self._windows, tag, lambda: windows)
         self._state.merge(latest_rows(bars, self._lookback), tag=tag)

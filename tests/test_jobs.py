@@ -8,10 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from barsmith.errors import DataError
+from barsmith.operators.indicators import simple_return
 from barsmith.operators.labels import label_bars
 from barsmith.operators.ordering import Shares
 from barsmith.plans import prepare
 from barsmith.plans.bars import FILE_STATUS_FOLDER, IngestRules, store_bars
+from barsmith.plans.features import FeatureRules, build_features
 from barsmith.plans.labels import LabelRules, store_labels
 from barsmith.plans.refresh import refresh_store
 from barsmith.plans.samples import SampleRules, store_samples
@@ -53,12 +55,14 @@ def test_a_load_without_a_qualifying_file_fails(spark, tmp_path, contents):
     assert not (tmp_path / "bars").exists()
 
 
-def test_extra_columns_are_null_for_the_files_that_lack_them(spark, tmp_path):
+def test_extra_columns_are_null_for_the_files_that_lack_them_and_cost_those_no_rows(spark, tmp_path):
     contents = {"nyse/csv/A.csv": csv_text(2, f"{HEADER},Split Ratio", extra="2:1"), "nyse/csv/B.csv": csv_text(2)}
     rules = IngestRules(min_rows=2, keep_extras=True)
     stored = store_bars(spark, write_tree(tmp_path / "tree", contents), str(tmp_path / "bars"), rules).rows
     cells = sorted((row.ticker, row["split ratio"]) for row in stored.collect())
     assert cells == [("A", "2:1")] * 2 + [("B", None)] * 2
+    features = build_features(stored, FeatureRules(min_history=2, min_rows=1, indicators=[simple_return()]))
+    assert sorted(row.ticker for row in features.collect()) == ["A", "B"]
 
 
 def test_detection_loads_day_first_and_month_first_files(spark, odd_dir):
@@ -88,6 +92,12 @@ def test_samples_hold_whole_windows_of_the_tables_own_features(spark, tmp_path):
         assert row.y == pytest.approx(0.01 * n)
 
 
+def test_overlapping_windows_take_little_more_space_than_their_rows(spark, sample_set):
+    stored_bytes = sum(path.stat().st_size for path in Path(sample_set.removeprefix("file:")).rglob("*.parquet"))
+    step_bytes = 30 * 4
+    assert 0 < stored_bytes < 3 * step_bytes * read_samples(spark, sample_set).count()
+
+
 @pytest.mark.parametrize("table, message", [({"date_column": "day"}, "lacks .* date"), ({"label": 1e300}, "finite_y")])
 def test_samples_that_fail_validation_are_not_written(spark, tmp_path, table, message):
     with pytest.raises(DataError, match=message):

@@ -6,7 +6,7 @@ import pytest
 
 from barsmith.operators.quantiles import approx_quantiles, exact_quantiles
 from barsmith.operators.scaling import robust_scale, robust_stats
-from barsmith.plans.samples import scale_by_training_rows
+from barsmith.plans.scaling import scale_by_training_rows
 from barsmith.queries import stages, stages_sql
 from barsmith.sources.tables import local_table, read_stage
 from tests.comparison import assert_same_rows, run_sql
