@@ -1,18 +1,20 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they survive lost executors."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.settings import BROADCAST_ROWS, setting
+from barsmith.settings import BROADCAST_ROWS, preferring, setting
 from barsmith.sources.files import OwnedPaths
 from barsmith.sources.tables import write_stage
 
 _scope: ContextVar[OwnedPaths | None] = ContextVar("scratch_scope", default=None)
+# Nothing reads the shuffles that led to a stored table again, so they need not wait for garbage collection.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def scratch_folder(spark: SparkSession, name: str) -> str:
@@ -35,7 +37,16 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Compute a DataFrame once, into a scratch table, for a result that several passes will read."""
-    return write_stage(df, scratch_folder(df.sparkSession, name))
+    return materialize_steps(df.sparkSession, name, lambda: df)
+
+
+def materialize_steps(spark: SparkSession, name: str, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Store the result of ``steps`` in a scratch table, and free the tables and shuffles that they made on the way."""
+    folder = scratch_folder(spark, name)
+    with scratch_scope(spark):
+        result = steps()
+        with preferring(spark, _FREE_SHUFFLES):
+            return write_stage(result, folder)
 
 
 def settle(df: DataFrame) -> DataFrame:
