@@ -37,6 +37,7 @@ SIGNALS = (
     Signal("capitals", "try_divide(n_capitals, word_chars)", 0.05),
     Signal("non_letters", "try_divide(n_non_letters, word_chars)", 0.1),
     Signal("repeated_lines", "try_divide(n_dup_lines, n_lines)", 0.15),
+    Signal("stutter", "try_divide(n_doubled_words, n_words)", 0.1),
 )
 
 
@@ -82,6 +83,7 @@ def measure(docs: DataFrame, rules: QualityRules = QualityRules(), carry: Sequen
         "n_dup_lines": "size(lines) - size(array_distinct(lines))",
         "n_repeat_words": _repeated_words(rules.repeat_window),
         "n_lines": "size(lines)",
+        "n_doubled_words": "size(filter(words, (word, i) -> word = get(words, i - 1)))",
         "n_capitals": r"regexp_count(text, r'\p{Lu}')",
         "n_non_letters": r"regexp_count(text, r'[^\p{L}\s\p{M}]')",
     }
