@@ -65,7 +65,7 @@ def simhash_classes(docs: DataFrame, rules: SimHashRules = SimHashRules()) -> Da
     def steps() -> DataFrame:
         prints = materialize(add_simhash(identified(docs), rules).select("doc_id", "fingerprint"), "fingerprints")
         distinct = materialize(prints.groupBy("fingerprint").agg(F.expr("bigint(min(doc_id)) AS doc_id")), "distinct")
-        classes = link_buckets(_postings(distinct, rules), partial(_close_pairs, max_distance=rules.max_distance))
+        classes = link_fingerprints(distinct, rules)
         return classes_with_copies(prints, distinct, classes, "fingerprint").select("doc_id", "fingerprint", "class_id")
 
     return materialize_steps(docs.sparkSession, "simhash-classes", steps)
@@ -78,6 +78,11 @@ def drop_simhash_duplicates(docs: DataFrame, rules: SimHashRules = SimHashRules(
     return docs.join(broadcast_if_small(copies), "doc_id", "left_anti")
 
 
+def link_fingerprints(distinct: DataFrame, rules: SimHashRules = SimHashRules()) -> DataFrame:
+    """From ``doc_id`` and distinct values of ``fingerprint`` to the ``class_id`` of each id that reaches a smaller."""
+    return link_buckets(_postings(distinct, rules), partial(_close_pairs, max_distance=rules.max_distance))
+
+
 def _postings(distinct: DataFrame, rules: SimHashRules) -> DataFrame:
     """The inverted index, as members of buckets."""
     count, key_bytes = distinct.count(), 1
