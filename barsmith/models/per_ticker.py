@@ -21,7 +21,7 @@ from barsmith.models.ridge import PENALTY, cross_products, solve_ridge
 from barsmith.operators.scan import split_runs
 from barsmith.operators.series import join_per_series
 from barsmith.sources.samples import sample_arrays
-from barsmith.sources.scratch import materialize, settle
+from barsmith.sources.scratch import materialize, summarize
 
 # A row is either one validation sample, or one task's count of a ticker's samples with its training cross products.
 _DIGEST = pa.schema(
@@ -39,7 +39,7 @@ def fit_per_ticker(samples: DataFrame, penalty: float = PENALTY, min_samples: in
 
     rows = samples.select("ticker", "date", "split", "x", "y")
     digest = materialize(rows.mapInArrow(_digest, from_arrow_schema(_DIGEST, prefer_timestamp_ntz=True)), "digest")
-    models = settle(
+    models = summarize(
         digest.where("samples IS NOT NULL")
         .select("ticker", "samples", "products")
         .groupBy("ticker")
@@ -52,7 +52,7 @@ def fit_per_ticker(samples: DataFrame, penalty: float = PENALTY, min_samples: in
         .groupBy("ticker")
         .agg(*map(F.expr, ["count(*) AS val_samples", "avg(abs(y_hat - y)) AS val_mae", "avg(abs(y)) AS zero_mae"]))
     )
-    both = models.join(errors, "ticker")
+    both = models.table.join(errors, "ticker")
     return both.select("ticker", "train_samples", "val_samples", "weights", "val_mae", "zero_mae")
 
 

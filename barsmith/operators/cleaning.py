@@ -62,6 +62,11 @@ def on_or_after(min_date: str) -> str:
     return f"date >= TIMESTAMP_NTZ '{datetime.fromisoformat(min_date)}'"
 
 
+def earlier_than(moment: datetime | None) -> str:
+    """SQL that is true for rows dated before ``moment``, and for all rows if there is none."""
+    return f"date < TIMESTAMP_NTZ '{moment}'" if moment else "true"
+
+
 def filter_min_date(df: DataFrame, min_date: str = MIN_DATE) -> DataFrame:
     """Keep the rows dated ``min_date`` or later. Rows without a date go too."""
     return df.where(on_or_after(min_date))

@@ -7,6 +7,7 @@ from barsmith.functions.frames import lead
 from barsmith.functions.numeric import clip, double, log_change, quote
 from barsmith.operators.series import Series
 from barsmith.schemas import LABEL
+from barsmith.sources.scratch import Summary
 
 # Larger moves are mostly splits or bad prints.
 LABEL_BOUND = 0.2
@@ -21,12 +22,12 @@ def clipped_label(bound: float = LABEL_BOUND) -> str:
     return clip(RAW_LABEL, bound)
 
 
-def forward_log_return(df: DataFrame, keep: str | None = None) -> DataFrame:
+def forward_log_return(df: DataFrame, profile: Summary | None = None) -> DataFrame:
     """Add ``next_date``, ``next_close`` and the unclipped ``raw_log_return``.
 
-    The return is null unless both closes are finite and positive. ``keep`` is an optional screening rule.
+    The return is null unless both closes are finite and positive. A ``profile_series`` screens the tickers.
     """
-    series = Series.of(df, after=1, keep=keep)
+    series = Series.of(df, after=1, profile=profile)
     return series.with_columns(NEXT_ROW).result().selectExpr("*", f"{RAW_LABEL} AS raw_log_return")
 
 
@@ -40,9 +41,9 @@ def clip_label(df: DataFrame, bound: float = LABEL_BOUND, source: str = "raw_log
     return df.withColumn(LABEL, F.expr(f"float({clip(quote(source), bound)})"))
 
 
-def label_bars(df: DataFrame, bound: float = LABEL_BOUND, keep: str | None = None) -> DataFrame:
+def label_bars(df: DataFrame, bound: float = LABEL_BOUND, profile: Summary | None = None) -> DataFrame:
     """Every row that has a next one, with the columns of ``forward_log_return`` and the label."""
-    return clip_label(drop_unlabeled_tail(forward_log_return(df, keep)), bound)
+    return clip_label(drop_unlabeled_tail(forward_log_return(df, profile)), bound)
 
 
 def label_changes(old: DataFrame, new: DataFrame) -> DataFrame:

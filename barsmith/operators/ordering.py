@@ -7,6 +7,7 @@ segment is offset by the number of rows before it.
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime
 from fractions import Fraction
 from typing import NamedTuple
 
@@ -18,7 +19,7 @@ from barsmith.functions.text import text
 from barsmith.operators.quantiles import SKETCH_SIZE, approx_quantiles
 from barsmith.operators.series import Series
 from barsmith.schemas import BAR_KEY, SPLITS
-from barsmith.sources.scratch import is_small, materialize, settle
+from barsmith.sources.scratch import Summary, materialize, settle, summarize
 
 
 @dataclass(frozen=True)
@@ -29,22 +30,23 @@ class Shares:
     val: float = 0.1
 
     def __post_init__(self) -> None:
-        if self.train < 0 or self.val < 0 or self._ends[1] > 1:
+        if self.train < 0 or self.val < 0 or self.ends[1] > 1:
             raise ValueError(f"shares must be non-negative and add up to at most 1: {self}")
 
     @property
-    def _ends(self) -> tuple[Fraction, Fraction]:
+    def ends(self) -> tuple[Fraction, Fraction]:
+        """The exact shares of the rows at which training and validation end."""
         train, val = Fraction(str(self.train)), Fraction(str(self.val))
         return train, train + val
 
     @property
     def levels(self) -> tuple[float, ...]:
         """The quantile levels at which training and validation end."""
-        return tuple(map(float, self._ends))
+        return tuple(map(float, self.ends))
 
     def ranges(self, total: int) -> dict[str, range]:
         """The row numbers of each split, out of ``total`` rows."""
-        edges = [0, *(math.floor(total * end) for end in self._ends), total]
+        edges = [0, *(math.floor(total * end) for end in self.ends), total]
         return {name: range(start, stop) for name, start, stop in zip(SPLITS, edges, edges[1:])}
 
     def split_of(self, index: str, total: int) -> str:
@@ -54,20 +56,20 @@ class Shares:
 
     def split_within(self, index: str, total: str) -> str:
         """Like ``split_of``, for a total that is a column."""
-        train, val = (f"{index} < {total} * {end.numerator} DIV {end.denominator}" for end in self._ends)
+        train, val = (f"{index} < {total} * {end.numerator} DIV {end.denominator}" for end in self.ends)
         return f"CASE WHEN {train} THEN 'train' WHEN {val} THEN 'val' ELSE 'test' END"
 
 
 class Offsets(NamedTuple):
-    """``table`` has each ticker's ``_items`` and the ``_offset`` of its first item among all ``total`` items."""
+    """``tickers`` has each ticker's ``_items`` and the ``_offset`` of its first item among all ``total`` items."""
 
-    table: DataFrame
+    tickers: Summary
     total: int
 
     def reaching_into(self, *ranges: range) -> "Offsets":
         """Only the tickers that have an item in any of the ranges."""
         overlaps = (f"_offset < {items.stop}L AND _offset + _items > {items.start}L" for items in ranges)
-        return Offsets(self.table.where(" OR ".join(overlaps)), self.total)
+        return Offsets(self.tickers.narrowed(" OR ".join(overlaps)), self.total)
 
 
 def number_rows(
@@ -81,22 +83,22 @@ def number_rows(
     return series.with_running("sum", {name: weight}).with_columns({name: f"{name} - {weight}"}).result()
 
 
-def series_offsets(sizes: DataFrame) -> Offsets:
+def series_offsets(sizes: DataFrame | Summary) -> Offsets:
     """Lay tickers end to end in code-point order. ``sizes`` has one row per ticker, with its ``_items``."""
-    sizes = settle(sizes.where("_items > 0"))
-    if not is_small(sizes):
+    sizes, is_small = summarize(sizes).narrowed("_items > 0")
+    if not is_small:
         table = materialize(number_rows(sizes, ["ticker"], "_offset", weight="_items"), "offsets")
-        return Offsets(table, sizes.selectExpr("coalesce(sum(_items), 0)").collect()[0][0])
+        return Offsets(Summary(table, is_small), sizes.selectExpr("coalesce(sum(_items), 0)").collect()[0][0])
     # A table that passed the size check is about to be broadcast, and is quicker to number in place.
     ordered = sizes.toArrow().sort_by("ticker")
     items = ordered["_items"].to_numpy()
     table = ordered.append_column("_offset", pa.array(items.cumsum() - items))
-    return Offsets(sizes.sparkSession.createDataFrame(table), int(items.sum()))
+    return Offsets(Summary(sizes.sparkSession.createDataFrame(table), is_small), int(items.sum()))
 
 
 def sort_series(df: DataFrame) -> DataFrame:
     """Add ``row_idx``, a row's place in ticker and date order, and ``series_idx``, its place in its ticker."""
-    return _numbered_by_series(df, _row_offsets(df).table)
+    return _numbered_by_series(df, _row_offsets(df).tickers)
 
 
 def assign_splits(df: DataFrame, shares: Shares = Shares(), order: Sequence[str] = BAR_KEY) -> DataFrame:
@@ -107,7 +109,7 @@ def assign_splits(df: DataFrame, shares: Shares = Shares(), order: Sequence[str]
     """
     if tuple(order) == BAR_KEY:
         offsets = _row_offsets(df)
-        numbered, total = _numbered_by_series(df, offsets.table), offsets.total
+        numbered, total = _numbered_by_series(df, offsets.tickers), offsets.total
     else:
         total = df.count()
         numbered = number_rows(df, order, total=total)
@@ -141,6 +143,15 @@ def assign_batches(
     )
 
 
+def dates_at(df: DataFrame, shares: Sequence[Fraction]) -> list[datetime | None]:
+    """For each share, the date at that share of all sorted dates, repeats included; ``None`` beyond the last."""
+    counts = settle(df.groupBy("date").agg(F.expr("count(*) AS _rows")))
+    distinct, total = counts.selectExpr("count(*)", "coalesce(sum(_rows), 0)").first()
+    positions = [math.floor(total * share) for share in shares]
+    numbered = number_rows(counts, ["date"], "_first", weight="_rows", total=distinct)
+    return list(numbered.selectExpr(*(f"min(date) FILTER (WHERE _first + _rows > {at}L)" for at in positions)).first())
+
+
 def approx_split_dates(df: DataFrame, shares: Shares = Shares(), sketch_size: int = SKETCH_SIZE) -> DataFrame:
     """Two estimated cut dates that split the rows in time without dividing a date, and each part's exact size."""
     origin = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
@@ -165,7 +176,7 @@ def _row_offsets(df: DataFrame) -> Offsets:
 def _in_order(df: DataFrame, offsets: Offsets, wanted: range) -> DataFrame:
     """The wanted rows with their ``position`` among them. Only the tickers that hold any are shuffled."""
     return (
-        _numbered_by_series(df, offsets.reaching_into(wanted).table)
+        _numbered_by_series(df, offsets.reaching_into(wanted).tickers)
         .where(f"row_idx >= {wanted.start}L AND row_idx < {wanted.stop}L")
         .selectExpr("*", f"row_idx - {wanted.start}L AS position")
         .drop("row_idx", "series_idx")
@@ -177,7 +188,7 @@ def _shuffled(df: DataFrame, offsets: Offsets, wanted: range, seed: int) -> Data
 
     They are picked by the keys of the first and the last of them, so only those two rows' tickers get numbered.
     """
-    ends = _numbered_by_series(df.select(*BAR_KEY), offsets.reaching_into(wanted[:1], wanted[-1:]).table)
+    ends = _numbered_by_series(df.select(*BAR_KEY), offsets.reaching_into(wanted[:1], wanted[-1:]).tickers)
     ends = ends.where(f"row_idx IN ({wanted[0]}L, {wanted[-1]}L)").selectExpr("row_idx", "ticker", "string(date)")
     date_type = df.schema["date"].dataType.simpleString()
     keys = {
@@ -189,6 +200,6 @@ def _shuffled(df: DataFrame, offsets: Offsets, wanted: range, seed: int) -> Data
     return number_rows(drawn, ["_draw", *BAR_KEY], "position", total=len(wanted)).drop("_draw")
 
 
-def _numbered_by_series(df: DataFrame, offsets: DataFrame) -> DataFrame:
+def _numbered_by_series(df: DataFrame, offsets: Summary) -> DataFrame:
     placed = Series.of(df).join(offsets).with_position("series_idx")
     return placed.with_columns({"row_idx": "_offset + series_idx"}).drop("_items", "_offset").result()

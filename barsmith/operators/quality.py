@@ -130,6 +130,14 @@ def check_invariants(
     return report
 
 
+def require_of_every_series(profile: DataFrame, rules: Sequence[str]) -> None:
+    """Fail unless the columns named in ``rules`` are true throughout a table of one row per ticker."""
+    examples = {rule: profile.where(f"{rule} IS NOT TRUE").select("ticker").take(1) for rule in rules}
+    failures = [f"{rule} (for example by {found[0].ticker})" for rule, found in examples.items() if found]
+    if failures:
+        raise DataError(f"broken rules: {', '.join(failures)}")
+
+
 def check_bars(bars: DataFrame, strict: bool = True) -> DataFrame:
     """Check that a bars table has rows, positive closes, finite measures and finite labels."""
     rules = {

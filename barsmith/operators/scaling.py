@@ -7,7 +7,7 @@ fitted on any subset of rows, stored, and applied later.
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType
 
@@ -43,11 +43,13 @@ def robust_scale(df: DataFrame, stats: DataFrame, columns: Sequence[str] | None
 
     Outliers are not clipped, so a result can overflow to infinity. A column without statistics becomes null.
     """
-    scaled = {
-        row.feature: f"({quote(row.feature)} - {double(row.median)}) / {double(row.iqr)}"
-        for row in stats.select("feature", "median", "iqr").collect()
-    }
-    return df.withColumns({name: F.expr(f"float({scaled.get(name, 'NULL')})") for name in columns or scaled})
+    scaled = {row.feature: scaled_value(quote(row.feature), row) for row in stats.collect()}
+    return df.withColumns({name: F.expr(scaled.get(name, "float(NULL)")) for name in columns or scaled})
+
+
+def scaled_value(value: str, stats: Row, kind: str = "float") -> str:
+    """SQL for a value scaled by one feature's row of statistics."""
+    return f"{kind}(({value} - {double(stats.median)}) / {double(stats.iqr)})"
 
 
 def may_overflow(df: DataFrame, stats: DataFrame) -> list[str]:

@@ -4,14 +4,16 @@ A rule is an aggregate over a ticker's rows. It is evaluated with partial aggreg
 are joined back.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.functions.numeric import all_finite, finite, quote, valid_price
 from barsmith.functions.text import text
 from barsmith.operators.cleaning import MIN_DATE, on_or_after
+from barsmith.operators.scan import split_runs
 from barsmith.operators.series import keep_series
 from barsmith.schemas import MEASURES
 
@@ -52,6 +54,27 @@ def keep_long_series(df: DataFrame, min_rows: int) -> DataFrame:
     return keep_series(df, long_enough(min_rows))
 
 
+def keep_long_runs(df: DataFrame, min_rows: int) -> DataFrame:
+    """``keep_long_series`` in a single pass, for a table in which each ticker's rows follow one another."""
+
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, count, waiting = None, 0, []
+        for batch in batches:
+            passed = []
+            for ticker, run in split_runs(batch, ["ticker"]):
+                if ticker != current:
+                    current, count, waiting = ticker, 0, []
+                count += len(run)
+                waiting.append(run)
+                if count >= min_rows:
+                    passed += waiting
+                    waiting = []
+            if passed:
+                yield pa.concat_batches(passed)
+
+    return df.mapInArrow(screen, df.schema)
+
+
 def drop_nonpositive_series(df: DataFrame, column: str = "close") -> DataFrame:
     """Drop every ticker with a value of 0 or less in the column."""
     return keep_series(df, never_nonpositive(column))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from barsmith.functions.frames import SERIES, running
 from barsmith.functions.numeric import quote
 from barsmith.settings import MIN_SEGMENT_ROWS, setting, task_count
-from barsmith.sources.scratch import broadcast_if_small, is_small, settle
+from barsmith.sources.scratch import Summary, broadcast_if_small, settle, summarize
 
 # 0 for a series that stays whole; the segments of a cut series count from 1.
 SEGMENT = "_segment"
@@ -60,25 +60,29 @@ class Series:
         before: int = 0,
         after: int = 0,
         keep: str | None = None,
+        profile: Summary | None = None,
         key: str = "ticker",
         order: Sequence[str] = ("date",),
     ) -> "Series":
         """Lay out ``df`` for frames that reach up to ``before`` rows back and ``after`` rows ahead.
 
         ``keep`` is an aggregate over a series' rows; only the series for which it is true are kept. Series are
-        counted and screened at once, so ``df`` should be cheap to scan. The key and order may not hold nulls.
+        counted and screened at once, so ``df`` should be cheap to scan; a caller that has their ``profile_series``
+        already passes that instead of ``keep``. The key and order may not hold nulls.
         """
-        size = _segment_rows(df.sparkSession, 0, before + after)
-        profile = df.groupBy(key).agg(F.expr("count(*) AS _rows"), F.expr(f"({keep or 'true'}) IS TRUE AS _kept"))
-        notable = settle(profile.where(f"NOT _kept OR _rows >= {_WORTH_CUTTING * size}"))
+        screened = keep or profile
+        profile = profile or profile_series(df, keep, key=key)
+
+        def long_ones(size: int) -> DataFrame:
+            return profile.table.where(f"_kept AND _rows >= {_WORTH_CUTTING * size}").select(key)
+
         cuts = None
-        if notable.where("_kept").take(1):
-            size = _segment_rows(df.sparkSession, df.count(), before + after)
-            long = notable.where(f"_kept AND _rows >= {_WORTH_CUTTING * size}").select(key)
-            if long.take(1):
+        if long_ones(_segment_rows(df.sparkSession, 0, before + after)).take(1):
+            size = _segment_rows(df.sparkSession, profile.table.selectExpr("sum(_rows)").first()[0], before + after)
+            if (long := long_ones(size)).take(1):
                 cuts = _plan_cuts(df.join(F.broadcast(long), key, "left_semi"), key, order, size, before, after)
         series = cls(tuple(df.columns), key, tuple(order), cuts, _assign_segments(df, key, order, cuts, before, after))
-        return series.join(notable.where("NOT _kept").select(key), "left_anti") if keep else series
+        return series.join(profile.narrowed("NOT _kept", quote(key)), "left_anti") if screened else series
 
     @classmethod
     def single(cls, df: DataFrame, order: Sequence[str], total: int) -> "Series":
@@ -140,17 +144,26 @@ class Series:
         """Add each row's place within its series, from 0."""
         return self.with_running("sum", {name: "1L"}).with_columns({name: f"{name} - 1"})
 
-    def join(self, per_series: DataFrame, how: str = "inner") -> "Series":
+    def join(self, per_series: DataFrame | Summary, how: str = "inner") -> "Series":
         """Join a table with one row per series.
 
         It is broadcast if it passes the size check. Otherwise its rows are repeated once per segment, and the join
         shares its shuffle with the windows that follow.
         """
-        per_series = settle(per_series)
-        if is_small(per_series):
+        per_series, is_small = summarize(per_series)
+        if is_small:
             return replace(self, rows=self.rows.join(F.broadcast(per_series), self.key, how))
         return self._join_by_segment(per_series, how)
 
+    def whole_and_cut(self) -> tuple["Series", "Series"]:
+        """The series that stay whole, and those that have several segments."""
+        whole = replace(self, cuts=None, rows=self.rows.where(f"{SEGMENT} = 0"))
+        return whole, replace(self, rows=self.rows.where(f"{SEGMENT} > 0"))
+
+    def gathered(self) -> "Series":
+        """With each segment's rows together and sorted. Windows that follow need no shuffle or sort of their own."""
+        return replace(self, rows=self.rows.repartition(*self.groups).sortWithinPartitions(*self.groups, *self.order))
+
     def result(self) -> DataFrame:
         """Every row once, as an ordinary table."""
         return self.rows.where(OWN).selectExpr(*map(quote, self.columns))
@@ -167,12 +180,22 @@ class Series:
         return replace(self, rows=self.rows.join(per_series, self.key, how))
 
 
+def profile_series(df: DataFrame, keep: str | None = None, also: Sequence[str] = (), key: str = "ticker") -> Summary:
+    """Per series: its ``_rows``, whether it is ``_kept`` by the aggregate ``keep``, and the ``also`` aggregates."""
+    aggregates = ["count(*) AS _rows", f"({keep or 'true'}) IS TRUE AS _kept", *also]
+    return summarize(df.groupBy(key).agg(*map(F.expr, aggregates)))
+
+
 def join_per_series(
-    df: DataFrame, per_series: DataFrame, how: str = "inner", key: str = "ticker", order: Sequence[str] = ("date",)
+    df: DataFrame,
+    per_series: DataFrame | Summary,
+    how: str = "inner",
+    key: str = "ticker",
+    order: Sequence[str] = ("date",),
 ) -> DataFrame:
     """Join rows with a table of one row per series, without sending a long series to a single task."""
-    per_series = settle(per_series)
-    if not is_small(per_series):
+    per_series, is_small = summarize(per_series)
+    if not is_small:
         return Series.of(df, key=key, order=order)._join_by_segment(per_series, how).result()
     joined = df.join(F.broadcast(per_series), key, how)
     return joined.selectExpr(*map(quote, dict.fromkeys([*df.columns, *joined.columns])))

@@ -4,33 +4,41 @@ Windows multiply the data by their length, so they are cut last, after the only
 """
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.functions.frames import lag, rolling
-from barsmith.functions.numeric import clip, log_change, quote
+from barsmith.functions.frames import lag, lead, rolling
+from barsmith.functions.numeric import all_finite, clip, log_change, quote
 from barsmith.functions.tensors import pack_step
-from barsmith.operators.cleaning import latest_rows
+from barsmith.operators.cleaning import earlier_than, latest_rows
 from barsmith.operators.labels import LABEL_BOUND, NEXT_ROW, clipped_label, drop_unlabeled_tail
 from barsmith.operators.ordering import Offsets, Shares, series_offsets
 from barsmith.operators.screening import always_finite, always_priced, long_enough
-from barsmith.operators.series import Series
+from barsmith.operators.series import Series, join_per_series, profile_series
 from barsmith.schemas import LABEL, MEASURES
+from barsmith.sources.scratch import Summary
 
 LOOKBACK = 30
 
 
 def lookback_windows(
-    df: DataFrame, columns: Sequence[str], lookback: int = LOOKBACK, gap: int = 1, packed: bool = False
+    df: DataFrame,
+    columns: Sequence[str],
+    lookback: int = LOOKBACK,
+    gap: int = 1,
+    packed: bool = False,
+    finite_only: bool = False,
 ) -> DataFrame:
     """The rows that have a full window, with ``x``, ``window_start`` and ``window_end`` added.
 
     ``x`` holds the columns of ``lookback`` rows, oldest first, the newest of which lies ``gap`` rows back. By
     default a row is not part of its own window; ``gap=0`` includes it. Steps are arrays, or ``packed`` for storing.
+    With ``finite_only``, a row whose window holds a null, NaN or infinite value is left out.
     """
-    steps = df.withColumn("_step", _packed_step(columns) if packed else F.expr(_step(columns)))
-    return _full_windows(Series.of(steps, before=_reach(lookback, gap)), lookback, gap)
+    series = Series.of(_with_steps(df, columns, packed), before=_reach(lookback, gap))
+    return (_finite_windows if finite_only else _full_windows)(series, lookback, gap).drop("_finite")
 
 
 def labeled_windows(
@@ -44,14 +52,15 @@ def labeled_windows(
     )
 
 
-def sample_offsets(rows: DataFrame, lookback: int = LOOKBACK, gap: int = 1, keep: str = "true") -> Offsets:
-    """Where each ticker's samples lie among all samples. Tickers that fail the rule ``keep`` have none."""
-    return _offsets(rows, _reach(lookback, gap), keep)
+def sample_offsets(profile: Summary, lookback: int = LOOKBACK, gap: int = 1) -> Offsets:
+    """Where the samples of each kept ticker of a ``profile_series`` lie among all samples."""
+    return series_offsets(profile.narrowed("_kept", "ticker", f"_rows - {_reach(lookback, gap)} AS _items"))
 
 
 def cut_samples(
     rows: DataFrame,
     features: Sequence[str],
+    profile: Summary,
     offsets: Offsets,
     lookback: int = LOOKBACK,
     gap: int = 1,
@@ -61,8 +70,8 @@ def cut_samples(
     reach = _reach(lookback, gap)
     packed = rows.select("ticker", "date", F.expr(f"float({LABEL}) AS y"), _packed_step(features).alias("_step"))
     return (
-        Series.of(packed, before=reach)
-        .join(offsets.table)
+        Series.of(packed, before=reach, profile=profile)
+        .join(offsets.tickers)
         .with_position("_row")
         .with_columns({"x": rolling("collect_list", "_step", lookback, gap)})
         .result()
@@ -72,6 +81,36 @@ def cut_samples(
     )
 
 
+def cut_samples_in_time(
+    rows: DataFrame,
+    features: Sequence[str],
+    val_start: datetime | None,
+    test_start: datetime | None,
+    lookback: int = LOOKBACK,
+    gap: int = 1,
+) -> DataFrame:
+    """Samples of labeled rows, split by date. A start of ``None`` is never reached.
+
+    A ticker's last 'train' and last 'val' sample are left out, because their labels may look into the next split.
+    So is every sample whose window is not finite.
+    """
+    split = f"if({earlier_than(val_start)}, 'train', if({earlier_than(test_start)}, 'val', 'test'))"
+    steps = _with_steps(rows, features, packed=True).selectExpr(
+        "ticker", "date", f"float({LABEL}) AS y", f"{split} AS split", "_step", "_finite"
+    )
+    series = Series.of(steps, before=_reach(lookback, gap), after=1).with_columns({"_next_split": lead("split")})
+    windows = _finite_windows(series, lookback, gap).where("split IN ('test', _next_split)")
+    return windows.select("ticker", "date", "x", "y", "split")
+
+
+def rows_with_a_window(rows: DataFrame, lookback: int = LOOKBACK, gap: int = 1) -> DataFrame:
+    """The keys of the rows that have a full window. Only each ticker's first rows are shuffled to find them."""
+    keys = rows.select("ticker", "date")
+    numbered = keys.selectExpr("*", "row_number() OVER (PARTITION BY ticker ORDER BY date) AS _row")
+    firsts = numbered.where(f"_row = {_reach(lookback, gap) + 1}").selectExpr("ticker", "date AS _first")
+    return join_per_series(keys, firsts).where("date >= _first").drop("_first")
+
+
 def return_samples(
     bars: DataFrame, lookback: int = LOOKBACK, shares: Shares = Shares(), split_each_ticker: bool = False
 ) -> DataFrame:
@@ -83,7 +122,8 @@ def return_samples(
     """
     closes = bars.select("ticker", "date", "close")
     first = lookback + 1
-    offsets = _offsets(closes, first + 1, always_priced())
+    profile = profile_series(closes, always_priced())
+    offsets = series_offsets(profile.narrowed("_kept", "ticker", f"_rows - {first + 1} AS _items"))
     within = f"(_row - {first})"
     split = (
         shares.split_within(within, "_items")
@@ -91,8 +131,8 @@ def return_samples(
         else shares.split_of(f"_offset + {within}", offsets.total)
     )
     return (
-        Series.of(closes, before=first, after=1)
-        .join(offsets.table)
+        Series.of(closes, before=first, after=1, profile=profile)
+        .join(offsets.tickers)
         .with_position("_row")
         .with_columns({"_previous": lag("close"), **NEXT_ROW})
         .with_columns({"_return": log_change("_previous", "close")})
@@ -134,9 +174,14 @@ def _packed_step(columns: Sequence[str]) -> Column:
     return pack_step(F.expr(f"CAST({_step(columns)} AS ARRAY<FLOAT>)"))
 
 
-def _offsets(rows: DataFrame, rows_without_sample: int, keep: str) -> Offsets:
-    items = f"if({keep}, count(*) - {rows_without_sample}, 0) AS _items"
-    return series_offsets(rows.groupBy("ticker").agg(F.expr(items)))
+def _with_steps(df: DataFrame, columns: Sequence[str], packed: bool) -> DataFrame:
+    step = _packed_step(columns) if packed else F.expr(_step(columns))
+    return df.withColumns({"_step": step, "_finite": F.expr(all_finite(columns))})
+
+
+def _finite_windows(series: Series, lookback: int, gap: int) -> DataFrame:
+    checked = series.with_columns({"_finite": rolling("min", "_finite", lookback, gap)})
+    return _full_windows(checked, lookback, gap).where("_finite")
 
 
 def _full_windows(series: Series, lookback: int, gap: int) -> DataFrame:

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barsmith.functions.numeric import quote
 from barsmith.operators import indicators
 from barsmith.operators.cleaning import (
     MIN_DATE,
@@ -14,15 +15,18 @@ from barsmith.operators.cleaning import (
     downcast_floats,
     feature_columns,
     filter_min_date,
+    normalize_headers,
     on_or_after,
     require_columns,
+    union_sources,
 )
-from barsmith.operators.indicators import Indicator, add_indicators, output_columns
+from barsmith.operators.indicators import Indicator, add_indicators, history_of, output_columns, with_indicators
 from barsmith.operators.quality import rows_per_series
-from barsmith.operators.screening import keep_long_series
+from barsmith.operators.screening import keep_long_runs, keep_long_series, long_enough
+from barsmith.operators.series import Series, join_per_series
 from barsmith.schemas import BAR_COLUMNS, BAR_KEY, BARS, MEASURES
 from barsmith.settings import NARROW_ROWS, preferring
-from barsmith.sources.scratch import materialize
+from barsmith.sources.scratch import materialize, summarize
 from barsmith.sources.tables import read_stage, write_stage
 
 # The indicators of the feature table, in column order.
@@ -66,20 +70,24 @@ class FeatureStage:
 
     Rows in which any column is null, NaN or infinite are dropped, which removes each series' warm-up. Indicators
     are not recomputed afterwards. Extra columns that are not numeric are left out first, so that notes which only
-    one file has do not cost every other ticker its rows.
+    one file has do not cost every other ticker its rows. Numeric ones follow the indicators.
     """
 
     def __init__(self, bars: DataFrame, rules: FeatureRules = FeatureRules()) -> None:
         self._rules = rules
-        unused = set(bars.columns) - {*BAR_COLUMNS, *feature_columns(bars)}
-        self._bars = coerce_dates(require_columns(bars, [*BAR_KEY, *MEASURES]).drop(*unused))
-        recent = downcast_floats(coerce_numeric(filter_min_date(self._bars, rules.min_date)), MEASURES)
-        # Otherwise the rule on the rows that are left implies this one, and its pass over the data can be saved.
-        if rules.min_history > rules.min_rows:
-            recent = keep_long_series(recent, rules.min_history)
-        with preferring(bars.sparkSession, NARROW_ROWS):
-            self._valid = materialize(add_indicators(recent, *rules.indicators, complete_only=True), "features")
-        self.rows = keep_long_series(self._valid, rules.min_rows)
+        bars = require_columns(normalize_headers(bars), [*BAR_KEY, *MEASURES])
+        standard = [name for name in bars.columns if name in BAR_COLUMNS]
+        added = list(dict.fromkeys([*output_columns(rules.indicators), *feature_columns(bars.drop(*standard))]))
+        self._bars = coerce_dates(bars.drop(*set(bars.columns) - {*standard, *added}))
+        self._recent = downcast_floats(coerce_numeric(filter_min_date(self._bars, rules.min_date)), MEASURES)
+        series = Series.of(self._recent, before=history_of(rules.indicators), keep=long_enough(rules.min_history))
+        whole, cut = series.whole_and_cut()
+        rows = keep_long_runs(with_indicators(whole.gathered(), rules.indicators, complete_only=True), rules.min_rows)
+        if series.is_cut:
+            # No task sees all of a cut series, so only these are stored on the way, to be counted.
+            valid = materialize(with_indicators(cut, rules.indicators, complete_only=True), "cut-series")
+            rows = rows.unionByName(keep_long_series(valid, rules.min_rows))
+        self.rows = rows.selectExpr(*map(quote, [*standard, *added]))
 
     def report(self) -> DataFrame:
         """The rows and tickers that are lost at each step, and the extent of the result."""
@@ -87,8 +95,12 @@ class FeatureStage:
         initial = self._bars.groupBy("ticker").agg(
             F.expr("count(*) AS all_rows"), F.expr(f"count_if({on_or_after(rules.min_date)}) AS recent_rows")
         )
+        kept = summarize(rows_per_series(self.rows))
+        # The few rows of the tickers that were dropped are computed again, so that the stage need not store them.
+        others = join_per_series(self._recent, kept, "left_anti")
+        dropped = add_indicators(others, *rules.indicators, complete_only=True)
         return (
-            initial.join(rows_per_series(self._valid), "ticker", "left")
+            initial.join(union_sources(kept.table, rows_per_series(dropped)), "ticker", "left")
             .selectExpr("*", f"if(recent_rows >= {rules.min_history}, bar_rows, NULL) AS valid_rows")
             .selectExpr("*", f"valid_rows >= {rules.min_rows} AS kept")
             .selectExpr(
@@ -106,12 +118,14 @@ class FeatureStage:
 
 
 def build_features(bars: DataFrame, rules: FeatureRules = FeatureRules()) -> DataFrame:
-    """The feature table of ``bars``."""
-    return FeatureStage(bars, rules).rows
+    """The feature table of ``bars``, computed once into scratch space."""
+    with preferring(bars.sparkSession, NARROW_ROWS):
+        return materialize(FeatureStage(bars, rules).rows, "features")
 
 
 def store_features(spark: SparkSession, bars: str, output: str, rules: FeatureRules = FeatureRules()) -> FeatureStage:
     """Read the table at ``bars`` and overwrite the feature table at ``output``."""
     stage = FeatureStage(read_stage(spark, bars), rules)
-    stage.rows = write_stage(stage.rows, output)
+    with preferring(spark, NARROW_ROWS):
+        stage.rows = write_stage(stage.rows, output)
     return stage

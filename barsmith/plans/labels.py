@@ -5,15 +5,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.functions.numeric import above_zero, finite, quote
+from barsmith.functions.numeric import above_zero, quote
 from barsmith.operators.cleaning import MIN_DATE, coerce_dates, filter_min_date, require_columns, union_sources
 from barsmith.operators.labels import LABEL_BOUND, label_bars, label_stats
-from barsmith.operators.quality import check_invariants, rows_per_series
+from barsmith.operators.quality import require_of_every_series, rows_per_series
 from barsmith.operators.screening import first_failure, labels_finite, long_enough, never_nonpositive
-from barsmith.operators.series import join_per_series
+from barsmith.operators.series import join_per_series, profile_series
 from barsmith.schemas import BAR_KEY, LABEL
 from barsmith.sources.tables import read_stage, write_stage
 
+# What must hold of a ticker's feature rows for all its labeled rows to be sound.
+_INVARIANTS = {"finite_label": labels_finite(), "positive_close": f"count(*) < 2 OR bool_and({above_zero('close')})"}
+
 
 @dataclass(frozen=True)
 class LabelRules:
@@ -40,19 +43,20 @@ class LabelRules:
 
 
 class LabelStage:
-    """The labeled table of ``features``. All screening is decided by one aggregate, before the only shuffle."""
+    """The labeled table of ``features``. One aggregate screens and validates it, before the only shuffle."""
 
     def __init__(self, features: DataFrame, rules: LabelRules = LabelRules()) -> None:
         self._rules = rules
         self._features = coerce_dates(require_columns(features, [*BAR_KEY, "close"]))
         self._recent = filter_min_date(self._features, rules.min_date)
-        labeled = label_bars(self._recent, rules.bound, keep=rules.keep)
+        checks = [f"{rule} AS {name}" for name, rule in _INVARIANTS.items()]
+        self._profile = profile_series(self._recent, rules.keep, also=checks)
+        labeled = label_bars(self._recent, rules.bound, self._profile)
         self.rows = labeled.selectExpr(*map(quote, dict.fromkeys([*features.columns, LABEL])))
 
     def validate(self) -> None:
         """Fail unless every label is finite and every close positive."""
-        rules = {"finite_label": finite(LABEL), "positive_close": above_zero("close")}
-        check_invariants(self.rows, rules, require_rows=False)
+        require_of_every_series(self._profile.table.where("_kept"), list(_INVARIANTS))
 
     def report(self) -> DataFrame:
         """The rows and tickers that are dropped and why, the extent of the result, and the label's mean and spread."""

@@ -5,57 +5,76 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barsmith.functions.numeric import all_finite, finite
+from barsmith.functions.numeric import finite, quote
 from barsmith.operators.cleaning import (
     coerce_dates,
+    earlier_than,
     feature_columns,
     require_columns,
     resolve_date_column,
     select_features,
     union_sources,
 )
-from barsmith.operators.ordering import Offsets, Shares
-from barsmith.operators.quality import check_invariants, rows_per_series
-from barsmith.operators.scaling import may_overflow, robust_scale, robust_stats
+from barsmith.operators.ordering import Offsets, Shares, dates_at
+from barsmith.operators.quality import check_invariants, require_of_every_series
+from barsmith.operators.scaling import robust_scale, robust_stats, scaled_value
 from barsmith.operators.screening import always_finite, first_failure, long_enough
-from barsmith.operators.series import join_per_series, keep_series
-from barsmith.operators.windows import LOOKBACK, cut_samples, sample_offsets
-from barsmith.schemas import LABEL
-from barsmith.sources.samples import write_samples
-from barsmith.sources.tables import read_stage
+from barsmith.operators.series import join_per_series, profile_series
+from barsmith.operators.windows import LOOKBACK, cut_samples, cut_samples_in_time, rows_with_a_window, sample_offsets
+from barsmith.schemas import LABEL, SPLITS
+from barsmith.sources.samples import read_samples, write_samples
+from barsmith.sources.tables import local_table, read_stage
+
+_ENDS = ("min", "max")
 
 
 @dataclass(frozen=True)
 class SampleRules:
-    """A window has ``lookback`` steps, the newest ``gap`` rows before the labeled row."""
+    """A window has ``lookback`` steps, the newest ``gap`` rows before the labeled row.
+
+    ``leak_free`` chooses ``LeakFreeStage`` over ``SampleStage``; ``min_rows`` applies only to the latter.
+    """
 
     lookback: int = LOOKBACK
     gap: int = 1
     min_rows: int = 60
     shares: Shares = Shares()
+    leak_free: bool = False
 
 
 class SampleStage:
-    """The samples of ``labeled``. Every numeric column but the label is a feature.
+    """The samples of ``labeled``, split in order of ticker and date. Every numeric column but the label is a feature.
 
     The scaler is fitted on all usable rows, before splitting. Tickers with a value that is not finite are dropped
-    both before and after scaling, without refitting.
+    both before and after scaling, without refitting. Scaling keeps the order of values, so one aggregate with each
+    ticker's extremes decides both, and also gives the offsets, the validation and the report.
     """
 
+    split_dates = None
+
     def __init__(self, labeled: DataFrame, rules: SampleRules = SampleRules()) -> None:
-        self._rules = rules
-        self._labeled = select_features(coerce_dates(require_columns(resolve_date_column(labeled), ["ticker", LABEL])))
-        self.features = feature_columns(self._labeled)
-        self._screens = {"short": long_enough(rules.min_rows), "non_finite": always_finite([*self.features, LABEL])}
-        usable = keep_series(self._labeled, " AND ".join(self._screens.values()))
+        self._rules, labeled = rules, _conformed(labeled)
+        self.features = feature_columns(labeled)
+        screens = {"short": long_enough(rules.min_rows), "non_finite": always_finite([*self.features, LABEL])}
+        notes = {
+            "verdict": first_failure(screens),
+            "finite_y": f"bool_and({finite(f'float({LABEL})')})",
+            "dated": "count(date) = count(*)",
+        }
+        extremes = [f"{end}({quote(name)}) AS {quote(f'{end} {name}')}" for name in self.features for end in _ENDS]
+        aggregates = [*extremes, *(f"{sql} AS {name}" for name, sql in notes.items())]
+        unscaled = profile_series(labeled, " AND ".join(screens.values()), aggregates)
+        usable = join_per_series(labeled, unscaled.narrowed("NOT _kept", "ticker"), "left_anti")
         self.scaler = robust_stats(usable, self.features)
-        self._scaled = robust_scale(usable, self.scaler, self.features)
-        self._stays_finite = always_finite(may_overflow(usable, self.scaler))
+        self._scaled = robust_scale(labeled, self.scaler, self.features)
+        scaled = (scaled_value(quote(f"{end} {row.feature}"), row) for row in self.scaler.collect() for end in _ENDS)
+        kept = " AND ".join(["_kept", *map(finite, scaled)])
+        self._profile = unscaled.narrowed("true", "ticker", "_rows", f"{kept} AS _kept", *notes)
 
     @cached_property
     def offsets(self) -> Offsets:
         """The tickers that give samples, and how many."""
-        return sample_offsets(self._scaled, self._rules.lookback, self._rules.gap, keep=self._stays_finite)
+        return sample_offsets(self._profile, self._rules.lookback, self._rules.gap)
 
     @cached_property
     def rows(self) -> DataFrame:
@@ -68,42 +87,83 @@ class SampleStage:
         return self._cut(self.offsets.reaching_into(range(first, self.offsets.total))).where("split != 'train'")
 
     def validate(self) -> None:
-        """Fail unless every x and y is finite. Each row is checked once, not in every window that it is part of."""
-        rows = join_per_series(self._scaled, self.offsets.table, "left_semi")
-        rules = {"finite_x": all_finite(self.features), "finite_y": finite(f"float({LABEL})")}
-        check_invariants(rows, rules | {"dated": "date IS NOT NULL"}, require_rows=False)
+        """Fail unless every y is finite and every row dated. No ticker is kept whose x could be other than finite."""
+        require_of_every_series(self._profile.table.where("_kept"), ["finite_y", "dated"])
 
     def report(self) -> DataFrame:
-        """The rows and tickers that reach the samples, and the size of each split. No window is built for it."""
-        before = rows_per_series(self._labeled, also=[f"{first_failure(self._screens)} AS verdict"])
-        after = rows_per_series(self._scaled, also=[f"{self._stays_finite} AS finite"])
+        """The rows and tickers that reach the samples, and the size of each split. No row is read for it."""
         sizes = self._rules.shares.ranges(self.offsets.total)
-        return union_sources(before, after.selectExpr("bar_rows AS scaled_rows", "finite")).selectExpr(
-            "coalesce(sum(bar_rows), 0) AS initial_rows",
+        return self._profile.table.selectExpr(
+            "coalesce(sum(_rows), 0) AS initial_rows",
             "count(ticker) AS initial_tickers",
             "count_if(verdict != 'short') AS retained_tickers",
             f"{len(self.features)}L AS feature_count",
             "count_if(verdict = 'non_finite') AS dropped_before_scaling",
-            "count_if(NOT finite) AS dropped_after_scaling",
-            "coalesce(sum(scaled_rows) FILTER (WHERE finite), 0) AS final_rows",
-            "count_if(finite) AS final_tickers",
+            "count_if(verdict = 'ok' AND NOT _kept) AS dropped_after_scaling",
+            "coalesce(sum(_rows) FILTER (WHERE _kept), 0) AS final_rows",
+            "count_if(_kept) AS final_tickers",
             f"{self.offsets.total}L AS samples",
             *(f"{len(rows)}L AS {split}_samples" for split, rows in sizes.items()),
         )
 
     def _cut(self, offsets: Offsets) -> DataFrame:
         rules = self._rules
-        return cut_samples(self._scaled, self.features, offsets, rules.lookback, rules.gap, rules.shares)
+        return cut_samples(self._scaled, self.features, self._profile, offsets, rules.lookback, rules.gap, rules.shares)
+
+
+class LeakFreeStage:
+    """The samples of ``labeled`` in splits that follow each other in time, so that no training sample sees the future.
+
+    The splits start at the dates that divide all rows with a window by the shares. The scaler is fitted on the rows
+    before the first of them. Windows that are not finite are dropped one by one, since dropping a whole ticker would
+    let its later rows decide about its earlier ones. Samples are not numbered.
+    """
+
+    def __init__(self, labeled: DataFrame, rules: SampleRules = SampleRules()) -> None:
+        self._labeled = _conformed(labeled)
+        self.features = feature_columns(self._labeled)
+        starts = dates_at(rows_with_a_window(self._labeled, rules.lookback, rules.gap), rules.shares.ends)
+        schema = "val_start TIMESTAMP_NTZ, test_start TIMESTAMP_NTZ"
+        self.split_dates = local_table(labeled.sparkSession, [starts], schema)
+        self.scaler = robust_stats(self._labeled.where(earlier_than(starts[0])), self.features)
+        scaled = robust_scale(self._labeled, self.scaler, self.features)
+        self.rows = cut_samples_in_time(scaled, self.features, *starts, rules.lookback, rules.gap)
+
+    def validate(self) -> None:
+        """Fail unless every label is finite and every row dated. No sample is kept whose x is other than finite."""
+        rules = {"finite_y": finite(f"float({LABEL})"), "dated": "date IS NOT NULL"}
+        check_invariants(self._labeled, rules, require_rows=False)
+
+    def report(self) -> DataFrame:
+        """The dates at which the later splits start, and the size of each split."""
+        return union_sources(self.split_dates, self.rows.select("split")).selectExpr(
+            "max(val_start) AS val_start",
+            "max(test_start) AS test_start",
+            f"{len(self.features)}L AS feature_count",
+            "count(split) AS samples",
+            *(f"count_if(split = '{split}') AS {split}_samples" for split in SPLITS),
+        )
 
 
 def build_samples(labeled: DataFrame, rules: SampleRules = SampleRules()) -> DataFrame:
     """The samples of ``labeled``."""
-    return SampleStage(labeled, rules).rows
+    return _stage(labeled, rules).rows
 
 
-def store_samples(spark: SparkSession, labeled: str, output: str, rules: SampleRules = SampleRules()) -> SampleStage:
+def store_samples(
+    spark: SparkSession, labeled: str, output: str, rules: SampleRules = SampleRules()
+) -> SampleStage | LeakFreeStage:
     """Read the table at ``labeled`` and overwrite the sample set at ``output``, unless it fails validation."""
-    stage = SampleStage(read_stage(spark, labeled), rules)
+    stage = _stage(read_stage(spark, labeled), rules)
     stage.validate()
-    write_samples(stage.rows, stage.scaler, stage.features, output)
+    write_samples(stage.rows, stage.scaler, stage.features, output, stage.split_dates)
+    stage.rows = read_samples(spark, output)
     return stage
+
+
+def _stage(labeled: DataFrame, rules: SampleRules) -> SampleStage | LeakFreeStage:
+    return LeakFreeStage(labeled, rules) if rules.leak_free else SampleStage(labeled, rules)
+
+
+def _conformed(labeled: DataFrame) -> DataFrame:
+    return select_features(coerce_dates(require_columns(resolve_date_column(labeled), ["ticker", LABEL])))

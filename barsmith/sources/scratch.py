@@ -4,9 +4,12 @@ import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType
 
 from barsmith.settings import BROADCAST_ROWS, preferring, setting
 from barsmith.sources.files import OwnedPaths
@@ -15,6 +18,21 @@ from barsmith.sources.tables import write_stage
 _scope: ContextVar[OwnedPaths | None] = ContextVar("scratch_scope", default=None)
 # Nothing reads the shuffles that led to a stored table again, so they need not wait for garbage collection.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Lets adaptive execution merge the small partitions of a summary although it is cached.
+_ADAPTIVE_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+# The row limit of a broadcast is meant for rows of this many values. A list is taken to hold as many as 16 such rows.
+_NARROW_ROW, _VALUES_PER_LIST = 8, 128
+
+
+class Summary(NamedTuple):
+    """A table that has been computed once, and whether it passed the size check for a broadcast."""
+
+    table: DataFrame
+    is_small: bool
+
+    def narrowed(self, condition: str, *columns: str) -> "Summary":
+        """Some of its rows and, if any are named, some of its columns. That needs no new check."""
+        return Summary(self.table.where(condition).selectExpr(*columns or "*"), self.is_small)
 
 
 def scratch_folder(spark: SparkSession, name: str) -> str:
@@ -49,38 +67,48 @@ def materialize_steps(spark: SparkSession, name: str, steps: Callable[[], DataFr
             return write_stage(result, folder)
 
 
-def settle(df: DataFrame) -> DataFrame:
-    """Compute a narrow summary table once.
+def summarize(df: DataFrame | Summary) -> Summary:
+    """Compute a summary table once, and check its size.
 
-    Up to ``spark.barsmith.broadcastRows`` rows come back as a local table, which ``is_small`` recognises. A larger
+    Up to ``spark.barsmith.broadcastRows`` narrow rows, or fewer wide ones, come back as a local table. A larger
     result goes to a scratch table instead, so no row is ever cut off.
     """
-    if is_small(df):
+    if isinstance(df, Summary):
         return df
-    limit = setting(df.sparkSession, BROADCAST_ROWS)
-    head = df.limit(limit + 1).toArrow()
-    if head.num_rows > limit:
-        return materialize(df, "summary")
-    return df.sparkSession.createDataFrame(head, df.schema)
+    spark, was_cached = df.sparkSession, df.is_cached
+    width = sum(_VALUES_PER_LIST if isinstance(f.dataType, ArrayType | MapType | BinaryType) else 1 for f in df.schema)
+    limit = setting(spark, BROADCAST_ROWS) * _NARROW_ROW // max(width, _NARROW_ROW)
+    with preferring(spark, _ADAPTIVE_CACHE):
+        df.persist()
+    try:
+        head = df.limit(limit + 1).toArrow()
+        if head.num_rows > limit:
+            return Summary(materialize(df, "summary"), is_small=False)
+        return Summary(spark.createDataFrame(head, df.schema), is_small=True)
+    finally:
+        if not was_cached:
+            df.unpersist()
 
 
-def is_small(df: DataFrame) -> bool:
-    """Whether a table is a local one, or a selection from one. A settled table is if it passed the size check."""
-    return df._jdf.queryExecution().optimizedPlan().nodeName() == "LocalRelation"
+def settle(df: DataFrame) -> DataFrame:
+    """Compute a summary table once, for a caller that does not care about its size."""
+    return summarize(df).table
 
 
-def broadcast_if_small(df: DataFrame) -> DataFrame:
-    """Settle a join side, and mark it for broadcast only if it passes the size check."""
-    settled = settle(df)
-    return F.broadcast(settled) if is_small(settled) else settled
+def broadcast_if_small(df: DataFrame | Summary) -> DataFrame:
+    """Compute a join side once, and mark it for broadcast only if it passes the size check."""
+    table, is_small = summarize(df)
+    return F.broadcast(table) if is_small else table
 
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if context.master.partition("[")[0] != "local":
+    if not folder and context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="barsmith-"))
-    return context.getCheckpointDir()
+    return folder or _folder_of_this_machine()
+
+
+@cache
+def _folder_of_this_machine() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='barsmith-')}"

@@ -12,12 +12,13 @@ pytest.register_assert_rewrite("tests.comparison")
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     options = {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving shows up any place where the session's time zone leaks into a result.
         "spark.sql.session.timeZone": "America/New_York",

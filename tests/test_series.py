@@ -3,10 +3,11 @@
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from barsmith.functions.frames import lag, lead, rolling
 from barsmith.operators.series import OWN, SEGMENT, Series, join_per_series, keep_series
-from barsmith.sources.scratch import is_small, settle
+from barsmith.sources.scratch import summarize
 from tests.comparison import assert_same_rows
 from tests.made_up_data import as_table, series
 
@@ -88,7 +89,19 @@ def test_tables_too_large_to_broadcast_are_joined_by_segment(bars):
 
 
 @pytest.mark.usefixtures("no_broadcast")
-def test_a_table_beyond_the_size_check_is_stored_whole(spark):
-    settled = settle(spark.range(50))
-    assert not is_small(settled)
-    assert settled.count() == 50
+def test_a_table_beyond_the_size_check_is_computed_once_and_stored_whole(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    summary = summarize(spark.range(50).mapInArrow(counted, "id BIGINT"))
+    assert not summary.is_small and not summary.narrowed("id < 0").is_small
+    assert summary.table.count() == computed.value == 50
+
+
+def test_fewer_wide_rows_than_narrow_ones_pass_the_size_check(spark):
+    rows = spark.range(20_000)
+    assert summarize(rows).is_small and not summarize(rows.select(F.array("id"))).is_small
