@@ -32,6 +32,15 @@ def unpack_window(window: Column | str) -> Column:
     return F.arrow_udf(_unpack_windows, ArrayType(ArrayType(FloatType())))(window)
 
 
+def unpack_feature(window: Column | str, place: int) -> Column:
+    """One feature of an array of packed steps, as ARRAY<FLOAT> with a value per step."""
+
+    def pick(windows: pa.Array) -> pa.Array:
+        return _as_lists(as_windows(windows)[:, :, place])
+
+    return F.arrow_udf(pick, ArrayType(FloatType()))(window)
+
+
 def pack_rows(matrix: np.ndarray) -> pa.Array:
     """Each row of an array as one packed value, in the array's own precision."""
     matrix = np.ascontiguousarray(matrix)

@@ -5,15 +5,23 @@ from collections.abc import Iterable, Sequence
 
 ISO_FORMATS = ("yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss")
 
-# The fields that a date format may hold, each with the digits that it accepts.
+# The fields that a date format may hold, each with the text that it accepts. A name comes before any that it contains.
 _DATE_FIELDS = {
     "yyyy": "(?!0000)[0-9]{4}",
     "MM": "[01][0-9]",
     "dd": "[0-3][0-9]",
     "HH": "[0-2][0-9]",
     "mm": "[0-5][0-9]",
+    "ss[.S]": r"[0-5][0-9](?:\.[0-9]{1,6})?",
     "ss": "[0-5][0-9]",
+    "M": "[01]?[0-9]",
+    "d": "[0-3]?[0-9]",
+    "T": "[T ]",
+    "[X]": "(?:Z|[+-](?:[01][0-9]|2[0-3]):[0-5][0-9])?",
 }
+# The fields that can give the year, month, day, hour, minute and second.
+_DATE_PARTS = (("yyyy",), ("MM", "M"), ("dd", "d"), ("HH",), ("mm",), ("ss", "ss[.S]"))
+_VARYING_WIDTH = {"M", "d", "ss[.S]", "[X]"}
 _NUMBER = r"(?i)\A[+-]?(?:(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:e[+-]?[0-9]++)?|inf(?:inity)?)\z"
 _WHITE_SPACE = r"' \t\r\n\u000B\u000C'"
 
@@ -72,18 +80,27 @@ def parse_number(value: str) -> str:
 def parse_date(value: str, formats: Sequence[str] = ISO_FORMATS) -> str:
     """A real date written exactly in one of the formats as TIMESTAMP_NTZ, else null.
 
-    Formats are made of yyyy, MM, dd and optionally HH, mm and ss. The session's time zone plays no part.
+    Formats are made of yyyy, MM, dd and optionally HH, mm and ss. M and d need no leading zero, ``ss[.S]`` may have
+    a fraction, T also stands for a space, and ``[X]`` is an optional offset. The clock time is kept as it is written:
+    neither an offset nor the session's time zone plays a part.
     """
     return f"coalesce({', '.join(_parse_format(value, pattern) for pattern in formats)})"
 
 
 def _parse_format(value: str, pattern: str) -> str:
-    pieces = re.split(f"({'|'.join(_DATE_FIELDS)})", pattern)
-    if not {"yyyy", "MM", "dd"} <= set(pieces):
-        raise ValueError(f"a date format needs yyyy, MM and dd: {pattern}")
-    shape = r"\A" + "".join(_DATE_FIELDS.get(piece, re.escape(piece)) for piece in pieces) + r"\z"
-    parts = [
-        f"try_cast(substr({value}, {pattern.index(name) + 1}, {len(name)}) AS INT)" if name in pieces else "0"
-        for name in _DATE_FIELDS
-    ]
-    return f"if({value} RLIKE {text(shape)}, try_make_timestamp_ntz({', '.join(parts)}), NULL)"
+    pieces = re.split(f"({'|'.join(map(re.escape, _DATE_FIELDS))})", pattern)
+    fields = pieces[1::2]
+    parts = [next((name for name in fields if name in names), None) for names in _DATE_PARTS]
+    if None in parts[:3]:
+        raise ValueError(f"a date format needs a year, a month and a day: {pattern}")
+    groups = "".join(f"({_DATE_FIELDS[piece]})" if piece in _DATE_FIELDS else re.escape(piece) for piece in pieces)
+    shape = text(rf"\A{groups}\z")
+
+    def number(name: str) -> str:
+        digits = f"substr({value}, {pattern.index(name) + 1}, {len(name)})"
+        if _VARYING_WIDTH.intersection(fields):
+            digits = f"regexp_extract({value}, {shape}, {fields.index(name) + 1})"
+        return f"try_cast({digits} AS {'DECIMAL(8, 6)' if name == 'ss[.S]' else 'INT'})"
+
+    numbers = ", ".join(number(name) if name else "0" for name in parts)
+    return f"if({value} RLIKE {shape}, try_make_timestamp_ntz({numbers}), NULL)"

@@ -11,6 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barsmith.functions.numeric import float_or_null, quote
 from barsmith.functions.text import (
     ISO_FORMATS,
     field_value,
@@ -35,6 +36,8 @@ REQUIRED_COLUMNS = ("date", "open", "high", "low", "close", "volume")
 ADJ_CLOSE_NAMES = ("adj close", "adjusted close", "adj_close")
 # The date formats that detection chooses from, in order of preference.
 DATE_FORMATS = (*ISO_FORMATS, "MM/dd/yyyy", "dd/MM/yyyy", "MM-dd-yyyy", "dd-MM-yyyy")
+# Those, followed by the looser spellings that real downloads have.
+DOWNLOAD_DATE_FORMATS = (*DATE_FORMATS, "M/d/yyyy", "d/M/yyyy", "yyyy/MM/dd", "yyyy-MM-ddTHH:mm:ss[.S][X]")
 
 VALUES = ("date", *MEASURES)
 IS_COMPLETE = "(" + " AND ".join(f"{name} IS NOT NULL" for name in VALUES) + ")"
@@ -150,16 +153,22 @@ def with_extra_cells(lines: DataFrame) -> DataFrame:
     return lines.selectExpr("*", f"map_from_arrays({names}, {values}) AS extras")
 
 
-def spread_extras(bars: DataFrame, max_columns: int = 1000) -> DataFrame:
-    """Turn ``extras`` into one column per name, null where a file lacks it.
+def with_numeric_extras(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add the named extra columns as FLOAT. A cell that is absent, unreadable or infinite is 0, and costs no row."""
+    if not names:
+        return lines
+    fields = {name: f"get(_fields, int(array_position(header, {text(name)})) - 1)" for name in names}
+    cells = _computed_once(lines, {quote(f"_cell {name}"): field_value(field) for name, field in fields.items()})
+    numbers = _computed_once(cells, {quote(name): parse_number(quote(f"_cell {name}")) for name in names})
+    return numbers.withColumns({name: F.expr(f"coalesce({float_or_null(quote(name))}, 0F)") for name in names})
 
-    Beyond ``max_columns`` names the table would be too wide to use, so the map stays as it is.
-    """
-    found = bars.selectExpr("explode(map_keys(extras)) AS name").distinct().limit(max_columns + 1).collect()
-    if len(found) > max_columns:
-        return bars
-    cells = [F.col("extras")[name].alias(name) for name in sorted(row.name for row in found)]
-    return bars.select(*bars.drop("extras").columns, *cells)
+
+def spread_extras(bars: DataFrame) -> DataFrame:
+    """Turn ``extras`` into one text column for each name that is no column yet, null where a file lacks it."""
+    found = {row.name for row in bars.selectExpr("explode(map_keys(extras)) AS name").distinct().collect()}
+    others = bars.drop("extras").columns
+    names = sorted(found.difference(others))
+    return bars.selectExpr(*map(quote, others), *(f"extras[{text(name)}]" for name in names)).toDF(*others, *names)
 
 
 def file_summaries(lines: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from barsmith.errors import DataError
+from barsmith.functions.numeric import quote
 from barsmith.functions.text import ISO_FORMATS
 from barsmith.operators import csv_files
 from barsmith.operators.cleaning import dedup_keep_last, downcast_floats, union_sources
@@ -22,18 +23,30 @@ log = logging.getLogger(__name__)
 
 # Inside the bars table's folder. Readers of the table pass over names that start with an underscore.
 FILE_STATUS_FOLDER = "_files"
+# Added to the table's name for the file status of a load that failed, which leaves the table itself alone.
+FAILED_LOAD_SUFFIX = "-failed-files"
 _LOGGED_FILES = 1000
 
 
 @dataclass(frozen=True)
 class IngestRules:
-    """``detect_dates`` reads each file in the one of ``date_formats`` that fits it best, not each cell in any."""
+    """``detect_dates`` reads each file in the one of ``date_formats`` that fits it best, not each cell in any.
+
+    ``keep_extras`` keeps all non-standard columns as text. Those named in ``numeric_extras``, in lower case, are kept
+    as numbers in any case, and so become features.
+    """
 
     exchanges: Sequence[str] = csv_files.EXCHANGES
     min_rows: int = 100
     date_formats: Sequence[str] = ISO_FORMATS
     detect_dates: bool = False
     keep_extras: bool = False
+    numeric_extras: Sequence[str] = ()
+
+    def __post_init__(self) -> None:
+        for name in self.numeric_extras:
+            if name in (*BAR_COLUMNS, *csv_files.ADJ_CLOSE_NAMES) or name != name.strip().lower():
+                raise ValueError(f"{name!r} is not the trimmed, lower-case name of a non-standard column")
 
 
 class ParsedFiles:
@@ -41,7 +54,8 @@ class ParsedFiles:
 
     def __init__(self, contents: DataFrame, rules: IngestRules = IngestRules()) -> None:
         lines = _typed_lines(contents, rules).where(f"line IS NULL OR {csv_files.IS_COMPLETE}")
-        self._columns = list(BAR_COLUMNS)
+        lines = csv_files.with_numeric_extras(lines, rules.numeric_extras)
+        self._columns = [*BAR_COLUMNS, *map(quote, rules.numeric_extras)]
         if rules.keep_extras:
             lines = csv_files.with_extra_cells(lines)
             self._columns.append("extras")
@@ -97,12 +111,15 @@ def build_bars(spark: SparkSession, root: str, rules: IngestRules = IngestRules(
 def store_bars(spark: SparkSession, root: str, output: str, rules: IngestRules = IngestRules()) -> BarsStage:
     """Load the folder tree at ``root`` and overwrite the table at ``output``. Fails if no file qualifies.
 
-    What became of every file, and why, is stored in the table's ``_files`` folder.
+    What became of every file, and why, is stored in the table's ``_files`` folder, or beside the table if the load
+    fails.
     """
     stage = BarsStage.from_tree(spark, root, rules)
     log_unreadable(stage.files)
     if stage.files.where("status = 'kept'").isEmpty():
-        raise DataError(f"no file under {root} is valid and has {rules.min_rows} complete lines")
+        status = str(output).rstrip("/") + FAILED_LOAD_SUFFIX
+        write_stage(stage.files.hint("rebalance"), status)
+        raise DataError(f"no file under {root} is valid and has {rules.min_rows} complete lines; see {status}")
     stage.rows = write_stage(csv_files.spread_extras(stage.rows) if rules.keep_extras else stage.rows, output)
     write_stage(stage.files.hint("rebalance"), files.join(output, FILE_STATUS_FOLDER))
     return stage

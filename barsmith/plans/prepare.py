@@ -19,6 +19,7 @@ from barsmith.plans.features import FeatureRules, build_features, store_features
 from barsmith.plans.labels import LabelRules, build_labels, store_labels
 from barsmith.plans.samples import SampleRules, SampleStage, store_samples
 from barsmith.sources import files
+from barsmith.sources.csv_tree import tree_identity
 from barsmith.sources.samples import windows_path
 from barsmith.sources.scratch import materialize, scratch_scope
 from barsmith.sources.tables import is_complete
@@ -41,10 +42,10 @@ def prepare_samples(
 ) -> dict[str, dict]:
     """Store ``bars``, ``features``, ``labeled`` and ``samples`` under ``output``, and return each stage's report.
 
-    Finished stages are kept unless their rules changed. Pass ``resume=False`` after the files at ``root`` changed.
+    Finished stages are kept unless their rules or the files at ``root`` changed, or ``resume`` is false.
     """
     jobs = {"bars": store_bars, "features": store_features, "labeled": store_labels, "samples": store_samples}
-    source, source_id = root, files.qualified(spark, root)
+    source, source_id = root, tree_identity(spark, root, rules.bars.exchanges)
     reports = {}
     for name, job in jobs.items():
         target, receipt_path = files.join(output, name), files.join(output, "reports", f"{name}.json")
@@ -69,7 +70,7 @@ def stage_attrition(bars: DataFrame, rules: PreparationRules = PreparationRules(
     """For every ticker, its rows in each stage and the first stage that has none of them."""
     features = build_features(bars, rules.features)
     labeled = materialize(build_labels(features, rules.labeled), "labeled")
-    samples = SampleStage(labeled, rules.samples).offsets.table.selectExpr("ticker", "_items AS samples")
+    samples = SampleStage(labeled, rules.samples).offsets.tickers.table.selectExpr("ticker", "_items AS samples")
     tables = {"bar_rows": bars, "feature_rows": features, "labeled_rows": labeled}
     lost_at = """CASE
         WHEN feature_rows = 0 THEN 'features'

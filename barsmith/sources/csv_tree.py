@@ -48,7 +48,7 @@ def stream_csv_tree(
 
 
 def list_csv_tree(spark: SparkSession, root: str, exchanges: Sequence[str]) -> DataFrame:
-    """Every ``.csv`` file's ``path`` and ``size``, listed by one task per exchange folder."""
+    """Every ``.csv`` file's ``path``, ``size`` and time ``modified``, listed by one task per exchange folder."""
     root = files.qualified(spark, root)
     exchanges = list(exchanges)
 
@@ -58,14 +58,21 @@ def list_csv_tree(spark: SparkSession, root: str, exchanges: Sequence[str]) -> D
             folder = f"{exchanges[index]}/csv"
             entries = filesystem.get_file_info(arrow_fs.FileSelector(f"{base}/{folder}", allow_not_found=True))
             found = [
-                {"path": f"{folder}/{entry.base_name}", "size": entry.size}
+                {"path": f"{folder}/{entry.base_name}", "size": entry.size, "modified": entry.mtime_ns or 0}
                 for entry in entries
                 if entry.is_file and entry.base_name.endswith(".csv")
             ]
             yield from pa.Table.from_pylist(found).to_batches(_LISTING_BATCH)
 
     folders = spark.range(len(exchanges), numPartitions=len(exchanges))
-    return folders.mapInArrow(list_folders, "path STRING, size BIGINT")
+    return folders.mapInArrow(list_folders, "path STRING, size BIGINT, modified BIGINT")
+
+
+def tree_identity(spark: SparkSession, root: str, exchanges: Sequence[str]) -> str:
+    """A text that changes whenever a file of the tree is added, removed or rewritten."""
+    listing = list_csv_tree(spark, root, exchanges)
+    count, digest = listing.selectExpr("count(*)", "bit_xor(xxhash64(path, size, modified))").first()
+    return f"{files.qualified(spark, root)} ({count} files, {digest})"
 
 
 def read_hidden_files(listing: DataFrame, root: str) -> DataFrame:
@@ -82,7 +89,8 @@ def read_hidden_files(listing: DataFrame, root: str) -> DataFrame:
                 content = None
             yield pa.record_batch({"path": [path], "content": pa.array([content], pa.string())})
 
-    return listing.where(_HAS_HIDDEN_NAME).select("path").mapInArrow(read, _FILES)
+    hidden = listing.where(_HAS_HIDDEN_NAME).select("path")
+    return hidden.repartition(task_count(listing.sparkSession), "path").mapInArrow(read, _FILES)
 
 
 def write_file_tree(archive: DataFrame, root: str) -> str:

@@ -6,6 +6,7 @@ import random
 from datetime import datetime
 
 from barsmith.functions.text import field_value, has_bad_line, parse_date, split_fields, text, without_quoted
+from barsmith.operators.csv_files import DOWNLOAD_DATE_FORMATS
 from barsmith.sources.tables import local_table
 
 
@@ -55,6 +56,19 @@ def test_only_real_dates_in_the_exact_format_are_parsed(spark):
     assert evaluate(spark, parse_date("value", ["dd.MM.yyyy HH:mm"]), values) == list(map(expected, values))
 
 
+def test_loose_spellings_keep_the_clock_time_as_written(spark):
+    day = datetime(2001, 1, 2)
+    readings = {
+        "1/2/2001": day,
+        "01/02/2001": day,
+        "2001/01/02": day,
+        "2001-01-02T09:30:00": day.replace(hour=9, minute=30),
+        "2001-01-02 00:00:59.25Z": day.replace(second=59, microsecond=250_000),
+        "2001-01-02 00:00:00-05:00": day,
+    } | dict.fromkeys(["0/2/2001", "2001/1/2", "2001-01-02T00:00:00.1234567", "2001-01-02T00:00:00+5", "2/30/2001"])
+    assert evaluate(spark, parse_date("value", DOWNLOAD_DATE_FORMATS), list(readings)) == list(readings.values())
+
+
 def test_any_text_survives_as_a_literal(spark):
     values = ["O'Q\\", "a`b", '"', "${system:user.name}", "<series>", "100%_", "line\nbreak", ""]
     assert evaluate(spark, f"array({', '.join(map(text, values))})", ["-"]) == [values]
