@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from barsmith.errors import DataError
 from barsmith.operators.scan import Carry, scan_series
-from barsmith.operators.screening import keep_long_series, long_enough
-from barsmith.operators.series import Series
+from barsmith.operators.screening import long_enough
+from barsmith.operators.series import OWN, SEGMENT, Series, keep_series
 
 
 def apply_per_series(
@@ -21,19 +20,26 @@ def apply_per_series(
     schema: StructType | str,
     min_history: int = 60,
     carry: Carry | None = None,
-    max_whole_rows: int = 5_000_000,
+    history: int | None = None,
 ) -> DataFrame:
     """Pass every ticker's rows, in date order, through ``fn``. Tickers under ``min_history`` rows give nothing.
 
-    With a ``carry``, series of any length are spread over the cluster. ``fn(rows, earlier)`` is then called on
-    consecutive stretches of a series, where ``earlier`` is the carry's summary of all rows before, or ``None``.
+    Either of two declarations lets a series of any length be spread over the cluster:
 
-    Without one, ``fn(rows)`` gets each series in one frame. That needs the series in one task's memory, so a series
-    of more than ``max_whole_rows`` rows is refused before any work starts.
+    * ``history``: no output row depends on a later row, or on more than this many earlier ones. ``fn(rows)`` is then
+      called on overlapping stretches, and must keep the ``date`` of the row that each output row belongs to.
+    * ``carry``: ``fn(rows, earlier)`` is called on consecutive stretches, where ``earlier`` is the carry's summary of
+      all rows before, or ``None``.
+
+    With neither, ``fn(rows)`` gets each series in one frame, which has to fit the memory of one task.
     """
+    if carry is not None and history is not None:
+        raise ValueError("a function has either a carry or a bounded history")
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    if history is not None:
+        return _apply_to_segments(Series.of(df, before=history, keep=long_enough(min_history)), fn, schema)
     if carry is None:
-        return _apply_to_whole_series(keep_long_series(df, min_history), fn, schema, max_whole_rows)
+        return _apply_to_whole_series(keep_series(df, long_enough(min_history)), fn, schema)
     arrow_schema = to_arrow_schema(schema)
 
     def step(piece: pa.RecordBatch, earlier: Any) -> pa.RecordBatch:
@@ -43,13 +49,15 @@ def apply_per_series(
     return scan_series(Series.of(df, keep=long_enough(min_history)), step, schema, on_batches)
 
 
-def _apply_to_whole_series(
-    df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema: StructType, max_rows: int
-) -> DataFrame:
-    too_long = df.groupBy("ticker").count().where(f"count > {max_rows}").first()
-    if too_long:
-        raise DataError(f"{too_long['ticker']} has {too_long['count']} rows, too many for one task; pass a carry")
+def _apply_to_segments(series: Series, fn: Callable[[pd.DataFrame], pd.DataFrame], schema: StructType) -> DataFrame:
+    def without_overlap(rows: pd.DataFrame) -> pd.DataFrame:
+        result = fn(rows.sort_values("date", ignore_index=True).drop(columns=[SEGMENT, OWN]))
+        return result[result["date"].isin(rows["date"][rows[OWN]])]
+
+    return series.rows.groupBy(*series.groups).applyInPandas(without_overlap, schema)
+
 
+def _apply_to_whole_series(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema: StructType) -> DataFrame:
     def in_order(rows: pd.DataFrame) -> pd.DataFrame:
         return fn(rows.sort_values("date", ignore_index=True))
 

@@ -4,7 +4,6 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from barsmith.errors import DataError
 from barsmith.operators import indicators
 from barsmith.operators.indicators import add_indicators
 from barsmith.operators.labels import clip_label, forward_log_return
@@ -101,7 +100,15 @@ def test_a_function_without_a_carry_gets_each_series_whole_and_in_order(spark, o
     assert_same_rows(apply_per_series(bars, track_peak, PEAKS, min_history=150), running_peaks(bars, min_history=150))
 
 
-def test_a_function_without_a_carry_is_refused_a_series_that_is_too_long(spark):
-    bars = spark.createDataFrame(as_table("bars", series("BUSY", 300, step=timedelta(minutes=1))))
-    with pytest.raises(DataError, match="BUSY has 300 rows"):
-        apply_per_series(bars, track_peak, PEAKS, max_whole_rows=299)
+@pytest.mark.usefixtures("short_segments")
+def test_a_function_with_a_declared_history_gets_a_long_series_in_stretches(spark):
+    rows = [*series("BUSY", 900, step=timedelta(minutes=1)), *series("QUIET", 25), *series("BRIEF", 9)]
+    bars = spark.createDataFrame(as_table("bars", rows)).select("ticker", "date", "close")
+
+    def smoothed(stretch):
+        return stretch.assign(close=stretch["close"].rolling(8).median(), seen=len(stretch)).dropna()
+
+    schema = "ticker STRING, date TIMESTAMP_NTZ, close DOUBLE, seen INT"
+    in_stretches, whole = (apply_per_series(bars, smoothed, schema, 10, history=history) for history in (7, None))
+    assert in_stretches.where("seen > 100").isEmpty()
+    assert_same_rows(in_stretches.drop("seen"), whole.drop("seen"))
