@@ -13,11 +13,6 @@ RECOMMENDED = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # CSV files are small. The default assumes 4 MB of overhead each, and gives a task only 32 of them.
     "spark.sql.files.openCostInBytes": str(256 << 10),
-    # Feed monitoring keeps an entry per message, which would outgrow the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

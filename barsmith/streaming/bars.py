@@ -1,6 +1,7 @@
 """Keep the stored bars current, from landing CSV files or from a live feed."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barsmith.operators.cleaning import dedup_keep_last
 from barsmith.operators.csv_files import first_valid_source
@@ -71,7 +72,7 @@ class UpsertBars(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, history: DataFrame | None = None) -> None:
         """``history`` is loaded as the initial table, with null ``feed_id``, unless the folder has a table already."""
         super().__init__(spark, folder)
-        self._bars = self.table("bars", f"{BARS}, feed_id BIGINT", BAR_KEY)
+        self._bars = self.table("bars", f"{BARS}, feed_id BIGINT", BAR_KEY, part="year(date)")
         if history is not None and self._bars.last_tag is None:
             self._bars.replace_all(history.selectExpr("*", "NULL AS feed_id"))
 
@@ -86,7 +87,7 @@ class UpsertBars(StreamJob):
 
     def _news(self, batch: DataFrame) -> DataFrame:
         oldest = batch.selectExpr("coalesce(min(feed_id), 0)").collect()[0][0]
-        # Parquet's statistics let this filter skip all history and nearly all earlier batches.
-        rivals = self._bars.read().where(f"feed_id >= {oldest}L").selectExpr(*BAR_KEY, "feed_id AS stored_id")
-        updates = dedup_keep_last(batch, BAR_KEY, ["feed_id"])
-        return updates.join(rivals, list(BAR_KEY), "left").where("stored_id IS NULL OR feed_id > stored_id")
+        # Within the years that the batch touches, Parquet's statistics skip the history and nearly all earlier batches.
+        rivals = self._bars.versions(self._bars.parts_of(batch)).where(f"feed_id >= {oldest}L").alias("old")
+        is_newer = F.expr("old.ticker = new.ticker AND old.date = new.date AND old.feed_id >= new.feed_id")
+        return dedup_keep_last(batch, BAR_KEY, ["feed_id"]).alias("new").join(rivals, is_newer, "left_anti")

@@ -4,11 +4,13 @@ Spark replays the batch that was in flight at a stop. Every commit is tagged wit
 that already took the batch is left alone, and one that did not gets the same rows as it would have before.
 """
 
+import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
+from datetime import timedelta
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from barsmith.settings import preferring, task_count
 from barsmith.sources import files
@@ -36,33 +38,43 @@ class StreamJob(ABC):
         """The part of the job that is a streaming query of its own."""
         return stream
 
-    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Take a batch every ``interval``, such as "1 minute"; without one, take what is there and then stop."""
-        trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
-            self.prepare(stream)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", files.join(self.folder, "checkpoint"))
-            .foreachBatch(self._take)
-            .trigger(**trigger)
-            .start()
-        )
-
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Take everything that has arrived since the last run, and return the result."""
-        # Spark looks up the files of a large backlog in one task each, unless it is told otherwise.
-        lookups = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_count(self.spark))}
-        with preferring(self.spark, lookups):
-            self.start(stream).awaitTermination()
-        self.caught_up()
+        self._take_backlog(stream)
         return self.result()
 
+    def keep_up(self, stream: DataFrame, interval: timedelta, stop: Event | None = None) -> None:
+        """Catch up once per ``interval``, until ``stop`` is set."""
+        stop = stop or Event()
+        while not stop.is_set():
+            due = time.monotonic() + interval.total_seconds()
+            self._take_backlog(stream)
+            stop.wait(due - time.monotonic())
+
     def caught_up(self) -> None:
         """Work that the job can do only while its stream is stopped."""
 
-    def table(self, name: str, schema: str, keys: Sequence[str] = (), whole_series: bool = False) -> KeyedTable:
+    def table(
+        self, name: str, schema: str, keys: Sequence[str] = (), whole_series: bool = False, part: str | None = None
+    ) -> KeyedTable:
         """One of the job's stored tables."""
-        return KeyedTable(self.spark, files.join(self.folder, name), schema, keys, whole_series)
+        return KeyedTable(self.spark, files.join(self.folder, name), schema, keys, whole_series, part)
+
+    def _take_backlog(self, stream: DataFrame) -> None:
+        # Spark looks up the files of a large backlog in one task each, unless it is told otherwise.
+        lookups = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_count(self.spark))}
+        with preferring(self.spark, lookups):
+            (
+                self.prepare(stream)
+                .writeStream.outputMode(self.output_mode)
+                .option("checkpointLocation", files.join(self.folder, "checkpoint"))
+                .foreachBatch(self._take)
+                .trigger(availableNow=True)
+                .start()
+                .awaitTermination()
+            )
+        with scratch_scope(self.spark):
+            self.caught_up()
 
     def _take(self, batch: DataFrame, number: int) -> None:
         with scratch_scope(self.spark):

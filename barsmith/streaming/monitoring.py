@@ -1,7 +1,4 @@
-"""Running totals over a stream. Spark's own state store holds them, and the rows that change are merged to a table.
-
-Each batch brings whole totals, not increments, so merging a replayed batch again changes nothing.
-"""
+"""Running totals over a stream: the quality of the feed, and the validation metrics of training runs."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,33 +7,35 @@ from barsmith.functions.numeric import INFINITY
 from barsmith.operators.cleaning import MIN_DATE, is_missing, on_or_after
 from barsmith.operators.metrics import EPOCH, validation_metrics
 from barsmith.schemas import BAR_COLUMNS, MEASURES
-from barsmith.streaming.job import StreamJob
+from barsmith.sources.scratch import materialize
+from barsmith.streaming.job import StreamJob, commit_once
 
 # Keys cannot be null. No upper-cased ticker can equal this lower-case stand-in.
 _NO_TICKER = "'none'"
+_DAY = "unix_date(day)"
 
 
 class FeedQuality(StreamJob):
     """Keeps one row per arrival day with the feed's volume, coverage and faults. Redeliveries do not count.
 
-    No message is too late, so the state keeps one small entry for every ``feed_id`` that was ever seen. Use the
-    RocksDB state store for a long-lived feed, as ``barsmith.session`` does.
+    No message is too late. A redelivery repeats its message's time of arrival, so the ids that were seen are stored
+    by arrival day, and a batch reads only the days that it touches.
     """
 
-    output_mode = "update"
-
     _FAULTS = ("incomplete", "infinite", "nonpositive_close", "before_1990", "late")
 
     def __init__(self, spark: SparkSession, folder: str, late_after_hours: int = 24) -> None:
         super().__init__(spark, folder)
         self._late_after_hours = late_after_hours
         faults = ", ".join(f"{name} BIGINT" for name in self._FAULTS)
-        # A stream cannot count distinct values, so it keeps totals per day and ticker, and those are rolled up.
-        self._tickers = self.table("tickers", f"day DATE, symbol STRING, messages BIGINT, {faults}", ["day", "symbol"])
+        # Distinct counts cannot be added up, so totals are kept per day and ticker, and those are rolled up.
+        totals = f"messages BIGINT, {faults}"
+        self._seen = self.table("seen", "day DATE, feed_id BIGINT", part=_DAY)
+        self._tickers = self.table("tickers", f"day DATE, symbol STRING, {totals}", ["day", "symbol"], part=_DAY)
         self._days = self.table("days", f"day DATE, messages BIGINT, tickers BIGINT, {faults}", ["day"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        flagged = stream.selectExpr(
+        return stream.selectExpr(
             "feed_id",
             "date(received_at) AS day",
             f"coalesce(upper(ticker), {_NO_TICKER}) AS symbol",
@@ -46,22 +45,30 @@ class FeedQuality(StreamJob):
             f"NOT {on_or_after(MIN_DATE)} AS before_1990",
             f"received_at - INTERVAL {self._late_after_hours} HOURS > date AS late",
         )
-        counts = ["count(*) AS messages", *(f"count_if({name}) AS {name}" for name in self._FAULTS)]
-        return flagged.dropDuplicates(["feed_id"]).groupBy("day", "symbol").agg(*map(F.expr, counts))
 
     def result(self) -> DataFrame:
         return self._days.read()
 
     def process(self, batch: DataFrame, tag: str) -> None:
-        changed = self._tickers.merge(batch, tag=tag)
-        touched = self._tickers.read().join(changed.select("day").distinct(), "day", "left_semi")
-        totals = [f"sum({name}) AS {name}" for name in ("messages", *self._FAULTS)]
-        days = touched.groupBy("day").agg(F.expr(f"count_if(symbol != {_NO_TICKER}) AS tickers"), *map(F.expr, totals))
-        self._days.merge(days, tag=tag)
+        if self._seen.last_tag == tag:
+            return
+        days = self._seen.parts_of(batch)
+        new = materialize(batch.dropDuplicates(["feed_id"]).join(self._seen.read(days), "feed_id", "left_anti"), "new")
+        sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("messages", *self._FAULTS)]
+        added = new.selectExpr("day", "symbol", "1L AS messages", *(f"bigint({name})" for name in self._FAULTS))
+        stored = self._tickers.read(days).selectExpr("*", "false AS changed")
+        totals = stored.union(added.selectExpr("*", "true")).groupBy("day", "symbol")
+        commit_once(self._tickers, tag, lambda: totals.agg(F.expr("any(changed) AS changed"), *sums).where("changed"))
+        tickers = F.expr(f"count_if(symbol != {_NO_TICKER}) AS tickers")
+        commit_once(self._days, tag, lambda: self._tickers.read(days).groupBy("day").agg(tickers, *sums))
+        self._seen.merge(new, tag=tag)
 
 
 class ValidationMetrics(StreamJob):
-    """Keeps each run's and epoch's validation error and direction accuracy current while predictions come in."""
+    """Keeps each run's and epoch's validation error and direction accuracy current while predictions come in.
+
+    Spark's state store holds the totals. Each batch brings them whole, so merging a replayed one changes nothing.
+    """
 
     output_mode = "update"
 

@@ -11,10 +11,11 @@ from barsmith.operators.series import join_per_series
 from barsmith.operators.windows import LOOKBACK, lookback_windows
 from barsmith.schemas import BAR_KEY, LABEL, MEASURES
 from barsmith.sources.samples import unpack_samples
-from barsmith.sources.scratch import materialize
+from barsmith.sources.scratch import Summary, materialize, summarize
 from barsmith.streaming.job import StreamJob, commit_once
 
 _KEY = "ticker STRING, date TIMESTAMP_NTZ"
+_MONTH = "year(date) * 100 + month(date)"
 
 
 class LiveLabels(StreamJob):
@@ -22,12 +23,16 @@ class LiveLabels(StreamJob):
 
     The table also holds each ticker's last bar, still without a label. A batch relabels a ticker only from the bar
     before its earliest new one, and commits only the rows that changed.
+
+    Labels are stored by month, and a small table lists the months in which each ticker has bars. A batch reads only
+    the months of its own bars and those that hold their neighbours, however long the history is.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         schema = f"{_KEY}, close FLOAT, feed_id BIGINT, next_date TIMESTAMP_NTZ, next_close FLOAT, {LABEL} FLOAT"
-        self._labels = self.table("labels", schema, BAR_KEY)
+        self._labels = self.table("labels", schema, BAR_KEY, part=_MONTH)
+        self._months = self.table("months", "ticker STRING, months ARRAY<INT>", ["ticker"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return clean_feed(stream).select(*BAR_KEY, "close", "feed_id")
@@ -36,19 +41,28 @@ class LiveLabels(StreamJob):
         return drop_unlabeled_tail(self._labels.read()).select(*BAR_KEY, "next_date", LABEL)
 
     def process(self, batch: DataFrame, tag: str) -> None:
-        commit_once(self._labels, tag, lambda: self._changes(batch))
-
-    def _changes(self, batch: DataFrame) -> DataFrame:
-        earliest = batch.groupBy("ticker").agg(F.expr("min(date) AS since"))
+        arrived = batch.groupBy("ticker").agg(F.expr("min(date) AS since"), F.expr(f"collect_set({_MONTH}) AS touched"))
+        tickers = arrived.join(self._months.read(), "ticker", "left")
+        tickers = summarize(tickers.withColumn("months", F.expr("coalesce(months, array())")))
+        commit_once(self._labels, tag, lambda: self._changes(batch, tickers))
+        extended = tickers.table.where("size(array_except(touched, months)) > 0")
+        commit_once(self._months, tag, lambda: extended.selectExpr("ticker", "array_union(months, touched) AS months"))
+
+    def _changes(self, batch: DataFrame, tickers: Summary) -> DataFrame:
+        around = "array(m, array_max(filter(months, x -> x < m)), array_min(filter(months, x -> x > m)))"
+        months = tickers.table.selectExpr(f"explode(flatten(transform(touched, m -> {around})))").distinct().collect()
+        nearby = self._labels.read({month for (month,) in months})
         stored = (
-            join_per_series(self._labels.read(), earliest)
+            join_per_series(nearby, tickers.narrowed("true", "ticker", "since"))
             .where("next_date IS NULL OR next_date >= since")
             .selectExpr(*batch.columns, "struct(next_date, next_close) AS stored_next")
         )
         # A redelivery ties with its stored row on feed_id, and loses to it on the second key.
         winners = dedup_keep_last(union_sources(batch, stored), BAR_KEY, ["feed_id", "stored_next"])
         relabeled = clip_label(forward_log_return(materialize(winners, "bars")))
-        return relabeled.where("NOT (stored_next <=> struct(next_date, next_close))")
+        # A successor can only move closer. One that seems to have moved away lies in a month that was not read.
+        revised = relabeled.where("stored_next.next_date IS NULL OR next_date <= stored_next.next_date")
+        return revised.where("NOT (stored_next <=> struct(next_date, next_close))")
 
 
 class LiveWindows(StreamJob):

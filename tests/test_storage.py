@@ -3,6 +3,8 @@
 from datetime import datetime
 from pathlib import Path
 
+import pytest
+
 from barsmith.operators.metrics import epoch_metrics
 from barsmith.sources import files
 from barsmith.sources.keyed_table import KeyedTable
@@ -62,6 +64,22 @@ def test_compaction_keeps_the_rows_and_removes_only_what_this_run_wrote(spark, t
     assert list(tmp_path.glob("*inherited")) and not list(tmp_path.glob("*day2"))
 
 
+@pytest.mark.parametrize("keys", [["ticker", "date"], []])
+def test_a_fold_rewrites_only_what_has_changed(spark, tmp_path, keys):
+    def table():
+        return KeyedTable(spark, tmp_path, SCHEMA, keys, part="day(date)", compact_after=0, keep_versions=0)
+
+    table().replace_all(rows(spark, ("A", 1, 1), ("A", 2, 2), ("B", 2, 3)))
+    table().merge(rows(spark, ("A", 2, 4)))
+    table().merge(rows(spark, ("A", 3, 5)))
+    (fold,) = tmp_path.glob("*-fold-*")
+    second_day = [("A", 2, 4), ("B", 2, 3)] if keys else [("A", 2, 2), ("A", 2, 4), ("B", 2, 3)]
+    assert content(read_stage(spark, str(fold))) == (second_day if keys else [("A", 2, 4)])
+    assert content(table().read({2})) == second_day
+    assert content(table().read()) == sorted([("A", 1, 1), ("A", 3, 5), *second_day])
+    assert [Path(folder).name for folder in table().superseded_folders()] == ["00000001-changes-merge"]
+
+
 def test_logging_an_epoch_again_adds_no_row(spark, odd_dir, tmp_path):
     folder = str(tmp_path / "log")
     metrics = epoch_metrics(load_table(spark, odd_dir, "predictions"))
@@ -74,8 +92,7 @@ def test_logging_an_epoch_again_adds_no_row(spark, odd_dir, tmp_path):
 
 def test_scratch_space_lies_in_the_shared_folder_and_ends_with_its_scope(spark):
     folder = scratch_folder(spark, "test")
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert folder.startswith(shared) and files.exists(spark, folder)
+    assert folder.startswith(spark.conf.get("spark.checkpoint.dir")) and files.exists(spark, folder)
     with scratch_scope(spark):
         scoped = scratch_folder(spark, "test")
         assert files.exists(spark, scoped)
