@@ -8,28 +8,37 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from barsmith.errors import DataError
+from barsmith.functions.text import text
 from barsmith.models import scoring
 from barsmith.models.base import Forecaster
 from barsmith.models.ridge import PENALTY
 from barsmith.models.training import TrainingFolder
-from barsmith.operators.csv_files import DATE_FORMATS
-from barsmith.operators.metrics import forecast_metrics
+from barsmith.operators.cleaning import feature_columns
+from barsmith.operators.csv_files import DOWNLOAD_DATE_FORMATS
+from barsmith.operators.metrics import backtest_forecasts, forecast_metrics
 from barsmith.operators.ordering import Shares
 from barsmith.operators.quality import check_bars, preview_rows, profile_table
 from barsmith.plans import training
 from barsmith.plans.bars import IngestRules, quarantine_lines, read_csv_tree, store_bars
+from barsmith.plans.checkpoints import checkpoint_rows, retrain_checkpoint
+from barsmith.plans.correlations import rank_correlations
 from barsmith.plans.features import FeatureRules, store_features
 from barsmith.plans.labels import LabelRules, store_labels
-from barsmith.plans.prepare import prepare_samples
+from barsmith.plans.prepare import PreparationRules, prepare_samples
 from barsmith.plans.refresh import refresh_store
 from barsmith.plans.samples import SampleRules, store_samples
 from barsmith.plans.training import NetworkOptions, TrainingOptions
-from barsmith.schemas import BAR_FEED, PREDICTIONS, SPLITS
+from barsmith.plans.walk_forward import walk_forward
+from barsmith.schemas import BAR_FEED, LABEL, PREDICTIONS, SPLITS
 from barsmith.session import build_session
+from barsmith.sources import files
 from barsmith.sources.samples import read_feature_names, read_samples, read_scaler, window_shape
+from barsmith.sources.scratch import settle
 from barsmith.sources.tables import read_stage, stream_table, write_stage
 from barsmith.streaming.bars import IngestFiles, UpsertBars
+from barsmith.streaming.forecasts import LiveForecasts
 from barsmith.streaming.indicators import RollingSnapshot, RunningIndicators
+from barsmith.streaming.job import StreamJob
 from barsmith.streaming.monitoring import FeedQuality, ValidationMetrics
 from barsmith.streaming.samples import LiveLabels, LiveWindows
 
@@ -60,8 +69,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _bars(spark: SparkSession, args: Namespace) -> None:
     """Load a folder tree of per-ticker CSV files into a bars table."""
-    formats = args.date_formats or (DATE_FORMATS if args.detect_dates else IngestRules.date_formats)
-    rules = IngestRules(args.exchanges, args.min_rows, formats, args.detect_dates, args.keep_extras)
+    rules = _ingest_rules(args, args.min_rows)
     if args.quarantine:
         quarantine_lines(read_csv_tree(spark, args.root, args.exchanges), args.quarantine, rules)
     stage = store_bars(spark, args.root, args.output, rules)
@@ -84,13 +92,18 @@ def _labels(spark: SparkSession, args: Namespace) -> None:
 
 def _samples(spark: SparkSession, args: Namespace) -> None:
     """Cut a labeled table into scaled windows, split for training."""
-    rules = SampleRules(args.lookback, args.gap, args.min_rows, Shares(args.train, args.val))
-    _show_report(store_samples(spark, args.labeled, args.output, rules).report())
+    _show_report(store_samples(spark, args.labeled, args.output, _sample_rules(args, args.min_rows)).report())
 
 
 def _prepare(spark: SparkSession, args: Namespace) -> None:
     """Run all four stages, from CSV files to samples, resuming after a stop."""
-    prepare_samples(spark, args.root, args.output, resume=not args.fresh)
+    rules = PreparationRules(
+        _ingest_rules(args, args.min_file_rows),
+        FeatureRules(args.min_date, args.min_history, args.min_feature_rows),
+        LabelRules(args.min_date, args.min_label_rows, args.bound),
+        _sample_rules(args, args.min_sample_rows),
+    )
+    prepare_samples(spark, args.root, args.output, rules, resume=not args.fresh)
 
 
 def _verify(spark: SparkSession, args: Namespace) -> None:
@@ -108,11 +121,36 @@ def _train(spark: SparkSession, args: Namespace) -> None:
     options = TrainingOptions(args.epochs, args.batch_size, args.val_batch_size, args.lr, args.keep_best, args.seed)
     if args.model == "lstm":
         network = NetworkOptions(args.hidden_dim, args.num_layers, args.dropout, args.workers, args.steps_per_phase)
-        training.train_network(spark, args.samples, args.output, options, network)
+        trained = training.train_network(spark, args.samples, args.output, options, network)
+        write_stage(checkpoint_rows(spark, trained), files.join(args.output, "networks"))
     else:
         training.train_forecaster(spark, args.samples, args.output, options)
 
 
+def _retrain(spark: SparkSession, args: Namespace) -> None:
+    """Train the newest network of a checkpoint table further, and store the table with the best results added."""
+    options = TrainingOptions(args.epochs, args.batch_size, args.val_batch_size, args.lr, args.keep_best, args.seed)
+    network = NetworkOptions(dropout=args.dropout, workers=args.workers, steps_per_phase=args.steps_per_phase)
+    epochs = retrain_checkpoint(spark, args.samples, args.checkpoints, args.output, options, network)
+    epochs.select("epoch", "checkpoint_id", "val_mae", "kept").orderBy("epoch").show(args.epochs)
+
+
+def _correlate(spark: SparkSession, args: Namespace) -> None:
+    """Store the rank correlation of every two numeric columns of a labeled table."""
+    labeled = read_stage(spark, args.labeled)
+    write_stage(rank_correlations(labeled, [*feature_columns(labeled), LABEL]), args.output)
+
+
+def _walk(spark: SparkSession, args: Namespace) -> None:
+    """Fit ridge models on a growing past of a labeled table, and show their errors on the periods that follow."""
+    walk_forward(read_stage(spark, args.labeled), penalty=args.penalty).show()
+
+
+def _backtest(spark: SparkSession, args: Namespace) -> None:
+    """Store the daily returns and drawdowns of trading on each model's issued forecasts."""
+    write_stage(backtest_forecasts(read_stage(spark, args.forecasts), read_stage(spark, args.bars)), args.output)
+
+
 def _ridge(spark: SparkSession, args: Namespace) -> None:
     """Fit a ridge model to every cell of the training windows."""
     training.store_window_ridge(spark, args.samples, args.output, args.penalty)
@@ -152,14 +190,35 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
             job = _STREAMS_WITH_HISTORY[args.job](spark, args.output, _history(spark, args))
         else:
             job = _STREAMS[args.job](spark, args.output)
+    _run_stream(job, source, args)
+
+
+def _serve(spark: SparkSession, args: Namespace) -> None:
+    """Store a forecast for every bar of a live feed, scaled as the sample set was."""
+    steps, scaler = window_shape(read_samples(spark, args.samples)).steps, settle(read_scaler(spark, args.samples))
+    job = LiveForecasts(spark, args.output, _forecaster(spark, args), scaler, _history(spark, args), steps)
+    _run_stream(job, stream_table(spark, args.source, BAR_FEED, args.files_per_batch), args)
+
+
+def _run_stream(job: StreamJob, source: DataFrame, args: Namespace) -> None:
     if args.interval:
-        job.start(source, args.interval).awaitTermination()
+        job.keep_up(source, job.spark.sql(f"SELECT INTERVAL {text(args.interval)}").first()[0])
     else:
         result = job.catch_up(source)
         if args.export:
             write_stage(result, args.export)
 
 
+def _ingest_rules(args: Namespace, min_rows: int) -> IngestRules:
+    formats = args.date_formats or (DOWNLOAD_DATE_FORMATS if args.detect_dates else IngestRules.date_formats)
+    extras = tuple(name.strip().lower() for name in args.numeric_extras)
+    return IngestRules(tuple(args.exchanges), min_rows, tuple(formats), args.detect_dates, args.keep_extras, extras)
+
+
+def _sample_rules(args: Namespace, min_rows: int) -> SampleRules:
+    return SampleRules(args.lookback, args.gap, min_rows, Shares(args.train, args.val), args.leak_free)
+
+
 def _history(spark: SparkSession, args: Namespace) -> DataFrame | None:
     return read_stage(spark, args.history) if args.history else None
 
@@ -195,66 +254,87 @@ def _parser() -> ArgumentParser:
 
 
 def _stage_commands(command: Callable[..., ArgumentParser]) -> None:
-    sub = command(_bars, "root", "output")
-    _options(sub, IngestRules, min_rows="complete lines that a file needs")
-    sub.add_argument("--exchanges", nargs="+", default=IngestRules.exchanges, help="folders, most preferred first")
-    sub.add_argument("--date-formats", nargs="+", help="accepted formats, such as dd/MM/yyyy; ISO if not given")
-    sub.add_argument("--detect-dates", action="store_true", help="read each file in the format that fits it best")
-    sub.add_argument("--keep-extras", action="store_true", help="keep columns beyond the standard ones")
-    sub.add_argument("--quarantine", help="table to store the dropped lines in")
+    bars, features = command(_bars, "root", "output"), command(_features, "bars", "output")
+    labels, samples = command(_labels, "features", "output"), command(_samples, "labeled", "output")
+    prepare = command(_prepare, "root", "output")
+    prepare.add_argument("--fresh", action="store_true", help="redo finished stages")
+    bars.add_argument("--quarantine", help="table to store the dropped lines in")
+    for sub, rules, name, meaning in (
+        (bars, IngestRules, "file", "complete lines that a file needs"),
+        (features, FeatureRules, "feature", "valid feature rows that a ticker needs"),
+        (labels, LabelRules, "label", "labeled rows that a ticker needs"),
+        (samples, SampleRules, "sample", "rows that a ticker needs to give samples"),
+    ):
+        _options(sub, rules, min_rows=meaning)
+        prepare.add_argument(f"--min-{name}-rows", type=int, default=rules.min_rows, help=meaning)
+    for sub in (bars, prepare):
+        sub.add_argument("--exchanges", nargs="+", default=IngestRules.exchanges, help="folders, most preferred first")
+        sub.add_argument("--date-formats", nargs="+", help="accepted formats, such as d/M/yyyy; ISO if not given")
+        sub.add_argument("--detect-dates", action="store_true", help="read each file in the format that fits it best")
+        sub.add_argument("--keep-extras", action="store_true", help="keep columns beyond the standard ones as text")
+        sub.add_argument("--numeric-extras", nargs="+", default=(), help="extra columns to keep as features")
+    for sub in (features, labels, prepare):
+        _options(sub, FeatureRules, min_date="first date used")
+    for sub in (features, prepare):
+        _options(sub, FeatureRules, min_history="bars that a ticker needs")
+    for sub in (labels, prepare):
+        _options(sub, LabelRules, bound="size at which labels clip")
+    for sub in (samples, prepare):
+        _options(sub, SampleRules, lookback="steps per window", gap="rows from window to label")
+        _options(sub, Shares, train="share of training samples", val="share of validation samples")
+        sub.add_argument("--leak-free", action="store_true", help="split in time and scale by the training rows")
 
-    sub = command(_features, "bars", "output")
-    _options(sub, FeatureRules, min_date="first date used", min_history="bars needed", min_rows="valid rows needed")
-
-    sub = command(_labels, "features", "output")
-    _options(sub, LabelRules, min_date="first date used", min_rows="rows needed", bound="size at which labels clip")
-
-    sub = command(_samples, "labeled", "output")
-    _options(sub, SampleRules, lookback="steps per window", gap="rows from window to label", min_rows="rows needed")
-    _options(sub, Shares, train="share of training samples", val="share of validation samples")
-
-    command(_prepare, "root", "output").add_argument("--fresh", action="store_true", help="redo finished stages")
     command(_verify, "table")
     command(_check, "bars").add_argument("--strict", action="store_true", help="fail on any violation")
+    command(_correlate, "labeled", "output")
 
 
 def _model_commands(command: Callable[..., ArgumentParser]) -> None:
-    sub = command(_train, "samples", "output")
-    sub.add_argument("--model", choices=["lstm", "linear"], default="lstm", help="kind of forecaster")
-    sub.add_argument("--lr", type=float, help="learning rate; if not given, 1e-4 for lstm and 0.5 for linear")
-    sub.add_argument("--workers", type=int, help="tasks that train the network at once; one per core if not given")
-    _options(sub, TrainingOptions, epochs="passes over the samples", keep_best="best checkpoints kept", seed="seed")
-    _options(sub, TrainingOptions, batch_size="samples per training batch", val_batch_size="per validation batch")
-    _options(sub, NetworkOptions, hidden_dim="units per layer", num_layers="layers", dropout="between layers")
-    _options(sub, NetworkOptions, steps_per_phase="updates by each task between averagings")
-
-    command(_ridge, "samples", "output").add_argument("--penalty", type=float, default=PENALTY, help="L2 penalty")
-
-    score, forecast = command(_score, "samples", "output"), command(_forecast, "features", "samples", "output")
+    train, retrain = command(_train, "samples", "output"), command(_retrain, "samples", "checkpoints", "output")
+    train.add_argument("--model", choices=["lstm", "linear"], default="lstm", help="kind of forecaster")
+    _options(train, NetworkOptions, hidden_dim="units per layer", num_layers="layers")
+    for sub in (train, retrain):
+        sub.add_argument("--lr", type=float, help="learning rate; if not given, 1e-4 for lstm and 0.5 for linear")
+        _options(sub, TrainingOptions, epochs="passes over the samples", keep_best="best checkpoints kept", seed="seed")
+        _options(sub, TrainingOptions, batch_size="samples per training batch", val_batch_size="per validation batch")
+        _options(sub, NetworkOptions, dropout="between layers", workers="tasks that train the network at once")
+        _options(sub, NetworkOptions, steps_per_phase="updates by each task between averagings")
+
+    for sub in (command(_ridge, "samples", "output"), command(_walk, "labeled")):
+        sub.add_argument("--penalty", type=float, default=PENALTY, help="L2 penalty")
+    command(_backtest, "forecasts", "bars", "output")
+
+    score = command(_score, "samples", "output")
     score.add_argument("--splits", nargs="+", choices=SPLITS, default=SPLITS, help="splits to score")
-    for sub in (score, forecast):
-        model = sub.add_mutually_exclusive_group(required=True)
-        model.add_argument("--training", help="output folder of 'train'; its best epoch is used")
-        model.add_argument("--ridge", help="output of 'ridge'")
-        model.add_argument("--checkpoints", help="table of network weights; its newest row is used")
+    _model_choice(score)
+    _model_choice(command(_forecast, "features", "samples", "output"))
 
 
 def _update_commands(command: Callable[..., ArgumentParser]) -> None:
     refresh = command(_refresh, "feed", "store")
     refresh.add_argument("--compact", action="store_true", help="end with a plain Parquet snapshot of each table")
 
-    stream = command(_stream)
+    stream, serve = command(_stream), command(_serve, "source", "samples", "output")
     stream.add_argument("job", choices=["files", *_STREAMS_WITH_HISTORY, *_STREAMS])
     stream.add_argument("source")
     stream.add_argument("output")
-    ending = stream.add_mutually_exclusive_group()
-    ending.add_argument("--interval", help="keep running, with a batch this often, such as '1 minute'")
-    ending.add_argument("--export", help="plain Parquet table to copy the result to, once the job has caught up")
-    stream.add_argument("--files-per-batch", type=int, help="most files to take at once")
-    for sub in (refresh, stream):
+    _model_choice(serve)
+    for sub in (stream, serve):
+        ending = sub.add_mutually_exclusive_group()
+        ending.add_argument("--interval", help="keep running, and catch up this often, such as '1 minute'")
+        ending.add_argument("--export", help="plain Parquet table to copy the result to, once the job has caught up")
+        sub.add_argument("--files-per-batch", type=int, help="most files to take at once")
+    for sub in (refresh, stream, serve):
         sub.add_argument("--history", help="bars table to start from on the first run")
 
 
+def _model_choice(parser: ArgumentParser) -> None:
+    model = parser.add_mutually_exclusive_group(required=True)
+    model.add_argument("--training", help="output folder of 'train'; its best epoch is used")
+    model.add_argument("--ridge", help="output of 'ridge'")
+    model.add_argument("--checkpoints", help="table of network weights; its newest row is used")
+
+
 def _options(parser: ArgumentParser, defaults: type, **meanings: str) -> None:
     """Add an option for each named field of a dataclass, with that field's default and type."""
     for name, meaning in meanings.items():

@@ -46,5 +46,10 @@ def forecast_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.forecast_outcomes(load_table(spark, data_dir, "forecasts"), load_table(spark, data_dir, "bars"))
 
 
+def backtest_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's issued forecasts replayed as long and short positions: daily return, running total and drawdown."""
+    return metrics.backtest_forecasts(load_table(spark, data_dir, "forecasts"), load_table(spark, data_dir, "bars"))
+
+
 def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "predictions")

@@ -56,3 +56,20 @@ FORECAST_OUTCOMES = f"""
            avg({_LENIENT_ERROR}) FILTER (y IS NOT NULL) AS mae, avg({_AGREES}) FILTER (y IS NOT NULL) AS dir_acc
     FROM standing LEFT JOIN (SELECT ticker, date, label AS y FROM {with_next_bar("bars")}) USING (ticker, date)
     GROUP BY ALL"""
+
+BACKTEST = f"""
+    WITH moves AS (
+        SELECT ticker, date, next_date, raw,
+               lead(close) OVER (PARTITION BY ticker ORDER BY date)::DOUBLE / close - 1 AS move
+        FROM {with_next_bar("bars")}),
+    positions AS (
+        SELECT * FROM forecasts JOIN moves USING (ticker, date)
+        WHERE isfinite(y_hat) AND raw IS NOT NULL AND issued_at < next_date
+        QUALIFY row_number() OVER (PARTITION BY run_id, ticker, date ORDER BY issued_at DESC, forecast_id DESC) = 1),
+    days AS (
+        SELECT run_id, date::DATE AS day, count(DISTINCT ticker) AS tickers,
+               sum(move * sign(y_hat)) / tickers AS day_return, sum(move) / tickers AS long_return
+        FROM positions GROUP BY run_id, day),
+    totals AS (SELECT *, sum(day_return) OVER (PARTITION BY run_id ORDER BY day) AS total_return FROM days)
+    SELECT *, greatest(max(total_return) OVER (PARTITION BY run_id ORDER BY day), 0) - total_return AS drawdown
+    FROM totals"""

@@ -2,14 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barsmith.functions.tensors import unpack_feature
 from barsmith.operators import quality, scaling
 from barsmith.operators.cleaning import feature_columns, union_sources
-from barsmith.plans import prepare
-from barsmith.plans.features import FeatureStage, store_features
+from barsmith.operators.csv_files import DOWNLOAD_DATE_FORMATS
+from barsmith.plans import features, prepare
+from barsmith.plans.bars import IngestRules
+from barsmith.plans.correlations import rank_correlations
 from barsmith.plans.labels import LabelStage, rows_with_a_label, store_labels
-from barsmith.plans.samples import SampleStage, store_samples
+from barsmith.plans.samples import SampleRules, SampleStage, store_samples
 from barsmith.queries.ingest import unpacked_tree
-from barsmith.schemas import SPLITS
+from barsmith.schemas import LABEL, SPLITS
 from barsmith.sources import files
 from barsmith.sources.samples import describe_samples, read_samples, window_edges
 from barsmith.sources.scratch import materialize, scratch_folder, scratch_scope
@@ -18,7 +21,7 @@ from barsmith.sources.tables import load_table, read_stage, table_path, write_st
 
 def feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table of the folder's bars."""
-    return FeatureStage(load_table(spark, data_dir, "bars")).rows
+    return features.build_features(load_table(spark, data_dir, "bars"))
 
 
 def labeled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,13 +34,13 @@ def sample_stage(spark: SparkSession, data_dir: str) -> SampleStage:
     return SampleStage(materialize(labeled_rows(spark, data_dir), "labeled"))
 
 
-def stored_samples(spark: SparkSession, data_dir: str) -> str:
+def stored_samples(spark: SparkSession, data_dir: str, rules: SampleRules = SampleRules()) -> str:
     """Store the sample set of the folder's bars in scratch space, and return its folder."""
     samples = scratch_folder(spark, "samples")
     with scratch_scope(spark):
         labeled = scratch_folder(spark, "labeled")
         write_stage(labeled_rows(spark, data_dir), labeled)
-        store_samples(spark, labeled, samples)
+        store_samples(spark, labeled, samples, rules)
     return samples
 
 
@@ -48,7 +51,7 @@ def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows and tickers that the feature stage loses at each step. Shows the first five feature rows."""
-    stage = FeatureStage(load_table(spark, data_dir, "bars"))
+    stage = features.store_features(spark, table_path(data_dir, "bars"), scratch_folder(spark, "features"))
     quality.preview_rows(stage.rows).show()
     return stage.report()
 
@@ -85,6 +88,18 @@ def build_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return window_edges(read_samples(spark, stored_samples(spark, data_dir)))
 
 
+def leak_free_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored samples of splits that follow each other in time, whose scaler and labels see no later split."""
+    folder = stored_samples(spark, data_dir, SampleRules(leak_free=True))
+    return window_edges(read_samples(spark, folder)).drop("sample_idx")
+
+
+def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rank correlation of every two numeric columns of the stored labeled table, the label included."""
+    labeled = build_labels(spark, data_dir)
+    return rank_correlations(labeled, [*feature_columns(labeled), LABEL])
+
+
 def sample_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows and tickers that reach the sample set, and the size of each split."""
     return sample_stage(spark, data_dir).report()
@@ -103,6 +118,15 @@ def csv_to_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return window_edges(read_samples(spark, files.join(output, "samples")))
 
 
+def downloads_to_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The samples of CSV files that each have their own date spelling, with their dividends as a last feature."""
+    output = scratch_folder(spark, "prepared")
+    loading = IngestRules(date_formats=DOWNLOAD_DATE_FORMATS, detect_dates=True, numeric_extras=("dividends",))
+    prepare.prepare_samples(spark, unpacked_tree(spark, data_dir), output, prepare.PreparationRules(bars=loading))
+    samples = read_samples(spark, files.join(output, "samples"))
+    return window_edges(samples, unpack_feature("x", -1).alias("x_dividends"))
+
+
 def stage_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ticker's rows in each stage, and the stage at which it is lost."""
     return prepare.stage_attrition(load_table(spark, data_dir, "bars"))
@@ -111,5 +135,5 @@ def stage_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
 def _stored_features(spark: SparkSession, data_dir: str) -> str:
     output = scratch_folder(spark, "features")
     with scratch_scope(spark):
-        store_features(spark, table_path(data_dir, "bars"), output)
+        features.store_features(spark, table_path(data_dir, "bars"), output)
     return output

@@ -70,6 +70,26 @@ SAMPLES = f"{_STAGES} {_SAMPLE_EDGES}"
 SAMPLES_FROM_FILES = f"{stages(LOADED_BARS)} {_SAMPLE_EDGES}"
 ROBUST_STATS = f"{_STAGES} SELECT * FROM {scaler('labeled', _NUMBERS)}"
 
+_CANDIDATES = "(SELECT * FROM labeled QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY date) > 30)"
+
+SAMPLES_SPLIT_IN_TIME = f"""
+    WITH labeled AS ({LABELED}),
+    cuts AS (
+        SELECT list(date ORDER BY date)[count(*) * 8 // 10 + 1] AS val_start,
+               list(date ORDER BY date)[count(*) * 9 // 10 + 1] AS test_start
+        FROM {_CANDIDATES}),
+    dated AS (
+        SELECT *, CASE WHEN date < val_start THEN 'train' WHEN date < test_start THEN 'val' ELSE 'test' END AS split
+        FROM labeled, cuts),
+    stats AS {scaler("(SELECT * FROM dated WHERE split = 'train')", _NUMBERS)},
+    steps AS (
+        SELECT *, [{", ".join(_NUMBERS)}] AS step, {all_finite(_NUMBERS)} AS finite
+        FROM (SELECT ticker, date, split, target_log_return_1d AS y, {scaled(_NUMBERS)} FROM dated))
+    SELECT ticker, date, split, y, lag(step, 30) OVER w AS x_oldest, lag(step) OVER w AS x_newest
+    FROM steps WINDOW w AS (PARTITION BY ticker ORDER BY date)
+    QUALIFY x_oldest IS NOT NULL AND bool_and(finite) OVER (w ROWS BETWEEN 30 PRECEDING AND 1 PRECEDING)
+        AND (split = 'test' OR date < max(date) OVER (PARTITION BY ticker, split))"""
+
 FEATURE_REPORT = f"""{_STAGES}
     SELECT {_rows("source")} AS initial_rows,
            {_rows("source WHERE date < '1990-01-01'")} AS rows_dropped_by_date,

@@ -2,11 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barsmith.models.scoring import newest_network
 from barsmith.queries.ingest import unpacked_tree
+from barsmith.queries.stages import robust_stats
 from barsmith.schemas import TABLES
 from barsmith.sources.scratch import scratch_folder
 from barsmith.sources.tables import load_table, stream_table, table_path
 from barsmith.streaming.bars import IngestFiles, UpsertBars
+from barsmith.streaming.forecasts import LiveForecasts
 from barsmith.streaming.indicators import RollingSnapshot, RunningIndicators
 from barsmith.streaming.monitoring import FeedQuality, ValidationMetrics
 from barsmith.streaming.samples import LiveLabels, LiveWindows
@@ -45,6 +48,13 @@ def stream_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return LiveWindows(spark, _folder(spark)).catch_up(_stream(spark, data_dir, "bar_feed"))
 
 
+def stream_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest network's forecast for every live bar that completes a window, under the training scaler."""
+    network = newest_network(load_table(spark, data_dir, "model_checkpoints"))
+    scaler, history = robust_stats(spark, data_dir), load_table(spark, data_dir, "bars")
+    return LiveForecasts(spark, _folder(spark), network, scaler, history).catch_up(_stream(spark, data_dir, "bar_feed"))
+
+
 def stream_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live feed's volume, coverage and faults per arrival day."""
     return FeedQuality(spark, _folder(spark)).catch_up(_stream(spark, data_dir, "bar_feed"))

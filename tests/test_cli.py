@@ -25,6 +25,7 @@ def test_from_files_to_forecasts(tmp_path, capsys):
         "ridge /samples /ridge",
         "score /samples /scores --ridge /ridge --splits val test",
         "forecast /features /samples /forecasts --training /lstm",
+        "forecast /features /samples /from_table --checkpoints /lstm/networks",
     ]
     for command in commands:
         assert main([f"{tmp_path}{word}" if word.startswith("/") else word for word in command.split()]) == 0
@@ -35,6 +36,15 @@ def test_from_files_to_forecasts(tmp_path, capsys):
     intercept, *weights = pq.read_table(tmp_path / "ridge").sort_by("place")["weight"].to_pylist()
     np.testing.assert_allclose(scores["y_hat"], intercept + cells @ weights, rtol=1e-6)
     assert sorted(pq.read_table(tmp_path / "forecasts")["ticker"].to_pylist()) == ["A", "B"]
+    assert_same_rows(pq.read_table(tmp_path / "from_table"), pq.read_table(tmp_path / "forecasts"), atol=1e-6)
+
+
+@pytest.mark.usefixtures("spark")
+def test_the_whole_preparation_takes_each_stages_options(tmp_path):
+    root = write_tree(tmp_path / "tree", {"nyse/csv/a.csv": csv_text(90, date_format="%d.%m.%Y")})
+    options = "--date-formats dd.MM.yyyy --min-file-rows 9 --min-feature-rows 9 --min-label-rows 9 --lookback 4"
+    assert main(["prepare", root, str(tmp_path / "out"), *options.split(), "--leak-free"]) == 0
+    assert pq.read_table(tmp_path / "out" / "samples" / "windows").num_rows == 90 - 49 - 1 - 4 - 2
 
 
 def test_a_stream_catches_up_and_stops(spark, data_dir, tmp_path):

@@ -1,28 +1,38 @@
 """The stages as jobs on stored tables: what they write, when they refuse to, and how they resume."""
 
 import logging
+from collections import Counter
+from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from barsmith.errors import DataError
+from barsmith.operators.csv_files import spread_extras
 from barsmith.operators.indicators import simple_return
 from barsmith.operators.labels import label_bars
 from barsmith.operators.ordering import Shares
 from barsmith.plans import prepare
-from barsmith.plans.bars import FILE_STATUS_FOLDER, IngestRules, store_bars
+from barsmith.plans.bars import FAILED_LOAD_SUFFIX, FILE_STATUS_FOLDER, IngestRules, store_bars
 from barsmith.plans.features import FeatureRules, build_features
 from barsmith.plans.labels import LabelRules, store_labels
 from barsmith.plans.refresh import refresh_store
-from barsmith.plans.samples import SampleRules, store_samples
-from barsmith.queries import ingest, updates_sql
+from barsmith.plans.samples import SampleRules, build_samples, store_samples
+from barsmith.queries import ingest, stages, updates_sql
 from barsmith.schemas import BAR_COLUMNS, LABEL
-from barsmith.sources.samples import describe_samples, read_feature_names, read_samples, unpack_samples
+from barsmith.sources.samples import (
+    describe_samples,
+    read_feature_names,
+    read_samples,
+    read_split_dates,
+    unpack_samples,
+)
 from barsmith.sources.tables import load_table, local_table, write_stage
 from tests.comparison import assert_same_rows, run_sql
-from tests.made_up_data import DAY, HEADER, START, as_table, csv_text, series, write_tree
+from tests.made_up_data import DAY, HEADER, START, as_table, csv_text, series, write_tables, write_tree
 
 SMALL_WINDOWS = SampleRules(lookback=3, min_rows=5, shares=Shares(0.5, 0.25))
 
@@ -53,6 +63,7 @@ def test_a_load_without_a_qualifying_file_fails(spark, tmp_path, contents):
     with pytest.raises(DataError, match="no file"):
         store_bars(spark, write_tree(tmp_path / "tree", contents), str(tmp_path / "bars"))
     assert not (tmp_path / "bars").exists()
+    assert pq.read_table(tmp_path / f"bars{FAILED_LOAD_SUFFIX}")["path"].to_pylist() == list(contents)
 
 
 def test_extra_columns_are_null_for_the_files_that_lack_them_and_cost_those_no_rows(spark, tmp_path):
@@ -65,6 +76,27 @@ def test_extra_columns_are_null_for_the_files_that_lack_them_and_cost_those_no_r
     assert sorted(row.ticker for row in features.collect()) == ["A", "B"]
 
 
+def test_any_number_of_extra_names_become_columns(spark):
+    bars = spark.range(1001).selectExpr("id", "map('note ' || id, 'text') AS extras")
+    assert spread_extras(bars).columns == ["id", *sorted(f"note {number}" for number in range(1001))]
+
+
+def test_a_download_in_mixed_spellings_carries_its_dividends_into_the_windows(spark, tmp_path):
+    paying = csv_text(175, f"{HEADER}, Dividends", date_format="%-d/%-m/%Y", extra="?").split("?")
+    cells = ["0.5" if line % 10 == 0 else ("", "inf", "none")[line % 3] for line in range(175)]
+    contents = {
+        "nyse/csv/PAYS.csv": "".join(start + cell for start, cell in zip(paying, [*cells, ""])),
+        "nyse/csv/KEEPS.csv": csv_text(172, date_format="%Y-%m-%dT%H:%M:%S.000-05:00"),
+    }
+    tables = {"csv_files": [{"path": path, "modified_at": START, "content": text} for path, text in contents.items()]}
+    samples = stages.downloads_to_samples(spark, write_tables(tmp_path, tables)).collect()
+    assert Counter(row.ticker for row in samples) == {"PAYS": 95, "KEEPS": 92}
+    for row in samples:
+        line = (row.date - START).days
+        paid = [0.5 / 1e-6 * (row.ticker == "PAYS" and step % 10 == 0) for step in range(line - 30, line)]
+        assert row.x_dividends == paid and row.x_newest[30:] == paid[-1:]
+
+
 def test_detection_loads_day_first_and_month_first_files(spark, odd_dir):
     bars = ingest.bars_with_detected_dates(spark, odd_dir).toArrow().to_pandas().groupby("ticker")["date"]
     for ticker, length in {"DAYFIRST": 120, "MONTHFIRST": 120, "PLAIN": 200}.items():
@@ -92,6 +124,18 @@ def test_samples_hold_whole_windows_of_the_tables_own_features(spark, tmp_path):
         assert row.y == pytest.approx(0.01 * n)
 
 
+def test_held_out_rows_change_no_leak_free_training_sample(spark, tmp_path):
+    rules, folder = replace(SMALL_WINDOWS, leak_free=True), str(tmp_path / "samples")
+    labeled = labeled_table(spark, tmp_path / "labeled")
+    stage = store_samples(spark, labeled, folder, rules)
+    assert tuple(read_split_dates(spark, folder).first()) == (START + 6 * DAY, START + 7 * DAY)
+    assert tuple(stage.report().first())[2:] == (2, 8, 4, 0, 4)
+    spoiled = F.expr("if(Date < '2024-01-07', a, if(ticker = 'A', double('NaN'), 1e9))")
+    changed = build_samples(spark.read.parquet(labeled).withColumn("a", spoiled), rules)
+    assert_same_rows(changed.where("split = 'train'"), read_samples(spark, folder, "train").drop("sample_idx"))
+    assert {row.ticker for row in changed.where("split = 'test'").collect()} == {"B"}
+
+
 def test_overlapping_windows_take_little_more_space_than_their_rows(spark, sample_set):
     stored_bytes = sum(path.stat().st_size for path in Path(sample_set.removeprefix("file:")).rglob("*.parquet"))
     step_bytes = 30 * 4
@@ -142,6 +186,9 @@ def test_a_restart_keeps_finished_stages_and_redoes_the_rest(spark, tmp_path, mo
     assert prepare.prepare_samples(spark, root, str(output)) == reports
     assert written("") == everything
 
+    write_tree(tmp_path / "tree", {"nyse/csv/KEPT.csv": csv_text(171)})
+    assert prepare.prepare_samples(spark, root, str(output))["samples"]["samples"] == 91
+
 
 def test_refreshing_twice_equals_a_full_rebuild(spark, data_dir, tmp_path):
     feed, history = load_table(spark, data_dir, "bar_feed"), load_table(spark, data_dir, "bars")

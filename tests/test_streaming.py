@@ -1,24 +1,45 @@
 """Each streaming job reaches the result of the whole input over several batches, a crash and a restart."""
 
 import os
+from datetime import timedelta
 from itertools import pairwise
 from pathlib import Path
+from threading import Event
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-
-from barsmith.queries import ingest_sql, metrics_sql, streams_sql
-from barsmith.schemas import TABLES
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from barsmith.models.scoring import newest_network, score_windows
+from barsmith.operators.cleaning import feature_columns
+from barsmith.operators.scaling import robust_scale
+from barsmith.operators.windows import lookback_windows
+from barsmith.plans.features import FeatureRules, build_features
+from barsmith.queries import ingest_sql, metrics_sql, stages_sql, streams, streams_sql
+from barsmith.queries.updates_sql import COMPLETE_MESSAGES
+from barsmith.schemas import BAR_COLUMNS, TABLES
 from barsmith.sources.keyed_table import KeyedTable
 from barsmith.sources.tables import load_table, stream_table
 from barsmith.streaming.bars import IngestFiles, UpsertBars
+from barsmith.streaming.forecasts import LiveForecasts
 from barsmith.streaming.indicators import RollingSnapshot, RunningIndicators
 from barsmith.streaming.monitoring import FeedQuality, ValidationMetrics
 from barsmith.streaming.samples import LiveLabels, LiveWindows
 from tests.comparison import assert_same_rows, run_sql
-from tests.made_up_data import odd_files, write_tree
+from tests.made_up_data import (
+    DAY,
+    START,
+    as_table,
+    csv_text,
+    network,
+    odd_files,
+    odd_tables,
+    series,
+    write_tables,
+    write_tree,
+)
 
 NEED_HISTORY = (UpsertBars, RunningIndicators)
 NEED_FEED_ORDER = (RunningIndicators, LiveWindows)
@@ -104,3 +125,80 @@ def test_a_better_file_that_lands_late_replaces_its_ticker(spark, odd_dir, tmp_p
     job, bars = run()
     assert_same_rows(bars, run_sql(ingest_sql.LOADED_BARS, odd_dir))
     assert_same_rows(job.file_status().drop("problem"), run_sql(ingest_sql.FILE_STATUS, odd_dir))
+
+
+def test_a_running_job_takes_hidden_files_that_land_alone_and_reports_empty_ones(spark, tmp_path, monkeypatch):
+    root, stop = tmp_path / "tree", Event()
+    job = IngestFiles(spark, write_tree(root, {"nyse/csv/GOOD.csv": csv_text(100)}), str(tmp_path / "job"))
+    late = {"nyse/csv/_IDX.csv": csv_text(100), "nyse/csv/.DJI.csv": csv_text(100), "nyse/csv/VOID.csv": ""}
+    pauses = iter([lambda: write_tree(root, late), stop.set])
+    monkeypatch.setattr(stop, "wait", lambda _: next(pauses)())
+    job.keep_up(job.source(), timedelta(minutes=1), stop)
+    assert {row.ticker for row in job.result().collect()} == {"GOOD", "_IDX", ".DJI"}
+    assert job.file_status().where("problem = 'empty'").first().ticker == "VOID"
+
+
+def messages(bars, first_id=0):
+    return [bar | {"feed_id": first_id + n, "received_at": bar["date"]} for n, bar in enumerate(bars)]
+
+
+def take(job, rows, tag):
+    feed = as_table("bar_feed", rows)
+    batch = job.spark.createDataFrame(feed, from_arrow_schema(feed.schema, prefer_timestamp_ntz=True))
+    job.process(job.prepare(batch), tag)
+
+
+@pytest.mark.parametrize("job_type, step", [(UpsertBars, 30 * DAY), (LiveLabels, 3 * DAY), (FeedQuality, DAY / 10)])
+def test_a_small_batch_reads_no_more_of_a_history_ten_times_as_long(spark, tmp_path, monkeypatch, job_type, step):
+    scan = KeyedTable._scan
+
+    def stored_rows_read(length):
+        job, paths = job_type(spark, str(tmp_path / str(length))), []
+        *history, newest = messages(series("A", length + 1, START - length * step, step))
+        take(job, history, "history")
+
+        def noting_files(*args):
+            paths.extend(scan(*args).inputFiles())
+            return scan(*args)
+
+        with monkeypatch.context() as patch:
+            patch.setattr(KeyedTable, "_scan", noting_files)
+            take(job, [newest, history[-1]], "news")
+        return sum(pq.read_metadata(path).num_rows for path in paths)
+
+    assert 0 < stored_rows_read(200) == stored_rows_read(20)
+
+
+def test_labels_are_revised_across_months_without_bars(spark, tmp_path):
+    bars = messages([*series("A", 40, step=17 * DAY), *series("B", 12, step=70 * DAY)])
+    late = [bars[n] for n in (0, 5, 6, 7, 8, 30, 39, 41, 49)]
+    corrections = messages([bars[n] | {"close": 40.0} for n in (9, 25, 44)], first_id=100)
+    job = LiveLabels(spark, str(tmp_path / "job"))
+    for number, rows in enumerate([[bar for bar in bars if bar not in late], late[::2], corrections, late[1::2]]):
+        take(job, rows, f"batch{number}")
+    data_dir = write_tables(tmp_path, {"bar_feed": bars + corrections})
+    assert_same_rows(job.result(), run_sql(streams_sql.LIVE_LABELS, data_dir))
+
+
+def test_live_forecasts_are_those_of_the_batch_jobs_in_one_batch_or_after_a_crash(spark, tmp_path, monkeypatch):
+    data_dir = write_tables(tmp_path, odd_tables() | {"model_checkpoints": [network(1, 3, 2, scale=0.2)]})
+    forecaster = newest_network(load_table(spark, data_dir, "model_checkpoints"))
+    history = load_table(spark, data_dir, "bars")
+    scaler = spark.createDataFrame(run_sql(stages_sql.ROBUST_STATS, data_dir))
+    chosen = f"FROM {COMPLETE_MESSAGES} WHERE feed_id IN (SELECT feed_id FROM ({streams_sql.LIVE_INDICATORS}))"
+    accepted = spark.createDataFrame(run_sql(f"SELECT DISTINCT * {chosen}", data_dir))
+    features = build_features(history.union(accepted.select(*BAR_COLUMNS)), FeatureRules(min_history=1, min_rows=1))
+    windows = lookback_windows(robust_scale(features, scaler), feature_columns(features), gap=0)
+    live = windows.join(accepted.select("ticker", "date", "feed_id"), ["ticker", "date"])
+    expected = score_windows(live.select("ticker", "date", "feed_id", "window_start", "x"), forecaster).toArrow()
+    assert len(expected["ticker"].unique()) > 1
+    assert_same_rows(streams.stream_forecasts(spark, data_dir), expected, atol=1e-5)
+
+    feed = pq.read_table(tmp_path / "bar_feed.parquet").sort_by("feed_id").to_pylist()
+    job = LiveForecasts(spark, str(tmp_path / "job"), forecaster, scaler, history)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="made up"):
+        crash_after_next_commit(patch)
+        take(job, feed[:300], "first")
+    take(job, feed[:300], "first")
+    take(job, feed[200:], "second")
+    assert_same_rows(job.result(), expected, atol=1e-5)
