@@ -10,7 +10,7 @@ The ids are exactly those that the ``tokenizers`` library gives for the whole te
 """
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -62,16 +62,16 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, chunking: Chunking = Chunkin
     A null or empty text has no tokens. Rows without an id are left out, rows that share one are one document, and
     other columns pass through.
     """
-    docs = identified(docs).withColumn("text", text_string())
-    reused = unused_name(docs, "_reused")
-    chunks = materialize_steps(docs.sparkSession, "reused-chunks", lambda: reused_chunks(docs, vocabulary, chunking))
+    return _encoded(docs, vocabulary, chunking, "ids ARRAY<INT>", lambda ids: (ids,))
 
-    def assemble(texts: list[bytes], known: list[list[dict] | None]) -> Iterator[tuple[np.ndarray]]:
-        for data, parts in zip(unpack(texts), known):
-            yield (np.frombuffer(_assemble(vocabulary, data.decode(), parts or []), "<i4"),)
 
-    joined = _with_packed_text(docs).join(chunks.toDF("doc_id", reused), "doc_id", "left")
-    return with_fields(joined, per_slice(assemble, "ids ARRAY<INT>", "text", reused)).drop("text", reused)
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, chunking: Chunking = Chunking()) -> DataFrame:
+    """``encode`` and ``decode`` in one pass. It also adds ``id_bytes``, the ids as little-endian 32-bit numbers."""
+
+    def finish(ids: np.ndarray) -> tuple[np.ndarray, bytes, str]:
+        return ids, ids.tobytes(), vocabulary.decode(ids.tolist())
+
+    return _encoded(docs, vocabulary, chunking, "ids ARRAY<INT>, id_bytes BINARY, decoded STRING", finish)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -114,6 +114,22 @@ def reused_chunks(docs: DataFrame, vocabulary: Vocabulary, chunking: Chunking) -
     return places.join(shared, "digest").groupBy("doc_id").agg(chunks.alias("chunks"))
 
 
+def _encoded(
+    docs: DataFrame, vocabulary: Vocabulary, chunking: Chunking, schema: str, finish: Callable[[np.ndarray], tuple]
+) -> DataFrame:
+    """Replace ``text`` by the columns that ``finish`` makes of its ids."""
+    docs = identified(docs).withColumn("text", text_string())
+    reused = unused_name(docs, "_reused")
+    chunks = materialize_steps(docs.sparkSession, "reused-chunks", lambda: reused_chunks(docs, vocabulary, chunking))
+
+    def assemble(texts: list[bytes], known: list[list[dict] | None]) -> Iterator[tuple]:
+        for data, parts in zip(unpack(texts), known):
+            yield finish(np.frombuffer(_assemble(vocabulary, data.decode(), parts or []), "<i4"))
+
+    joined = _with_packed_text(docs).join(chunks.toDF("doc_id", reused), "doc_id", "left")
+    return with_fields(joined, per_slice(assemble, schema, "text", reused)).drop("text", reused)
+
+
 def _with_packed_text(docs: DataFrame) -> DataFrame:
     return docs.withColumn("text", packed(F.col("text").cast("binary")))
 

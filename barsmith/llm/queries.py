@@ -1,13 +1,9 @@
 """Ready-made queries of ``(spark, data_dir)`` that apply one operator, with its defaults, to all documents."""
 
-import hashlib
-
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.llm import bpe
-from barsmith.llm.batches import per_row
 from barsmith.llm.documents import held_out, load_documents, load_labels
 from barsmith.llm.language import identify_language, train_language_model
 from barsmith.llm.licenses import scan_licenses
@@ -61,14 +57,12 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
-    vocabulary = Vocabulary(spark, TOKENIZER_FILE)
-    encoded = bpe.encode(load_documents(spark, data_dir).select("doc_id", "text"), vocabulary)
-    digest = per_row(lambda ids: (hashlib.sha256(np.asarray(ids, "<u4")).hexdigest(),), "sha256 STRING", "ids")
-    return bpe.decode(encoded, vocabulary).select(
+    docs = load_documents(spark, data_dir).select("doc_id", "text")
+    return bpe.round_trip(docs, Vocabulary(spark, TOKENIZER_FILE)).selectExpr(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        digest["sha256"].alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "bigint(size(ids)) AS n_tokens",
+        "sha2(id_bytes, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
 
 

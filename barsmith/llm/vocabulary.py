@@ -3,8 +3,6 @@
 import os
 import re
 import struct
-from collections.abc import Callable
-from functools import cached_property, lru_cache, partial
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -15,7 +13,23 @@ _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _WORDS = re.compile(f"[{_SPACE}]*+[^{_SPACE}]+|[{_SPACE}]+")
 _UP_TO_LAST_WORD_END = re.compile(f".*[^{_SPACE}](?=[{_SPACE}])", re.DOTALL)
 _PROBE = "It's  one of\tthe words,\n\nin 12 34 cafés\u00a0 中文 ! \r\n"
-_REMEMBERED_WORDS = 400_000
+_REMEMBERED_WORDS = 700_000
+_LONGEST_REMEMBERED = 24
+
+
+class _WordIds(dict[str, bytes]):
+    """The ids of the words seen lately. When it is full it starts afresh, and frequent words are soon back."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self.tokenizer = tokenizer
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= _REMEMBERED_WORDS:
+            self.clear()
+        ids = _encode(self.tokenizer, word)
+        if len(word) <= _LONGEST_REMEMBERED:
+            self[word] = ids
+        return ids
 
 
 class Vocabulary:
@@ -30,15 +44,15 @@ class Vocabulary:
         tokenizer = _load(definition)
         if b"".join(_encode(tokenizer, word) for word in _WORDS.findall(_PROBE)) != _encode(tokenizer, _PROBE):
             raise ValueError(f"{path} encodes a word differently depending on its neighbours")
-        self._definition = spark.sparkContext.broadcast(definition)
+        self._shared = spark.sparkContext.broadcast({"definition": definition})
 
     def encode(self, text: str) -> bytes:
         """The ids of a text, as little-endian 32-bit numbers."""
-        return b"".join(map(self._encode_word, _WORDS.findall(text)))
+        return b"".join(map(self._word_ids.__getitem__, _WORDS.findall(text)))
 
     def decode(self, ids: list[int]) -> str:
         """The text of some ids, special tokens included."""
-        return self._tokenizer.decode(ids, skip_special_tokens=False)
+        return self._word_ids.tokenizer.decode(ids, skip_special_tokens=False)
 
     @staticmethod
     def last_word_end(text: str, start: int, stop: int) -> int | None:
@@ -46,16 +60,13 @@ class Vocabulary:
         found = _UP_TO_LAST_WORD_END.match(text, start, stop)
         return found.end() if found else None
 
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        return _load(self._definition.value)
-
-    @cached_property
-    def _encode_word(self) -> Callable[[str], bytes]:
-        return lru_cache(_REMEMBERED_WORDS)(partial(_encode, self._tokenizer))
-
-    def __getstate__(self) -> dict:
-        return {"_definition": self._definition}
+    @property
+    def _word_ids(self) -> _WordIds:
+        # A worker keeps a broadcast value from task to task, and with it whatever has been put there.
+        shared = self._shared.value
+        if "words" not in shared:
+            shared["words"] = _WordIds(_load(shared["definition"]))
+        return shared["words"]
 
 
 def _load(definition: str) -> Tokenizer:
