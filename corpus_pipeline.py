@@ -64,8 +64,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     Rows without an id are left out, and rows that share one become one document.
     """
-    vocabulary = Vocabulary(spark, TOKENIZER_FILE)
-    decoded = bpe.decode(bpe.encode(docs.select(*COLUMNS), vocabulary), vocabulary)
+    decoded = bpe.round_trip(docs.select(*COLUMNS), Vocabulary(spark, TOKENIZER_FILE))
     return decoded.selectExpr("doc_id", "lang", "source", "bigint(size(ids)) AS n_tokens", "ids", "decoded")
 
 
