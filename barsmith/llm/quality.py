@@ -16,6 +16,9 @@ from barsmith.llm.documents import text_string
 from barsmith.llm.expressions import indexes, is_blank, let
 from barsmith.sources.scratch import broadcast_if_small, materialize
 
+# A group's sketches are merged in this many lots first, so that no task has to take one from every other.
+_MERGE_LOTS = 512
+
 
 @dataclass(frozen=True)
 class Signal:
@@ -55,7 +58,7 @@ class QualityRules:
     signals: tuple[Signal, ...] = SIGNALS
     reach: float = 3.0
     min_group: int = 50
-    sketch_size: int = 8192
+    sketch_size: int = 1024
 
 
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -98,7 +101,7 @@ def measure(docs: DataFrame, rules: QualityRules = QualityRules(), carry: Sequen
 
 
 def sketch_signals(measured: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """Per language and source, a KLL sketch of each signal over the documents that pass the base rules.
+    """Per language and source, KLL sketches of each signal over the documents that pass the base rules.
 
     The sketches of several loads can be stored, united and given to ``draw_thresholds`` without reading a text again.
     """
@@ -106,7 +109,7 @@ def sketch_signals(measured: DataFrame, rules: QualityRules = QualityRules()) ->
         F.expr(f"kll_sketch_agg_double(double(if(base_failed, NULL, {signal.sql})), {rules.sketch_size})")
         for signal in rules.signals
     )
-    return measured.groupBy("lang", "source").agg(
+    return measured.groupBy("lang", "source", (F.spark_partition_id() % _MERGE_LOTS).alias("lot")).agg(
         F.expr("count_if(NOT base_failed) AS documents"),
         *(sketch.alias(signal.name) for sketch, signal in zip(sketches, rules.signals)),
     )
