@@ -6,6 +6,7 @@ hash buckets, whose size does not depend on the corpus; it is broadcast, and tas
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -62,27 +63,30 @@ class LanguageModel:
 
 def train_language_model(docs: DataFrame, ngrams: Ngrams = Ngrams(), smoothing: float = 0.1) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of every row that has a language and a letter. Repeated rows each count."""
-    examples = docs.select("lang", text_string().alias("text")).where(r"lang IS NOT NULL AND text RLIKE r'\p{L}'")
-    most = MAX_MODEL_CELLS >> ngrams.bits
-    sizes = dict(examples.groupBy("lang").count().take(most + 1))
-    if len(sizes) > most:
-        raise DataError(f"a model of {1 << ngrams.bits} buckets can hold {most} languages; use fewer bits")
-    languages = tuple(sorted(sizes))
-    rows = {language: row for row, language in enumerate(languages)}
-    partial_counts = expand(
-        examples,
-        lambda labels, texts: ngrams.count(texts, [rows[label] for label in labels]),
-        "row BIGINT, bucket BIGINT, count BIGINT",
-    )
+    labelled, buckets = docs.where("lang IS NOT NULL").select("lang", text_string().alias("text")), 1 << ngrams.bits
+    most = MAX_MODEL_CELLS // buckets
+    labels = sorted(row.lang for row in labelled.select("lang").distinct().take(most + 1))
+    if len(labels) > most:
+        raise DataError(f"a model of {buckets} buckets can hold {most} languages; use fewer bits")
+    numbers = {label: number for number, label in enumerate(labels)}
+
+    def count(langs: list[str], texts: list[str]) -> Iterator[tuple]:
+        rows = [numbers[lang] for lang in langs]
+        yield from ngrams.count(texts, rows)
+        # One more bucket counts the texts.
+        yield rows, [buckets] * len(rows), [1] * len(rows)
+
+    partial_counts = expand(labelled.where(r"text RLIKE r'\p{L}'"), count, "row BIGINT, bucket BIGINT, count BIGINT")
     totals = partial_counts.groupBy("row", "bucket").agg(F.sum("count").alias("count")).toArrow()
-    counts = np.zeros((len(languages), 1 << ngrams.bits), np.float32)
+    counts = np.zeros((len(labels), buckets + 1), np.float32)
     counts[totals["row"].to_numpy(), totals["bucket"].to_numpy()] = totals["count"].to_numpy()
+    learned = counts[:, -1] > 0
+    counts, sizes = counts[learned, :-1], counts[learned, -1].astype(np.float64)
     # A bucket that no language has seen is evidence for none, and keeps its zeros.
     seen = counts.any(axis=0)
     smoothed = counts[:, seen] + smoothing
     counts[:, seen] = np.log(smoothed / smoothed.sum(axis=1, keepdims=True, dtype=np.float64))
-    priors = np.array([sizes[language] / sum(sizes.values()) for language in languages])
-    return LanguageModel(ngrams, languages, np.log(priors), counts)
+    return LanguageModel(ngrams, tuple(compress(labels, learned)), np.log(sizes / sizes.sum()), counts)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
