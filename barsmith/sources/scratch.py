@@ -7,6 +7,7 @@ from contextvars import ContextVar
 from functools import cache
 from typing import NamedTuple
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType
@@ -75,7 +76,7 @@ def summarize(df: DataFrame | Summary) -> Summary:
     """
     if isinstance(df, Summary):
         return df
-    spark, was_cached = df.sparkSession, df.is_cached
+    spark, was_cached = df.sparkSession, df.storageLevel != StorageLevel.NONE
     width = sum(_VALUES_PER_LIST if isinstance(f.dataType, ArrayType | MapType | BinaryType) else 1 for f in df.schema)
     limit = setting(spark, BROADCAST_ROWS) * _NARROW_ROW // max(width, _NARROW_ROW)
     with preferring(spark, _ADAPTIVE_CACHE):
