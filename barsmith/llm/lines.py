@@ -80,16 +80,15 @@ def _kept_lines(docs: DataFrame, rules: LineRules) -> DataFrame:
 
 def _candidates(lines: DataFrame, rules: LineRules) -> DataFrame:
     """The lines that meet under a ``segment``, as probes or as indexed lines. Text is fetched only for them."""
-    own_class = _length_class("length", rules)
     index = (
-        lines.selectExpr(*_PLACE, f"explode(array({', '.join(_keys(own_class, rules, shifted=False))})) AS segment")
+        lines.selectExpr("*", f"{_length_class('length', rules)} AS length_class")
+        .selectExpr(*_PLACE, f"explode(array({', '.join(_keys(rules, shifted=False))})) AS segment")
         .groupBy("segment")
         .agg(F.count("*").alias("size"), F.min("doc_id").alias("first_doc"), F.min("line_no").alias("first_line"))
     )
-    # A line's first probes are its own segments, so this join also finds all lines of a segment that has several.
+    # A line also probes its own segments, so this join finds all the lines of a segment that has several.
     hits = materialize(
-        lines.selectExpr(*_PLACE, f"posexplode(array({', '.join(_probes(rules))})) AS (probe, segment)")
-        .selectExpr(*_PLACE, "segment", f"probe <= {rules.max_edits} AS is_own")
+        _probes(lines, rules)
         .join(index, "segment")
         .selectExpr("*", "first_doc < doc_id OR (first_doc = doc_id AND first_line < line_no) AS has_earlier")
         .where("has_earlier OR (is_own AND size > 1)"),
@@ -138,28 +137,31 @@ def _length_class(length: str, rules: LineRules) -> str:
     return f"({length} - pmod({length} - {rules.min_length}, {width}))"
 
 
-def _probes(rules: LineRules) -> list[str]:
-    """The keys under which a line's partners may be indexed, beginning with its own. Some of them may be null."""
-    own = _length_class("length", rules)
+def _probes(lines: DataFrame, rules: LineRules) -> DataFrame:
+    """Each ``segment`` under which a line's partners may be indexed, and whether it ``is_own``."""
     below = _length_class(f"greatest(length - {rules.max_edits}, {rules.min_length})", rules)
     above = _length_class(f"length + {rules.max_edits}", rules)
-    other = f"({below} + {above} - {own})"
-    in_own, in_other = ([*_keys(c, rules, shifted=False), *_keys(c, rules, shifted=True)] for c in (own, other))
-    return [*in_own, *(f"if({below} = {above}, NULL, {key})" for key in in_other)]
+    keys = ", ".join([*_keys(rules, shifted=False), *_keys(rules, shifted=True)])
+    return (
+        lines.selectExpr("*", f"explode(if({below} = {above}, array({below}), array({below}, {above}))) length_class")
+        .selectExpr("*", f"length_class = {_length_class('length', rules)} AS in_own_class")
+        .selectExpr(*_PLACE, "in_own_class", f"posexplode(array({keys})) AS (probe, segment)")
+        .selectExpr(*_PLACE, "segment", f"in_own_class AND probe <= {rules.max_edits} AS is_own")
+    )
 
 
-def _keys(length_class: str, rules: LineRules, shifted: bool) -> list[str]:
-    """Hashes of the substrings that stand exactly where a class has its segments or, if ``shifted``, next to there.
+def _keys(rules: LineRules, shifted: bool) -> list[str]:
+    """Hashes of the substrings that stand exactly on the segments of ``length_class`` or, if ``shifted``, near.
 
     Some untouched segment has no more edits before it than segments, and likewise after it, which bounds the shift.
     """
     last = rules.max_edits
-    size = f"int({length_class} DIV {last + 1})"
+    size = f"int(length_class DIV {last + 1})"
     keys = []
     for segment in range(last + 1):
         reach = min(segment, last - segment)
         start = f"{segment} * {size}" if segment == reach else f"length - {reach + 1} * {size}"
         for shift in range(-reach, reach + 1):
             if bool(shift) == shifted:
-                keys.append(f"xxhash64({length_class}, {segment}, substring(line, {start} + {shift + 1}, {size}))")
+                keys.append(f"xxhash64(length_class, {segment}, substring(line, {start} + {shift + 1}, {size}))")
     return keys
