@@ -41,6 +41,17 @@ def may_be_within_edits(left_parity: str, right_parity: str, edits: int) -> str:
     return f"bit_count({left_parity} ^ {right_parity}) <= {4 * edits}"
 
 
+def projections(text: str, edits: int) -> str:
+    """Hashes of what is left of a text in each of ``2 * edits + 1`` classes of characters.
+
+    An edit touches two classes at most, so strings within ``edits`` edits have one of these hashes in common.
+    """
+    classes = 2 * edits + 1
+    projection = f"xxhash64(class, filter(points, point -> point % {classes} = class))"
+    points = f"transform(split({text}, ''), character -> ascii(character))"
+    return let(f"transform(sequence(0, {classes - 1}), class -> {projection})", points=points)
+
+
 def _longest(limit: str, stretch: Callable[[str], str], left: str, right: str) -> str:
     """Binary search for how far two strings agree; ``stretch`` gives the ``step`` characters after those ``agreed``."""
     steps = "transform(sequence(int(log2(shorter + 1)), 0, -1), power -> shiftleft(1, power))"

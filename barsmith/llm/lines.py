@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.llm.documents import identified, text_string, unused_name, with_fields
-from barsmith.llm.edit_distance import may_be_within_edits, pair_parity, within_edits
+from barsmith.llm.edit_distance import may_be_within_edits, pair_parity, projections, within_edits
 from barsmith.llm.expressions import indexes, is_blank, let
 from barsmith.sources.scratch import materialize, materialize_steps
 
 _PLACE = ["doc_id", "line_no"]
 # From this many lines under one segment on, a parity filter saves more verification than it costs.
 _WORTH_FILTERING = 8
+_HAS_EARLIER = "(first_doc < doc_id OR (first_doc = doc_id AND first_line < line_no))"
 
 
 @dataclass(frozen=True)
@@ -80,17 +81,13 @@ def _kept_lines(docs: DataFrame, rules: LineRules) -> DataFrame:
 
 def _candidates(lines: DataFrame, rules: LineRules) -> DataFrame:
     """The lines that meet under a ``segment``, as probes or as indexed lines. Text is fetched only for them."""
-    index = (
-        lines.selectExpr("*", f"{_length_class('length', rules)} AS length_class")
-        .selectExpr(*_PLACE, f"explode(array({', '.join(_keys(rules, shifted=False))})) AS segment")
-        .groupBy("segment")
-        .agg(F.count("*").alias("size"), F.min("doc_id").alias("first_doc"), F.min("line_no").alias("first_line"))
-    )
+    classed = lines.selectExpr("*", f"{_length_class('length', rules)} AS length_class")
+    index = _index(classed.selectExpr(*_PLACE, f"explode(array({', '.join(_keys(rules, shifted=False))})) AS segment"))
     # A line also probes its own segments, so this join finds all the lines of a segment that has several.
     hits = materialize(
         _probes(lines, rules)
         .join(index, "segment")
-        .selectExpr("*", "first_doc < doc_id OR (first_doc = doc_id AND first_line < line_no) AS has_earlier")
+        .selectExpr("*", f"{_HAS_EARLIER} AS has_earlier")
         .where("has_earlier OR (is_own AND size > 1)"),
         "segment-hits",
     )
@@ -102,20 +99,36 @@ def _candidates(lines: DataFrame, rules: LineRules) -> DataFrame:
     return materialize(with_text.selectExpr("*", parity, f"ceil(size / {rules.tile_lines}) AS parts"), "candidates")
 
 
+def _index(postings: DataFrame) -> DataFrame:
+    """Per ``segment``: how many lines have it, and a place that none of them precedes."""
+    return postings.groupBy("segment").agg(
+        F.count("*").alias("size"), F.min("doc_id").alias("first_doc"), F.min("line_no").alias("first_line")
+    )
+
+
 def _near_copies(candidates: DataFrame, rules: LineRules) -> DataFrame:
     """The places of the probing lines that are close to an earlier indexed line.
 
     A segment's lines are split into parts. All probes meet the first part, which settles most of a large group of
-    near copies at once. Only the probes that are left meet the other parts.
+    near copies at once. The probes that are left meet only those other lines that also share a projection with them,
+    which keeps apart the many lines that have nothing in common but a template.
     """
     probes, indexed = candidates.where("is_probe"), candidates.where("NOT is_probe")
-    part = "pmod(xxhash64(doc_id, line_no), parts)"
-    first_round = materialize(
-        _verified(probes, part, indexed.where(f"{part} = 0"), "explode(sequence(0, parts - 1))", rules), "near-copies"
-    )
+    part, every_part = "pmod(xxhash64(doc_id, line_no), parts)", "explode(sequence(0, parts - 1))"
+    first_round = materialize(_verified(probes, part, indexed.where(f"{part} = 0"), every_part, rules), "near-copies")
     left_over = probes.where("parts > 1").join(first_round, _PLACE, "left_anti")
     others = indexed.where(f"parts > 1 AND {part} > 0")
-    return first_round.union(_verified(left_over, "explode(sequence(1, parts - 1))", others, part, rules))
+    if left_over.isEmpty():
+        return first_round
+    left_over, others = (_by_projection(lines, rules) for lines in (left_over, others))
+    index = _index(others).selectExpr("* EXCEPT (size)", f"ceil(size / {rules.tile_lines}) AS parts")
+    left_over, others = left_over.join(index, "segment").where(_HAS_EARLIER), others.join(index, "segment")
+    return first_round.union(_verified(left_over, every_part, others, part, rules))
+
+
+def _by_projection(lines: DataFrame, rules: LineRules) -> DataFrame:
+    projected = lines.drop("parts").selectExpr("*", f"explode({projections('line', rules.max_edits)}) AS projection")
+    return projected.withColumn("segment", F.xxhash64("segment", "projection"))
 
 
 def _verified(probes: DataFrame, probe_tile: str, indexed: DataFrame, indexed_tile: str, rules: LineRules) -> DataFrame:

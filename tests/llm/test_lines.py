@@ -5,7 +5,7 @@ import random
 import pytest
 
 from barsmith.llm import queries
-from barsmith.llm.edit_distance import may_be_within_edits, pair_parity, within_edits
+from barsmith.llm.edit_distance import may_be_within_edits, pair_parity, projections, within_edits
 from barsmith.llm.lines import LineRules, dedup_lines
 from barsmith.sources.tables import local_table
 from tests.llm.made_up_texts import ODD_TEXTS, by_id, documents, supplied_texts, with_typos, words
@@ -42,9 +42,10 @@ def test_the_bit_parallel_check_agrees_with_levenshtein(spark, edits):
     outcomes = local_table(spark, pairs, "a STRING, b STRING").selectExpr(
         f"levenshtein(a, b) <= {edits}",
         within_edits("a", "b", edits),
+        f"levenshtein(a, b) > {edits} OR arrays_overlap({projections('a', edits)}, {projections('b', edits)})",
         f"levenshtein(a, b) > {edits} OR {may_be_within_edits(pair_parity('a'), pair_parity('b'), edits)}",
     )
-    assert set(outcomes.collect()) == {(True, True, True), (False, False, True)}
+    assert set(outcomes.collect()) == {(True, True, True, True), (False, False, True, True)}
 
 
 @pytest.mark.parametrize("rules", [LineRules(), LineRules(3, 4, tile_lines=4), LineRules(1, 9, tile_lines=2)])
