@@ -52,8 +52,9 @@ class FeedQuality(StreamJob):
     def process(self, batch: DataFrame, tag: str) -> None:
         if self._seen.last_tag == tag:
             return
-        days = self._seen.parts_of(batch)
-        new = materialize(batch.dropDuplicates(["feed_id"]).join(self._seen.read(days), "feed_id", "left_anti"), "new")
+        days, oldest = self._seen.parts_of(batch), batch.selectExpr("coalesce(min(feed_id), 0)").first()[0]
+        seen = self._seen.read(days).where(f"feed_id >= {oldest}L")
+        new = materialize(batch.dropDuplicates(["feed_id"]).join(seen, "feed_id", "left_anti"), "new")
         sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("messages", *self._FAULTS)]
         added = new.selectExpr("day", "symbol", "1L AS messages", *(f"bigint({name})" for name in self._FAULTS))
         stored = self._tickers.read(days).selectExpr("*", "false AS changed")
