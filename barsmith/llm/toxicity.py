@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from barsmith.llm.batches import expand, per_row
 from barsmith.llm.documents import text_string, with_fields
+from barsmith.llm.minhash import MinHash, fingerprint
 from barsmith.llm.phrases import STEM, PhraseFinder
+from barsmith.operators.cleaning import dedup_keep_last
 from barsmith.sources.scratch import materialize, scratch_scope
 
 # Common English abuse, by weight. A term that ends in * also matches longer words.
@@ -44,7 +46,9 @@ _HOMOGLYPHS = {glyph: latin for latin, glyphs in _LOOK_ALIKES.items() for glyph
 _DISGUISED = re.compile(rf"[{''.join(_HOMOGLYPHS)}\xad\u200b-\u200d\u2060\ufeff]")
 _DIGITS_AND_SIGNS = re.compile(r"[0-9@$!][0-9@$!]*")
 _WORD = re.compile(r"[^\W_]+")
-_STEM_LENGTHS = range(3, 9)
+_STEM_LENGTHS = range(4, 9)
+# Near copies mostly share this short fingerprint, and unrelated texts hardly ever.
+_ONE_BAND = MinHash(bands=1, band_size=2)
 
 
 @dataclass(frozen=True)
@@ -91,12 +95,19 @@ def score_toxicity(
 
 
 def learn_lexicon(
-    docs: DataFrame, labels: DataFrame, base: Lexicon = Lexicon(), max_examples: int = 20_000, max_terms: int = 20_000
+    docs: DataFrame,
+    labels: DataFrame,
+    base: Lexicon = Lexicon(),
+    max_examples: int = 20_000,
+    max_terms: int = 20_000,
+    min_support: float = 0.005,
 ) -> Lexicon:
     """Extend ``base`` by the words and stems that mark the documents whose ``labels.toxic`` is 1.
 
     A term is taken if, even at the low end of its confidence interval, its share of uses in toxic documents lies a
-    third of the way from the share of all words to 1. Its weight is that share, shrunk for a rare term.
+    third of the way from the share of all words to 1. Its weight is that share, shrunk for a rare term. Among
+    very many rare words some always pass by chance, so a term must also occur in ``min_support`` of the toxic
+    documents, and near copies count as one document.
 
     At most ``max_examples`` labelled documents are read, chosen by a hash of their ids, and the ``max_terms`` best
     attested terms are kept. Labels with a null are passed over, and a document is toxic if any of its labels says so.
@@ -108,10 +119,13 @@ def learn_lexicon(
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_examples)
     )
-    examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(text_string(), "toxic")
+    examples = docs.select("doc_id", text_string().alias("text")).join(F.broadcast(chosen), "doc_id")
+    examples = examples.withColumn("likeness", fingerprint("text", _ONE_BAND))
     sums = [F.sum("toxic").alias("toxic"), F.sum("uses").alias("uses")]
     with scratch_scope(docs.sparkSession):
-        counted = expand(examples, _count_words, "word STRING, toxic BIGINT, uses BIGINT")
+        examples = materialize(dedup_keep_last(examples, ["likeness", "toxic"], ["doc_id", "text"]), "examples")
+        min_uses = min_support * examples.where("toxic").count()
+        counted = expand(examples.select("text", "toxic"), _count_words, "word STRING, toxic BIGINT, uses BIGINT")
         words = materialize(counted.groupBy("word").agg(*sums), "word-counts")
         usual = words.select(F.sum("toxic") / F.sum("uses")).scalar()
         stems = (f"if(length(word) >= {length}, left(word, {length}) || '{STEM}', NULL)" for length in _STEM_LENGTHS)
@@ -121,7 +135,7 @@ def learn_lexicon(
             words.selectExpr(f"explode(array_compact(array(word, {', '.join(stems)}))) AS term", "toxic", "uses")
             .groupBy("term")
             .agg(*sums)
-            .where(at_least >= usual + (1 - usual) / 3)
+            .where((at_least >= usual + (1 - usual) / 3) & (F.col("toxic") >= min_uses))
             .orderBy(at_least.desc(), "term")
             .limit(max_terms)
             .selectExpr("term", "toxic / (uses + 1)")

@@ -41,7 +41,7 @@ def test_a_learned_stem_catches_forms_that_no_example_had(spark):
     rng = random.Random(1)
 
     def insults():
-        return " ".join(f"zqx{words(rng, 1)}" for _ in range(3))
+        return " ".join(f"zqxy{words(rng, 1)}" for _ in range(3))
 
     texts = [f"the {words(rng, 60)} {insults() if n % 8 == 0 else ''}" for n in range(200)]
     labels = [(n, int(n % 8 == 0)) for n in range(150)] + [(0, 0), (None, 1), (151, None), (999, 1)]
