@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.llm.components import LINKS, connected_components, spanning_links
-from barsmith.settings import task_count
+from barsmith.llm.skew import join_salted
 from barsmith.sources.scratch import materialize
 
 # Given two columns of payloads, the places in each of the pairs that are near duplicates.
@@ -51,13 +51,6 @@ def classes_with_copies(docs: DataFrame, representatives: DataFrame, classes: Da
     return join_salted(docs, per_key, key)
 
 
-def join_salted(docs: DataFrame, per_key: DataFrame, key: str) -> DataFrame:
-    """Join documents with a table of one row per key, spreading each key's documents over all tasks."""
-    salted = docs.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(task_count(docs.sparkSession))))
-    spread = salted.select(key, "salt").distinct().join(per_key, key)
-    return salted.join(spread, [key, "salt"]).drop("salt")
-
-
 def _tiles_across_parts(members: DataFrame, classes: DataFrame) -> DataFrame:
     classed = members.join(classes, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
     classed = materialize(classed, "split-buckets")

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barsmith.llm.skew import join_salted
 from barsmith.sources.scratch import materialize
 
 LINKS = "doc_id BIGINT, class_id BIGINT"
@@ -29,11 +30,13 @@ def connected_components(links: DataFrame, links_per_task: int = 500_000) -> Dat
         for gathered in _gather(batches, links_per_task):
             yield spanning_links(gathered["doc_id"].to_numpy(), gathered["class_id"].to_numpy())
 
-    while not _are_stars(links):
-        tasks = math.ceil(links.count() / links_per_task)
-        dealt = _skip_ahead(links).repartition("doc_id").sortWithinPartitions("doc_id").coalesce(tasks)
+    tasks = max(math.ceil(links.count() / links_per_task), 1)
+    while True:
+        dealt = links.repartition("doc_id").sortWithinPartitions("doc_id").coalesce(tasks)
         links = materialize(dealt.mapInArrow(contract, LINKS), "links")
-    return links
+        if _are_stars(links):
+            return links
+        links = _skip_ahead(links)
 
 
 def spanning_links(left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
@@ -57,9 +60,10 @@ def _are_stars(links: DataFrame) -> bool:
 
 
 def _skip_ahead(links: DataFrame) -> DataFrame:
-    """Point each link at the smallest neighbour of its smaller end. Adaptive execution splits a hub's links."""
+    """Point each link at the smallest neighbour of its smaller end."""
     onward = links.groupBy("doc_id").agg(F.min("class_id")).toDF("class_id", "onward")
-    return links.join(onward, "class_id", "left").selectExpr("doc_id", "coalesce(onward, class_id) AS class_id")
+    joined = join_salted(links, onward, "class_id", "left")
+    return joined.selectExpr("doc_id", "coalesce(onward, class_id) AS class_id")
 
 
 def _gather(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
