@@ -1,17 +1,22 @@
-"""Python functions on Arrow batches, in slices whose size does not depend on how long the texts are."""
+"""Python functions on Arrow batches, in slices whose size does not depend on how long the texts are.
+
+Using them limits the session's Arrow batches to 8 MiB, unless it has a limit of its own. Spark's default lets a
+task hold several copies of 64 MiB of text outside the heap.
+"""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # Array code needs some tens of bytes for each byte of text, and is quickest while they fit the processor's cache.
 SLICE_BYTES = 1 << 18
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class Piece(NamedTuple):
@@ -24,6 +29,7 @@ class Piece(NamedTuple):
 
 def per_slice(fn: Callable[..., Iterable[tuple]], schema: str, *columns: Column | str) -> Column:
     """A struct column. ``fn`` gets one list of values per input column and gives one tuple per row."""
+    _limit_batches(SparkSession.active())
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_schema(struct))
 
@@ -45,6 +51,7 @@ def per_row(fn: Callable[..., tuple], schema: str, *columns: Column | str) -> Co
 
 def expand(df: DataFrame, fn: Callable[..., Iterable[Sequence]], schema: str) -> DataFrame:
     """A new table. ``fn`` gets one list of values per column of ``df`` and yields any number of sets of columns."""
+    _limit_batches(df.sparkSession)
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
 
@@ -89,6 +96,11 @@ def unpack(values: Iterable[bytes]) -> Iterator[bytes]:
     return map(zstandard.ZstdDecompressor().decompress, values)
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "8m")
+
+
 def _slices[Rows: (pa.Array, pa.RecordBatch)](rows: Rows) -> Iterator[Rows]:
     if len(rows) > 1 and rows.nbytes > SLICE_BYTES:
         yield from _slices(rows[: len(rows) // 2])
