@@ -32,12 +32,14 @@ def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), "<u4")
 
 
-def shingle_hashes(data: bytes, size: int) -> np.ndarray:
-    """The XXH64 of each ``size`` consecutive words joined by spaces, in order, with A to Z in lower case.
+def lower_case_words(data: bytes) -> list[bytes]:
+    """What stands between ASCII white space, with A to Z in lower case."""
+    return data.lower().split()
 
-    ASCII white space separates words. A text with fewer words is one shingle, and a text without any has none.
-    """
-    words = data.lower().split()
+
+def shingle_hashes(data: bytes, size: int) -> np.ndarray:
+    """The XXH64 of each ``size`` consecutive words joined by spaces. Fewer words, if any, are one shingle."""
+    words = lower_case_words(data)
     size = min(size, len(words))
     shingles = map(b" ".join, zip(*(words[offset:] for offset in range(size))))
     return np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_SEED)), np.uint64)

@@ -11,17 +11,18 @@ from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.llm.batches import packed, per_row, unpack
 from barsmith.llm.buckets import classes_with_copies, join_salted, link_buckets
 from barsmith.llm.documents import identified, text_bytes
-from barsmith.llm.hashing import shingle_hashes
+from barsmith.llm.hashing import lower_case_words, rolling_hashes
 from barsmith.sources.scratch import broadcast_if_small, materialize, materialize_steps
 
 _PLACE_BYTES = 4
-_SHINGLES_AT_ONCE = 512
+_SHINGLES_AT_ONCE = 256
 # A short text weighs this much in a tile, which bounds the number of its members as well as their size.
 _MIN_WEIGHT = 512
 
@@ -46,26 +47,28 @@ class MinHash:
         return self.bands * self.band_size
 
     def shingles(self, data: bytes) -> np.ndarray:
-        """The set of a text's shingles, as sorted 64-bit hashes."""
-        hashes = np.sort(shingle_hashes(data, self.shingle_words))
+        """The set of a text's shingles, as sorted 64-bit hashes. A text with too few words is one shingle."""
+        words = np.fromiter(map(xxhash.xxh3_64_intdigest, lower_case_words(data)), np.uint64)
+        hashes = np.sort(rolling_hashes(words, min(self.shingle_words, len(words))))
         return np.concatenate([hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]]])
 
     def signature(self, shingles: np.ndarray) -> bytes:
         """Each hash function's least value on a set of shingles."""
         multipliers, offsets = self._coefficients
-        least = np.full(self.places, 2**64 - 1, np.uint64)
-        for start in range(0, len(shingles), _SHINGLES_AT_ONCE):
-            permuted = multipliers * shingles[start : start + _SHINGLES_AT_ONCE]
+        keys = (shingles >> np.uint64(32)).astype(np.uint32)
+        least = np.full(self.places, 2**32 - 1, np.uint32)
+        for start in range(0, len(keys), _SHINGLES_AT_ONCE):
+            permuted = keys[start : start + _SHINGLES_AT_ONCE, None] * multipliers
             permuted += offsets
-            np.minimum(least, permuted.min(axis=1), out=least)
-        return (least >> np.uint64(32)).astype(">u4").tobytes()
+            np.minimum(least, permuted.min(axis=0), out=least)
+        return least.astype(">u4").tobytes()
 
     @cached_property
     def _coefficients(self) -> tuple[np.ndarray, np.ndarray]:
-        """Odd multipliers and offsets for multiply-add-shift hashing, which do not depend on NumPy's version."""
-        drawn = hashlib.shake_128(str(self.seed).encode()).digest(16 * self.places)
-        multipliers, offsets = np.frombuffer(drawn, "<u8").reshape(2, -1, 1)
-        return multipliers | np.uint64(1), offsets
+        """Odd multipliers and offsets, each pair of which permutes the 32-bit keys. They depend on the seed alone."""
+        drawn = hashlib.shake_128(str(self.seed).encode()).digest(8 * self.places)
+        multipliers, offsets = np.frombuffer(drawn, "<u4").reshape(2, -1)
+        return multipliers | np.uint32(1), offsets
 
 
 def fingerprint(column: str = "text", minhash: MinHash = MinHash()) -> Column:
