@@ -6,6 +6,7 @@ Documents that agree in a whole band of places are candidates, and their similar
 """
 
 import hashlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -15,7 +16,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.llm.batches import packed, per_row, unpack
+from barsmith.llm.batches import expand, packed, per_row, unpack
 from barsmith.llm.buckets import classes_with_copies, join_salted, link_buckets
 from barsmith.llm.documents import identified, text_bytes
 from barsmith.llm.hashing import lower_case_words, rolling_hashes
@@ -101,9 +102,10 @@ def minhash_classes(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
         signed = docs.select("doc_id", described.alias("described")).select("doc_id", "described.*")
         signed = materialize(signed.withColumn("bands", _band_keys(minhash)).drop("signature"), "bands")
         distinct = materialize(signed.groupBy("content").agg(F.min("doc_id").alias("doc_id")), "distinct")
-        members = materialize(_buckets(signed.join(distinct, "doc_id", "left_semi"), minhash), "buckets")
-        candidates = docs.join(broadcast_if_small(members.select("doc_id").distinct()), "doc_id", "left_semi")
+        postings = _shared_bands(signed.join(distinct, "doc_id", "left_semi"))
+        candidates = docs.join(broadcast_if_small(postings.select("doc_id").distinct()), "doc_id", "left_semi")
         texts = materialize(candidates.select("doc_id", packed(text_bytes()).alias("payload")), "candidates")
+        members = materialize(_buckets(_without_loners(postings, texts, minhash), minhash), "buckets")
         classes = link_buckets(members.join(texts, "doc_id"), partial(_similar_pairs, minhash=minhash))
         return classes_with_copies(signed.select("doc_id", "content"), distinct, classes, "content").drop("content")
 
@@ -115,12 +117,46 @@ def _band_keys(minhash: MinHash) -> Column:
     return F.array([F.xxhash64(F.lit(n), F.substring("signature", n * width + 1, width)) for n in range(minhash.bands)])
 
 
-def _buckets(signed: DataFrame, minhash: MinHash) -> DataFrame:
-    """The groups of documents that share a band. Bands with the same members give one bucket."""
+def _shared_bands(signed: DataFrame) -> DataFrame:
+    """A posting of ``band``, ``doc_id`` and ``weight`` for every band that several documents have."""
     weight = F.greatest("shingles", F.lit(_MIN_WEIGHT)).alias("weight")
     postings = signed.select(F.explode("bands").alias("band"), "doc_id", weight)
     shared = postings.groupBy("band").count().where("count > 1").select("band")
-    postings = materialize(postings.join(broadcast_if_small(shared), "band", "left_semi"), "shared-bands")
+    return materialize(postings.join(broadcast_if_small(shared), "band", "left_semi"), "shared-bands")
+
+
+def _without_loners(postings: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """Rid the bands that overflow a tile of the documents that are too much their own to be near any other there.
+
+    Such a band often comes from boilerplate, and its many unrelated members would otherwise be compared pairwise.
+    """
+
+    def list_shingles(ids: list[int], payloads: list[bytes]) -> Iterator[tuple[np.ndarray, ...]]:
+        sets = [minhash.shingles(data).view(np.int64) for data in unpack(payloads)]
+        sizes = list(map(len, sets))
+        yield np.concatenate(sets), np.repeat(ids, sizes), np.repeat(sizes, sizes)
+
+    weights = postings.groupBy("band").agg(F.sum("weight").alias("weight"))
+    crowded = broadcast_if_small(weights.where(F.col("weight") > minhash.tile_shingles).select("band"))
+    if crowded.isEmpty():
+        return postings
+    in_crowd = postings.join(crowded, "band", "left_semi")
+    crowd = texts.join(in_crowd, "doc_id", "left_semi")
+    loners = (
+        expand(crowd, list_shingles, "shingle BIGINT, doc_id BIGINT, size BIGINT")
+        .groupBy("shingle")
+        .agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"), F.min("size").alias("size"))
+        .where("holders = 1")
+        .groupBy("doc_id", "size")
+        .count()
+        .where(F.expr("(size - count) / size") < minhash.threshold)
+    )
+    remaining = postings.join(crowded, "band", "left_anti").unionByName(in_crowd.join(loners, "doc_id", "left_anti"))
+    return materialize(remaining, "shared-bands")
+
+
+def _buckets(postings: DataFrame, minhash: MinHash) -> DataFrame:
+    """The groups of documents that share a band. Bands with the same members give one bucket."""
     buckets = postings.groupBy("band").agg(
         F.bit_xor(F.xxhash64("doc_id")).alias("bucket"), F.ceil(F.sum("weight") / minhash.tile_shingles).alias("parts")
     )

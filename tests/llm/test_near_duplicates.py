@@ -7,7 +7,8 @@ from functools import partial
 import pytest
 import xxhash
 
-from barsmith.llm import queries
+from barsmith.llm import minhash, queries
+from barsmith.llm.buckets import link_buckets
 from barsmith.llm.components import connected_components
 from barsmith.llm.minhash import MinHash, fingerprint, likeness, minhash_classes
 from barsmith.llm.simhash import SimHashRules, link_fingerprints, simhash_classes
@@ -104,6 +105,22 @@ def test_minhash_classes_are_those_of_exact_jaccard(spark, tile_shingles):
     assert by_id(minhash_classes(documents(spark, texts), MinHash(tile_shingles=tile_shingles)), "class_id") == expected
 
 
+def test_texts_that_share_only_boilerplate_are_not_compared_pairwise(spark, monkeypatch):
+    rng, compared = random.Random(3), []
+    boilerplate = words(rng, 150)
+    texts = [f"{boilerplate} {words(rng, 50)}" for _ in range(300)]
+
+    def noting_members(members, verify):
+        compared.extend(row.doc_id for row in members.collect())
+        return link_buckets(members, verify)
+
+    monkeypatch.setattr(minhash, "link_buckets", noting_members)
+    classes = minhash_classes(documents(spark, [*texts, f"{texts[7]} more"]), MinHash(tile_shingles=2048))
+    assert by_id(classes.where("class_id != doc_id"), "class_id") == {300: 7}
+    # A few others share a small band by chance, and are compared as usual.
+    assert {7, 300} <= set(compared) and len(set(compared)) < 10
+
+
 def test_likeness_estimates_jaccard_without_bias(spark):
     rng = random.Random(2)
     originals = [words(rng, 300) for _ in range(100)]
