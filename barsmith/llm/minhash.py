@@ -122,7 +122,7 @@ def _shared_bands(signed: DataFrame) -> DataFrame:
     weight = F.greatest("shingles", F.lit(_MIN_WEIGHT)).alias("weight")
     postings = signed.select(F.explode("bands").alias("band"), "doc_id", weight)
     shared = postings.groupBy("band").count().where("count > 1").select("band")
-    return materialize(postings.join(broadcast_if_small(shared), "band", "left_semi"), "shared-bands")
+    return materialize(postings.join(shared, "band", "left_semi"), "shared-bands")
 
 
 def _without_loners(postings: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
@@ -141,7 +141,7 @@ def _without_loners(postings: DataFrame, texts: DataFrame, minhash: MinHash) ->
     if crowded.isEmpty():
         return postings
     in_crowd = postings.join(crowded, "band", "left_semi")
-    crowd = texts.join(in_crowd, "doc_id", "left_semi")
+    crowd = texts.join(broadcast_if_small(in_crowd.select("doc_id").distinct()), "doc_id", "left_semi")
     loners = (
         expand(crowd, list_shingles, "shingle BIGINT, doc_id BIGINT, size BIGINT")
         .groupBy("shingle")
