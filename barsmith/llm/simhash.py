@@ -6,7 +6,8 @@ that reach ``8 - d`` are retained, and those are verified bit by bit.
 
 A pair with that many shared bytes has one among its first ``d + 1``, so only those positions are indexed. When there
 are so many fingerprints that such lists would overflow a tile, they are intersected in advance: a key then names
-two, three or four bytes, of which the same pair is just as sure to share one.
+two, three or four bytes, of which the same pair is just as sure to share one. Each further byte makes the lists 256
+times shorter, so short lists share a bucket, and the cost of a call into Python is always spread over many postings.
 """
 
 from dataclasses import dataclass
@@ -15,7 +16,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.llm.batches import per_row
@@ -26,6 +27,8 @@ from barsmith.sources.scratch import broadcast_if_small, materialize, materializ
 
 _BYTES = 8
 _SHINGLES_AT_ONCE = 1 << 14
+# Short lists are put together until they fill this share of a tile on average.
+_LEAST_FILL = 1 / 8
 
 
 @dataclass(frozen=True)
@@ -88,8 +91,9 @@ def _postings(distinct: DataFrame, rules: SimHashRules) -> DataFrame:
     count, key_bytes = distinct.count(), 1
     while count > 256**key_bytes * rules.tile_size / 2 and key_bytes < _BYTES - rules.max_distance:
         key_bytes += 1
+    buckets = max(int(count / max(rules.tile_size * _LEAST_FILL, 1)), 1)
     keys = [
-        F.xxhash64(F.lit(number), *(F.shiftright("fingerprint", 8 * place).bitwiseAND(255) for place in places))
+        number * buckets + _bytes_at(places) % buckets
         for number, places in enumerate(combinations(range(rules.max_distance + key_bytes), key_bytes))
     ]
     postings = distinct.select(F.explode(F.array(keys)).alias("bucket"), "doc_id", F.expr("fingerprint AS payload"))
@@ -97,6 +101,11 @@ def _postings(distinct: DataFrame, rules: SimHashRules) -> DataFrame:
     return postings.join(broadcast_if_small(lists.where("parts > 1")), "bucket", "left").fillna({"parts": 1})
 
 
+def _bytes_at(places: tuple[int, ...]) -> Column:
+    """Some of the fingerprint's bytes, as one number."""
+    return sum(F.shiftright("fingerprint", 8 * place).bitwiseAND(255) * 256**n for n, place in enumerate(places))
+
+
 def _close_pairs(left: pa.ChunkedArray, right: pa.ChunkedArray, max_distance: int) -> tuple[np.ndarray, np.ndarray]:
     left, right = left.to_numpy().view(np.uint64), right.to_numpy().view(np.uint64)
     shared_bytes = np.zeros((len(left), len(right)), np.uint8)

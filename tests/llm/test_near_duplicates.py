@@ -81,6 +81,14 @@ def test_no_link_is_lost_however_the_bits_differ_and_the_lists_are_split(spark,
     assert found == {doc_id: first for doc_id, first in expected.items() if doc_id != first}
 
 
+@pytest.mark.parametrize("count", [8192, 8193])
+def test_buckets_stay_well_filled_when_keys_get_longer(spark, monkeypatch, count):
+    monkeypatch.setattr("barsmith.llm.simhash.link_buckets", lambda members, verify: members)
+    prints = spark.range(count).selectExpr("id AS doc_id", "xxhash64(id) AS fingerprint")
+    sizes = link_fingerprints(prints, SimHashRules(tile_size=64)).groupBy("bucket").count()
+    assert 8 <= sizes.selectExpr("avg(count)").first()[0] <= 32
+
+
 def test_simhash_classes_of_texts(spark):
     prints = {doc_id: simhash(text) for doc_id, text in corpus().items()}
     result = simhash_classes(documents(spark, corpus()))
