@@ -36,7 +36,7 @@ def link_buckets(members: DataFrame, verify: Verifier) -> DataFrame:
         return pa.table(spanning_links(left["doc_id"].to_numpy()[in_left], right["doc_id"].to_numpy()[in_right]))
 
     def link(tiles: DataFrame) -> DataFrame:
-        return tiles.groupBy("bucket", "left_part", "right_part").applyInArrow(link_tile, LINKS)
+        return tiles.groupBy("tile").applyInArrow(link_tile, LINKS)
 
     classes = connected_components(link(_tiles(members, "0", _one_of("parts"), is_left=True, is_right=True)))
     split = members.where("parts > 1")
@@ -70,8 +70,10 @@ def _tiles_across_parts(members: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def _tiles(members: DataFrame, left_part: str, right_part: str, is_left: bool, is_right: bool) -> DataFrame:
-    tile = ("bucket", f"{left_part} AS left_part", f"{right_part} AS right_part")
-    return members.selectExpr(*tile, "doc_id", "payload", f"{is_left} AS is_left", f"{is_right} AS is_right")
+    parted = members.selectExpr("*", f"{left_part} AS left_part", f"{right_part} AS right_part")
+    # Grouping by the three columns would accept a partitioning by bucket, and leave all its tiles to one task.
+    tile = "xxhash64(bucket, bigint(left_part), bigint(right_part)) AS tile"
+    return parted.selectExpr(tile, "doc_id", "payload", f"{is_left} AS is_left", f"{is_right} AS is_right")
 
 
 def _one_of(parts: str) -> str:
