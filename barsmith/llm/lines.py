@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from barsmith.llm.documents import identified, text_string, unused_name, with_fields
 from barsmith.llm.edit_distance import may_be_within_edits, pair_parity, projections, within_edits
 from barsmith.llm.expressions import indexes, is_blank, let
+from barsmith.llm.skew import join_splittable
 from barsmith.sources.scratch import materialize, materialize_steps
 
 _PLACE = ["doc_id", "line_no"]
@@ -85,8 +86,7 @@ def _candidates(lines: DataFrame, rules: LineRules) -> DataFrame:
     index = _index(classed.selectExpr(*_PLACE, f"explode(array({', '.join(_keys(rules, shifted=False))})) AS segment"))
     # A line also probes its own segments, so this join finds all the lines of a segment that has several.
     hits = materialize(
-        _probes(lines, rules)
-        .join(index, "segment")
+        join_splittable(_probes(lines, rules), index, "segment")
         .selectExpr("*", f"{_HAS_EARLIER} AS has_earlier")
         .where("has_earlier OR (is_own AND size > 1)"),
         "segment-hits",
@@ -122,8 +122,8 @@ def _near_copies(candidates: DataFrame, rules: LineRules) -> DataFrame:
         return first_round
     left_over, others = (_by_projection(lines, rules) for lines in (left_over, others))
     index = _index(others).selectExpr("* EXCEPT (size)", f"ceil(size / {rules.tile_lines}) AS parts")
-    left_over, others = left_over.join(index, "segment").where(_HAS_EARLIER), others.join(index, "segment")
-    return first_round.union(_verified(left_over, every_part, others, part, rules))
+    left_over, others = (join_splittable(lines, index, "segment") for lines in (left_over, others))
+    return first_round.union(_verified(left_over.where(_HAS_EARLIER), every_part, others, part, rules))
 
 
 def _by_projection(lines: DataFrame, rules: LineRules) -> DataFrame:

@@ -17,9 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.llm.batches import expand, packed, per_row, unpack
-from barsmith.llm.buckets import classes_with_copies, join_salted, link_buckets
+from barsmith.llm.buckets import classes_with_copies, link_buckets
 from barsmith.llm.documents import identified, text_bytes
 from barsmith.llm.hashing import lower_case_words, rolling_hashes
+from barsmith.llm.skew import join_salted, join_splittable
 from barsmith.sources.scratch import broadcast_if_small, materialize, materialize_steps
 
 _PLACE_BYTES = 4
@@ -122,7 +123,7 @@ def _shared_bands(signed: DataFrame) -> DataFrame:
     weight = F.greatest("shingles", F.lit(_MIN_WEIGHT)).alias("weight")
     postings = signed.select(F.explode("bands").alias("band"), "doc_id", weight)
     shared = postings.groupBy("band").count().where("count > 1").select("band")
-    return materialize(postings.join(shared, "band", "left_semi"), "shared-bands")
+    return materialize(join_splittable(postings, shared, "band", "left_semi"), "shared-bands")
 
 
 def _without_loners(postings: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:

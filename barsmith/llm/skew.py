@@ -1,4 +1,4 @@
-"""A join in which one key may have a large share of all documents."""
+"""Joins in which one key may have a large share of all documents."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,3 +11,15 @@ def join_salted(docs: DataFrame, per_key: DataFrame, key: str, how: str = "inner
     salted = docs.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(task_count(docs.sparkSession))))
     spread = salted.select(key, "salt").distinct().join(per_key, key)
     return salted.join(spread, [key, "salt"], how).drop("salt")
+
+
+def join_splittable(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows with an aggregate by an integer key, so that adaptive execution can split a hot key among tasks.
+
+    It only splits a join whose two sides come straight from shuffles, and an aggregate by the same key is joined
+    where it lies. Joining on the key's complement gives it a shuffle of its own. Where most keys are rare, that
+    costs far less than ``join_salted``.
+    """
+    complement = F.bitwise_not(key)
+    moved = per_key.withColumn("_complement", complement).drop(key)
+    return rows.join(moved, complement == F.col("_complement"), how).drop("_complement")
