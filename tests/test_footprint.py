@@ -3,6 +3,14 @@
 import time
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+import pytest
+from pyspark.ml.regression import LinearRegression
+
+from barsmith.functions.tensors import pack_rows
+from barsmith.models import mllib
+from barsmith.models.ridge import PENALTY
 from barsmith.sources.tables import write_stage
 
 
@@ -18,3 +26,19 @@ def test_a_stored_table_leaves_no_shuffle_files(spark, tmp_path):
     while shuffle_files() - before and time.monotonic() < deadline:
         time.sleep(0.05)
     assert not shuffle_files() - before
+
+
+# With a constant cell MLlib cannot solve directly, and iterates until it is within its tolerance of 1e-6.
+@pytest.mark.parametrize(("spread", "error"), [(5, 1e-9), (0, 1e-6)])
+def test_the_default_ridge_equals_mllibs_fit_of_all_rows_without_handing_them_over(spark, spread, error):
+    rng = np.random.default_rng(0)
+    cells = (rng.normal(size=(500, 6)) * [1, 10, 0.01, 1e4, spread, 1] + 3).astype(np.float32)
+    labels = cells[:, 0] / 50 - cells[:, 2] + rng.normal(0, 0.01, 500)
+    x = pa.ListArray.from_arrays(np.arange(0, 1001, 2, dtype=np.int32), pack_rows(cells.reshape(1000, 3)))
+    samples = spark.createDataFrame(pa.table({"id": range(500), "split": ["train"] * 500, "x": x, "y": labels}))
+    found = mllib.fit_forecaster(samples)
+    expected = mllib.fit_forecaster(samples, LinearRegression(regParam=PENALTY * labels.std(), standardization=False))
+    assert (found.summary.numInstances, expected.summary.numInstances) == (14, 500)
+    np.testing.assert_allclose(found.coefficients.toArray(), expected.coefficients.toArray(), rtol=0, atol=error)
+    scored = mllib.score_with_estimator(samples, found, clamp=10).toArrow().sort_by("id")
+    np.testing.assert_allclose(scored["y_hat"], cells @ expected.coefficients.toArray() + expected.intercept, atol=1e-6)
