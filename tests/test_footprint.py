@@ -7,10 +7,15 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.ml.regression import LinearRegression
+from pyspark.sql import functions as F
 
 from barsmith.functions.tensors import pack_rows
 from barsmith.models import mllib
+from barsmith.models.data import Dealing, EncodedSamples, in_batches
+from barsmith.models.lstm import Lstm
 from barsmith.models.ridge import PENALTY
+from barsmith.models.runs import drawn_batches
+from barsmith.sources.samples import read_samples, sample_arrays
 from barsmith.sources.tables import write_stage
 
 
@@ -42,3 +47,17 @@ def test_the_default_ridge_equals_mllibs_fit_of_all_rows_without_handing_them_ov
     np.testing.assert_allclose(found.coefficients.toArray(), expected.coefficients.toArray(), rtol=0, atol=error)
     scored = mllib.score_with_estimator(samples, found, clamp=10).toArrow().sort_by("id")
     np.testing.assert_allclose(scored["y_hat"], cells @ expected.coefficients.toArray() + expected.intercept, atol=1e-6)
+
+
+def test_runs_store_shared_steps_once_and_give_back_every_window(spark, sample_set):
+    samples, model = read_samples(spark, sample_set), Lstm(30, 2, 1)
+    data = EncodedSamples(samples, model, Dealing(phases=3, workers=2, seed=0, run=64))
+    runs = pa.concat_tables(phase.toArrow() for phase in data.train)
+    drawn = samples.where("split = 'train'").orderBy(F.expr("xxhash64(0L, ticker, date)"))
+    windows, labels = sample_arrays(drawn.toArrow().combine_chunks().to_batches()[0])
+    inputs, found = map(np.concatenate, zip(*drawn_batches(runs.to_batches(7), model.dtype, 100)))
+    np.testing.assert_array_equal(inputs, model.encode(windows))
+    np.testing.assert_array_equal(found, labels)
+    assert runs["inputs"].nbytes < windows.nbytes / 10
+    held_out = np.concatenate([y for _, y in in_batches(data.val.toArrow().to_batches(2), model.dtype, 50)])
+    assert sorted(held_out) == sorted(y for (y,) in samples.where("split = 'val'").select("y").collect())
