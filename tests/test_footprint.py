@@ -2,9 +2,11 @@
 
 import time
 from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
@@ -19,6 +21,11 @@ from barsmith.sources.samples import read_samples, sample_arrays
 from barsmith.sources.tables import write_stage
 
 
+def row_groups(stored) -> list[pq.RowGroupMetaData]:
+    footers = [pq.read_metadata(urlparse(path).path) for path in stored.inputFiles()]
+    return [footer.row_group(number) for footer in footers for number in range(footer.num_row_groups)]
+
+
 def test_a_stored_table_leaves_no_shuffle_files(spark, tmp_path):
     folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
 
@@ -61,3 +68,8 @@ def test_runs_store_shared_steps_once_and_give_back_every_window(spark, sample_s
     assert runs["inputs"].nbytes < windows.nbytes / 10
     held_out = np.concatenate([y for _, y in in_batches(data.val.toArrow().to_batches(2), model.dtype, 50)])
     assert sorted(held_out) == sorted(y for (y,) in samples.where("split = 'val'").select("y").collect())
+
+
+def test_a_task_with_many_windows_keeps_each_dictionary_small(spark, tmp_path):
+    windows = spark.range(120_000, numPartitions=1).selectExpr("array(binary(string(id)), binary(string(id + 1))) AS x")
+    assert [group.num_rows for group in row_groups(write_stage(windows, str(tmp_path)))] == [50_000, 50_000, 20_000]
