@@ -1,6 +1,9 @@
 """The jobs move, store and hold no more than large inputs allow. All bars and files here are made up for the tests."""
 
 import time
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -17,8 +20,29 @@ from barsmith.models.data import Dealing, EncodedSamples, in_batches
 from barsmith.models.lstm import Lstm
 from barsmith.models.ridge import PENALTY
 from barsmith.models.runs import drawn_batches
+from barsmith.operators.labels import forward_log_return
+from barsmith.plans.features import build_features
+from barsmith.plans.labels import build_labels, store_labels
+from barsmith.settings import BROADCAST_ROWS, preferring
 from barsmith.sources.samples import read_samples, sample_arrays
 from barsmith.sources.tables import write_stage
+from tests.comparison import assert_same_rows
+from tests.made_up_data import as_table, series
+
+
+@contextmanager
+def recorded(spark) -> Iterator[list]:
+    """A list that holds the metrics of the block's stages once the block has ended."""
+    context, group, found = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield found
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    numbers = {number for job in tracker.getJobIdsForGroup(group) for number in tracker.getJobInfo(job).stageIds}
+    found += map(context._jsc.sc().statusStore().lastStageAttempt, filter(tracker.getStageInfo, numbers))
 
 
 def row_groups(stored) -> list[pq.RowGroupMetaData]:
@@ -26,6 +50,21 @@ def row_groups(stored) -> list[pq.RowGroupMetaData]:
     return [footer.row_group(number) for footer in footers for number in range(footer.num_row_groups)]
 
 
+@pytest.fixture(scope="module")
+def bars(spark):
+    return spark.createDataFrame(as_table("bars", [row for ticker in "ABCD" for row in series(ticker, 1000)]))
+
+
+@pytest.fixture(scope="module")
+def features(bars):
+    return build_features(bars)
+
+
+@pytest.fixture(scope="module")
+def labeled(features, tmp_path_factory):
+    return write_stage(build_labels(features), str(tmp_path_factory.mktemp("labeled")))
+
+
 def test_a_stored_table_leaves_no_shuffle_files(spark, tmp_path):
     folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
 
@@ -73,3 +112,20 @@ def test_runs_store_shared_steps_once_and_give_back_every_window(spark, sample_s
 def test_a_task_with_many_windows_keeps_each_dictionary_small(spark, tmp_path):
     windows = spark.range(120_000, numPartitions=1).selectExpr("array(binary(string(id)), binary(string(id + 1))) AS x")
     assert [group.num_rows for group in row_groups(write_stage(windows, str(tmp_path)))] == [50_000, 50_000, 20_000]
+
+
+def test_stored_features_are_labeled_without_a_shuffle(spark, features, labeled, tmp_path):
+    write_stage(features, str(tmp_path / "features"))
+    with recorded(spark) as ran:
+        stage = store_labels(spark, str(tmp_path / "features"), str(tmp_path / "labeled"))
+    assert sum(stage.shuffleWriteRecords() for stage in ran) < 100
+    assert_same_rows(stage.rows, labeled, atol=0)
+
+
+@pytest.mark.parametrize("order", ["ticker, date", "ticker, month(date) % 2, date", "date, ticker", "hash(date)"])
+@pytest.mark.parametrize("limit", ["10", "100000"])
+def test_labels_do_not_depend_on_the_order_of_the_stored_rows(spark, bars, tmp_path, order, limit):
+    dealt = bars.repartition(3, F.year("date")).sortWithinPartitions(F.expr(f"struct({order})"))
+    stored = write_stage(dealt, str(tmp_path))
+    with preferring(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "37", BROADCAST_ROWS: limit}):
+        assert_same_rows(forward_log_return(stored, in_place=True), forward_log_return(stored), atol=0)
