@@ -26,7 +26,7 @@ from barsmith.operators.screening import keep_long_runs, keep_long_series, long_
 from barsmith.operators.series import Series, join_per_series
 from barsmith.schemas import BAR_COLUMNS, BAR_KEY, BARS, MEASURES
 from barsmith.settings import NARROW_ROWS, preferring
-from barsmith.sources.scratch import materialize, summarize
+from barsmith.sources.scratch import FLOAT_CODEC, materialize, summarize
 from barsmith.sources.tables import read_stage, write_stage
 
 # The indicators of the feature table, in column order.
@@ -85,7 +85,7 @@ class FeatureStage:
         rows = keep_long_runs(with_indicators(whole.gathered(), rules.indicators, complete_only=True), rules.min_rows)
         if series.is_cut:
             # No task sees all of a cut series, so only these are stored on the way, to be counted.
-            valid = materialize(with_indicators(cut, rules.indicators, complete_only=True), "cut-series")
+            valid = materialize(with_indicators(cut, rules.indicators, complete_only=True), "cut-series", FLOAT_CODEC)
             rows = rows.unionByName(keep_long_series(valid, rules.min_rows))
         self.rows = rows.selectExpr(*map(quote, [*standard, *added]))
 
@@ -120,7 +120,7 @@ class FeatureStage:
 def build_features(bars: DataFrame, rules: FeatureRules = FeatureRules()) -> DataFrame:
     """The feature table of ``bars``, computed once into scratch space."""
     with preferring(bars.sparkSession, NARROW_ROWS):
-        return materialize(FeatureStage(bars, rules).rows, "features")
+        return materialize(FeatureStage(bars, rules).rows, "features", FLOAT_CODEC)
 
 
 def store_features(spark: SparkSession, bars: str, output: str, rules: FeatureRules = FeatureRules()) -> FeatureStage:

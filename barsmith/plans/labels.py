@@ -97,10 +97,12 @@ def store_labels(spark: SparkSession, features: str, output: str, rules: LabelRu
     return label_stored_rows(read_stage(spark, features), output, rules)
 
 
-def label_stored_rows(features: DataFrame, output: str, rules: LabelRules = LabelRules()) -> LabelStage:
+def label_stored_rows(
+    features: DataFrame, output: str, rules: LabelRules = LabelRules(), codec: str = "snappy"
+) -> LabelStage:
     """``store_labels`` for the scan of a stored feature table. Rows that are stored in order are not shuffled."""
     with repeatable_scans(features.sparkSession):
         stage = LabelStage(features, rules, in_place=True)
         stage.validate()
-        stage.rows = write_stage(stage.rows, output)
+        stage.rows = write_stage(stage.rows, output, codec=codec)
     return stage

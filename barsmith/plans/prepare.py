@@ -21,7 +21,7 @@ from barsmith.plans.samples import SampleRules, SampleStage, store_samples
 from barsmith.sources import files
 from barsmith.sources.csv_tree import tree_identity
 from barsmith.sources.samples import windows_path
-from barsmith.sources.scratch import scratch_folder, scratch_scope
+from barsmith.sources.scratch import FLOAT_CODEC, scratch_folder, scratch_scope
 from barsmith.sources.tables import is_complete
 
 log = logging.getLogger(__name__)
@@ -69,7 +69,7 @@ def prepare_samples(
 def stage_attrition(bars: DataFrame, rules: PreparationRules = PreparationRules()) -> DataFrame:
     """For every ticker, its rows in each stage and the first stage that has none of them."""
     features = build_features(bars, rules.features)
-    labeled = label_stored_rows(features, scratch_folder(bars.sparkSession, "labeled"), rules.labeled).rows
+    labeled = label_stored_rows(features, scratch_folder(bars.sparkSession, "labeled"), rules.labeled, FLOAT_CODEC).rows
     samples = SampleStage(labeled, rules.samples).offsets.tickers.table.selectExpr("ticker", "_items AS samples")
     tables = {"bar_rows": bars, "feature_rows": features, "labeled_rows": labeled}
     lost_at = """CASE

@@ -15,7 +15,7 @@ from barsmith.queries.ingest import unpacked_tree
 from barsmith.schemas import LABEL, SPLITS
 from barsmith.sources import files
 from barsmith.sources.samples import describe_samples, read_samples, window_edges
-from barsmith.sources.scratch import scratch_folder, scratch_scope
+from barsmith.sources.scratch import FLOAT_CODEC, scratch_folder, scratch_scope
 from barsmith.sources.tables import load_table, read_stage, table_path
 
 
@@ -140,5 +140,5 @@ def _stored_features(spark: SparkSession, data_dir: str) -> str:
 def _stored_labels(spark: SparkSession, data_dir: str) -> str:
     output = scratch_folder(spark, "labeled")
     with scratch_scope(spark):
-        label_stored_rows(feature_rows(spark, data_dir), output)
+        label_stored_rows(feature_rows(spark, data_dir), output, codec=FLOAT_CODEC)
     return output

@@ -16,6 +16,9 @@ from barsmith.settings import BROADCAST_ROWS, preferring, setting
 from barsmith.sources.files import OwnedPaths
 from barsmith.sources.tables import write_stage
 
+# For scratch tables that consist mostly of floats, which Snappy cannot shrink.
+FLOAT_CODEC = "zstd"
+
 _scope: ContextVar[OwnedPaths | None] = ContextVar("scratch_scope", default=None)
 # Lets adaptive execution merge the small partitions of a summary although it is cached.
 _ADAPTIVE_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
@@ -52,16 +55,18 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         owner.release_all()
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
+def materialize(df: DataFrame, name: str, codec: str = "snappy") -> DataFrame:
     """Compute a DataFrame once, into a scratch table, for a result that several passes will read."""
-    return materialize_steps(df.sparkSession, name, lambda: df)
+    return materialize_steps(df.sparkSession, name, lambda: df, codec)
 
 
-def materialize_steps(spark: SparkSession, name: str, steps: Callable[[], DataFrame]) -> DataFrame:
+def materialize_steps(
+    spark: SparkSession, name: str, steps: Callable[[], DataFrame], codec: str = "snappy"
+) -> DataFrame:
     """Store the result of ``steps`` in a scratch table, and free the tables and shuffles that they made on the way."""
     folder = scratch_folder(spark, name)
     with scratch_scope(spark):
-        return write_stage(steps(), folder)
+        return write_stage(steps(), folder, codec=codec)
 
 
 def summarize(df: DataFrame | Summary) -> Summary:

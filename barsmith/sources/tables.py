@@ -45,9 +45,9 @@ def stream_table(spark: SparkSession, path: str, schema: str, files_per_batch: i
     return file_stream(spark, files_per_batch).schema(schema).parquet(f"{parent}/{{{name}}}")
 
 
-def write_stage(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Overwrite a table as Snappy Parquet and return the stored rows."""
-    writer = df.write.options(compression="snappy", partitionOverwriteMode="static", **_encodings(df.schema))
+def write_stage(df: DataFrame, path: str, partition_by: Sequence[str] = (), codec: str = "snappy") -> DataFrame:
+    """Overwrite a Parquet table and return the stored rows."""
+    writer = df.write.options(compression=codec, partitionOverwriteMode="static", **_encodings(df.schema))
     with preferring(df.sparkSession, FREE_SHUFFLES):
         writer.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
     return read_stage(df.sparkSession, path, df.schema)

@@ -23,6 +23,7 @@ from barsmith.models.runs import drawn_batches
 from barsmith.operators.labels import forward_log_return
 from barsmith.plans.features import build_features
 from barsmith.plans.labels import build_labels, store_labels
+from barsmith.queries import stages
 from barsmith.settings import BROADCAST_ROWS, preferring
 from barsmith.sources.samples import read_samples, sample_arrays
 from barsmith.sources.tables import write_stage
@@ -129,3 +130,8 @@ def test_labels_do_not_depend_on_the_order_of_the_stored_rows(spark, bars, tmp_p
     stored = write_stage(dealt, str(tmp_path))
     with preferring(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "37", BROADCAST_ROWS: limit}):
         assert_same_rows(forward_log_return(stored, in_place=True), forward_log_return(stored), atol=0)
+
+
+def test_scratch_tables_of_floats_are_compressed(spark, features, trending_dir):
+    for table in (features, stages.labeled_rows(spark, trending_dir)):
+        assert {group.column(0).compression for group in row_groups(table)} == {"ZSTD"}
