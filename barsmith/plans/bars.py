@@ -14,6 +14,7 @@ from barsmith.operators.cleaning import dedup_keep_last, downcast_floats, union_
 from barsmith.operators.quality import rows_per_series
 from barsmith.operators.series import join_per_series
 from barsmith.schemas import BAR_COLUMNS, MEASURES
+from barsmith.settings import SMALL_FILES, preferring
 from barsmith.sources import files
 from barsmith.sources.csv_tree import list_csv_tree, read_hidden_files, scan_csv_tree
 from barsmith.sources.scratch import broadcast_if_small, materialize, settle
@@ -88,7 +89,8 @@ class BarsStage:
         """A load of the folder tree at ``root``."""
         listing = settle(list_csv_tree(spark, root, rules.exchanges))
         contents = scan_csv_tree(spark, root, rules.exchanges).unionByName(read_hidden_files(listing, root))
-        return cls(contents, rules, listing)
+        with preferring(spark, SMALL_FILES):
+            return cls(contents, rules, listing)
 
     def report(self) -> DataFrame:
         """The files scanned, skipped and too short, and the tickers, rows and dates kept."""

@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from barsmith.settings import SMALL_FILES
+
 RECOMMENDED = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -11,8 +13,7 @@ RECOMMENDED = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # The JVM never compiles a longer method, so separate operators are faster than one fused stage beyond this.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # CSV files are small. The default assumes 4 MB of overhead each, and gives a task only 32 of them.
-    "spark.sql.files.openCostInBytes": str(256 << 10),
+    **SMALL_FILES,
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -14,6 +14,8 @@ BROADCAST_ROWS = "spark.barsmith.broadcastRows"
 NARROW_ROWS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1)}
 # Nothing reads the shuffles that led to a finished result again, so they need not wait for garbage collection.
 FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# CSV files are small. The default assumes 4 MB of overhead each, and gives a task only 32 of them.
+SMALL_FILES = {"spark.sql.files.openCostInBytes": str(256 << 10)}
 
 _DEFAULTS = {MIN_SEGMENT_ROWS: 50_000, BROADCAST_ROWS: 200_000}
 

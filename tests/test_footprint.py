@@ -21,14 +21,15 @@ from barsmith.models.lstm import Lstm
 from barsmith.models.ridge import PENALTY
 from barsmith.models.runs import drawn_batches
 from barsmith.operators.labels import forward_log_return
+from barsmith.plans.bars import BarsStage
 from barsmith.plans.features import build_features
 from barsmith.plans.labels import build_labels, store_labels
 from barsmith.queries import stages
-from barsmith.settings import BROADCAST_ROWS, preferring
+from barsmith.settings import BROADCAST_ROWS, SMALL_FILES, preferring
 from barsmith.sources.samples import read_samples, sample_arrays
 from barsmith.sources.tables import write_stage
 from tests.comparison import assert_same_rows
-from tests.made_up_data import as_table, series
+from tests.made_up_data import as_table, csv_text, series, write_tree
 
 
 @contextmanager
@@ -135,3 +136,15 @@ def test_labels_do_not_depend_on_the_order_of_the_stored_rows(spark, bars, tmp_p
 def test_scratch_tables_of_floats_are_compressed(spark, features, trending_dir):
     for table in (features, stages.labeled_rows(spark, trending_dir)):
         assert {group.column(0).compression for group in row_groups(table)} == {"ZSTD"}
+
+
+def test_many_small_files_share_a_task_in_any_session(spark, tmp_path):
+    cores, ((name, cost),) = spark.sparkContext.defaultParallelism, SMALL_FILES.items()
+    root = write_tree(tmp_path, {f"nyse/csv/T{number}.csv": csv_text(2) for number in range(96 * (cores + 8))})
+    spark.conf.unset(name)
+    try:
+        with recorded(spark) as ran:
+            BarsStage.from_tree(spark, root)
+    finally:
+        spark.conf.set(name, cost)
+    assert max(stage.numTasks() for stage in ran) < 3 * (cores + 8)
