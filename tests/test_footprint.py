@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from barsmith.functions.tensors import pack_rows
 from barsmith.models import mllib
 from barsmith.models.data import Dealing, EncodedSamples, in_batches
+from barsmith.models.linear import Linear
 from barsmith.models.lstm import Lstm
 from barsmith.models.ridge import PENALTY
 from barsmith.models.runs import drawn_batches
@@ -81,6 +82,15 @@ def test_a_stored_table_leaves_no_shuffle_files(spark, tmp_path):
     assert not shuffle_files() - before
 
 
+def test_samples_are_encoded_without_being_sorted(spark):
+    split = "if(id % 5 = 0, 'val', 'train') AS split"
+    samples = spark.range(1000).selectExpr(split, "array(double(id)) AS x", "1 AS y")
+    with recorded(spark) as ran:
+        data = EncodedSamples(samples, Linear(1, 1))
+    assert max(stage.peakExecutionMemory() for stage in ran) == 0
+    assert (data.train[0].count(), data.val.count()) == (800, 200)
+
+
 # With a constant cell MLlib cannot solve directly, and iterates until it is within its tolerance of 1e-6.
 @pytest.mark.parametrize(("spread", "error"), [(5, 1e-9), (0, 1e-6)])
 def test_the_default_ridge_equals_mllibs_fit_of_all_rows_without_handing_them_over(spark, spread, error):
