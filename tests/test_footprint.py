@@ -22,10 +22,13 @@ from barsmith.models.lstm import Lstm
 from barsmith.models.ridge import PENALTY
 from barsmith.models.runs import drawn_batches
 from barsmith.operators.labels import forward_log_return
+from barsmith.operators.scaling import robust_stats, robust_stats_within
 from barsmith.plans.bars import BarsStage
 from barsmith.plans.features import build_features
 from barsmith.plans.labels import build_labels, store_labels
+from barsmith.plans.walk_forward import FOLD_STARTS, walk_forward
 from barsmith.queries import stages
+from barsmith.schemas import MEASURES
 from barsmith.settings import BROADCAST_ROWS, SMALL_FILES, preferring
 from barsmith.sources.samples import read_samples, sample_arrays
 from barsmith.sources.tables import write_stage
@@ -158,3 +161,18 @@ def test_many_small_files_share_a_task_in_any_session(spark, tmp_path):
     finally:
         spark.conf.set(name, cost)
     assert max(stage.numTasks() for stage in ran) < 3 * (cores + 8)
+
+
+def test_subsets_that_share_their_passes_get_their_own_statistics(bars):
+    subsets = ["ticker < 'C'", "if(close > 50, true, NULL)", "false"]
+    for subset, found in zip(subsets, robust_stats_within(bars, subsets, MEASURES), strict=True):
+        assert_same_rows(found, robust_stats(bars.where(subset), MEASURES), atol=0)
+
+
+def test_a_further_fold_adds_only_the_scan_of_its_test_rows(spark, labeled):
+    def scans(folds: int) -> int:
+        with recorded(spark) as ran:
+            assert walk_forward(labeled, FOLD_STARTS[:folds]).count() == folds
+        return sum(stage.inputRecords() > 1000 for stage in ran)
+
+    assert scans(3) - scans(1) <= 2
