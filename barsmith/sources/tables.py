@@ -8,12 +8,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructType
 
-from barsmith.schemas import TABLES
+from barsmith.schemas import MEASURES, TABLES
 from barsmith.settings import FREE_SHUFFLES, preferring
 from barsmith.sources import files
 
 # Parquet gives up a dictionary that outgrows its page, and then writes every step of every window in full.
 _WINDOWS_PER_ROW_GROUP = 50_000
+# Tickers share a calendar, prices move in ticks and volumes in lots, so these values repeat.
+_ON_A_GRID = ("date", *MEASURES, "volume_delta")
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -66,10 +68,10 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 
 
 def _encodings(schema: StructType) -> dict[str, str]:
-    """Use dictionaries only where values repeat. Trying them on measures costs a third of the write time."""
+    """Use dictionaries only where values repeat. Trying them on indicators costs a third of the write time."""
     options = {"parquet.enable.dictionary": "false"}
     for field in schema:
-        if isinstance(field.dataType, StringType):
+        if isinstance(field.dataType, StringType) or field.name in _ON_A_GRID:
             options[f"parquet.enable.dictionary#{field.name}"] = "true"
         elif field.dataType.simpleString() == "array<binary>":
             # A packed step is part of many windows. A dictionary that can hold a row group stores it only once.

@@ -146,6 +146,13 @@ def test_labels_do_not_depend_on_the_order_of_the_stored_rows(spark, bars, tmp_p
         assert_same_rows(forward_log_return(stored, in_place=True), forward_log_return(stored), atol=0)
 
 
+def test_dates_and_prices_are_stored_with_a_dictionary(spark, tmp_path):
+    rows = spark.range(5000, numPartitions=1).selectExpr("float(id % 300 / 100) AS close", "float(id % 300) AS sma_20")
+    (group,) = row_groups(write_stage(rows, str(tmp_path)))
+    assert [group.column(number).has_dictionary_page for number in (0, 1)] == [True, False]
+    assert group.column(0).compression == "SNAPPY"
+
+
 def test_scratch_tables_of_floats_are_compressed(spark, features, trending_dir):
     for table in (features, stages.labeled_rows(spark, trending_dir)):
         assert {group.column(0).compression for group in row_groups(table)} == {"ZSTD"}
