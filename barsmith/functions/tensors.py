@@ -33,12 +33,14 @@ def unpack_window(window: Column | str) -> Column:
 
 
 def unpack_feature(window: Column | str, place: int) -> Column:
-    """One feature of an array of packed steps, as ARRAY<FLOAT> with a value per step."""
+    """One feature of an array of packed steps, as ARRAY<FLOAT> with a value per step. Only it is sent to Python."""
 
     def pick(windows: pa.Array) -> pa.Array:
-        return _as_lists(as_windows(windows)[:, :, place])
+        return _as_lists(as_windows(windows)[:, :, 0])
 
-    return F.arrow_udf(pick, ArrayType(FloatType()))(window)
+    start = place * FLOAT.itemsize + (place >= 0)
+    cells = F.transform(window, lambda step: F.substring(step, start, FLOAT.itemsize))
+    return F.arrow_udf(pick, ArrayType(FloatType()))(cells)
 
 
 def pack_rows(matrix: np.ndarray) -> pa.Array:

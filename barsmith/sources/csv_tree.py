@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 
-from barsmith.settings import task_count
+from barsmith.settings import preferring, task_count
 from barsmith.sources import files
 from barsmith.sources.tables import file_stream, local_table
 
@@ -22,6 +22,7 @@ _READ_OPTIONS = {"pathGlobFilter": "*.csv", "recursiveFileLookup": "true", "igno
 # Spark takes a leading dot or underscore for metadata, and Hadoop cannot open a name with a colon. Symbols have both.
 _HAS_HIDDEN_NAME = "substring_index(path, '/', -1) RLIKE '^[._]|:'"
 _LISTING_BATCH = 1000
+_FEW_FILES_PER_BATCH = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20)}
 
 
 def scan_csv_tree(spark: SparkSession, root: str, exchanges: Sequence[str]) -> DataFrame:
@@ -115,7 +116,8 @@ def write_file_tree(archive: DataFrame, root: str) -> str:
 
     inside = archive.where(r"NOT path RLIKE r'(\A|/)\.{0,2}(/|\z)'").select("path", "content")
     written = inside.repartition(task_count(spark), "path").mapInArrow(write, "files BIGINT")
-    written.write.format("noop").mode("append").save()
+    with preferring(spark, _FEW_FILES_PER_BATCH):
+        written.write.format("noop").mode("append").save()
     return root
 
 

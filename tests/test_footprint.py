@@ -14,7 +14,7 @@ import pytest
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
-from barsmith.functions.tensors import pack_rows
+from barsmith.functions.tensors import pack_rows, unpack_feature
 from barsmith.models import mllib
 from barsmith.models.data import Dealing, EncodedSamples, in_batches
 from barsmith.models.linear import Linear
@@ -170,6 +170,15 @@ def test_many_small_files_share_a_task_in_any_session(spark, tmp_path):
     assert max(stage.numTasks() for stage in ran) < 3 * (cores + 8)
 
 
+@pytest.mark.parametrize("place", [0, 2, -1, -3])
+def test_one_feature_is_cut_from_the_windows_before_they_reach_python(spark, place):
+    cells = np.arange(12, dtype=np.float32).reshape(4, 3)
+    windows = spark.createDataFrame(pa.table({"x": pa.ListArray.from_arrays([0, 4], pack_rows(cells))}))
+    picked = windows.select(unpack_feature("x", place))
+    assert picked.first()[0] == cells[:, place].tolist()
+    assert "substring" in picked._jdf.queryExecution().analyzed().toString()
+
+
 def test_subsets_that_share_their_passes_get_their_own_statistics(bars):
     subsets = ["ticker < 'C'", "if(close > 50, true, NULL)", "false"]
     for subset, found in zip(subsets, robust_stats_within(bars, subsets, MEASURES), strict=True):
