@@ -158,7 +158,9 @@ class Series:
     def whole_and_cut(self) -> tuple["Series", "Series"]:
         """The series that stay whole, and those that have several segments."""
         whole = replace(self, cuts=None, rows=self.rows.where(f"{SEGMENT} = 0"))
-        return whole, replace(self, rows=self.rows.where(f"{SEGMENT} > 0"))
+        # Unlike a filter on the segment, one on the key reaches the scan, and spares all other rows the search.
+        keys = [key for (key,) in self.cuts.selectExpr(quote(self.key)).collect()] if self.is_cut else []
+        return whole, replace(self, rows=self.rows.where(F.col(quote(self.key)).isin(keys)))
 
     def gathered(self) -> "Series":
         """With each segment's rows together and sorted. Windows that follow need no shuffle or sort of their own."""

@@ -23,6 +23,7 @@ from barsmith.models.ridge import PENALTY
 from barsmith.models.runs import drawn_batches
 from barsmith.operators.labels import forward_log_return
 from barsmith.operators.scaling import robust_stats, robust_stats_within
+from barsmith.operators.series import Series
 from barsmith.plans.bars import BarsStage
 from barsmith.plans.features import build_features
 from barsmith.plans.labels import build_labels, store_labels
@@ -192,3 +193,11 @@ def test_a_further_fold_adds_only_the_scan_of_its_test_rows(spark, labeled):
         return sum(stage.inputRecords() > 1000 for stage in ran)
 
     assert scans(3) - scans(1) <= 2
+
+
+@pytest.mark.usefixtures("short_segments")
+def test_cut_series_are_picked_at_the_scan(bars, tmp_path):
+    stored = write_stage(bars.where("ticker = 'A' OR dayofyear(date) = 100"), str(tmp_path))
+    _, cut = Series.of(stored, before=1).whole_and_cut()
+    assert "EqualTo(ticker,A)" in cut.rows._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(cut.result(), stored.where("ticker = 'A'"))
