@@ -150,7 +150,7 @@ class Series:
         It is broadcast if it passes the size check. Otherwise its rows are repeated once per segment, and the join
         shares its shuffle with the windows that follow.
         """
-        per_series, is_small = summarize(per_series)
+        per_series, is_small = summarize(per_series).rechecked()
         if is_small:
             return replace(self, rows=self.rows.join(F.broadcast(per_series), self.key, how))
         return self._join_by_segment(per_series, how)
@@ -196,7 +196,7 @@ def join_per_series(
     order: Sequence[str] = ("date",),
 ) -> DataFrame:
     """Join rows with a table of one row per series, without sending a long series to a single task."""
-    per_series, is_small = summarize(per_series)
+    per_series, is_small = summarize(per_series).rechecked()
     if not is_small:
         return Series.of(df, key=key, order=order)._join_by_segment(per_series, how).result()
     joined = df.join(F.broadcast(per_series), key, how)

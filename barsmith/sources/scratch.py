@@ -36,6 +36,10 @@ class Summary(NamedTuple):
         """Some of its rows and, if any are named, some of its columns. That needs no new check."""
         return Summary(self.table.where(condition).selectExpr(*columns or "*"), self.is_small)
 
+    def rechecked(self) -> "Summary":
+        """With a failed size check repeated, since a part of a large table may be small."""
+        return Summary(self.table, self.is_small or self.table.count() <= _broadcast_limit(self.table))
+
 
 def scratch_folder(spark: SparkSession, name: str) -> str:
     """A new folder under ``spark.checkpoint.dir``. It lasts as long as the ``scratch_scope``, or the application."""
@@ -78,8 +82,7 @@ def summarize(df: DataFrame | Summary) -> Summary:
     if isinstance(df, Summary):
         return df
     spark, was_cached = df.sparkSession, df.storageLevel != StorageLevel.NONE
-    width = sum(_VALUES_PER_LIST if isinstance(f.dataType, ArrayType | MapType | BinaryType) else 1 for f in df.schema)
-    limit = setting(spark, BROADCAST_ROWS) * _NARROW_ROW // max(width, _NARROW_ROW)
+    limit = _broadcast_limit(df)
     with preferring(spark, _ADAPTIVE_CACHE):
         df.persist()
     try:
@@ -103,6 +106,11 @@ def broadcast_if_small(df: DataFrame | Summary) -> DataFrame:
     return F.broadcast(table) if is_small else table
 
 
+def _broadcast_limit(df: DataFrame) -> int:
+    width = sum(_VALUES_PER_LIST if isinstance(f.dataType, ArrayType | MapType | BinaryType) else 1 for f in df.schema)
+    return setting(df.sparkSession, BROADCAST_ROWS) * _NARROW_ROW // max(width, _NARROW_ROW)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -27,6 +27,7 @@ from barsmith.operators.series import Series
 from barsmith.plans.bars import BarsStage
 from barsmith.plans.features import build_features
 from barsmith.plans.labels import build_labels, store_labels
+from barsmith.plans.samples import SampleStage
 from barsmith.plans.walk_forward import FOLD_STARTS, walk_forward
 from barsmith.queries import stages
 from barsmith.schemas import MEASURES
@@ -130,6 +131,14 @@ def test_a_task_with_many_windows_keeps_each_dictionary_small(spark, tmp_path):
     assert [group.num_rows for group in row_groups(write_stage(windows, str(tmp_path)))] == [50_000, 50_000, 20_000]
 
 
+def test_the_scaler_is_fitted_without_a_shuffle_although_the_profile_is_too_large_to_broadcast(spark, labeled):
+    limits = {BROADCAST_ROWS: "8", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with preferring(spark, limits), recorded(spark) as ran:
+        stage = SampleStage(labeled)
+    assert labeled.count() not in [stage.shuffleWriteRecords() for stage in ran]
+    assert_same_rows(stage.scaler, robust_stats(labeled, stage.features))
+
+
 def test_stored_features_are_labeled_without_a_shuffle(spark, features, labeled, tmp_path):
     write_stage(features, str(tmp_path / "features"))
     with recorded(spark) as ran:
