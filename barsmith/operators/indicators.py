@@ -243,6 +243,14 @@ def resume_indicators(bars: DataFrame, indicators: Sequence[Indicator], state: D
     return _null_unless_finite(evaluated.selectExpr(*map(quote, [*rows.columns, *outputs])), outputs)
 
 
+def start_indicators(bars: DataFrame, indicators: Sequence[Indicator]) -> DataFrame:
+    """``add_indicators`` with the ``state_columns`` kept, from which ``resume_indicators`` continues the sums."""
+    outputs = output_columns(indicators)
+    evaluated = _evaluate(Series.of(bars, before=history_of(indicators)), indicators, resume=False)
+    columns = [*bars.columns, *state_columns(indicators), *outputs]
+    return _null_unless_finite(evaluated.selectExpr(*map(quote, columns)), outputs)
+
+
 def history_of(indicators: Iterable[Indicator]) -> int:
     """How many earlier bars the indicators need."""
     return max([1, *(indicator.history for indicator in indicators)])

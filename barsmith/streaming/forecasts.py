@@ -1,6 +1,10 @@
 """Serve a model live: every arriving bar becomes a feature row, a scaled window and a stored forecast."""
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from barsmith.functions.numeric import all_finite
@@ -8,11 +12,19 @@ from barsmith.models.base import Forecaster
 from barsmith.models.scoring import score_windows
 from barsmith.operators.cleaning import filter_min_date, latest_rows, union_sources
 from barsmith.operators.feed import advancing_bars, clean_feed
-from barsmith.operators.indicators import add_indicators, history_of, output_columns, resume_indicators, state_columns
+from barsmith.operators.indicators import (
+    add_indicators,
+    history_of,
+    output_columns,
+    resume_indicators,
+    start_indicators,
+    state_columns,
+)
 from barsmith.operators.scaling import robust_scale
 from barsmith.operators.windows import LOOKBACK, lookback_windows
 from barsmith.plans.features import STANDARD_INDICATORS
 from barsmith.schemas import BAR_KEY, MEASURES
+from barsmith.settings import NARROW_ROWS, preferring
 from barsmith.sources.scratch import materialize, scratch_scope
 from barsmith.streaming.job import StreamJob, commit_once
 
@@ -46,9 +58,9 @@ class LiveForecasts(StreamJob):
         self._forecasts = self.table("forecasts", f"{_KEY}, feed_id BIGINT, window_start TIMESTAMP_NTZ, y_hat FLOAT")
         self._state = self.table("state", ", ".join([_KEY, "is_step BOOLEAN", *values]), ["ticker"])
         if history is not None and self._state.last_tag is None:
-            with scratch_scope(spark):
-                summed = resume_indicators(filter_min_date(history).select(*BAR_KEY, *MEASURES), _RUNNING)
-                bars = _with_frames(summed)
+            with scratch_scope(spark), preferring(spark, NARROW_ROWS):
+                bars = start_indicators(filter_min_date(history).select(*BAR_KEY, *MEASURES), STANDARD_INDICATORS)
+                bars = materialize(_without_outdated(bars, max(history_of(_FRAMED), lookback - 1)), "features")
                 self._state.replace_all(self._state_after(bars, bars.where(all_finite(_FEATURES))))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -84,3 +96,18 @@ class LiveForecasts(StreamJob):
 
 def _with_frames(bars: DataFrame) -> DataFrame:
     return materialize(add_indicators(materialize(bars, "summed"), *_FRAMED), "features")
+
+
+def _without_outdated(bars: DataFrame, needed: int) -> DataFrame:
+    """Leave out the bars that are directly followed by ``needed`` later feature rows of their ticker."""
+
+    def trim(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tickers, dates = batch["ticker"], batch["date"]
+            goes_on = pc.and_(pc.equal(tickers[:-1], tickers[1:]), pc.less(dates[:-1], dates[1:])).fill_null(False)
+            ends = np.flatnonzero(np.append(~goes_on.to_numpy(zero_copy_only=False), True))
+            steps = np.cumsum(batch["_is_step"].to_numpy(zero_copy_only=False))
+            later = np.repeat(steps[ends], np.diff(ends, prepend=-1)) - steps
+            yield batch.drop_columns("_is_step").filter(later < needed)
+
+    return bars.selectExpr("*", f"{all_finite(_FEATURES)} AS _is_step").mapInArrow(trim, bars.schema)

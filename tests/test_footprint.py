@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from barsmith.functions.tensors import pack_rows, unpack_feature
 from barsmith.models import mllib
+from barsmith.models.base import Forecaster
 from barsmith.models.data import Dealing, EncodedSamples, in_batches
 from barsmith.models.linear import Linear
 from barsmith.models.lstm import Lstm
@@ -34,6 +35,7 @@ from barsmith.schemas import MEASURES
 from barsmith.settings import BROADCAST_ROWS, SMALL_FILES, preferring
 from barsmith.sources.samples import read_samples, sample_arrays
 from barsmith.sources.tables import write_stage
+from barsmith.streaming.forecasts import LiveForecasts
 from tests.comparison import assert_same_rows
 from tests.made_up_data import as_table, csv_text, series, write_tree
 
@@ -168,6 +170,12 @@ def test_scratch_tables_of_floats_are_compressed(spark, features, trending_dir):
         assert {group.column(0).compression for group in row_groups(table)} == {"ZSTD"}
 
 
+def test_serving_starts_without_storing_the_whole_history(spark, bars, tmp_path):
+    with recorded(spark) as ran:
+        LiveForecasts(spark, str(tmp_path), Forecaster(Linear(30, 30), np.zeros(901)), None, bars)
+    assert sum(stage.outputRecords() for stage in ran) < bars.count() / 4
+
+
 def test_many_small_files_share_a_task_in_any_session(spark, tmp_path):
     cores, ((name, cost),) = spark.sparkContext.defaultParallelism, SMALL_FILES.items()
     root = write_tree(tmp_path, {f"nyse/csv/T{number}.csv": csv_text(2) for number in range(96 * (cores + 8))})
