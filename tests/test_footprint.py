@@ -25,6 +25,7 @@ from barsmith.models.runs import drawn_batches
 from barsmith.operators.labels import forward_log_return
 from barsmith.operators.scaling import robust_stats, robust_stats_within
 from barsmith.operators.series import Series
+from barsmith.plans import refresh
 from barsmith.plans.bars import BarsStage
 from barsmith.plans.features import build_features
 from barsmith.plans.labels import build_labels, store_labels
@@ -170,6 +171,14 @@ def test_scratch_tables_of_floats_are_compressed(spark, features, trending_dir):
         assert {group.column(0).compression for group in row_groups(table)} == {"ZSTD"}
 
 
+def test_a_new_feature_table_is_written_once(spark, bars, features, tmp_path):
+    table = refresh.features_table(spark, str(tmp_path))
+    with recorded(spark) as ran:
+        refresh.load_features(table, bars)
+    assert sum(stage.outputRecords() for stage in ran) == features.count()
+    assert_same_rows(table.read(), features)
+
+
 def test_serving_starts_without_storing_the_whole_history(spark, bars, tmp_path):
     with recorded(spark) as ran:
         LiveForecasts(spark, str(tmp_path), Forecaster(Linear(30, 30), np.zeros(901)), None, bars)
