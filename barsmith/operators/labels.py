@@ -1,11 +1,16 @@
 """The forecasting target: the log return from a row's close to the next row's."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.functions.frames import lead
-from barsmith.functions.numeric import clip, double, log_change, quote
+from barsmith.functions.numeric import clip, double, log_change, quote, valid_price
 from barsmith.operators.neighbours import with_successors
+from barsmith.operators.scan import whole_runs
 from barsmith.operators.series import Series, join_per_series
 from barsmith.schemas import LABEL
 from barsmith.sources.scratch import Summary
@@ -54,6 +59,28 @@ def label_bars(
     return clip_label(drop_unlabeled_tail(forward_log_return(df, profile, in_place)), bound)
 
 
+def label_runs(df: DataFrame, min_rows: int, bound: float = LABEL_BOUND) -> DataFrame:
+    """``label_bars`` in a single pass, for a table in which each ticker's rows follow one another in date order.
+
+    A ticker is kept if it has at least ``min_rows`` rows and all its closes are finite and positive.
+    """
+
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, bounds in whole_runs(batches):
+            priced = np.logical_and.reduceat(batch["_priced"].to_numpy(zero_copy_only=False), bounds[:-1])
+            kept = np.repeat(priced & (np.diff(bounds) >= min_rows), np.diff(bounds))
+            kept[bounds[1:] - 1] = False
+            rows, following = batch.drop_columns("_priced").filter(kept), np.flatnonzero(kept) + 1
+            for name in ("date", "close"):
+                rows = rows.append_column(f"next_{name}", batch[name].take(following))
+            yield rows
+
+    df = df.drop(*NEXT_ROW, "raw_log_return")
+    schema = df.selectExpr("*", "date AS next_date", "close AS next_close").schema
+    followed = df.selectExpr("*", f"{valid_price('close')} AS _priced").mapInArrow(follow, schema)
+    return clip_label(followed.selectExpr("*", f"{RAW_LABEL} AS raw_log_return"), bound)
+
+
 def label_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The rows of ``new`` whose label is 'added' or whose inputs are 'revised', with their ``old_label``."""
     inputs = "struct(close, next_date, next_close)"

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from barsmith.functions.numeric import above_zero, quote
 from barsmith.operators.cleaning import MIN_DATE, coerce_dates, filter_min_date, require_columns, union_sources
-from barsmith.operators.labels import LABEL_BOUND, label_bars, label_stats
+from barsmith.operators.labels import LABEL_BOUND, label_bars, label_runs, label_stats
 from barsmith.operators.neighbours import repeatable_scans
 from barsmith.operators.quality import require_of_every_series, rows_per_series
 from barsmith.operators.screening import first_failure, labels_finite, long_enough, never_nonpositive
 from barsmith.operators.series import join_per_series, profile_series
+from barsmith.plans.features import FeatureStage
 from barsmith.schemas import BAR_KEY, LABEL
+from barsmith.settings import NARROW_ROWS, preferring
 from barsmith.sources.tables import read_stage, write_stage
 
 # What must hold of a ticker's feature rows for all its labeled rows to be sound.
@@ -27,6 +29,11 @@ class LabelRules:
     min_rows: int = 120
     bound: float = LABEL_BOUND
 
+    @property
+    def min_feature_rows(self) -> int:
+        """The rows that a ticker needs before it loses its last one."""
+        return max(self.min_rows, 1) + 1
+
     @property
     def screens(self) -> dict[str, str]:
         """The reasons to drop a ticker, in the order in which they apply, each with the rule that avoids it."""
@@ -34,7 +41,7 @@ class LabelRules:
             "short_before": long_enough(self.min_rows),
             "nonpositive": never_nonpositive(),
             "bad_label": labels_finite(),
-            "short_after": long_enough(max(self.min_rows, 1) + 1),
+            "short_after": long_enough(self.min_feature_rows),
         }
 
     @property
@@ -106,3 +113,22 @@ def label_stored_rows(
         stage.validate()
         stage.rows = write_stage(stage.rows, output, codec=codec)
     return stage
+
+
+def label_new_rows(
+    features: FeatureStage, output: str, rules: LabelRules = LabelRules(), codec: str = "snappy"
+) -> DataFrame:
+    """Overwrite the labeled table at ``output`` without storing the feature table first, and return its rows.
+
+    A series that stays whole is screened and labeled by the task that computes its features.
+    """
+    spark, columns = features.runs.sparkSession, dict.fromkeys([*features.runs.columns, LABEL])
+    with repeatable_scans(spark), preferring(spark, NARROW_ROWS):
+        recent = filter_min_date(features.runs, rules.min_date)
+        rows = label_runs(recent, rules.min_feature_rows, rules.bound).selectExpr(*map(quote, columns))
+        if features.cut_series is not None:
+            cut = LabelStage(features.cut_series, rules, in_place=True)
+            cut.validate()
+            tickers = features.cut_rows.select("ticker").distinct()
+            rows = rows.unionByName(join_per_series(cut.rows, tickers, "left_semi"))
+        return write_stage(rows, output, codec=codec)

@@ -9,7 +9,7 @@ from barsmith.operators.csv_files import DOWNLOAD_DATE_FORMATS
 from barsmith.plans import features, prepare
 from barsmith.plans.bars import IngestRules
 from barsmith.plans.correlations import rank_correlations
-from barsmith.plans.labels import LabelStage, label_stored_rows, rows_with_a_label, store_labels
+from barsmith.plans.labels import LabelStage, label_new_rows, rows_with_a_label, store_labels
 from barsmith.plans.samples import SampleRules, SampleStage, store_samples
 from barsmith.queries.ingest import unpacked_tree
 from barsmith.schemas import LABEL, SPLITS
@@ -140,5 +140,5 @@ def _stored_features(spark: SparkSession, data_dir: str) -> str:
 def _stored_labels(spark: SparkSession, data_dir: str) -> str:
     output = scratch_folder(spark, "labeled")
     with scratch_scope(spark):
-        label_stored_rows(feature_rows(spark, data_dir), output, codec=FLOAT_CODEC)
+        label_new_rows(features.FeatureStage(load_table(spark, data_dir, "bars")), output, codec=FLOAT_CODEC)
     return output
