@@ -4,6 +4,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barsmith.functions.numeric import finite, quote
 from barsmith.operators.cleaning import (
@@ -89,7 +90,9 @@ class SampleStage:
         """Only the 'val' and 'test' samples. Tickers that lie wholly in 'train' are not even shuffled."""
         first = self._rules.shares.ranges(self.offsets.total)["val"].start
         held_out = self.offsets.reaching_into(range(first, self.offsets.total))
-        return self._cut(self._scaled, held_out).where("split != 'train'")
+        # They are the last tickers, so a comparison picks them at the scan, even if they are too many to broadcast.
+        start = held_out.tickers.table.selectExpr("min(ticker)").first()[0]
+        return self._cut(self._scaled.where(F.col("ticker") >= F.lit(start)), held_out).where("split != 'train'")
 
     def validate(self) -> None:
         """Fail unless every y is finite and every row dated. No ticker is kept whose x could be other than finite."""

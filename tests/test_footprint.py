@@ -227,3 +227,12 @@ def test_cut_series_are_picked_at_the_scan(bars, tmp_path):
     _, cut = Series.of(stored, before=1).whole_and_cut()
     assert "EqualTo(ticker,A)" in cut.rows._jdf.queryExecution().executedPlan().toString()
     assert_same_rows(cut.result(), stored.where("ticker = 'A'"))
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_training_tickers_are_not_shuffled_for_the_held_out_samples(spark, labeled):
+    stage = SampleStage(labeled)
+    with recorded(spark) as ran:
+        held_out = stage.held_out_rows().toArrow()
+    assert max(step.shuffleWriteRecords() for step in ran) <= labeled.where("ticker = 'D'").count()
+    assert_same_rows(held_out, stage.rows.where("split != 'train'"), atol=0)
