@@ -14,14 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.operators.cleaning import union_sources
+from barsmith.operators.neighbours import repeatable_scans
 from barsmith.plans.bars import IngestRules, store_bars
 from barsmith.plans.features import FeatureRules, build_features, store_features
-from barsmith.plans.labels import LabelRules, label_stored_rows, store_labels
+from barsmith.plans.labels import LabelRules, LabelStage, store_labels
 from barsmith.plans.samples import SampleRules, SampleStage, store_samples
 from barsmith.sources import files
 from barsmith.sources.csv_tree import tree_identity
 from barsmith.sources.samples import windows_path
-from barsmith.sources.scratch import FLOAT_CODEC, scratch_folder, scratch_scope
+from barsmith.sources.scratch import scratch_scope, settle
 from barsmith.sources.tables import is_complete
 
 log = logging.getLogger(__name__)
@@ -69,18 +70,27 @@ def prepare_samples(
 def stage_attrition(bars: DataFrame, rules: PreparationRules = PreparationRules()) -> DataFrame:
     """For every ticker, its rows in each stage and the first stage that has none of them."""
     features = build_features(bars, rules.features)
-    labeled = label_stored_rows(features, scratch_folder(bars.sparkSession, "labeled"), rules.labeled, FLOAT_CODEC).rows
-    samples = SampleStage(labeled, rules.samples).offsets.tickers.table.selectExpr("ticker", "_items AS samples")
-    tables = {"bar_rows": bars, "feature_rows": features, "labeled_rows": labeled}
+    # The stored features are labeled whenever they are read, which saves a second copy of them.
+    with repeatable_scans(bars.sparkSession):
+        labeled = LabelStage(features, rules.labeled, in_place=True)
+        labeled.validate()
+        labels = settle(labeled.rows.groupBy("ticker").agg(F.expr("count(*) AS labeled_rows")))
+        offsets = SampleStage(labeled.rows, rules.samples).offsets
+    counts = {
+        "bar_rows": bars.selectExpr("ticker", "1L"),
+        "feature_rows": features.selectExpr("ticker", "1L"),
+        "labeled_rows": labels,
+        "samples": offsets.tickers.table.select("ticker", "_items"),
+    }
     lost_at = """CASE
         WHEN feature_rows = 0 THEN 'features'
         WHEN labeled_rows = 0 THEN 'labels'
         WHEN samples = 0 THEN 'samples'
     END"""
     return (
-        union_sources(*(table.selectExpr("ticker", f"1L AS {name}") for name, table in tables.items()), samples)
+        union_sources(*(table.toDF("ticker", name) for name, table in counts.items()))
         .groupBy("ticker")
-        .agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in [*tables, "samples"]))
+        .agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counts))
         .selectExpr("*", f"{lost_at} AS lost_at")
     )
 

@@ -29,6 +29,7 @@ from barsmith.plans import refresh
 from barsmith.plans.bars import BarsStage
 from barsmith.plans.features import build_features
 from barsmith.plans.labels import build_labels, store_labels
+from barsmith.plans.prepare import stage_attrition
 from barsmith.plans.samples import SampleStage
 from barsmith.plans.walk_forward import FOLD_STARTS, walk_forward
 from barsmith.queries import stages
@@ -236,3 +237,11 @@ def test_training_tickers_are_not_shuffled_for_the_held_out_samples(spark, label
         held_out = stage.held_out_rows().toArrow()
     assert max(step.shuffleWriteRecords() for step in ran) <= labeled.where("ticker = 'D'").count()
     assert_same_rows(held_out, stage.rows.where("split != 'train'"), atol=0)
+
+
+def test_tickers_are_traced_through_the_stages_on_one_stored_table(spark, bars, features, labeled):
+    with recorded(spark) as ran:
+        traced = stage_attrition(bars).collect()
+    assert sum(stage.outputRecords() for stage in ran) == features.count()
+    assert sum(row.labeled_rows for row in traced) == labeled.count()
+    assert all(row.samples == row.labeled_rows - 30 == row.feature_rows - 31 for row in traced)
