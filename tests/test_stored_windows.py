@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from barsmith.operators.neighbours import repeatable_scans
 from barsmith.operators.series import profile_series
-from barsmith.operators.windows import cut_samples, sample_offsets
+from barsmith.operators.windows import cut_samples, cut_samples_in_time, sample_offsets
 from barsmith.plans.samples import build_samples, store_samples
 from barsmith.schemas import LABEL, MEASURES
 from barsmith.settings import BROADCAST_ROWS, MIN_SEGMENT_ROWS, preferring
 from barsmith.sources.tables import write_stage
 from tests.comparison import assert_same_rows
-from tests.made_up_data import as_table, series
+from tests.made_up_data import DAY, START, as_table, series
 from tests.test_footprint import recorded, row_groups
 
 SHORT_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "23", MIN_SEGMENT_ROWS: "100"}
@@ -64,3 +64,13 @@ def test_rows_that_are_stored_twice_give_the_same_samples_in_place(spark, labele
     arguments = stored, MEASURES, profile, sample_offsets(profile)
     with repeatable_scans(spark):
         assert_same_rows(cut_samples(*arguments, in_place=True), cut_samples(*arguments), atol=0)
+
+
+@pytest.mark.parametrize("starts", [(START + 60 * DAY, START + 700 * DAY), (START + 400 * DAY, None)])
+def test_samples_that_are_split_in_time_are_cut_in_place(spark, labeled, tmp_path, starts):
+    faulty = labeled.withColumn("high", F.expr("if(dayofyear(date) = 350, float('inf'), high)"))
+    stored = dealt(faulty, "struct(ticker, date)", tmp_path)
+    with repeatable_scans(spark), preferring(spark, SHORT_BATCHES):
+        found = cut_samples_in_time(stored, MEASURES, *starts, in_place=True)
+        assert "collect_list" not in found._jdf.queryExecution().analyzed().toString()
+        assert_same_rows(found, cut_samples_in_time(stored, MEASURES, *starts), atol=0)
