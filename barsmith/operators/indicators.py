@@ -19,7 +19,7 @@ from itertools import zip_longest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.functions.frames import ROW_NUMBER, lag, running
+from barsmith.functions.frames import ROW_NUMBER, lag, lead, running
 from barsmith.functions.numeric import NAN, double, finite, finite_or_nan, float_or_null, quote
 from barsmith.functions.rolling import deviation, rolling_max, rolling_mean, rolling_squares, rolling_sum
 from barsmith.operators.cleaning import drop_non_finite_rows
@@ -243,12 +243,27 @@ def resume_indicators(bars: DataFrame, indicators: Sequence[Indicator], state: D
     return _null_unless_finite(evaluated.selectExpr(*map(quote, [*rows.columns, *outputs])), outputs)
 
 
-def start_indicators(bars: DataFrame, indicators: Sequence[Indicator]) -> DataFrame:
-    """``add_indicators`` with the ``state_columns`` kept, from which ``resume_indicators`` continues the sums."""
-    outputs = output_columns(indicators)
-    evaluated = _evaluate(Series.of(bars, before=history_of(indicators)), indicators, resume=False)
-    columns = [*bars.columns, *state_columns(indicators), *outputs]
-    return _null_unless_finite(evaluated.selectExpr(*map(quote, columns)), outputs)
+def start_indicators(bars: DataFrame | Series, indicators: Sequence[Indicator]) -> DataFrame:
+    """``add_indicators`` with the ``state_columns`` on each series' last row, from which the sums can be continued.
+
+    A layout that other work shares must reach ``history_of(indicators)`` rows back and one ahead.
+    """
+    series = bars if isinstance(bars, Series) else Series.of(bars, before=history_of(indicators), after=1)
+    return _with_last_state(series.gathered(), indicators, resume=False)
+
+
+def continue_indicators(bars: DataFrame, indicators: Sequence[Indicator], earlier: DataFrame) -> DataFrame:
+    """``start_indicators`` for series that go on from the last ``history_of(indicators)`` rows of an earlier result.
+
+    Frames and sums share one shuffle. The ``earlier`` rows are part of the result, with null as their indicators.
+    """
+    count, *sums = state_columns(indicators)
+    rows = bars.unionByName(earlier.selectExpr("*", "true AS _earlier"), allowMissingColumns=True)
+    # The earlier rows are enough to count the bars anew, and the sums stay 0 until the last of them sets them.
+    seeds = {count: "double(NULL)", **{name: f"if({lead('_earlier')}, 0, {name})" for name in sums}}
+    series = Series.of(rows, before=history_of(indicators), after=1).gathered().with_columns(seeds)
+    outputs = {name: F.expr(f"if(_earlier, NULL, {quote(name)})") for name in output_columns(indicators)}
+    return _with_last_state(series, indicators, resume=True).withColumns(outputs).drop("_earlier")
 
 
 def history_of(indicators: Iterable[Indicator]) -> int:
@@ -287,6 +302,14 @@ def _evaluate(series: Series, indicators: Sequence[Indicator], resume: bool) ->
     return running_sums(series, sums, drop=spent).withColumns({name: F.expr(sql) for name, sql in outputs.items()})
 
 
+def _with_last_state(series: Series, indicators: Sequence[Indicator], resume: bool) -> DataFrame:
+    state, outputs = state_columns(indicators), output_columns(indicators)
+    evaluated = _evaluate(series.with_columns({"_goes_on": f"{lead('date')} IS NOT NULL"}), indicators, resume)
+    given = (quote(name) for name in series.columns if name not in state)
+    last = (f"if(_goes_on, NULL, {name}) AS {name}" for name in state)
+    return _null_unless_finite(evaluated.selectExpr(*given, *last, *map(quote, outputs)), outputs)
+
+
 def _float_outputs(indicators: Iterable[Indicator]) -> dict[str, str]:
     return {name: f"float({sql})" for name, sql in _merged(indicator.outputs for indicator in indicators).items()}
 

@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.functions.numeric import above_zero, quote
-from barsmith.operators.cleaning import MIN_DATE, coerce_dates, filter_min_date, require_columns, union_sources
+from barsmith.operators.cleaning import (
+    MIN_DATE,
+    coerce_dates,
+    feature_columns,
+    filter_min_date,
+    require_columns,
+    union_sources,
+)
 from barsmith.operators.labels import LABEL_BOUND, label_bars, label_runs, label_stats
 from barsmith.operators.neighbours import repeatable_scans
 from barsmith.operators.quality import require_of_every_series, rows_per_series
@@ -15,6 +22,7 @@ from barsmith.operators.series import join_per_series, profile_series
 from barsmith.plans.features import FeatureStage
 from barsmith.schemas import BAR_KEY, LABEL
 from barsmith.settings import NARROW_ROWS, preferring
+from barsmith.sources.scratch import FLOAT_CODEC, materialize
 from barsmith.sources.tables import read_stage, write_stage
 
 # What must hold of a ticker's feature rows for all its labeled rows to be sound.
@@ -132,3 +140,14 @@ def label_new_rows(
             tickers = features.cut_rows.select("ticker").distinct()
             rows = rows.unionByName(join_per_series(cut.rows, tickers, "left_semi"))
         return write_stage(rows, output, codec=codec)
+
+
+def values_with_a_label(features: FeatureStage, rules: LabelRules = LabelRules()) -> DataFrame:
+    """The numeric columns of ``rows_with_a_label``, stored once. Only cut series are screened by a join."""
+    columns = list(map(quote, feature_columns(features.rows)))
+    labeled = label_runs(filter_min_date(features.runs, rules.min_date), rules.min_feature_rows, rules.bound)
+    with preferring(labeled.sparkSession, NARROW_ROWS):
+        values = materialize(labeled.selectExpr(*columns), "features", FLOAT_CODEC)
+    if features.cut_rows is None:
+        return values
+    return values.unionByName(rows_with_a_label(features.cut_rows, rules).selectExpr(*columns))

@@ -9,7 +9,7 @@ from barsmith.operators.csv_files import DOWNLOAD_DATE_FORMATS
 from barsmith.plans import features, prepare
 from barsmith.plans.bars import IngestRules
 from barsmith.plans.correlations import rank_correlations
-from barsmith.plans.labels import LabelStage, label_new_rows, rows_with_a_label, store_labels
+from barsmith.plans.labels import LabelStage, label_new_rows, rows_with_a_label, store_labels, values_with_a_label
 from barsmith.plans.samples import SampleRules, SampleStage, store_samples
 from barsmith.queries.ingest import unpacked_tree
 from barsmith.schemas import LABEL, SPLITS
@@ -71,7 +71,7 @@ def label_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def robust_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact quartiles of each feature over the labeled table."""
-    labeled = rows_with_a_label(feature_rows(spark, data_dir))
+    labeled = values_with_a_label(features.FeatureStage(load_table(spark, data_dir, "bars")))
     return scaling.robust_stats(labeled, feature_columns(labeled))
 
 

@@ -4,7 +4,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from barsmith.functions.numeric import all_finite
@@ -13,23 +12,24 @@ from barsmith.models.scoring import score_windows
 from barsmith.operators.cleaning import filter_min_date, latest_rows, union_sources
 from barsmith.operators.feed import advancing_bars, clean_feed
 from barsmith.operators.indicators import (
-    add_indicators,
+    continue_indicators,
     history_of,
     output_columns,
-    resume_indicators,
     start_indicators,
     state_columns,
 )
 from barsmith.operators.scaling import robust_scale
+from barsmith.operators.scan import run_changes
+from barsmith.operators.series import Series
 from barsmith.operators.windows import LOOKBACK, lookback_windows
 from barsmith.plans.features import STANDARD_INDICATORS
 from barsmith.schemas import BAR_KEY, MEASURES
 from barsmith.settings import NARROW_ROWS, preferring
-from barsmith.sources.scratch import materialize, scratch_scope
+from barsmith.sources.scratch import broadcast_if_small, materialize, scratch_scope
 from barsmith.streaming.job import StreamJob, commit_once
 
-_RUNNING = [indicator for indicator in STANDARD_INDICATORS if indicator.sums]
-_FRAMED = [indicator for indicator in STANDARD_INDICATORS if not indicator.sums]
+_KEPT_BARS = history_of(STANDARD_INDICATORS)
+_PROGRESS = state_columns(STANDARD_INDICATORS)
 _FEATURES = [*MEASURES, *output_columns(STANDARD_INDICATORS)]
 _KEY = "ticker STRING, date TIMESTAMP_NTZ"
 
@@ -38,7 +38,7 @@ class LiveForecasts(StreamJob):
     """Appends a forecast for every bar that moves its ticker on and completes a finite window of feature rows.
 
     Per ticker, the state holds the last bars that the rolling indicators reach back to, with the running sums at
-    each, and the feature rows that the next window needs. Batches must come in ``feed_id`` order.
+    the newest, and the feature rows that the next window needs. Batches must come in ``feed_id`` order.
     """
 
     def __init__(
@@ -54,14 +54,12 @@ class LiveForecasts(StreamJob):
         super().__init__(spark, folder)
         forecaster.predict(np.zeros((1, lookback, len(_FEATURES))))
         self._forecaster, self._scaler, self._lookback = forecaster, scaler, lookback
-        values = [*(f"{name} FLOAT" for name in _FEATURES), *(f"{name} DOUBLE" for name in state_columns(_RUNNING))]
+        values = [*(f"{name} FLOAT" for name in _FEATURES), *(f"{name} DOUBLE" for name in _PROGRESS)]
         self._forecasts = self.table("forecasts", f"{_KEY}, feed_id BIGINT, window_start TIMESTAMP_NTZ, y_hat FLOAT")
         self._state = self.table("state", ", ".join([_KEY, "is_step BOOLEAN", *values]), ["ticker"])
         if history is not None and self._state.last_tag is None:
             with scratch_scope(spark), preferring(spark, NARROW_ROWS):
-                bars = start_indicators(filter_min_date(history).select(*BAR_KEY, *MEASURES), STANDARD_INDICATORS)
-                bars = materialize(_without_outdated(bars, max(history_of(_FRAMED), lookback - 1)), "features")
-                self._state.replace_all(self._state_after(bars, bars.where(all_finite(_FEATURES))))
+                self._state.replace_all(self._first_state(history))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return filter_min_date(clean_feed(stream)).select(*BAR_KEY, "feed_id", *MEASURES)
@@ -72,12 +70,12 @@ class LiveForecasts(StreamJob):
     def process(self, batch: DataFrame, tag: str) -> None:
         if self._state.last_tag == tag:
             return
-        state = materialize(self._state.read().join(batch.select("ticker").distinct(), "ticker", "left_semi"), "state")
-        earlier = state.where("NOT is_step").select(*BAR_KEY, *MEASURES, *state_columns(_RUNNING))
+        touched = broadcast_if_small(batch.select("ticker").distinct())
+        state = materialize(self._state.read().join(touched, "ticker", "left_semi"), "state")
+        earlier = state.where("NOT is_step").select(*BAR_KEY, *MEASURES, *_PROGRESS)
         last = latest_rows(earlier, 1)
         accepted = materialize(advancing_bars(batch, last.selectExpr("ticker", "date AS last_date")), "accepted")
-        summed = resume_indicators(accepted, _RUNNING, last).where("feed_id IS NOT NULL")
-        bars = _with_frames(union_sources(summed, earlier))
+        bars = materialize(continue_indicators(accepted, STANDARD_INDICATORS, earlier), "features")
         steps = union_sources(bars.where(f"feed_id IS NOT NULL AND {all_finite(_FEATURES)}"), state.where("is_step"))
         commit_once(self._forecasts, tag, lambda: self._forecast(steps))
         self._state.merge(self._state_after(bars, steps), tag=tag)
@@ -87,27 +85,43 @@ class LiveForecasts(StreamJob):
         windows = lookback_windows(scaled, _FEATURES, self._lookback, gap=0, packed=True, finite_only=True)
         return score_windows(windows.where("feed_id IS NOT NULL").drop(*_FEATURES), self._forecaster)
 
+    def _first_state(self, history: DataFrame) -> DataFrame:
+        bars = filter_min_date(history).select(*BAR_KEY, *MEASURES)
+        whole, cut = Series.of(bars, before=_KEPT_BARS, after=1).whole_and_cut()
+        state = _state_of_runs(start_indicators(whole, STANDARD_INDICATORS), self._lookback - 1)
+        if not cut.is_cut:
+            return state
+        ends = materialize(_state_of_runs(start_indicators(cut, STANDARD_INDICATORS), self._lookback - 1), "ends")
+        return state.unionByName(self._state_after(ends.where("NOT is_step"), ends.where("is_step")))
+
     def _state_after(self, bars: DataFrame, steps: DataFrame) -> DataFrame:
         return union_sources(
-            latest_rows(bars, history_of(_FRAMED)).selectExpr("*", "false AS is_step"),
+            latest_rows(bars, _KEPT_BARS).selectExpr(*BAR_KEY, *MEASURES, *_PROGRESS, "false AS is_step"),
             latest_rows(steps, self._lookback - 1).selectExpr(*BAR_KEY, *_FEATURES, "true AS is_step"),
         )
 
 
-def _with_frames(bars: DataFrame) -> DataFrame:
-    return materialize(add_indicators(materialize(bars, "summed"), *_FRAMED), "features")
-
-
-def _without_outdated(bars: DataFrame, needed: int) -> DataFrame:
-    """Leave out the bars that are directly followed by ``needed`` later feature rows of their ticker."""
+def _state_of_runs(bars: DataFrame, steps: int) -> DataFrame:
+    """The state at the end of each run of one ticker's bars in date order: its last bars and ``steps`` feature rows."""
 
     def trim(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            tickers, dates = batch["ticker"], batch["date"]
-            goes_on = pc.and_(pc.equal(tickers[:-1], tickers[1:]), pc.less(dates[:-1], dates[1:])).fill_null(False)
-            ends = np.flatnonzero(np.append(~goes_on.to_numpy(zero_copy_only=False), True))
-            steps = np.cumsum(batch["_is_step"].to_numpy(zero_copy_only=False))
-            later = np.repeat(steps[ends], np.diff(ends, prepend=-1)) - steps
-            yield batch.drop_columns("_is_step").filter(later < needed)
-
-    return bars.selectExpr("*", f"{all_finite(_FEATURES)} AS _is_step").mapInArrow(trim, bars.schema)
+        unfinished = []
+        for batch in filter(len, batches):
+            rows = pa.concat_batches([*unfinished, batch])
+            ends = np.append(run_changes(rows, ["ticker"]), len(rows)) - 1
+            end = np.repeat(ends, np.diff(ends, prepend=-1))
+            complete = rows["_is_step"].to_numpy(zero_copy_only=False)
+            passed = np.cumsum(complete)
+            is_step, is_bar = complete & (passed[end] - passed < steps), end - np.arange(len(rows)) < _KEPT_BARS
+            kept = pa.record_batch([*rows.columns[:-2], is_step, is_bar], schema=rows.schema).filter(is_step | is_bar)
+            finished = np.count_nonzero(end[is_step | is_bar] < ends[-1])
+            unfinished = [kept.slice(finished)]
+            yield kept.slice(0, finished)
+        yield from unfinished
+
+    marked = bars.selectExpr("*", f"{all_finite(_FEATURES)} AS _is_step", "true AS _is_bar")
+    roles = "explode(array_compact(array(if(_is_step, true, NULL), if(_is_bar, false, NULL)))) AS is_step"
+    of_steps = (f"if(is_step, {name}, NULL) AS {name}" for name in output_columns(STANDARD_INDICATORS))
+    of_bars = (f"if(is_step, NULL, {name}) AS {name}" for name in _PROGRESS)
+    ends = marked.mapInArrow(trim, marked.schema).selectExpr("*", roles)
+    return ends.selectExpr(*BAR_KEY, "is_step", *MEASURES, *of_steps, *of_bars)

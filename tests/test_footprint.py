@@ -22,24 +22,26 @@ from barsmith.models.linear import Linear
 from barsmith.models.lstm import Lstm
 from barsmith.models.ridge import PENALTY
 from barsmith.models.runs import drawn_batches
+from barsmith.operators.cleaning import latest_rows
+from barsmith.operators.indicators import add_indicators, continue_indicators, output_columns, start_indicators
 from barsmith.operators.labels import forward_log_return
 from barsmith.operators.scaling import robust_stats, robust_stats_within
 from barsmith.operators.series import Series
 from barsmith.plans import refresh
 from barsmith.plans.bars import BarsStage
-from barsmith.plans.features import build_features
-from barsmith.plans.labels import build_labels, store_labels
+from barsmith.plans.features import STANDARD_INDICATORS, FeatureStage, build_features
+from barsmith.plans.labels import build_labels, store_labels, values_with_a_label
 from barsmith.plans.prepare import stage_attrition
 from barsmith.plans.samples import SampleStage
 from barsmith.plans.walk_forward import FOLD_STARTS, walk_forward
 from barsmith.queries import stages
 from barsmith.schemas import MEASURES
-from barsmith.settings import BROADCAST_ROWS, SMALL_FILES, preferring
+from barsmith.settings import BROADCAST_ROWS, MIN_SEGMENT_ROWS, SMALL_FILES, preferring
 from barsmith.sources.samples import read_samples, sample_arrays
 from barsmith.sources.tables import write_stage
 from barsmith.streaming.forecasts import LiveForecasts
 from tests.comparison import assert_same_rows
-from tests.made_up_data import as_table, csv_text, series, write_tree
+from tests.made_up_data import DAY, START, as_table, csv_text, series, write_tree
 
 
 @contextmanager
@@ -245,3 +247,34 @@ def test_tickers_are_traced_through_the_stages_on_one_stored_table(spark, bars,
     assert sum(stage.outputRecords() for stage in ran) == features.count()
     assert sum(row.labeled_rows for row in traced) == labeled.count()
     assert all(row.samples == row.labeled_rows - 30 == row.feature_rows - 31 for row in traced)
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_the_values_for_a_scaler_are_read_without_a_shuffle(spark, bars, labeled):
+    values = values_with_a_label(FeatureStage(bars))
+    with recorded(spark) as ran:
+        found = values.collect()
+    assert sum(stage.shuffleWriteRecords() for stage in ran) == 0
+    assert sorted(found) == sorted(labeled.select(values.columns).collect())
+
+
+def test_serving_stores_only_its_first_state_and_the_same_one_for_cut_series(spark, bars, tmp_path):
+    def first_state(name: str):
+        job = LiveForecasts(spark, str(tmp_path / name), Forecaster(Linear(30, 30), np.zeros(901)), None, bars)
+        return job._state.read().drop("_bar")
+
+    with recorded(spark) as ran:
+        state = first_state("whole")
+    assert sum(stage.outputRecords() for stage in ran) == state.count() == 4 * (49 + 29)
+    with preferring(spark, {MIN_SEGMENT_ROWS: "300", "spark.sql.execution.arrow.maxRecordsPerBatch": "37"}):
+        assert_same_rows(first_state("cut"), state)
+
+
+@pytest.mark.usefixtures("short_segments")
+def test_continued_indicators_equal_those_of_the_whole_series(bars):
+    is_new = f"date >= if(ticker = 'A', TIMESTAMP_NTZ '{START + 20 * DAY}', TIMESTAMP_NTZ '{START + 600 * DAY}')"
+    started = start_indicators(bars.where(f"NOT ({is_new})"), STANDARD_INDICATORS)
+    earlier = latest_rows(started, 49).drop(*output_columns(STANDARD_INDICATORS)).localCheckpoint()
+    found = continue_indicators(bars.where(is_new), STANDARD_INDICATORS, earlier).where(is_new)
+    expected = add_indicators(bars, *STANDARD_INDICATORS).where(is_new)
+    assert_same_rows(found.select(expected.columns), expected)
