@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from barsmith.functions.frames import SERIES, running
 from barsmith.functions.numeric import quote
-from barsmith.settings import MIN_SEGMENT_ROWS, setting, task_count
+from barsmith.settings import MIN_SEGMENT_ROWS, TASK_ROWS, setting, task_count
 from barsmith.sources.scratch import Summary, broadcast_if_small, settle, summarize
 
 # 0 for a series that stays whole; the segments of a cut series count from 1.
@@ -64,12 +64,14 @@ class Series:
         profile: Summary | None = None,
         key: str = "ticker",
         order: Sequence[str] = ("date",),
+        narrow: bool = False,
     ) -> "Series":
         """Lay out ``df`` for frames that reach up to ``before`` rows back and ``after`` rows ahead.
 
         ``keep`` is an aggregate over a series' rows; only the series for which it is true are kept. Series are
         counted and screened at once, so ``df`` should be cheap to scan; a caller that has their ``profile_series``
-        already passes that instead of ``keep``. The key and order may not hold nulls.
+        already passes that instead of ``keep``. The key and order may not hold nulls. Many ``narrow`` rows are
+        dealt to tasks by their number, so that what a task sorts does not grow with the table.
         """
         screened = keep or profile
         profile = profile or profile_series(df, keep, key=key)
@@ -83,6 +85,8 @@ class Series:
             if (long := long_ones(size)).take(1):
                 cuts = _plan_cuts(df.join(F.broadcast(long), key, "left_semi"), key, order, size, before, after)
         series = cls(tuple(df.columns), key, tuple(order), cuts, _assign_segments(df, key, order, cuts, before, after))
+        if narrow:
+            series = series._dealt(profile.table.selectExpr("coalesce(sum(_rows), 0)").first()[0])
         return series.join(profile.narrowed("NOT _kept", quote(key)), "left_anti") if screened else series
 
     @classmethod
@@ -175,6 +179,14 @@ class Series:
         """Every row once, as an ordinary table."""
         return self.rows.where(OWN).selectExpr(*map(quote, self.columns))
 
+    def _dealt(self, total: int) -> "Series":
+        spark = self.rows.sparkSession
+        tasks = math.ceil(total / setting(spark, TASK_ROWS))
+        if tasks <= min(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))):
+            return self
+        # With fewer tasks than Spark would choose, a join that follows would shuffle the rows again.
+        return replace(self, rows=self.rows.repartition(max(tasks, task_count(spark)), *self.groups))
+
     def _join_by_segment(self, per_series: DataFrame, how: str) -> "Series":
         if self.is_cut:
             counts = self.cuts.selectExpr(quote(self.key), "size(_starts) + 1 AS _segments")
@@ -225,7 +237,8 @@ def _place(order: Sequence[str]) -> str:
 
 def _segment_rows(spark: SparkSession, total: int, overlap: int) -> int:
     """The size of a segment in a table of ``total`` rows: a fraction of one task's share, and more than the overlap."""
-    segments = min(_SEGMENTS_PER_TASK * task_count(spark), MAX_CUTS)
+    tasks = max(task_count(spark), math.ceil(total / setting(spark, TASK_ROWS)))
+    segments = min(_SEGMENTS_PER_TASK * tasks, MAX_CUTS)
     return max(math.ceil(total / segments), setting(spark, MIN_SEGMENT_ROWS), overlap + 1)
 
 

@@ -145,7 +145,7 @@ def return_samples(
         else shares.split_of(f"_offset + {within}", offsets.total)
     )
     return (
-        Series.of(closes, before=first, after=1, profile=profile)
+        Series.of(closes, before=first, after=1, profile=profile, narrow=True)
         .join(offsets.tickers)
         .with_position("_row")
         .with_columns({"_previous": lag("close"), **NEXT_ROW})

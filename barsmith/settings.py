@@ -11,6 +11,8 @@ from barsmith.schemas import SPLITS
 MIN_SEGMENT_ROWS = "spark.barsmith.minSegmentRows"
 # The largest per-series table that is broadcast. A larger one is joined by a shuffle.
 BROADCAST_ROWS = "spark.barsmith.broadcastRows"
+# About how many narrow rows a task sorts at most. Spark sizes tasks by compressed bytes, which says little about them.
+TASK_ROWS = "spark.barsmith.taskRows"
 
 # For rows of a few numbers the row limit bounds an Arrow batch already, and weighing it after every row is costly.
 NARROW_ROWS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1)}
@@ -21,7 +23,7 @@ WRITER_PER_SPLIT = {"spark.sql.maxConcurrentOutputFileWriters": str(len(SPLITS)
 # CSV files are small. The default assumes 4 MB of overhead each, and gives a task only 32 of them.
 SMALL_FILES = {"spark.sql.files.openCostInBytes": str(256 << 10)}
 
-_DEFAULTS = {MIN_SEGMENT_ROWS: 50_000, BROADCAST_ROWS: 200_000}
+_DEFAULTS = {MIN_SEGMENT_ROWS: 50_000, BROADCAST_ROWS: 200_000, TASK_ROWS: 500_000}
 
 
 def setting(spark: SparkSession, name: str) -> int:

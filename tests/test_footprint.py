@@ -27,6 +27,7 @@ from barsmith.operators.indicators import add_indicators, continue_indicators, o
 from barsmith.operators.labels import forward_log_return
 from barsmith.operators.scaling import robust_stats, robust_stats_within
 from barsmith.operators.series import Series
+from barsmith.operators.windows import return_samples
 from barsmith.plans import refresh
 from barsmith.plans.bars import BarsStage
 from barsmith.plans.features import STANDARD_INDICATORS, FeatureStage, build_features
@@ -36,7 +37,7 @@ from barsmith.plans.samples import SampleStage
 from barsmith.plans.walk_forward import FOLD_STARTS, walk_forward
 from barsmith.queries import stages
 from barsmith.schemas import MEASURES
-from barsmith.settings import BROADCAST_ROWS, MIN_SEGMENT_ROWS, SMALL_FILES, preferring
+from barsmith.settings import BROADCAST_ROWS, MIN_SEGMENT_ROWS, SMALL_FILES, TASK_ROWS, preferring
 from barsmith.sources.samples import read_samples, sample_arrays
 from barsmith.sources.tables import write_stage
 from barsmith.streaming.forecasts import LiveForecasts
@@ -278,3 +279,12 @@ def test_continued_indicators_equal_those_of_the_whole_series(bars):
     found = continue_indicators(bars.where(is_new), STANDARD_INDICATORS, earlier).where(is_new)
     expected = add_indicators(bars, *STANDARD_INDICATORS).where(is_new)
     assert_same_rows(found.select(expected.columns), expected)
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_more_closes_are_sorted_by_more_tasks_on_one_shuffle(spark, bars):
+    with preferring(spark, {TASK_ROWS: "40"}), recorded(spark) as ran:
+        samples = return_samples(bars).toArrow()
+    (sorting,) = [stage for stage in ran if stage.shuffleReadRecords() >= bars.count()]
+    assert sorting.numTasks() >= bars.count() / 40
+    assert_same_rows(samples, return_samples(bars), atol=0)
